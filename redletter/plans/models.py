@@ -1,0 +1,136 @@
+"""Models fitted to the calendar: a type classifier, a monthly forecast and seasonal clusters."""
+
+import logging
+from collections.abc import Sequence
+from itertools import groupby
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from redletter.functions.dates import parse_date
+from redletter.functions.text import day_offset, standardise, strip
+from redletter.functions.values import parse_flag
+from redletter.model import TYPES
+from redletter.operators.cleaning import all_present
+from redletter.operators.clustering import k_means
+from redletter.operators.counting import years_of
+from redletter.plans.dashboards import SERIES
+from redletter.sources.scratch import materialise
+
+log = logging.getLogger(__name__)
+
+_SMALLEST_FORECAST = 1e-6
+_HASHED_CLUES = 1 << 14
+
+
+def predicted_types(raw: DataFrame, hold_out_every: int = 5) -> DataFrame:
+    """Predict the type of the rows that miss one, and of labelled rows held out to test the model.
+
+    A labelled row is held out if ``hold_out_every`` divides its ``row_no``; all other labelled rows
+    train a naive Bayes model, which takes one aggregation and has a fixed size. The held-out
+    accuracy is logged.
+    """
+    kind = standardise(F.col("type"))
+    rows = raw.select(
+        "row_no",
+        F.when(kind.isin(*TYPES), kind).alias("actual_type"),
+        (~all_present(raw, ["type"])).alias("untyped"),
+        _clues().alias("clues"),
+    )
+    rows = HashingTF(numFeatures=_HASHED_CLUES, inputCol="clues", outputCol="features").transform(rows)
+    labelled, held_out = F.col("actual_type").isNotNull(), F.col("row_no") % hold_out_every == 0
+    training = rows.where(labelled & ~held_out)
+    wanted = rows.where(F.col("untyped") | (labelled & held_out))
+
+    seen = sorted(row.actual_type for row in training.select("actual_type").distinct().collect())
+    if seen:
+        label = F.array_position(F.lit(seen), F.col("actual_type")) - 1
+        model = NaiveBayes(smoothing=0.05).fit(training.select(label.alias("label"), "features"))
+        guess = F.get(F.lit(seen), F.col("prediction").cast("int"))
+        scored = model.transform(wanted).withColumn("predicted_type", guess)
+    else:
+        scored = wanted.withColumn("predicted_type", F.lit(None).cast("string"))
+    predictions = materialise(scored.select("row_no", "actual_type", "predicted_type"), "types")
+    log.info("accuracy on held-out rows: %s", accuracy(predictions))
+    return predictions
+
+
+def accuracy(predictions: DataFrame) -> float | None:
+    """The share of held-out rows whose type was predicted correctly; None if there are none."""
+    correct = F.col("actual_type") == F.col("predicted_type")
+    return predictions.agg(F.avg(correct.cast("int"))).first()[0]
+
+
+def forecast(summary: DataFrame) -> DataFrame:
+    """Next year's monthly counts of each series, from a constant per month and a common trend.
+
+    The history is the longest run of consecutive years, which leaves out placeholder dates. Every
+    month of it counts, absent ones as zero, so least squares has a closed form: the constants are
+    the months' means and the slope is the covariance with the year over the year's variance.
+    """
+    summary = materialise(summary, "summary")
+    years = _longest_run(years_of(summary)) or [0]
+    middle, next_year = (years[0] + years[-1]) / 2, years[-1] + 1
+    spread = 12 * sum((year - middle) ** 2 for year in years)
+
+    count, mean = F.col("holiday_count"), F.col("history_mean")
+    slope = F.zeroifnull(F.try_divide(F.sum((F.col("year") - middle) * count), F.lit(spread)))
+    fitted = (
+        summary.where(F.col("year").between(years[0], years[-1]))
+        .groupBy(*SERIES)
+        .agg(slope.alias("slope"), _sums_by_month("holiday_count").alias("sums"))
+        .select(*SERIES, "slope", F.posexplode("sums").alias("index", "sum"))
+        .withColumn("history_mean", F.col("sum") / len(years))
+    )
+    value = mean + F.col("slope") * (next_year - middle)
+    return fitted.select(
+        *SERIES,
+        F.lit(next_year).alias("year"),
+        (F.col("index") + 1).alias("month"),
+        mean,
+        F.when(value < _SMALLEST_FORECAST, 0.0).otherwise(value).alias("forecast"),
+    )
+
+
+def seasonal_clusters(cleaned: DataFrame, n_clusters: int = 6) -> DataFrame:
+    """Group place names by how their rows are shared among the twelve months."""
+    counts = (
+        cleaned.withColumn("one", F.lit(1))
+        .groupBy("locale_name")
+        .agg(F.count("*").alias("n_rows"), _sums_by_month("one").alias("counts"))
+    )
+    profiles = counts.select(
+        "locale_name",
+        "n_rows",
+        F.array_position("counts", F.array_max("counts")).cast("int").alias("peak_month"),
+        F.transform("counts", lambda count: count / F.col("n_rows")).alias("profile"),
+    )
+    return k_means(materialise(profiles, "profiles"), "profile", n_clusters).drop("profile")
+
+
+def _clues() -> Column:
+    """The description's words, its first word and its offset, and the weekday, reach and flag."""
+    text = strip(F.coalesce("description", F.lit("")))
+    words = F.split(F.lower(text), r"[^\p{L}]+")
+    facts = {
+        "opens": F.substring_index(F.lower(text), " ", 1),
+        "offset": day_offset(text).isNotNull(),
+        "weekday": F.weekday(parse_date(F.col("date"))),
+        "reach": standardise(F.col("locale")),
+        "moved": parse_flag(F.col("transferred")),
+    }
+    tagged = [F.concat_ws("=", F.lit(tag), fact.cast("string")) for tag, fact in facts.items()]
+    return F.array_union(F.array(*tagged), words)
+
+
+def _sums_by_month(amount: str) -> Column:
+    sums = [f"sum(if(month = {month}, {amount}, 0))" for month in range(1, 13)]
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _longest_run(years: Sequence[int]) -> list[int]:
+    """The longest run of consecutive values in ascending ``years``, the latest if several tie."""
+    runs = groupby(enumerate(years), key=lambda pair: pair[1] - pair[0])
+    return max(([year for _, year in run] for _, run in runs), key=lambda r: (len(r), r), default=[])
