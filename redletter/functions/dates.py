@@ -1,10 +1,9 @@
 """Parsing dates and naming their parts. Nothing here depends on the session's time zone."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from redletter.functions.literals import constant_array
 from redletter.functions.text import strip
 
 MONTH_NAMES = (
@@ -23,7 +22,6 @@ MONTH_NAMES = (
 )
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-# Weekdays as Spark's ``weekday`` numbers them.
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY, SUNDAY = range(7)
 
 _YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -58,17 +56,22 @@ def recover_date(text: Column) -> Column:
 
 def month_name(month: Column) -> Column:
     """The full English name of a month from 1 to 12."""
-    return F.element_at(_array_of(MONTH_NAMES), month)
+    return F.element_at(constant_array(MONTH_NAMES), month)
 
 
 def weekday_name(weekday: Column) -> Column:
     """The full English name of a weekday from 0 (Monday) to 6."""
-    return F.get(_array_of(WEEKDAY_NAMES), weekday)
+    return F.get(constant_array(WEEKDAY_NAMES), weekday)
+
+
+def weekday_of(date: Column) -> Column:
+    """The weekday from 0 (Monday) to 6, by arithmetic alone: day zero was a Thursday."""
+    return F.pmod(F.unix_date(date) + THURSDAY, 7)
 
 
 def is_weekend(date: Column) -> Column:
     """Whether the date is a Saturday or Sunday."""
-    return F.weekday(date) >= SATURDAY
+    return weekday_of(date) >= SATURDAY
 
 
 def date_parts(date: Column) -> dict[str, Column]:
@@ -77,15 +80,12 @@ def date_parts(date: Column) -> dict[str, Column]:
         "year": F.year(date),
         "month": F.month(date),
         "month_name": month_name(F.month(date)),
-        "day_of_week": weekday_name(F.weekday(date)),
+        "day_of_week": weekday_name(weekday_of(date)),
     }
 
 
 def weekdays_through(date: Column) -> Column:
     """A running count of Mondays to Fridays; a difference of two counts those in between."""
-    weeks = F.floor((F.unix_date(date) - F.weekday(date)) / 7)
-    return weeks * 5 + F.least(F.weekday(date), F.lit(FRIDAY))
-
-
-def _array_of(words: Sequence[str]) -> Column:
-    return F.split(F.lit(" ".join(words)), " ")
+    weekday = weekday_of(date)
+    weeks = F.floor((F.unix_date(date) - weekday) / 7)
+    return weeks * 5 + F.least(weekday, F.lit(FRIDAY))

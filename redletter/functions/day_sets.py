@@ -1,61 +1,59 @@
-"""Sets of the days of one year, as twelve bit masks in which bit d stands for day d of the month.
+"""Sets of the days of one year, as bit masks.
 
-A set has a fixed size however many rows went into it, and a union is a bitwise or. Calendars can
+A month's mask has bit d set for day d, and a set is an array of six 64-bit words with two months
+each. It has that size however many rows went into it, and a union is a bitwise or. Calendars can
 therefore be handed down a hierarchy one row per year instead of one row per day.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MONTHS = range(1, 13)
+from redletter.functions.dates import weekday_of
 
-# Six weeks from a Monday in bit 0, with the bits of Saturdays and Sundays set.
-_WEEKENDS_FROM_MONDAY = sum(1 << day for day in range(42) if day % 7 >= 5)
+_WORDS = range(6)
+_ONE_MONTH = (1 << 32) - 1
 
+# Six weeks that start with a Monday in bit 1, with the bits of Saturdays and Sundays set.
+_WEEKENDS = sum(2 << day for day in range(42) if day % 7 >= 5)
 
-def collect_days(date: str) -> Column:
-    """Aggregate the non-null values of the column ``date``, all of one year, into a set."""
-    masks = [f"bit_or(if(month({date}) = {m}, shiftleft(1, day({date})), 0))" for m in _MONTHS]
-    return F.expr(f"array({', '.join(masks)})")
+
+def single_day(date: Column) -> Column:
+    """The set that holds one date; it is empty if the date is null."""
+    months_before = F.month(date) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), months_before % 2 * 32 + F.day(date))
+    own_word = F.shiftright(months_before, 1)
+    return F.array(*[bit * (own_word == word).cast("long") for word in _WORDS])
 
 
 def union_days(days: str) -> Column:
     """Aggregate the sets in the column ``days`` into their union; a null is an empty set."""
-    masks = [f"bit_or(coalesce({days}[{month - 1}], 0))" for month in _MONTHS]
-    return F.expr(f"array({', '.join(masks)})")
-
+    words = [f"bit_or(coalesce({days}[{word}], 0))" for word in _WORDS]
+    return F.expr(f"array({', '.join(words)})").alias(days)
 
-def month_mask(days: str, month: Column) -> Column:
-    """The mask of one month, from 1 to 12, of the set in the column ``days``."""
-    return F.element_at(days, month)
 
+def explode_months(sets: DataFrame, *days: str) -> DataFrame:
+    """Repeat each row for every ``month``, with the sets ``days`` reduced to that month's mask."""
+    word, shift = "shiftright(month - 1, 1)", "(month - 1) % 2 * 32"
+    masks = {name: F.expr(f"shiftright({name}[{word}], {shift}) & {_ONE_MONTH}") for name in days}
+    return sets.withColumn("month", F.expr("explode(sequence(1, 12))")).withColumns(masks)
 
-def has_day(days: str, date: Column) -> Column:
-    """Whether the set in the column ``days`` holds a date of its year."""
-    return F.getbit(month_mask(days, F.month(date)), F.day(date)) == 1
 
+def explode_days(sets: DataFrame, *days: str) -> DataFrame:
+    """Repeat each row for every ``date`` of its ``year`` that is in one of the sets ``days``.
 
-def weekend_mask(first_of_month: Column) -> Column:
-    """The mask of a month's Saturdays and Sundays; it may have bits set beyond the month's end."""
-    from_first = F.call_function(
-        "shiftright", F.lit(_WEEKENDS_FROM_MONDAY), F.weekday(first_of_month)
+    Each of these columns becomes a boolean that says whether its set holds the date.
+    """
+    any_set = F.expr(" | ".join(days))
+    holds = {name: F.getbit(name, "day") == 1 for name in days}
+    return (
+        explode_months(sets, *days)
+        .where(any_set != 0)
+        .withColumn("day", F.expr("explode(sequence(1, 31))"))
+        .where(F.getbit(any_set, "day") == 1)
+        .withColumns(holds | {"date": F.make_date("year", "month", "day")})
     )
-    return F.shiftleft(from_first, 1)
-
 
-def count_days(mask: Column) -> Column:
-    """The number of days in a month's mask."""
-    return F.bit_count(mask.cast("bigint").bitwiseAND(0xFFFFFFFF))
 
-
-def explode_days(sets: DataFrame, *days: str) -> DataFrame:
-    """Repeat each row for every ``date`` that any of its sets ``days`` holds in its ``year``."""
-    mask = " | ".join(f"element_at({name}, _month)" for name in days)
-    return (
-        sets.withColumn("_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .withColumn("_mask", F.expr(mask))
-        .where(F.col("_mask") != 0)
-        .withColumn("_day", F.explode(F.sequence(F.lit(1), F.lit(31))))
-        .where(F.getbit("_mask", "_day") == 1)
-        .select(*sets.columns, F.make_date("year", "_month", "_day").alias("date"))
-    )
+def weekend_mask(first_of_month: Column) -> Column:
+    """The mask of a month's Saturdays and Sundays; it may have bits set beyond the month's end."""
+    return F.call_function("shiftright", F.lit(_WEEKENDS), weekday_of(first_of_month))

@@ -1,0 +1,12 @@
+"""Constants that are larger than a single value."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant_array(values: Iterable, element_type: str = "STRING") -> Column:
+    """An array constant, sent to the JVM as one value; ``lit`` sends every element on its own."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"ARRAY<{element_type}>")

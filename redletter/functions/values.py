@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from redletter.functions.literals import constant_array
+
 # The spellings of "no value" that spreadsheets and data frame tools leave in CSV files.
 MISSING_MARKERS = (
     "",
@@ -32,7 +34,7 @@ TRUE_SPELLINGS = ("true", "1")
 
 def is_marker(text: Column) -> Column:
     """Whether the text is exactly a missing marker; case and white space count."""
-    return text.isin(*MISSING_MARKERS)
+    return F.array_contains(constant_array(MISSING_MARKERS), text)
 
 
 def marker_to_null(text: Column) -> Column:

@@ -10,9 +10,12 @@ from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.lake import LIVE, QUARANTINE, Lake
 
 _ENTRIES = KeyedLayout(
-    schema=f"{ENTRY_SCHEMA}, changed_at TIMESTAMP_NTZ, change_id BIGINT, deleted BOOLEAN, year INT",
+    schema=(
+        f"{ENTRY_SCHEMA}, deleted BOOLEAN, changed_at TIMESTAMP_NTZ, change_id BIGINT, "
+        "seniority BIGINT, year INT"
+    ),
     key=ENTRY_KEY,
-    rank=corrections.CHANGE_ORDER,
+    rank=(*corrections.CHANGE_ORDER, "seniority"),
     keep_highest=True,
     partition="year",
 )
@@ -44,20 +47,25 @@ class CorrectedCalendar:
         )
 
     def start_from(self, raw: DataFrame) -> None:
-        """Store the entries of a raw calendar, unless that has been done. Any change outranks them."""
+        """Store the entries of a raw calendar, unless that has been done.
+
+        Any change outranks them, and among an entry's raw rows the first is the most senior.
+        """
         unchanged = {
+            "seniority": F.bitwise_not("row_no"),
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "change_id": F.lit(None).cast("bigint"),
             "deleted": F.lit(False),
         }
-        self._merge(calendar.entries(raw).withColumns(unchanged), "start")
+        self._merge(calendar.entry_rows(raw).withColumns(unchanged), "start")
 
     def apply(self, feed: DataFrame, label: str | None = None) -> None:
         """Merge the valid messages of ``feed`` and set the others aside."""
         invalid = corrections.invalid_changes(feed)
         received_in = F.trunc(F.col("received_at").cast("date"), "month")
         self.invalid.merge(invalid.withColumn("received_in", received_in), label)
-        self._merge(corrections.valid_changes(feed), label)
+        valid = corrections.valid_changes(feed)
+        self._merge(valid.withColumn("seniority", F.lit(None).cast("bigint")), label)
 
     def read(self) -> DataFrame:
         """The current entries; ``change_id`` names the deciding change and is null if untouched."""

@@ -10,6 +10,7 @@ from redletter.jobs.ingest import RAW_TABLE, holds_files
 from redletter.model import CLEANED_TABLE, RAW_COLUMNS, SUMMARY_TABLE
 from redletter.operators.audit import audit_figures, clean_observed
 from redletter.operators.cleaning import CleaningRules, markers_to_null
+from redletter.operators.skew import use_idle_cores
 from redletter.plans import calendar, deliveries
 from redletter.sources import files, processed_csv
 from redletter.sources.lake import PROCESSED, QUARANTINE, RAW, Lake
@@ -53,6 +54,7 @@ def run(spark: SparkSession, lake: Lake, raw_path: str | None = None) -> Process
 
 
 def _records_of_files(raw: DataFrame, lake: Lake) -> tuple[DataFrame, CleaningRules]:
+    raw = use_idle_cores(raw)
     unreadable = F.col("status") != deliveries.OK
     checked = deliveries.check_files(raw).withColumn("content", F.when(unreadable, F.col("content")))
     checked = materialise(checked, "checks")

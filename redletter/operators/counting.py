@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from redletter.functions.literals import constant_array
+
 
 def count_by_month(cleaned: DataFrame, groups: Sequence[str], count_as: str) -> DataFrame:
     """Count rows per month and ``groups``. Empty groups, and rows with a null group, are absent."""
     key = ["year", "month", "month_name", *groups]
-    return cleaned.groupBy(*key).agg(F.count("*").alias(count_as)).dropna(subset=key)
+    # A filter on the groups themselves would be pushed down and would repeat their cleaning.
+    without_nulls = F.call_function("count", *key).alias(count_as)
+    return cleaned.groupBy(*key).agg(without_nulls).where(F.col(count_as) > 0)
 
 
 def count_by(rows: DataFrame, column: str) -> DataFrame:
@@ -29,4 +33,4 @@ def years_of(rows: DataFrame) -> list[int]:
 
 def for_each_year(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     """Repeat every row once for each of ``years``, in an added column ``year``."""
-    return rows.withColumn("year", F.explode(F.from_json(F.lit(str(list(years))), "ARRAY<INT>")))
+    return rows.withColumn("year", F.explode(constant_array(years, "INT")))

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced when input is lumpy or one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from redletter.operators.duplicates import group_by_key
 
 _SALTS_PER_MASK = 64
+_PIECES_PER_SPLIT = 8
+
+
+def use_idle_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores, by its first column.
+
+    This pays ahead of costly work on every row. A large table is returned as it is.
+    """
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if not 0 < 2 * splits <= cores:
+        return scan
+    return scan.repartition(min(cores, splits * _PIECES_PER_SPLIT), scan[0])
 
 
 def with_group_figures(

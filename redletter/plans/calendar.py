@@ -54,13 +54,17 @@ def merge_respelled(cleaned: DataFrame) -> DataFrame:
     return keep_first(cleaned.select(*RAW_COLUMNS, "row_no"), ENTRY_KEY, RULES.order, "n_rows")
 
 
+def entry_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows after every cleaning rule but the one on duplicates."""
+    return clean_values(handle_missing(raw, RULES), RULES).select(*RAW_COLUMNS, "row_no")
+
+
 def entries(raw: DataFrame) -> DataFrame:
     """The entries of ``merge_respelled``, straight from raw rows and with one shuffle, not two.
 
     Raw duplicates belong to one entry, so its first row is the same whether or not they go first.
     """
-    valid = clean_values(handle_missing(raw, RULES), RULES).select(*RAW_COLUMNS, "row_no")
-    return keep_first(valid, ENTRY_KEY, RULES.order).drop("row_no")
+    return keep_first(entry_rows(raw), ENTRY_KEY, RULES.order).drop("row_no")
 
 
 def audit(raw: DataFrame) -> DataFrame:

@@ -4,14 +4,17 @@ Rows are reduced to distinct days or years before any window, so the calendar bo
 partition however often an entry is repeated.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from redletter.functions.literals import constant_array
 from redletter.functions.text import without_day_offset
 from redletter.sources.scratch import materialise
 
 HOLIDAY = ("locale_name", "description")
-MAX_TRANSFER_DAYS = 45
+MAX_SHIFT_DAYS = 45
 
 
 def missing_years(cleaned: DataFrame) -> DataFrame:
@@ -86,55 +89,71 @@ def spans(cleaned: DataFrame) -> DataFrame:
 
 
 def observed_dates(entries: DataFrame) -> DataFrame:
-    """Each moved holiday with the nearest Transfer entry that names it, if there is one in reach.
-
-    Transfers are filed under each name that they may stand for and under the blocks of days that
-    they can reach. A holiday then joins at most one row, which lists a bounded number of dates.
-    """
+    """Each moved holiday with the nearest Transfer entry that names it, if there is one in reach."""
     is_transfer = F.col("type") == "Transfer"
     involved = entries.where(is_transfer | F.col("transferred"))
     involved = materialise(involved.select("date", *HOLIDAY, "type"), "transfers")
     moved, transfers = involved.where(~is_transfer), involved.where(is_transfer)
+    observed_date = (F.col("date") + F.col("shift_days")).alias("observed_date")
+    paired = with_nearest_mention(moved, transfers, ["Transfer"])
+    return paired.select("date", *HOLIDAY, observed_date, "shift_days")
 
-    block = F.floor(F.unix_date("date") / MAX_TRANSFER_DAYS)
-    in_reach = (
-        _under_holiday_names(transfers, moved)
-        .withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
-        .groupBy(*HOLIDAY, "block")
-        .agg(F.collect_set("date").alias("candidates"))
-    )
-    shifts = F.filter(
-        F.transform("candidates", lambda candidate: F.datediff(candidate, F.col("date"))),
-        lambda shift: F.abs(shift).between(1, MAX_TRANSFER_DAYS),
+
+def with_nearest_mention(
+    holidays: DataFrame, mentions: DataFrame, types: Sequence[str]
+) -> DataFrame:
+    """Each holiday once per ``type``, with the nearest entry of that type that ends in its name.
+
+    ``shift_days`` leads to that entry, to the later one on a tie, and ``prefix`` is what its
+    description has before the name. Both are null if no such entry lies on another day in reach.
+    Mentions are filed under each name they may stand for and each block of days they can reach, so
+    a holiday joins one row at most, which lists a bounded number of days.
+    """
+    block = F.floor(F.unix_date("date") / MAX_SHIFT_DAYS)
+    one_per_day = (
+        _under_holiday_names(mentions, holidays)
+        .groupBy(*HOLIDAY, "type", "date")
+        .agg(F.min("prefix").alias("prefix"))
     )
-    nearest_then_later = F.array_max(
-        F.transform(shifts, lambda shift: F.struct(-F.abs(shift), shift.alias("days")))
+    in_reach = (
+        one_per_day.withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
+        .groupBy(*HOLIDAY, "type", "block")
+        .agg(F.collect_list(F.struct("date", "prefix")).alias("candidates"))
     )
+
+    def ranked(candidate: Column) -> Column:
+        shift = F.datediff(candidate["date"], F.col("date"))
+        rank = F.struct(-F.abs(shift), shift.alias("days"), candidate["prefix"].alias("prefix"))
+        return F.when(F.abs(shift).between(1, MAX_SHIFT_DAYS), rank)
+
+    nearest = F.array_max(F.transform("candidates", ranked))
     return (
-        moved.withColumn("block", block)
-        .join(in_reach, [*HOLIDAY, "block"], "left")
-        .withColumn("shift_days", nearest_then_later["days"])
-        .withColumn("observed_date", F.col("date") + F.col("shift_days"))
-        .select("date", *HOLIDAY, "observed_date", "shift_days")
+        holidays.withColumn("type", F.explode(constant_array(types)))
+        .withColumn("block", block)
+        .join(in_reach, [*HOLIDAY, "type", "block"], "left")
+        .withColumns({"shift_days": nearest["days"], "prefix": nearest["prefix"]})
+        .drop("block", "candidates")
     )
 
 
-def _under_holiday_names(transfers: DataFrame, moved: DataFrame) -> DataFrame:
-    """Repeat each transfer with every ending of its description that could name a moved holiday.
+def _under_holiday_names(mentions: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Split each description into a ``prefix`` and every ending that could be a holiday's name.
 
-    An ending starts after a space. Only those as long as some moved holiday's name in the same
-    place are cut, which keeps long pasted notices from being copied once per word.
+    An ending starts after a space. Only those as long as some holiday's name in the same place are
+    cut, which keeps long pasted notices from being copied once per word.
     """
-    lengths = moved.groupBy("locale_name").agg(
+    lengths = holidays.groupBy("locale_name").agg(
         F.collect_set(F.length("description")).alias("lengths")
     )
     spaced = F.concat(F.lit(" "), "description")
     fitting = F.filter(
-        "lengths",
-        lambda n: (n < F.length(spaced)) & F.right(spaced, n + 1).startswith(" "),
+        "lengths", lambda n: (n < F.length(spaced)) & F.right(spaced, n + 1).startswith(" ")
     )
-    return (
-        transfers.join(lengths, "locale_name")
-        .withColumn("length", F.explode(fitting))
-        .select("date", "locale_name", F.right("description", "length").alias("description"))
+    endings = mentions.join(lengths, "locale_name").withColumn("length", F.explode(fitting))
+    return endings.select(
+        "date",
+        "type",
+        "locale_name",
+        F.left("description", F.length("description") - F.col("length")).alias("prefix"),
+        F.right("description", "length").alias("description"),
     )

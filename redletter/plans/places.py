@@ -10,6 +10,7 @@ from redletter.functions.dates import (
     SATURDAY,
     SUNDAY,
     is_weekend,
+    weekday_of,
     weekdays_through,
 )
 from redletter.functions.text import standardise
@@ -56,33 +57,33 @@ def rollup(cleaned: DataFrame, places: DataFrame) -> DataFrame:
 def days_off(cleaned: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
     """Every day off of every place; ``inherited`` unless an entry under its own name grants it."""
     by_name = _days_by_name(cleaned.where(grants_day_off()))
-    days = day_sets.explode_days(_days_by_place(by_name, places, countries), "off")
-    inherited = ~day_sets.has_day("own_off", F.col("date"))
-    return days.select("place_id", "date", inherited.alias("inherited"))
+    by_place = _united(_handed_down(by_name, places, countries))
+    days = day_sets.explode_days(by_place, "off", "own_off")
+    return days.select("place_id", "date", (~F.col("own_off")).alias("inherited"))
 
 
 def working_days(cleaned: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
     """The working days of every place in every month of the years that the calendar covers."""
     by_name = materialise(_days_by_name(cleaned), "days-by-name")
-    grid = for_each_year(places.select("place_id"), years_of(by_name))
-    months = grid.join(
-        _days_by_place(by_name, places, countries), ["place_id", "year"], "left"
-    ).withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    blank_years = for_each_year(places.select("place_id"), years_of(by_name))
+    handed_down = _handed_down(by_name, places, countries)
+    by_place = _united(handed_down.unionByName(blank_years, allowMissingColumns=True))
+    first, off, work = F.col("first_day"), F.col("off"), F.col("work")
+    months = day_sets.explode_months(by_place, "off", "work")
+    months = months.withColumn("first_day", F.make_date("year", "month", F.lit(1)))
 
-    first = F.make_date("year", "month", F.lit(1))
     weekends = day_sets.weekend_mask(first)
-    off = F.zeroifnull(day_sets.month_mask("off", F.col("month")))
-    work = F.zeroifnull(day_sets.month_mask("work", F.col("month")))
-    made_up = work.bitwiseAND(weekends).bitwiseAND(F.bitwise_not(off))
+    weekdays_off = F.bit_count(off.bitwiseAND(F.bitwise_not(weekends)))
+    make_up_days = F.bit_count(work.bitwiseAND(weekends).bitwiseAND(F.bitwise_not(off)))
     weekdays = weekdays_through(F.last_day(first)) - weekdays_through(first - 1)
-    working = weekdays - F.col("weekdays_off") + F.col("make_up_days")
     return months.select(
         "place_id",
         "year",
         "month",
-        day_sets.count_days(off.bitwiseAND(F.bitwise_not(weekends))).alias("weekdays_off"),
-        day_sets.count_days(made_up).alias("make_up_days"),
-    ).withColumn("working_days", working.cast("int"))
+        weekdays_off.alias("weekdays_off"),
+        make_up_days.alias("make_up_days"),
+        (weekdays - weekdays_off + make_up_days).cast("int").alias("working_days"),
+    )
 
 
 def long_breaks(
@@ -95,18 +96,15 @@ def long_breaks(
     ends that are not worked.
     """
     relevant = cleaned.where(grants_day_off() | (F.col("type") == "Work Day"))
-    years = _days_by_place(_days_by_name(relevant), places, countries).repartition("place_id")
-    date, is_off = F.col("date"), F.col("is_off")
-    marked = (
-        day_sets.explode_days(years, "off", "work")
-        .select("place_id", date, day_sets.has_day("off", date).alias("is_off"))
-        .where(is_off | is_weekend(date))
-    )
+    by_place = _united(_handed_down(_days_by_name(relevant), places, countries))
+    date, is_off = F.col("date"), F.col("off")
+    days = day_sets.explode_days(by_place.repartition("place_id"), "off", "work")
+    marked = days.select("place_id", date, is_off).where(is_off | is_weekend(date))
 
     by_date = Window.partitionBy("place_id").orderBy(date)
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gained = F.when(~is_off, 1).when(is_weekend(date), 0).otherwise(-1)
-    weekday = F.weekday(date)
+    weekday = weekday_of(date)
     weekend_before = F.when(weekday == MONDAY, 2).when(weekday == SUNDAY, 1).otherwise(0)
     weekend_after = F.when(weekday == FRIDAY, 2).when(weekday == SATURDAY, 1).otherwise(0)
     reaches = marked.select(
@@ -135,18 +133,15 @@ def _cleaned(name_column: str) -> Column:
 
 def _days_by_name(cleaned: DataFrame) -> DataFrame:
     """Per ``locale_name`` and ``year``, the sets of its days ``off`` and of its ``work`` days."""
-    marked = cleaned.select(
-        "locale_name",
-        "year",
-        F.when(grants_day_off(), F.col("date")).alias("off"),
-        F.when(F.col("type") == "Work Day", F.col("date")).alias("work"),
+    day = F.col("day")
+    marked = cleaned.withColumn("day", day_sets.single_day(F.col("date"))).withColumns(
+        {"off": F.when(grants_day_off(), day), "work": F.when(F.col("type") == "Work Day", day)}
     )
-    sets = [day_sets.collect_days(name).alias(name) for name in ("off", "work")]
-    return marked.groupBy("locale_name", "year").agg(*sets)
+    return marked.groupBy("locale_name", "year").agg(*map(day_sets.union_days, ["off", "work"]))
 
 
-def _days_by_place(by_name: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per place and year, the union of the sets of its own, its ancestors' and its country's name."""
+def _handed_down(by_name: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
+    """Give each place the sets of its own name, its ancestors' names and its country's name."""
     ancestor_names = places.select(F.col("place_id").alias("ancestor"), _cleaned("place_name"))
     is_own = (F.col("place_id") == F.col("ancestor")).alias("is_own")
     of_places = lineage(places, "place_id", "parent_id").join(ancestor_names, "ancestor")
@@ -154,8 +149,10 @@ def _days_by_place(by_name: DataFrame, places: DataFrame, countries: DataFrame)
     applying = of_places.select("place_id", "locale_name", is_own).union(
         of_countries.select("place_id", _cleaned("country_name"), F.lit(False))
     )
-    handed_down = fan_out_join(
-        materialise(applying, "applying-names"), by_name, key="locale_name", spread_by="place_id"
-    ).withColumn("own_off", F.when(F.col("is_own"), F.col("off")))
-    sets = [day_sets.union_days(name).alias(name) for name in ("off", "own_off", "work")]
-    return handed_down.groupBy("place_id", "year").agg(*sets)
+    joined = fan_out_join(materialise(applying, "names"), by_name, "locale_name", "place_id")
+    return joined.withColumn("own_off", F.when(F.col("is_own"), F.col("off")))
+
+
+def _united(sets: DataFrame) -> DataFrame:
+    unions = map(day_sets.union_days, ["off", "own_off", "work"])
+    return sets.groupBy("place_id", "year").agg(*unions)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from redletter.functions.dates import parse_date, recover_date
 from redletter.functions.text import standardise, without_day_offset
 from redletter.functions.values import parse_flag
-from redletter.model import ENTRY_VALUES, LOCALES, TYPES
+from redletter.model import LOCALES, TYPES
 from redletter.operators.cleaning import handle_missing
 from redletter.operators.components import component_roots
 from redletter.operators.duplicates import keep_first
@@ -19,29 +19,24 @@ from redletter.sources.scratch import materialise
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """The groups of duplicates that disagree on type, locale or flag once those are cleaned.
 
-    A smallest and a largest variant tell which groups disagree; only those few are counted out.
+    Most rows have no duplicate, so the others are singled out before anything is cleaned.
     """
     key = RULES.duplicate_key
-    rows = handle_missing(raw, RULES).select(
-        "row_no",
-        *key,
-        standardise(F.col("type")).alias("type"),
-        standardise(F.col("locale")).alias("locale"),
-        parse_flag(F.col("transferred")).alias("transferred"),
+    repeated = with_group_figures(
+        handle_missing(raw, RULES),
+        key,
+        figures=[F.min("row_no").alias("first_row_no"), F.count("*").alias("n_rows")],
+        spread_by=RULES.order,
+        having=F.col("n_rows") > 1,
     )
-    variant = F.struct(*ENTRY_VALUES)
-    disagrees = (F.min(variant) != F.max(variant)).alias("disagrees")
-    disputed = with_group_figures(rows, key, [disagrees], RULES.order, having=F.col("disagrees"))
-    counts = {
-        "n_rows": F.count("*"),
-        "n_types": F.count_distinct("type"),
-        "n_locales": F.count_distinct("locale"),
-        "n_flags": F.count_distinct("transferred"),
+    variants = {
+        "n_types": standardise(F.col("type")),
+        "n_locales": standardise(F.col("locale")),
+        "n_flags": parse_flag(F.col("transferred")),
     }
-    groups = disputed.groupBy(*key).agg(
-        F.min("row_no").alias("first_row_no"), *[count.alias(name) for name, count in counts.items()]
-    )
-    return groups.select("first_row_no", *key, *counts)
+    groups = repeated.withColumns(variants).groupBy("first_row_no", *key, "n_rows")
+    counted = groups.agg(*[F.count_distinct(name).alias(name) for name in variants])
+    return counted.where(F.greatest(*variants) > 1)
 
 
 def unknown_values(cleaned: DataFrame, registered: DataFrame) -> DataFrame:

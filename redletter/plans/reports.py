@@ -51,15 +51,12 @@ def top_months(cleaned: DataFrame, how_many: int = 5) -> DataFrame:
     return largest_first(cleaned, "month_name").limit(how_many)
 
 
-REPORTS = {"by_type": by_type, "by_locale": by_locale, "by_year": by_year, "top_months": top_months}
-
-
 def all_reports(cleaned: DataFrame) -> DataFrame:
-    """The four reports in one table of ``report``, ``label`` and ``total``."""
+    """The rows of the four reports in one unordered table of ``report``, ``label`` and ``total``."""
+    reports = {f"by_{column}": count_by(cleaned, column) for column in ("type", "locale", "year")}
+    reports["top_months"] = top_months(cleaned)
     labelled = [
-        report(cleaned)
-        .toDF("label", "total")
-        .select(F.lit(name).alias("report"), F.col("label").cast("string"), "total")
-        for name, report in REPORTS.items()
+        rows.select(F.lit(name).alias("report"), rows[0].cast("string").alias("label"), "total")
+        for name, rows in reports.items()
     ]
     return reduce(DataFrame.union, labelled)

@@ -11,7 +11,7 @@ from redletter.operators import cleaning
 from redletter.operators.duplicates import keep_first
 from redletter.plans import calendar
 from redletter.plans.calendar import RULES
-from redletter.queries.inputs import EVENTS, cleaned_rows, raw_rows
+from redletter.queries.inputs import EVENTS, cleaned_rows, raw_rows, spread_raw_rows
 from redletter.sources import processed_csv
 from redletter.sources.lake import PROCESSED, QUARANTINE, Lake
 from redletter.sources.tables import table_path
@@ -51,7 +51,7 @@ def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardise_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip and title-case the four text columns."""
-    texts = raw_rows(spark, data_dir).select("row_no", *TEXT_COLUMNS)
+    texts = spread_raw_rows(spark, data_dir).select("row_no", *TEXT_COLUMNS)
     return cleaning.standardise_columns(texts, TEXT_COLUMNS)
 
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redletter.jobs.corrections import CorrectedCalendar
 from redletter.plans import calendar, corrections
-from redletter.queries.inputs import change_feed, raw_rows
+from redletter.queries.inputs import change_feed, spread_raw_rows
 from redletter.sources.lake import PROCESSED, Lake
 
 
 def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections into the stored calendar; the latest change of each entry wins."""
     stored = CorrectedCalendar(spark, Lake.transient(spark))
-    stored.start_from(raw_rows(spark, data_dir))
+    stored.start_from(spread_raw_rows(spark, data_dir))
     stored.apply(change_feed(spark, data_dir))
     return stored.read()
 
@@ -19,7 +19,7 @@ def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored summary up to date after the corrections, and show counts before and after."""
     stored = CorrectedCalendar(spark, Lake.transient(spark))
-    stored.start_from(raw_rows(spark, data_dir))
+    stored.start_from(spread_raw_rows(spark, data_dir))
     stored.summary.refresh()
     before = stored.summary.read()
     stored.apply(change_feed(spark, data_dir))
@@ -29,12 +29,12 @@ def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries that the corrections add, remove or alter."""
-    entries = calendar.entries(raw_rows(spark, data_dir))
+    entries = calendar.entries(spread_raw_rows(spark, data_dir))
     return corrections.differences(entries, change_feed(spark, data_dir))
 
 
 def calendar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each entry with its period of validity."""
-    entries = calendar.entries(raw_rows(spark, data_dir))
+    entries = calendar.entries(spread_raw_rows(spark, data_dir))
     versions = corrections.history(entries, change_feed(spark, data_dir))
     return Lake.transient(spark).write(versions, PROCESSED, "calendar_history")

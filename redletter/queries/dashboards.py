@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from redletter.plans import calendar, dashboards, estimates
-from redletter.queries.inputs import change_feed, cleaned_rows
+from redletter.queries.inputs import CHANGES, cleaned_rows
 from redletter.sources.lake import Lake
+from redletter.sources.tables import read_table
 from redletter.sources.warehouse import Warehouse
 
 
@@ -51,4 +52,4 @@ def approx_frequent_descriptions(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how late corrections arrive, to decide when a report can be taken as settled."""
-    return estimates.feed_delay(change_feed(spark, data_dir))
+    return estimates.feed_delay(read_table(spark, data_dir, CHANGES))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from redletter.jobs import etl, full_refresh, ingest, load
 from redletter.jobs.append import GrowingCalendar
 from redletter.plans import calendar, deliveries
-from redletter.queries.inputs import FILES, delivered_files, raw_rows
+from redletter.queries.inputs import FILES, delivered_files, spread_raw_rows
 from redletter.sources.lake import QUARANTINE, Lake
 from redletter.sources.tables import table_path
 
@@ -45,6 +45,6 @@ def source_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered files to the stored cleaned calendar and return the rows that were new."""
     table = GrowingCalendar(spark, Lake.transient(spark))
-    table.start_from(raw_rows(spark, data_dir))
+    table.start_from(spread_raw_rows(spark, data_dir))
     table.load(delivered_files(spark, data_dir))
     return table.read().where(F.col("file_id").isNotNull())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from redletter.operators.skew import use_idle_cores
 from redletter.plans import calendar
 from redletter.sources.tables import read_table
 
@@ -15,6 +16,11 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EVENTS)
 
 
+def spread_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw calendar, for plans that work on its text before their first shuffle."""
+    return use_idle_cores(raw_rows(spark, data_dir))
+
+
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned calendar as a plan, so that each query computes only the columns it uses."""
     return calendar.cleaned_rows(raw_rows(spark, data_dir))
@@ -22,12 +28,12 @@ def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that publishers delivered, one per row."""
-    return read_table(spark, data_dir, FILES)
+    return use_idle_cores(read_table(spark, data_dir, FILES))
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of corrections."""
-    return read_table(spark, data_dir, CHANGES)
+    return use_idle_cores(read_table(spark, data_dir, CHANGES))
 
 
 def register(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from redletter.plans import calendar, patterns
-from redletter.queries.inputs import cleaned_rows, raw_rows
+from redletter.queries.inputs import cleaned_rows, spread_raw_rows
 
 
 def missing_recurrences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,4 +23,4 @@ def multi_day_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each moved holiday to the day on which it was kept, and expose those that have none."""
-    return patterns.observed_dates(calendar.entries(raw_rows(spark, data_dir)))
+    return patterns.observed_dates(calendar.entries(spread_raw_rows(spark, data_dir)))

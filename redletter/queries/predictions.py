@@ -2,20 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redletter.plans import calendar, models
-from redletter.queries.inputs import cleaned_rows, raw_rows
+from redletter.plans import calendar, drafting, seasons, type_model
+from redletter.queries.inputs import cleaned_rows, spread_raw_rows
 
 
 def predict_missing_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn an entry's type from its other values, to rescue rows that lack one."""
-    return models.predicted_types(raw_rows(spark, data_dir))
+    return type_model.predicted_types(spread_raw_rows(spark, data_dir))
 
 
 def forecast_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast next year's monthly entry counts per type and locale from trend and season."""
-    return models.forecast(calendar.summarise(cleaned_rows(spark, data_dir)))
+    return seasons.forecast(calendar.summarise(cleaned_rows(spark, data_dir)))
 
 
 def cluster_places_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group places by the time of year in which their entries fall."""
-    return models.seasonal_clusters(cleaned_rows(spark, data_dir))
+    return seasons.seasonal_clusters(cleaned_rows(spark, data_dir))
+
+
+def draft_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft next year's calendar, with movable feasts, transfers, bridges and make-up days."""
+    return drafting.draft_next_year(calendar.entries(spread_raw_rows(spark, data_dir)))
+
+
+def backtest_draft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the latest known year from the earlier ones, to show how far a draft can be trusted."""
+    return drafting.backtest(calendar.entries(spread_raw_rows(spark, data_dir)))

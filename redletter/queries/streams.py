@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from redletter.jobs.corrections import CorrectedCalendar
-from redletter.queries.inputs import CHANGES, EVENTS, FILES, raw_rows
+from redletter.queries.inputs import CHANGES, EVENTS, FILES, spread_raw_rows
 from redletter.sources.lake import Lake
 from redletter.sources.tables import table_path
 from redletter.streaming.cleaning import LiveCalendar
@@ -36,7 +36,7 @@ def stream_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections as a stream and return the stored calendar."""
     lake = Lake.transient(spark)
     stored = CorrectedCalendar(spark, lake)
-    stored.start_from(raw_rows(spark, data_dir))
+    stored.start_from(spread_raw_rows(spark, data_dir))
     follow_corrections(spark, table_path(data_dir, CHANGES), lake).awaitTermination()
     return stored.read()
 

@@ -1,13 +1,12 @@
 """Input tables, kept as ``<data folder>/<name>.parquet``: one file, or a folder of files."""
 
-import json
 import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
+from redletter.functions.literals import constant_array
 from redletter.sources import files
 
 
@@ -53,9 +52,8 @@ def literal_rows(
     spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str
 ) -> DataFrame:
     """A handful of rows as a DataFrame. Unlike ``createDataFrame`` it starts no Python worker."""
-    text = F.lit(json.dumps(list(rows), default=str))
-    parsed = F.from_json(text, ArrayType(StructType.fromDDL(schema)))
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    values = constant_array(rows, f"STRUCT<{schema}>")
+    return spark.range(1, numPartitions=1).select(F.inline(values))
 
 
 def _pattern_for_one_file(path: str) -> str:

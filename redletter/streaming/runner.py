@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from redletter.operators.skew import use_idle_cores
 from redletter.sources.lake import CHECKPOINTS, Lake
 
 
@@ -24,7 +25,7 @@ def start_stream(
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_batch(batch, f"{stream_id}-{batch_id}")
+        write_batch(use_idle_cores(batch), f"{stream_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_labelled).trigger(**trigger)
