@@ -67,6 +67,7 @@ def date_by_rule(rule: Column, year: Column, season: Column, phase: Column) -> C
     """The date that a rule gives in a year; null if there is none, as for 29 February.
 
     A lunar rule gives the day of the typical ``phase`` that is nearest to the typical ``season``.
+    It follows the mean moon, from which a feast that is set by the true moon may stray by a day.
     """
     kind, day = rule["kind"], rule["day"]
     first = F.make_date(year, rule["month"], F.lit(1))

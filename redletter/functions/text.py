@@ -10,9 +10,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_ALREADY_STANDARD = r"\A[A-Z]\p{Ll}*+(?: [A-Z]\p{Ll}*+)*+\z"
-_WORDS_THEN_SIGNS = r"\A[\p{LC} ]*+[!-@]*+\z"
-_UNCASED_EXCEPT_SPACE = r"[^\p{IsLowercase} \p{IsUppercase}\p{Lt}]"
+_ALREADY_STANDARD = r"\A[A-Z]\p{Ll}*+(?:[ '-][A-Z]\p{Ll}*+)*+\z"
+_RUNS_FOLLOW_SPACES = r"\A\p{LC}*+[!-@]*+(?: \p{LC}*+[!-@]*+)*+\z"
+_UNCASED_EXCEPT_SPACE = r"\P{LC}(?<![ \p{IsLowercase}\p{IsUppercase}])"
 _WORD_BREAK = "\x01 "
 _DAY_OFFSET = r"[+-][0-9]++\z"
 
@@ -40,7 +40,7 @@ def standardise(text: Column) -> Column:
     """
     return (
         F.when(text.rlike(_ALREADY_STANDARD), text)
-        .when(text.rlike(_WORDS_THEN_SIGNS), F.initcap(F.trim(text)))
+        .when(text.rlike(_RUNS_FOLLOW_SPACES), F.initcap(F.trim(text)))
         .otherwise(title_case(strip(text)))
     )
 

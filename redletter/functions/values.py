@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from redletter.functions.literals import constant_array
-
 # The spellings of "no value" that spreadsheets and data frame tools leave in CSV files.
 MISSING_MARKERS = (
     "",
@@ -31,15 +29,19 @@ MISSING_MARKERS = (
 # The lower-cased spellings of a flag that is set.
 TRUE_SPELLINGS = ("true", "1")
 
+_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+_LONGEST_MARKER = max(map(len, MISSING_MARKERS))
+
 
-def is_marker(text: Column) -> Column:
-    """Whether the text is exactly a missing marker; case and white space count."""
-    return F.array_contains(constant_array(MISSING_MARKERS), text)
+def is_marker(column: str) -> Column:
+    """Whether a text column holds exactly a missing marker; case and white space count."""
+    text = f"`{column}`"
+    return F.expr(f"octet_length({text}) <= {_LONGEST_MARKER} AND {text} IN ({_MARKER_LIST})")
 
 
-def marker_to_null(text: Column) -> Column:
-    """The text, or null if it is a missing marker."""
-    return F.when(~is_marker(text), text)
+def marker_to_null(column: str) -> Column:
+    """The value of a text column, or null if it is a missing marker."""
+    return F.when(~is_marker(column), F.col(column))
 
 
 def parse_flag(value: Column) -> Column:

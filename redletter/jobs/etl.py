@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from redletter.jobs.ingest import RAW_TABLE, holds_files
-from redletter.model import CLEANED_TABLE, RAW_COLUMNS, SUMMARY_TABLE
+from redletter.model import CLEANED_COLUMNS, CLEANED_TABLE, RAW_COLUMNS, SUMMARY_TABLE
 from redletter.operators.audit import audit_figures, clean_observed
 from redletter.operators.cleaning import CleaningRules, markers_to_null
 from redletter.operators.skew import use_idle_cores
@@ -41,16 +41,21 @@ def run(spark: SparkSession, lake: Lake, raw_path: str | None = None) -> Process
     rows, rules = _records_of_files(raw, lake) if holds_files(raw) else _rows_of_table(raw, lake)
 
     audit = Observation()
-    cleaned = clean_observed(rows, rules, audit).drop(*rules.order)
-    stored = _write(cleaned, lake, CLEANED_TABLE)
-    summary = _write(calendar.in_calendar_order(calendar.summarise(stored)), lake, SUMMARY_TABLE)
-
-    figures = {name: audit.get.get(name) or 0 for name in audit_figures(rules)}
+    extras = [name for name in rows.columns if name not in (*rules.order, *RAW_COLUMNS)]
+    cleaned = clean_observed(rows, rules, audit).select(*CLEANED_COLUMNS, *extras)
+    cleaned = _replace(cleaned, lake.path(PROCESSED, CLEANED_TABLE))
+    summary = calendar.in_calendar_order(calendar.summarise(cleaned))
+    summary = _replace(summary, lake.path(PROCESSED, SUMMARY_TABLE))
+
+    observed = audit.get
+    figures = {name: observed.get(name) or 0 for name in audit_figures(rules)}
     figures["summary_rows"] = summary.count()
     log.info("cleaned the calendar: %s", figures)
-    return Processed(
-        _publish(stored, lake, CLEANED_TABLE), _publish(summary, lake, SUMMARY_TABLE), figures
-    )
+
+    if lake.has_store:
+        cleaned = _replace(cleaned, lake.published_path(PROCESSED, CLEANED_TABLE))
+        summary = _replace(summary, lake.published_path(PROCESSED, SUMMARY_TABLE))
+    return Processed(cleaned, summary, figures)
 
 
 def _records_of_files(raw: DataFrame, lake: Lake) -> tuple[DataFrame, CleaningRules]:
@@ -75,14 +80,6 @@ def _rows_of_table(raw: DataFrame, lake: Lake) -> tuple[DataFrame, CleaningRules
     return markers_to_null(rows.select(*own, *extras.values()), extras.values()), calendar.RULES
 
 
-def _write(rows: DataFrame, lake: Lake, table: str) -> DataFrame:
-    processed_csv.write_csv(rows, lake.path(PROCESSED, table))
-    return processed_csv.read_csv(rows.sparkSession, lake.path(PROCESSED, table), rows.schema)
-
-
-def _publish(stored: DataFrame, lake: Lake, table: str) -> DataFrame:
-    if not lake.has_store:
-        return stored
-    spark, target = stored.sparkSession, lake.published_path(PROCESSED, table)
-    processed_csv.copy_csv(spark, lake.path(PROCESSED, table), target)
-    return processed_csv.read_csv(spark, target, stored.schema)
+def _replace(rows: DataFrame, path: str) -> DataFrame:
+    processed_csv.write_csv(rows, path)
+    return processed_csv.read_csv(rows.sparkSession, path, rows.schema)

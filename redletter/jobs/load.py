@@ -59,8 +59,10 @@ def read_processed(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
 
 
 def stored_reports(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The reports of the latest load."""
-    return spark.read.parquet(lake.path(REPORTS, REPORTS_TABLE))
+    """The reports of the latest load: years in their order, all else by descending total."""
+    rank = F.when(F.col("report") == "by_year", F.col("label").try_cast("bigint"))
+    stored = spark.read.parquet(lake.path(REPORTS, REPORTS_TABLE))
+    return stored.orderBy("report", rank.otherwise(-F.col("total")), "label")
 
 
 def _stage_and_count(warehouse: Warehouse, table: str, rows: DataFrame) -> tuple[DataFrame, int]:

@@ -61,7 +61,7 @@ def clean_values(rows: DataFrame, rules: CleaningRules) -> DataFrame:
 def all_present(rows: DataFrame, columns: Sequence[str]) -> Column:
     """Whether none of the columns is null or a missing marker. Never null itself."""
     tests = [F.col(name).isNotNull() for name in columns]
-    tests += [~is_marker(F.col(name)) for name in columns if _is_text(rows, name)]
+    tests += [~is_marker(name) for name in columns if _is_text(rows, name)]
     return reduce(and_, tests, F.lit(True))
 
 
@@ -100,4 +100,4 @@ def _is_text(rows: DataFrame, column: str) -> bool:
 
 
 def _value(rows: DataFrame, column: str) -> Column:
-    return marker_to_null(F.col(column)) if _is_text(rows, column) else F.col(column)
+    return marker_to_null(column) if _is_text(rows, column) else F.col(column)

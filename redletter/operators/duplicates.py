@@ -40,9 +40,8 @@ def _keep_one(
     count_as: str | None,
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     groups = group_by_key(rows, key).agg(
-        pick(F.struct(*others), rank).alias("_kept"), F.count("*").alias("_count")
+        pick(F.struct(*others), F.struct(*order)).alias("_kept"), F.count("*").alias("_count")
     )
     columns = [name if name in key else f"_kept.{name}" for name in rows.columns]
     counts = [F.col("_count").alias(count_as)] if count_as else []

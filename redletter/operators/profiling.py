@@ -22,7 +22,7 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Values are counted first, so each distinct value is examined once.
     """
     raw, stripped = F.col("raw"), F.col("stripped")
-    present = ~is_marker(raw)
+    present = ~is_marker("raw")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
@@ -51,7 +51,7 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def merged_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values into which standardisation merges several raw spellings, with the commonest."""
     raw = F.col("raw")
-    present = value_counts(rows, columns).where(~is_marker(raw))
+    present = value_counts(rows, columns).where(~is_marker("raw"))
     return (
         present.groupBy("column_name", standardise(raw).alias("value"))
         .agg(

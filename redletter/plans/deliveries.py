@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redletter.functions.csv_text import count_fields, has_open_quote, split_fields, split_records
+from redletter.functions.literals import constant_array
 from redletter.functions.values import marker_to_null
 from redletter.model import CLEANED_COLUMNS, RAW_COLUMNS
 
@@ -44,7 +45,7 @@ def check_files(files: DataFrame) -> DataFrame:
         "n_records": (F.size(widths) - 1).cast("bigint"),
         "n_short": F.size(F.filter(widths, lambda width: width < widths[0])).cast("bigint"),
         "n_extra_columns": widths[0] - len(RAW_COLUMNS),
-        "extra_headers": F.array_except("_header", F.lit(list(RAW_COLUMNS))),
+        "extra_headers": F.array_except("_header", constant_array(RAW_COLUMNS)),
     }
     readable = F.col("status") == OK
     return _judged(files).select(
@@ -84,7 +85,7 @@ def read_records(files: DataFrame, extras: ExtraColumns = ExtraColumns()) -> Dat
         *[F.get("_fields", F.col("_positions")[i]).alias(n) for i, n in enumerate(names.values())],
         *others,
     )
-    return values.withColumns({name: marker_to_null(F.col(name)) for name in names.values()})
+    return values.withColumns({name: marker_to_null(name) for name in names.values()})
 
 
 def find_extra_columns(checked: DataFrame, max_columns: int = 200) -> ExtraColumns:
@@ -117,7 +118,7 @@ def column_names_for(headers: Iterable[str]) -> dict[str, str]:
 def _judged(files: DataFrame) -> DataFrame:
     text = F.col("content").cast("string")
     records, header, widths = F.col("_records"), F.col("_header"), F.col("_widths")
-    absent_columns = F.array_except(F.lit(list(RAW_COLUMNS)), header)
+    absent_columns = F.array_except(constant_array(RAW_COLUMNS), header)
     status = (
         F.when(~F.is_valid_utf8(text), "bad_encoding")
         .when(has_open_quote(F.try_element_at(records, F.lit(-1))), "open_quote")

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redletter.jobs.corrections import CorrectedCalendar
 from redletter.queries.inputs import CHANGES, EVENTS, FILES, spread_raw_rows
 from redletter.sources.lake import Lake
 from redletter.sources.tables import table_path
 from redletter.streaming.cleaning import LiveCalendar
-from redletter.streaming.corrections import FeedMonitor, follow_corrections
+from redletter.streaming.corrections import CorrectionStream, FeedMonitor
 from redletter.streaming.landing import FileLanding
 
 
@@ -34,11 +33,10 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections as a stream and return the stored calendar."""
-    lake = Lake.transient(spark)
-    stored = CorrectedCalendar(spark, lake)
-    stored.start_from(spread_raw_rows(spark, data_dir))
-    follow_corrections(spark, table_path(data_dir, CHANGES), lake).awaitTermination()
-    return stored.read()
+    stream = CorrectionStream(spark, Lake.transient(spark))
+    stream.calendar.start_from(spread_raw_rows(spark, data_dir))
+    stream.follow(table_path(data_dir, CHANGES)).awaitTermination()
+    return stream.calendar.read()
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ WAREHOUSE = "warehouse"
 REPORTS = "reports"
 QUARANTINE = "quarantine"
 LIVE = "live"
+CATALOG = "catalog"
 LOGS = "logs"
 CHECKPOINTS = "checkpoints"
 

@@ -16,7 +16,14 @@ from redletter.sources.tables import require_columns
 # Quoted line breaks make a file unsplittable, so parallel reading relies on files of bounded size.
 RECORDS_PER_FILE = 500_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    # Left at its default, this would make the reader swallow NUL characters in quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -66,11 +73,3 @@ def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True)
     records = texts.select(F.posexplode(split_records(F.col("value"))).alias("position", "record"))
     return records.where(F.col("position") > 0).select("record")
-
-
-def copy_csv(spark: SparkSession, source: str, target: str) -> None:
-    """Replace ``target`` by the files at ``source``, which the executors copy without parsing."""
-    texts = spark.read.text(source, wholetext=True)
-    without_last_line_end = F.substring("value", 1, F.length("value") - 1)
-    writer = texts.select(without_last_line_end).write.mode("overwrite")
-    writer.options(maxRecordsPerFile=1, lineSep="\n").text(target)

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redletter.sources import files
-from redletter.sources.lake import WAREHOUSE, Lake
+from redletter.sources.lake import CATALOG, WAREHOUSE, Lake
 from redletter.sources.tables import literal_rows
 
 
 class Warehouse:
-    """The catalog database of a lake. Its tables are external: the lake owns their files."""
+    """The catalog database of a lake. Dropping it or its tables leaves the lake's files alone."""
 
     def __init__(self, spark: SparkSession, lake: Lake):
         self._spark = spark
         self._lake = lake
-        location = lake.published_path(WAREHOUSE).replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{lake.database}` LOCATION '{location}'")
+        location = {"location": files.absolute(spark, lake.path(CATALOG))}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{lake.database}` LOCATION :location", location)
 
     @classmethod
     def open(cls, spark: SparkSession, lake: Lake) -> "Warehouse":
@@ -81,7 +81,8 @@ class Warehouse:
 
     def _point(self, name: str, path: str, schema: StructType | None = None) -> None:
         self._spark.sql(f"DROP TABLE IF EXISTS {self._full_name(name)}")
-        self._spark.catalog.createTable(self._full_name(name), path, "parquet", schema)
+        location = files.absolute(self._spark, path)
+        self._spark.catalog.createTable(self._full_name(name), location, "parquet", schema)
 
     def _full_name(self, name: str) -> str:
         return f"`{self._lake.database}`.`{name}`"

@@ -25,12 +25,22 @@ _SEEN_CHANGES = KeyedLayout(
 )
 
 
-def follow_corrections(
-    spark: SparkSession, source: str, lake: Lake, interval: str | None = None
-) -> StreamingQuery:
-    """Start or resume merging the feed at ``source`` into the lake's ``CorrectedCalendar``."""
-    stream = stream_parquet(spark, source, CHANGES_SCHEMA)
-    return start_stream(stream, CorrectedCalendar(spark, lake).apply, lake, "corrections", interval)
+class CorrectionStream:
+    """Merges corrections into the stored calendar as they arrive, however late or often.
+
+    Attributes:
+        calendar: The stored calendar, which batch corrections of the same lake share.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self._spark = spark
+        self._lake = lake
+        self.calendar = CorrectedCalendar(spark, lake)
+
+    def follow(self, source: str, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream of the feed at ``source``."""
+        stream = stream_parquet(self._spark, source, CHANGES_SCHEMA)
+        return start_stream(stream, self.calendar.apply, self._lake, "corrections", interval)
 
 
 class FeedMonitor:
