@@ -3,19 +3,19 @@
 Spark's CSV reader takes files that share one header and silently repairs damaged ones. Deliveries
 are values in a table, each with its own header, and their damage has to be reported, so they are
 cut with regular expressions instead. A quote opens a quoted field only at the start of the field;
-other quotes and all backslashes are ordinary characters. Every quantifier is possessive, which
-keeps matching linear and off the stack however long a field is.
+other quotes and all backslashes are ordinary characters. Every repeated group is possessive,
+which keeps matching linear and off the stack however long a field is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\ufeff"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _AT_FIELD_START = r"(?<![^,\r\n])"
 _BLANK_LINES = r"(?:[ \t]*+(?:[\r\n]|\z))*+"
-_RECORD = rf'\G{_BLANK_LINES}((?:[^"\r\n]++|{_AT_FIELD_START}"{_INSIDE_QUOTES}"?+|")++)'
-_FIELD_AND_COMMA = rf'\G(?:"({_INSIDE_QUOTES})")?+([^,]*+),'
+_RECORD = rf'\G{_BLANK_LINES}((?:[^"\r\n]+|{_AT_FIELD_START}"{_INSIDE_QUOTES}"?+|")++)'
+_FIELD_AND_COMMA = rf'\G(?:"({_INSIDE_QUOTES})")?+([^,]*),'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 

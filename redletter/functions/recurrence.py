@@ -32,7 +32,7 @@ def easter_sunday(year: Column) -> Column:
 
 
 def rules_that_give(date: Column) -> Column:
-    """An array of all the rules that could have put a day on ``date``.
+    """An array of all the rules that could have put a day on ``date``, with nulls in between.
 
     A lunar rule names a window of two months and one of two days of the moon's age. The windows
     overlap, so all the dates of a lunar feast share at least one rule.
@@ -51,7 +51,7 @@ def rules_that_give(date: Column) -> Column:
             for younger in (0, 1)
         ],
     ]
-    return F.array_compact(F.array(*rules))
+    return F.array(*rules)
 
 
 def lunar_position(rule: Column, date: Column) -> dict[str, Column]:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from redletter.model import CLEANED_COLUMNS, CLEANED_SCHEMA
 from redletter.operators.cleaning import clean_values, handle_missing
-from redletter.plans import deliveries
+from redletter.operators.skew import broadcast_if_few
 from redletter.plans.calendar import RULES
+from redletter.plans.deliveries import RECORD_ORDER, CheckedFiles
 from redletter.sources.commit_log import CommitLog
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.lake import LIVE, Lake
@@ -45,13 +46,13 @@ class GrowingCalendar:
     """
 
     def __init__(self, spark: SparkSession, lake: Lake):
-        layout = cleaned_layout([*deliveries.RECORD_ORDER, "row_no"])
+        layout = cleaned_layout([*RECORD_ORDER, "row_no"])
         self._table = KeyedTable(spark, lake.path(LIVE, "appended_calendar"), layout)
         self.ledger = CommitLog(spark, lake.path(LIVE, "appended_files"), _LEDGER_SCHEMA)
 
     def start_from(self, raw: DataFrame) -> None:
         """Store the cleaned rows of a raw calendar, unless that has been done."""
-        no_file = {name: F.lit(None).cast("bigint") for name in deliveries.RECORD_ORDER}
+        no_file = {name: F.lit(None).cast("bigint") for name in RECORD_ORDER}
         self._table.merge(cleaned_with_raw_key(raw.withColumns(no_file)), "start")
 
     def load(self, files: DataFrame) -> None:
@@ -60,13 +61,15 @@ class GrowingCalendar:
         The ledger is written last. If a load stops before that, the next one offers the same
         records again, and none of them is inserted twice.
         """
-        new_files = files.join(self.ledger.read(), "file_id", "left_anti")
-        if new_files.isEmpty():
+        new_ids = files.select("file_id").join(self.ledger.read(), "file_id", "left_anti")
+        n_new = new_ids.count()
+        if not n_new:
             return
-        records = deliveries.read_records(new_files).withColumn("row_no", F.lit(None).cast("bigint"))
+        checked = CheckedFiles(files.join(broadcast_if_few(new_ids, n_new), "file_id", "left_semi"))
+        records = checked.records().withColumn("row_no", F.lit(None).cast("bigint"))
         self._table.merge(cleaned_with_raw_key(records))
-        self.ledger.append(deliveries.check_files(new_files))
+        self.ledger.append(checked.report)
 
     def read(self) -> DataFrame:
         """The cleaned rows, with ``file_id`` and ``record_no`` for those that came from files."""
-        return self._table.read().select(*deliveries.RECORD_ORDER, *CLEANED_COLUMNS)
+        return self._table.read().select(*RECORD_ORDER, *CLEANED_COLUMNS)

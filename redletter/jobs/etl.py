@@ -59,14 +59,9 @@ def run(spark: SparkSession, lake: Lake, raw_path: str | None = None) -> Process
 
 
 def _records_of_files(raw: DataFrame, lake: Lake) -> tuple[DataFrame, CleaningRules]:
-    raw = use_idle_cores(raw)
-    unreadable = F.col("status") != deliveries.OK
-    checked = deliveries.check_files(raw).withColumn("content", F.when(unreadable, F.col("content")))
-    checked = materialise(checked, "checks")
-    rejected = checked.where(unreadable).select(*raw.columns, F.col("status").alias("reason"))
-    lake.write(rejected, QUARANTINE, REJECTED_FILES)
-    records = deliveries.read_records(raw, deliveries.find_extra_columns(checked))
-    return records, calendar.RECORD_RULES
+    checked = deliveries.CheckedFiles(use_idle_cores(raw))
+    lake.write(checked.rejected(), QUARANTINE, REJECTED_FILES)
+    return checked.records(checked.extra_columns()), calendar.RECORD_RULES
 
 
 def _rows_of_table(raw: DataFrame, lake: Lake) -> tuple[DataFrame, CleaningRules]:

@@ -54,8 +54,11 @@ def handle_missing(rows: DataFrame, rules: CleaningRules) -> DataFrame:
 
 
 def clean_values(rows: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The steps that follow deduplication: convert types, then standardise text."""
-    return standardise_columns(convert_types(rows, rules.date, rules.flags), rules.text)
+    """The steps that follow missing values and duplicates: convert types, standardise text."""
+    cleaned = standardise_columns(convert_types(rows, rules.date, rules.flags), rules.text)
+    # Unless the planner knows these cannot be null, a join on one computes it twice to test that.
+    never_null = [name for name in rules.text if name in (*rules.required, *rules.defaults)]
+    return cleaned.fillna("", never_null)
 
 
 def all_present(rows: DataFrame, columns: Sequence[str]) -> Column:

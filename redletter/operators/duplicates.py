@@ -20,28 +20,29 @@ def keep_first(
 ) -> DataFrame:
     """Keep the whole row with the lowest ``order`` for each ``key``. Nulls equal each other.
 
-    ``dropDuplicates`` would keep any row. This is an aggregation, so each task sends at most one
-    row per key into the shuffle however often the key repeats. ``count_as`` names an added column
-    for the number of rows that the kept one stands for.
+    ``dropDuplicates`` would keep any row. Here even a tie is settled, by the remaining columns,
+    which must therefore be sortable. This is an aggregation, so each task sends at most one row per
+    key into the shuffle however often the key repeats. ``count_as`` names an added column for the
+    number of rows that the kept one stands for.
     """
-    return _keep_one(rows, key, order, F.min_by, count_as)
+    return _keep_one(rows, key, order, F.min, count_as)
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the whole row with the highest ``order`` for each ``key``; see ``keep_first``."""
-    return _keep_one(rows, key, order, F.max_by, None)
+    return _keep_one(rows, key, order, F.max, None)
 
 
 def _keep_one(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column], Column],
     count_as: str | None,
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
+    others = [name for name in rows.columns if name not in (*key, *order)]
     groups = group_by_key(rows, key).agg(
-        pick(F.struct(*others), F.struct(*order)).alias("_kept"), F.count("*").alias("_count")
+        pick(F.struct(*order, *others)).alias("_kept"), F.count("*").alias("_count")
     )
     columns = [name if name in key else f"_kept.{name}" for name in rows.columns]
     counts = [F.col("_count").alias(count_as)] if count_as else []

@@ -3,34 +3,44 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from redletter.operators.skew import fan_out_join
 from redletter.sources.scratch import materialise
 
 
-def lineage(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+def lineage(nodes: DataFrame, node: str, parent: str, salt_above: int = 250_000) -> DataFrame:
     """One row per ``node`` and ``ancestor``, the node itself included.
 
     A chain ends at a null or unknown parent, or where it meets itself. Every pass doubles the
     distance covered, by adding to each node the ancestors of its farthest known ancestor, so depth
-    ``d`` takes about ``log2(d)`` passes.
+    ``d`` takes about ``log2(d)`` passes. Most nodes may lie under one ancestor, so a pass over more
+    than ``salt_above`` pairs salts its join.
     """
     itself = nodes.select(F.col(node).alias("node"), F.col(node).alias("ancestor"))
     links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("ancestor"))
-    known = links.join(itself, "ancestor", "left_semi").withColumn("distance", F.lit(1).cast("long"))
+    reach, farthest, n_pairs = 1, 1, nodes.count()
+    registered = _join(links, itself.select("ancestor"), "ancestor", n_pairs > salt_above)
+    known = registered.withColumn("distance", F.lit(1).cast("bigint"))
 
-    reach = farthest = 1
     while farthest == reach:
         extent = Observation()
-        doubled = _extended(known, reach).observe(extent, F.max("distance").alias("farthest"))
+        doubled = _extended(known, reach, salted=n_pairs > salt_above).observe(
+            extent, F.max("distance").alias("farthest"), F.count("*").alias("n_pairs")
+        )
         known = materialise(doubled, "lineage")
-        reach, farthest = 2 * reach, extent.get.get("farthest")
+        figures = extent.get
+        reach, farthest, n_pairs = 2 * reach, figures.get("farthest"), figures.get("n_pairs")
 
     others = known.where(F.col("node") != F.col("ancestor")).drop("distance")
     return itself.unionByName(others).withColumnRenamed("node", node)
 
 
-def _extended(known: DataFrame, reach: int) -> DataFrame:
-    frontier = known.where(F.col("distance") == reach).select("node", F.col("ancestor").alias("via"))
-    onward = known.withColumnRenamed("node", "via").withColumn("distance", F.col("distance") + reach)
-    found = frontier.join(onward, "via").drop("via")
-    pairs = known.unionByName(found).groupBy("node", "ancestor")
-    return pairs.agg(F.min("distance").alias("distance"))
+def _extended(known: DataFrame, reach: int, salted: bool) -> DataFrame:
+    distance = F.col("distance")
+    frontier = known.where(distance == reach).select("node", F.col("ancestor").alias("via"))
+    onward = known.withColumnRenamed("node", "via").withColumn("distance", distance + reach)
+    pairs = known.unionByName(_join(frontier, onward, "via", salted).drop("via"))
+    return pairs.groupBy("node", "ancestor").agg(F.min(distance).alias("distance"))
+
+
+def _join(below: DataFrame, above: DataFrame, key: str, salted: bool) -> DataFrame:
+    return fan_out_join(below, above, key, "node") if salted else below.join(above, key)

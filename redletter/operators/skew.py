@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from redletter.operators.duplicates import group_by_key
 
+# This many 8-byte keys make a broadcast table of about 100 MB.
+BROADCAST_KEYS = 2_000_000
+
 _SALTS_PER_MASK = 64
 _PIECES_PER_SPLIT = 8
 
@@ -22,6 +25,11 @@ def use_idle_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(min(cores, splits * _PIECES_PER_SPLIT), scan[0])
 
 
+def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Mark a column of ``n_keys`` integers for broadcast if that is safe; else they are shuffled."""
+    return F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys
+
+
 def with_group_figures(
     rows: DataFrame,
     key: Sequence[str],

@@ -9,18 +9,10 @@ from redletter.functions.dates import parse_date
 from redletter.functions.text import standardise
 from redletter.model import ENTRY_KEY, RAW_COLUMNS, TEXT_COLUMNS
 from redletter.operators.audit import KEPT, audit_figures, judge_groups, rejected_rows
-from redletter.operators.cleaning import (
-    CleaningRules,
-    all_present,
-    clean,
-    clean_values,
-    fill_defaults,
-    handle_missing,
-)
+from redletter.operators.cleaning import CleaningRules, clean, clean_values, handle_missing
 from redletter.operators.counting import count_by_month
 from redletter.operators.duplicates import keep_first
-from redletter.plans.deliveries import OK, RECORD_ORDER, check_files, read_records
-from redletter.sources.scratch import materialise
+from redletter.plans.deliveries import OK, RECORD_ORDER, CheckedFiles
 
 RULES = CleaningRules(
     date="date",
@@ -99,24 +91,24 @@ def audit_files(files: DataFrame) -> DataFrame:
     complete records a file has beyond such groups are duplicates of earlier files, so nothing is
     joined back to the records.
     """
-    key = RULES.duplicate_key
-    records = read_records(files)
-    complete = fill_defaults(records, RULES.defaults).select(
-        "file_id", *key, all_present(records, RULES.required).alias("complete")
-    )
-    complete = materialise(complete, "records").where("complete")
-    in_file = complete.groupBy(*key, "file_id").agg(F.count("*").alias("copies"))
-    has_date = parse_date(F.col("date")).isNotNull()
-    firsts = keep_first(in_file, key, ["file_id"]).groupBy("file_id").agg(
-        F.sum("copies").alias("in_own_groups"),
-        F.sum(F.col("copies") - 1).alias("duplicate_in_file"),
-        F.count_if(~has_date).alias("dropped_bad_date"),
-        F.count_if(has_date).alias("kept"),
+    key, copies, date = RULES.duplicate_key, F.col("count"), F.col("date")
+    checked = CheckedFiles(files)
+    complete = handle_missing(checked.records(), RULES)
+    tallies = complete.groupingSets([[*key, "file_id"], ["file_id"]], *key, "file_id").count()
+
+    # A file's total has no key of its own, and must not compete with the totals of other files.
+    is_total = date.isNull()
+    tallies = tallies.withColumn("total_of", F.when(is_total, F.col("file_id")))
+    firsts = keep_first(tallies, [*key, "total_of"], ["file_id"])
+    per_file = firsts.groupBy("file_id").agg(
+        F.sum(F.when(is_total, copies)).alias("n_complete"),
+        F.sum(F.when(~is_total, copies)).alias("in_own_groups"),
+        F.sum(F.when(~is_total, copies - 1)).alias("duplicate_in_file"),
+        (F.count(date) - F.count(parse_date(date))).alias("dropped_bad_date"),
+        F.count(parse_date(date)).alias("kept"),
     )
-    completes = complete.groupBy("file_id").agg(F.count("*").alias("n_complete"))
-    checked = materialise(check_files(files).select("file_id", "status", "n_records"), "checks")
-    readable = checked.where(F.col("status") == OK)
-    counts = readable.join(completes, "file_id", "left").join(firsts, "file_id", "left").fillna(0)
+    readable = checked.report.where(F.col("status") == OK).select("file_id", "n_records")
+    counts = readable.join(per_file, "file_id", "left").fillna(0)
     return counts.select(
         "file_id",
         "n_records",

@@ -1,23 +1,26 @@
 """Checking and reading delivered CSV files, given as rows with a ``file_id`` and a ``content``.
 
-A file is judged and cut up in the task that scans it, so neither step shuffles anything.
+A file is judged and cut into records by the task that scans it, without a shuffle. Only the records
+of large files are spread over other tasks before their fields are read.
 """
 
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from redletter.functions.csv_text import count_fields, has_open_quote, split_fields, split_records
 from redletter.functions.literals import constant_array
-from redletter.functions.values import marker_to_null
 from redletter.model import CLEANED_COLUMNS, RAW_COLUMNS
+from redletter.operators.cleaning import markers_to_null
+from redletter.sources.scratch import materialise
 
 OK = "ok"
 RECORD_ORDER = ("file_id", "record_no")
 OTHER_COLUMNS = "other_columns"
+LARGE_FILE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,9 @@ class ExtraColumns:
     has_others: bool = False
 
 
+NO_EXTRAS = ExtraColumns()
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """Add each file's ``status`` and, if that is ``ok``, its counts and ``extra_headers``.
 
@@ -55,49 +61,59 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files that are not ``ok``, whole, with their status as the ``reason``."""
-    # A filter would be pushed below the parsing and repeat it; a generator stays where it is.
-    reasons = F.when(F.col("status") != OK, F.array("status"))
-    return _judged(files).select(*files.columns, F.explode(reasons).alias("reason"))
-
-
-def read_records(files: DataFrame, extras: ExtraColumns = ExtraColumns()) -> DataFrame:
-    """The data records of the ``ok`` files, numbered from 1 in each, as text columns.
+class CheckedFiles:
+    """Delivered files with the verdict on each, which is reached once and stored.
 
-    Columns are bound by header name, the first if it repeats. Missing markers and the fields that
-    a short record lacks are null; nothing else is changed.
+    Attributes:
+        report: The rows of ``check_files``, with ``content`` kept for unreadable files only.
     """
-    names = {name: name for name in RAW_COLUMNS} | dict(extras.names)
-    positions = [F.array_position("_header", header).cast("int") - 1 for header in names]
-    bound = _judged(files).withColumn("_positions", F.array(*positions))
-    records = bound.select(
-        "file_id",
-        "_header",
-        "_positions",
-        F.posexplode(F.when(F.col("status") == OK, F.col("_records"))).alias("_index", "_record"),
-    )
-    fields = records.where(F.col("_index") > 0).withColumn("_fields", split_fields(F.col("_record")))
-    others = [_unbound_fields(names).alias(OTHER_COLUMNS)] if extras.has_others else []
-    values = fields.select(
-        "file_id",
-        F.col("_index").cast("bigint").alias("record_no"),
-        *[F.get("_fields", F.col("_positions")[i]).alias(n) for i, n in enumerate(names.values())],
-        *others,
-    )
-    return values.withColumns({name: marker_to_null(name) for name in names.values()})
 
-
-def find_extra_columns(checked: DataFrame, max_columns: int = 200) -> ExtraColumns:
-    """Decide how to carry the extra headers that ``check_files`` found.
-
-    A table cannot be arbitrarily wide: the ``max_columns`` commonest headers get a column each and
-    the rest share one.
-    """
-    uses = checked.select(F.explode("extra_headers").alias("header")).groupBy("header").count()
-    ranked = uses.orderBy(F.desc("count"), "header").take(max_columns + 1)
-    headers = sorted(row.header for row in ranked[:max_columns])
-    return ExtraColumns(column_names_for(headers), has_others=len(ranked) > max_columns)
+    def __init__(self, files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES):
+        size = F.octet_length("content")
+        kept = {"n_bytes": size, "content": F.when(F.col("status") != OK, F.col("content"))}
+        seen = Observation()
+        n_large = F.count_if(F.col("n_bytes") > large_file_bytes).alias("n_large")
+        report = check_files(files).withColumns(kept).observe(seen, n_large)
+        self.report = materialise(report, "file-checks")
+        self._files = files
+        self._is_large = size > large_file_bytes if seen.get.get("n_large") else None
+
+    def rejected(self) -> DataFrame:
+        """The files that are not ``ok``, whole, with their status as the ``reason``."""
+        status = F.col("status")
+        return self.report.where(status != OK).select(*self._files.columns, status.alias("reason"))
+
+    def extra_columns(self, max_columns: int = 200) -> ExtraColumns:
+        """Decide how to carry the extra columns of the readable files.
+
+        A table cannot be arbitrarily wide: the ``max_columns`` commonest headers get a column each
+        and the rest share one.
+        """
+        uses = self.report.select(F.explode("extra_headers").alias("header")).groupBy("header")
+        ranked = uses.count().orderBy(F.desc("count"), "header").take(max_columns + 1)
+        headers = sorted(row.header for row in ranked[:max_columns])
+        return ExtraColumns(column_names_for(headers), has_others=len(ranked) > max_columns)
+
+    def records(self, extras: ExtraColumns = NO_EXTRAS) -> DataFrame:
+        """The data records of the ``ok`` files, numbered from 1 in each, as text columns.
+
+        Columns are bound by header name, the first if it repeats. Missing markers and the fields
+        that a short record lacks are null; nothing else is changed.
+        """
+        names = {name: name for name in RAW_COLUMNS} | dict(extras.names)
+        if self._is_large is None:
+            texts = _record_texts(self._files, names)
+        else:
+            large = _record_texts(self._files.where(self._is_large), names)
+            texts = _record_texts(self._files.where(~self._is_large), names)
+            texts = texts.union(large.repartition(*RECORD_ORDER))
+
+        # Filters are not pushed through a generator, so those on values cannot repeat the parsing.
+        fields = texts.withColumn("_fields", F.explode(F.array(split_fields(F.col("_record")))))
+        bound = [f"get(_fields, _positions[{i}]) AS `{n}`" for i, n in enumerate(names.values())]
+        others = [_unbound_fields(names).alias(OTHER_COLUMNS)] if extras.has_others else []
+        values = fields.select(*RECORD_ORDER, *map(F.expr, bound), *others)
+        return markers_to_null(values, names.values())
 
 
 def column_names_for(headers: Iterable[str]) -> dict[str, str]:
@@ -135,6 +151,21 @@ def _judged(files: DataFrame) -> DataFrame:
     return cut.withColumns(shape).withColumn("status", status)
 
 
+def _record_texts(files: DataFrame, headers: Iterable[str]) -> DataFrame:
+    """One row per data record of the readable files, with the positions of ``headers`` in it."""
+    positions = F.transform(
+        constant_array(headers), lambda header: F.array_position("_header", header).cast("int") - 1
+    )
+    records = F.posexplode(F.when(F.col("status") == OK, F.col("_records")))
+    return (
+        _judged(files)
+        .withColumn("_positions", positions)
+        .select("file_id", "_header", "_positions", records.alias("_index", "_record"))
+        .where(F.col("_index") > 0)
+        .withColumn("record_no", F.col("_index").cast("bigint"))
+    )
+
+
 def _unbound_fields(bound_headers: Iterable[str]) -> Column:
     pairs = F.arrays_zip(F.col("_header").alias("name"), F.col("_fields").alias("value"))
     unbound = F.filter(pairs, lambda pair: ~pair["name"].isin(*bound_headers))

@@ -123,7 +123,10 @@ def _with_best_rule(history: DataFrame) -> DataFrame:
         named.withColumn("_hash", F.xxhash64("locale_name", "name"))
         .withColumn("main_day", F.col("date") - offset)
         .repartition("_hash")
+        .withColumn("namesakes", F.count("*").over(Window.partitionBy("_hash")))
+        .where(F.col("namesakes") > 1)
         .withColumn("rule", F.explode(recurrence.rules_that_give(main_day)))
+        .where(rule.isNotNull())
     )
     of_rule = Window.partitionBy("_hash", "locale_name", "name", rule)
     typical = {

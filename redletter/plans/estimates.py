@@ -7,6 +7,8 @@ from redletter.plans.corrections import delay_seconds
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
+# Sketches are merged in two stages, so that no task receives one from every partition.
+_MERGING_TASKS = 64
 _DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -37,8 +39,14 @@ def frequent_descriptions(cleaned: DataFrame, min_share: float = 0.001) -> DataF
     half way between the two shares. No more than ``1 / min_share`` descriptions can pass it.
     """
     most = int(1 / min_share)
-    sketch = F.expr(f"approx_top_k(description, {most}, {10 * most})")
-    top = cleaned.agg(sketch.alias("top"), F.count("*").alias("all_rows"))
+    parts = cleaned.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+        F.expr(f"approx_top_k_accumulate(description, {10 * most})").alias("sketch"),
+        F.count("*").alias("n_rows"),
+    )
+    top = parts.agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most})").alias("top"),
+        F.sum("n_rows").alias("all_rows"),
+    )
     listed = top.select(F.inline("top").alias("description", "approx_total"), "all_rows")
     return listed.where(F.col("approx_total") > 1.5 * min_share * F.col("all_rows"))
 

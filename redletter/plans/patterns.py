@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from redletter.functions.literals import constant_array
 from redletter.functions.text import without_day_offset
+from redletter.operators.skew import fan_out_join
 from redletter.sources.scratch import materialise
 
 HOLIDAY = ("locale_name", "description")
@@ -149,8 +150,8 @@ def _under_holiday_names(mentions: DataFrame, holidays: DataFrame) -> DataFrame:
     fitting = F.filter(
         "lengths", lambda n: (n < F.length(spaced)) & F.right(spaced, n + 1).startswith(" ")
     )
-    endings = mentions.join(lengths, "locale_name").withColumn("length", F.explode(fitting))
-    return endings.select(
+    with_lengths = fan_out_join(mentions, lengths, "locale_name", spread_by="date")
+    return with_lengths.withColumn("length", F.explode(fitting)).select(
         "date",
         "type",
         "locale_name",

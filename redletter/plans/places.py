@@ -144,7 +144,8 @@ def _handed_down(by_name: DataFrame, places: DataFrame, countries: DataFrame) ->
     """Give each place the sets of its own name, its ancestors' names and its country's name."""
     ancestor_names = places.select(F.col("place_id").alias("ancestor"), _cleaned("place_name"))
     is_own = (F.col("place_id") == F.col("ancestor")).alias("is_own")
-    of_places = lineage(places, "place_id", "parent_id").join(ancestor_names, "ancestor")
+    ancestors = lineage(places, "place_id", "parent_id")
+    of_places = fan_out_join(ancestors, ancestor_names, "ancestor", "place_id")
     of_countries = places.join(countries, "country_id")
     applying = of_places.select("place_id", "locale_name", is_own).union(
         of_countries.select("place_id", _cleaned("country_name"), F.lit(False))

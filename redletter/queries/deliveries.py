@@ -25,9 +25,9 @@ def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered files into one ordered raw calendar, and set the unreadable ones aside."""
-    files = delivered_files(spark, data_dir)
-    Lake.transient(spark).write(deliveries.unreadable_files(files), QUARANTINE, etl.REJECTED_FILES)
-    return deliveries.read_records(files)
+    checked = deliveries.CheckedFiles(delivered_files(spark, data_dir))
+    Lake.transient(spark).write(checked.rejected(), QUARANTINE, etl.REJECTED_FILES)
+    return checked.records()
 
 
 def audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

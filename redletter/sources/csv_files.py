@@ -1,6 +1,6 @@
 """CSV files on a file system as sources of the raw zone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redletter.sources import files
@@ -19,8 +19,11 @@ def read_as_deliveries(spark: SparkSession, path: str) -> DataFrame:
     contents = found.select(
         F.col("_metadata.file_path").alias("file_path"), "modificationTime", "content"
     )
-    # The scan skips files of zero bytes; the outer join brings them back.
-    return _numbered_paths(found).join(contents, "file_path", "left").select(
+    listing = _numbered_paths(found)
+    # The scan skips files of zero bytes, which are in the listing only.
+    empty_files = listing.join(contents, "file_path", "left_anti")
+    numbered = contents.join(listing, "file_path").unionByName(empty_files, allowMissingColumns=True)
+    return numbered.select(
         "file_id",
         _file_name().alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
@@ -50,6 +53,6 @@ def _numbered_paths(scan: DataFrame) -> DataFrame:
     return literal_rows(scan.sparkSession, listing, "file_id BIGINT, file_path STRING")
 
 
-def _file_name():
+def _file_name() -> Column:
     encoded = F.substring_index("file_path", "/", -1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redletter.operators.duplicates import keep_first, keep_last
+from redletter.operators.skew import broadcast_if_few
 from redletter.sources.commit_log import Commit, CommitLog
 from redletter.sources.scratch import materialise
 
-# A merge of at most this many keys broadcasts their 8-byte hashes instead of shuffling the table.
-BROADCAST_KEYS = 4_000_000
-
 
 @dataclass(frozen=True)
 class KeyedLayout:
@@ -79,13 +77,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self.log.live_commits()
-        rows = self.log.read(live)
-        if len(live) > 1:
-            key = self._layout.key
-            gone = self.log.read(live[1:]).where(F.col("replaced").isNotNull())
-            gone = gone.select(*key, self._rank("replaced.").alias("_rank"))
-            rows = rows.withColumn("_rank", self._rank()).join(gone, [*key, "_rank"], "left_anti")
-        return rows.select(*self._columns)
+        return self._without_replaced(self.log.read(live), live)
 
     def merges(self) -> list[Commit]:
         """The commits that changed the table, oldest first; compactions are left out."""
@@ -109,15 +101,22 @@ class KeyedTable:
         return self.log.append(inserts, label, snapshot=True, partition_by=self._layout.partition)
 
     def _possible_matches(self, offered: DataFrame) -> DataFrame:
-        """Stored rows, narrowed as far as is possible without a shuffle to the keys on offer."""
-        partition = self._layout.partition
+        """The current rows in the partitions, and with the key hashes, of the rows on offer."""
+        partition, key_hash = self._layout.partition, F.xxhash64(*self._layout.key)
         sizes = dict(offered.groupBy(partition).count().collect())
-        stored = self.read().where(F.col(partition).isin(list(sizes)))
-        if sum(sizes.values()) > BROADCAST_KEYS:
-            return stored
-        key_hash = F.xxhash64(*self._layout.key)
-        hashes = F.broadcast(offered.select(key_hash.alias("_hash")))
-        return stored.join(hashes, key_hash == F.col("_hash"), "left_semi")
+        hashes = broadcast_if_few(offered.select(key_hash.alias("_hash")), sum(sizes.values()))
+        live = self.log.live_commits()
+        touched = self.log.read(live).where(F.col(partition).isin(list(sizes)))
+        matching = touched.join(hashes, key_hash == F.col("_hash"), "left_semi")
+        return self._without_replaced(matching, live)
+
+    def _without_replaced(self, rows: DataFrame, live: Sequence[Commit]) -> DataFrame:
+        if deltas := live[1:]:
+            key = self._layout.key
+            gone = self.log.read(deltas).where(F.col("replaced").isNotNull())
+            gone = gone.select(*key, self._rank("replaced.").alias("_rank"))
+            rows = rows.withColumn("_rank", self._rank()).join(gone, [*key, "_rank"], "left_anti")
+        return rows.select(*self._columns)
 
     def _rank(self, prefix: str = "") -> Column:
         return F.struct(*[F.col(prefix + name).alias(name) for name in self._layout.rank])

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from redletter.model import FILES_SCHEMA, RECORDS_SCHEMA
 from redletter.operators.cleaning import all_present
-from redletter.plans import deliveries
 from redletter.plans.calendar import RULES
+from redletter.plans.deliveries import CheckedFiles
 from redletter.sources.commit_log import CommitLog
 from redletter.sources.lake import LIVE, QUARANTINE, Lake
 from redletter.sources.tables import stream_parquet
@@ -43,19 +43,12 @@ class FileLanding:
 
     def land(self, files: DataFrame, label: str) -> None:
         """Write one batch. The ledger is counted from what was stored, not from what was meant."""
-        stored = self.records.append(deliveries.read_records(files), label)
-        set_aside = self.rejected.append(deliveries.unreadable_files(files), label)
-
-        landed = self.records.read([stored])
+        checked = CheckedFiles(files)
+        self.rejected.append(checked.rejected(), label)
+        landed = self.records.read([self.records.append(checked.records(), label)])
         counts = landed.groupBy("file_id").agg(
             F.count("*").alias("n_landed"),
             F.count_if(all_present(landed, RULES.required)).alias("n_complete"),
         )
-        reasons = self.rejected.read([set_aside]).select("file_id", F.col("reason").alias("status"))
-        lines = (
-            files.select("file_id", "delivered_at")
-            .join(reasons, "file_id", "left")
-            .join(counts, "file_id", "left")
-            .fillna({"status": deliveries.OK, "n_landed": 0, "n_complete": 0})
-        )
+        lines = checked.report.join(counts, "file_id", "left").fillna(0, ["n_landed", "n_complete"])
         self.ledger.append(lines, label)

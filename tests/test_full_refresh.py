@@ -11,10 +11,12 @@ from redletter import cli
 from redletter.jobs import etl, full_refresh, ingest, load, single_step
 from redletter.model import CLEANED_COLUMNS, CLEANED_TABLE, EVENTS_SCHEMA, SUMMARY_TABLE
 from redletter.plans import deliveries, reports
+from redletter.queries.deliveries_sql import RECORDS
+from redletter.queries.inputs import delivered_files
 from redletter.sources import processed_csv
 from redletter.sources.lake import PROCESSED, QUARANTINE, Lake
 from redletter.sources.warehouse import Warehouse
-from tests.support import HEADER, bag, frame, tuples, write_table
+from tests.support import HEADER, assert_matches_sql, bag, frame, tuples, write_table
 
 # A calendar made up for these tests, with one kind of dirt in each row.
 DIRTY_CSV = f'''{HEADER}
@@ -130,12 +132,17 @@ def test_extra_columns_reach_the_warehouse_and_bad_files_are_set_aside(spark, tm
 def test_extra_columns_beyond_the_width_limit_are_kept_as_json(spark):
     contents = [f"{HEADER},a\n1,2,3,4,5,6,x", f"b,{HEADER},a\ny,1,2,3,4,5,6,z"]
     files = frame(spark, enumerate(contents), "file_id BIGINT, content STRING")
-    extras = deliveries.find_extra_columns(deliveries.check_files(files), max_columns=1)
-    first, second = deliveries.read_records(files, extras).orderBy("file_id").collect()
+    checked = deliveries.CheckedFiles(files)
+    first, second = sorted(checked.records(checked.extra_columns(max_columns=1)).collect())
     assert (first.a, first.other_columns, second.a) == ("x", None, "z")
     assert json.loads(second.other_columns) == [{"name": "b", "value": "y"}]
 
 
+def test_spreading_large_files_does_not_change_their_records(spark, data_dirs):
+    checked = deliveries.CheckedFiles(delivered_files(spark, data_dirs["odd"]), large_file_bytes=900)
+    assert_matches_sql(checked.records(), RECORDS, data_dirs["odd"])
+
+
 def test_jobs_fail_before_any_write_if_their_input_is_missing(spark, tmp_path, lake):
     with pytest.raises(FileNotFoundError):
         ingest.run(spark, str(tmp_path / "absent"), lake)

@@ -124,7 +124,8 @@ def test_landing_resumes_without_loss_or_doubles(spark, odd, lake, tmp_path):
     assert len(job.ledger.commits()) == 3
     assert_matches_sql(job.ledger.read(), streams_sql.LANDING_LEDGER, odd)
     assert_matches_sql(job.records.read(), deliveries_sql.RECORDS, odd)
-    assert bag(job.rejected.read()) == bag(deliveries.unreadable_files(delivered_files(spark, odd)))
+    checked = deliveries.CheckedFiles(delivered_files(spark, odd))
+    assert bag(job.rejected.read()) == bag(checked.rejected())
 
 
 def test_cleaning_resumes_without_loss_or_doubles(spark, odd, lake, tmp_path):

@@ -106,7 +106,8 @@ def test_fan_out_join_splits_a_hot_key(spark, lopsided):
     assert largest_share_of_a_task(joined) < 0.45
 
 
-def test_lineage_follows_long_chains_and_stops_at_loops(spark):
+@pytest.mark.parametrize("salt_above", [0, 1_000_000])
+def test_lineage_follows_long_chains_and_stops_at_loops(spark, salt_above):
     random = Random(2)
     parents = {n: n + 1 for n in range(70)} | {70: 3}
     parents |= {n: random.choice([None, n, 999, *range(100, 140)]) for n in range(100, 140)}
@@ -116,7 +117,7 @@ def test_lineage_follows_long_chains_and_stops_at_loops(spark):
         while ancestor in parents and (node, ancestor) not in expected:
             expected.add((node, ancestor))
             ancestor = parents[ancestor]
-    found = lineage(frame(spark, parents.items(), "id BIGINT, up BIGINT"), "id", "up")
+    found = lineage(frame(spark, parents.items(), "id BIGINT, up BIGINT"), "id", "up", salt_above)
     assert bag(found.select("id", "ancestor")) == Counter(expected)
 
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from redletter.sources import csv_files, files, keyed_table, processed_csv
+from redletter.operators import skew
+from redletter.sources import csv_files, files, processed_csv
 from redletter.sources.commit_log import CommitLog
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.running_totals import RunningTotals
@@ -84,7 +85,7 @@ def test_a_commit_counts_once_and_only_when_complete(spark, tmp_path, monkeypatc
 def test_a_keyed_table_holds_the_best_row_ever_offered(
     spark, tmp_path, monkeypatch, keep_highest, broadcast_keys
 ):
-    monkeypatch.setattr(keyed_table, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
     layout = KeyedLayout(SCORES, ["name", "year"], ["score"], keep_highest, partition="year")
     table = KeyedTable(spark, str(tmp_path), layout, compact_after=2)
     random = Random(9)
