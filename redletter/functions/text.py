@@ -52,4 +52,4 @@ def without_day_offset(description: Column) -> Column:
 
 def day_offset(description: Column) -> Column:
     """The signed number of days at the end of a description, or null if there is none."""
-    return F.regexp_extract(description, _DAY_OFFSET, 0).try_cast("int")
+    return F.regexp_substr(description, F.lit(_DAY_OFFSET)).try_cast("int")

@@ -45,5 +45,5 @@ def marker_to_null(column: str) -> Column:
 
 
 def parse_flag(value: Column) -> Column:
-    """True for ``1`` and for ``true`` in any case; false for all else, null and ``yes`` included."""
+    """True for ``1`` and for ``true`` in any case; false for all else, even null and ``yes``."""
     return F.coalesce(F.lower(value.cast("string")).isin(*TRUE_SPELLINGS), F.lit(False))

@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from redletter.jobs.ingest import RAW_TABLE, holds_files
 from redletter.model import CLEANED_COLUMNS, CLEANED_TABLE, RAW_COLUMNS, SUMMARY_TABLE
@@ -14,7 +13,6 @@ from redletter.operators.skew import use_idle_cores
 from redletter.plans import calendar, deliveries
 from redletter.sources import files, processed_csv
 from redletter.sources.lake import PROCESSED, QUARANTINE, RAW, Lake
-from redletter.sources.scratch import materialise
 from redletter.sources.tables import literal_rows, read_parquet, require_columns
 
 log = logging.getLogger(__name__)

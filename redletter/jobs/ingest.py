@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redletter.sources import csv_files
+from redletter.sources import csv_files, files
 from redletter.sources.lake import RAW, Lake
 from redletter.sources.tables import read_parquet
 
@@ -31,6 +31,9 @@ def run(spark: SparkSession, source: str, lake: Lake, source_format: str = "parq
     always be repeated from what the publishers sent. A missing source fails before any write.
     """
     rows = SOURCE_READERS[source_format](spark, source)
+    for target in (lake.path(RAW, RAW_TABLE), lake.published_path(RAW, RAW_TABLE)):
+        if files.lies_within(spark, source, target):
+            raise ValueError(f"the source {source} would be lost when {target} is replaced")
     options = {}
     if holds_files(rows):
         rows = rows.withColumn("content", F.col("content").cast("binary"))

@@ -12,7 +12,7 @@ _LABEL_PREFIX = "through-"
 
 
 class LiveSummary:
-    """The ``holiday_count`` per month, type and locale of the rows of ``table`` that are counted."""
+    """The ``holiday_count`` per month, type and locale of the ``counted`` rows of ``table``."""
 
     def __init__(
         self, spark: SparkSession, path: str, table: KeyedTable, counted: Column | None = None

@@ -41,7 +41,7 @@ def k_means(points: DataFrame, vector: str, k: int, unsettled_share: float = 0.0
 def _describe_clusters(
     points: DataFrame, vector: str, centres: Centres, previous: Centres | None
 ) -> dict[int, Row]:
-    """The size and mean of the points nearest each centre, and how many of them came from others."""
+    """The size and mean of the points nearest each centre, and how many came from others."""
     measured = points.select(
         vector,
         _squared_distances(vector, centres).alias("now"),

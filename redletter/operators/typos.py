@@ -17,7 +17,7 @@ _TEMPLATE = ["before", "after"]
 
 
 def typo_links(texts: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
-    """Links of ``node`` and ``other`` that connect all texts of a ``scope`` that are one edit apart.
+    """Links from ``node`` to ``other`` that connect all texts of a ``scope`` one edit apart.
 
     The texts of a template are linked to the smallest of them rather than to each other, which
     gives the same connected groups. ``texts`` has each text once per scope and is read repeatedly.
@@ -88,11 +88,13 @@ def _shared_blocks(tagged: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     Writing out all templates of a text of length n takes n * n characters. Gaps of about sqrt(n)
     characters are tried first, as hashes, and single gaps only within those that are shared. A
-    hash collision lets too much through and loses nothing.
+    hash collision lets too much through and loses nothing. Stretches inside a run of one character
+    are not searched for deletions, since deleting the first of the run gives the same text.
     """
     text, size, start = F.col("text"), F.col("size"), F.col("start")
     width = F.ceil(F.sqrt(size)).cast("int")
     stop = F.least(start + width, size)
+    continues_run = F.substr(text, start, stop - start) == F.substr(text, start + 1, stop - start)
     blocks = (
         tagged.withColumn("size", F.explode(F.array(F.length(text), F.length(text) + 1)))
         .where(size > 0)
@@ -103,9 +105,12 @@ def _shared_blocks(tagged: DataFrame, scope: Sequence[str]) -> DataFrame:
             start,
             stop.alias("stop"),
             F.xxhash64(*scope, size, F.left(text, start), F.right(text, size - stop)).alias("rest"),
+            (F.length(text) == size).alias("fills"),
+            ((start == 0) | ~continues_run).alias("starts_run"),
         )
     )
-    shared = with_group_figures(
-        blocks, ["rest"], [F.count("*").alias("n")], spread_by=["_id"], having=F.col("n") > 1
-    )
+    one_replaced = F.count_if("fills") > 1
+    one_deleted = F.bool_or(F.col("fills") & F.col("starts_run")) & ~F.bool_and("fills")
+    verdict = (one_replaced | one_deleted).alias("shared")
+    shared = with_group_figures(blocks, ["rest"], [verdict], ["_id"], having=F.col("shared"))
     return shared.select("_id", "size", "start", "stop").distinct()

@@ -60,7 +60,8 @@ def _slice_by_slice(events: DataFrame, key: Sequence[str], time: str, tiebreak:
     """
     local = materialise(_resolve_within_slices(events, key, time, tiebreak), "slices")
     across = Window.partitionBy(*key).orderBy("_slice")
-    heads = local.where("_is_head").withColumn("_effective", _differs_from_previous("_last", across))
+    alters_last_state = _differs_from_previous("_last", across)
+    heads = local.where("_is_head").withColumn("_effective", alters_last_state)
     opens = F.col("_effective") & F.col("state").isNotNull()
     opened_so_far = F.sum(opens.cast("bigint") + F.col("_opened_in_all")).over(across)
     first_effect = F.when(F.col("_effective"), F.col(time)).otherwise(F.col("_next_time"))

@@ -42,7 +42,7 @@ def in_calendar_order(summary: DataFrame) -> DataFrame:
 
 
 def merge_respelled(cleaned: DataFrame) -> DataFrame:
-    """One row per entry: its first cleaned row, with the number of its cleaned rows in ``n_rows``."""
+    """One row per entry: its first cleaned row, and in ``n_rows`` how many it has."""
     return keep_first(cleaned.select(*RAW_COLUMNS, "row_no"), ENTRY_KEY, RULES.order, "n_rows")
 
 

@@ -57,7 +57,9 @@ def differences(entries: DataFrame, feed: DataFrame) -> DataFrame:
         .otherwise("altered")
     )
     values = [
-        F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in ENTRY_VALUES
+        F.col(side)[name].alias(f"{side}_{name}")
+        for side in ("old", "new")
+        for name in ENTRY_VALUES
     ]
     return (
         new.join(old, list(ENTRY_KEY), "left")
@@ -73,7 +75,7 @@ def compare_summaries(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def history(entries: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every version of every entry. ``valid_from`` is null at the start, ``valid_to`` while open."""
+    """Every version of every entry. ``valid_from`` is null at first, ``valid_to`` while open."""
     initial = entries.select(*ENTRY_KEY, F.struct(*ENTRY_VALUES).alias("state"))
     changes = valid_changes(feed).select(
         *ENTRY_KEY, *CHANGE_ORDER, _state_after_change().alias("state")

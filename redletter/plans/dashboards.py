@@ -100,7 +100,7 @@ def top_places(cleaned: DataFrame, how_many: int = 10) -> DataFrame:
 
 
 def daily_table(cleaned: DataFrame) -> DataFrame:
-    """A date dimension: every day of every year that occurs, with its parts and its entry counts."""
+    """A date dimension: every day of every year that occurs, with its parts and entry counts."""
     per_place = cleaned.groupBy("date", "locale_name").agg(
         F.count("*").alias("total"), *[_count_of("locale", locale) for locale in LOCALES]
     )

@@ -76,8 +76,9 @@ def _last_year(entries: DataFrame) -> int:
 def _yearly_entries(history: DataFrame, year: int) -> DataFrame:
     """Carry forward the entries that recur by a rule, in most years and until recently."""
     rule, n_years = F.col("rule"), F.col("n_years")
-    series = _with_best_rule(history).groupBy("_hash", *HOLIDAY, "offset", "rule", "season", "phase")
-    seen = series.agg(
+    series = ["festival", *HOLIDAY, "offset", "rule", "season", "phase"]
+    explained = _with_best_rule(history)
+    seen = explained.groupBy(*series).agg(
         F.count("*").alias("n_years"),
         (year - F.min(F.year("date"))).alias("years_since_first"),
         (year - F.max(F.year("date"))).alias("years_since_last"),
@@ -109,33 +110,30 @@ def _with_best_rule(history: DataFrame) -> DataFrame:
 
     Each entry chooses for itself, so one name may have several rules and a stray date spoils none.
     """
-    rule, main_day, offset = F.col("rule"), F.col("main_day"), F.col("offset")
-    named = history.where(
-        F.col("type").isin(*_YEARLY_TYPES)
-        & ~F.col("description").isin("", RULES.defaults["description"])
-    ).withColumns(
-        {
-            "name": without_day_offset(F.col("description")),
-            "offset": F.zeroifnull(day_offset(F.col("description"))) % 366,
-        }
+    description, rule, main_day = F.col("description"), F.col("rule"), F.col("main_day")
+    has_name = ~description.isin("", RULES.defaults["description"])
+    repeated = (
+        history.where(F.col("type").isin(*_YEARLY_TYPES) & has_name)
+        .withColumn("festival", F.xxhash64("locale_name", without_day_offset(description)))
+        .withColumn("offset", F.zeroifnull(day_offset(description)) % 366)
+        .withColumn("n_entries", F.count("*").over(Window.partitionBy("festival")))
+        .where(F.col("n_entries") > 1)
+        .withColumn("main_day", F.col("date") - F.col("offset"))
     )
-    candidates = (
-        named.withColumn("_hash", F.xxhash64("locale_name", "name"))
-        .withColumn("main_day", F.col("date") - offset)
-        .repartition("_hash")
-        .withColumn("namesakes", F.count("*").over(Window.partitionBy("_hash")))
-        .where(F.col("namesakes") > 1)
-        .withColumn("rule", F.explode(recurrence.rules_that_give(main_day)))
+    of_rule = Window.partitionBy("festival", rule)
+    of_entry = Window.partitionBy("festival", "date", F.xxhash64(description))
+    chosen = (
+        repeated.withColumn("rule", F.explode(recurrence.rules_that_give(main_day)))
         .where(rule.isNotNull())
+        .withColumn("support", F.count("*").over(of_rule))
+        .withColumn("choice", F.row_number().over(of_entry.orderBy(F.desc("support"), rule)))
+        .where(F.col("choice") == 1)
     )
-    of_rule = Window.partitionBy("_hash", "locale_name", "name", rule)
     typical = {
         name: (F.min(position).over(of_rule) + F.max(position).over(of_rule)) / 2
         for name, position in recurrence.lunar_position(rule, main_day).items()
     }
-    supported = candidates.withColumns(typical | {"support": F.count("*").over(of_rule)})
-    best_first = Window.partitionBy("_hash", *ENTRY_KEY).orderBy(F.desc("support"), rule)
-    return supported.withColumn("choice", F.row_number().over(best_first)).where("choice = 1")
+    return chosen.withColumns(typical)
 
 
 def _arrangements(history: DataFrame, yearly: DataFrame) -> DataFrame:

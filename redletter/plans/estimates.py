@@ -43,7 +43,8 @@ def frequent_descriptions(cleaned: DataFrame, min_share: float = 0.001) -> DataF
         F.expr(f"approx_top_k_accumulate(description, {10 * most})").alias("sketch"),
         F.count("*").alias("n_rows"),
     )
-    top = parts.agg(
+    # Without a grouping key Spark would also combine the sketches of empty tasks, and fail.
+    top = parts.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most})").alias("top"),
         F.sum("n_rows").alias("all_rows"),
     )

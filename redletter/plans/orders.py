@@ -61,7 +61,8 @@ def working_days_to_ship(
     )
     periods = orders.select("o_orderkey", _order_date()).join(shipments, "o_orderkey", "left")
     lookup = _DayLookup(cleaned, country)
-    both_ends = lookup.attach(lookup.attach(periods, "order_date", "start"), "last_ship_date", "end")
+    with_start = lookup.attach(periods, "order_date", "start")
+    both_ends = lookup.attach(with_start, "last_ship_date", "end")
 
     def working_days_through(date: Column, facts: str) -> Column:
         return weekdays_through(date) + F.zeroifnull(F.col(facts)["working_days_gained"])
@@ -86,7 +87,7 @@ class _DayLookup:
         self._days = _every_day(marked)
 
     def attach(self, rows: DataFrame, date: str, facts_as: str) -> DataFrame:
-        """Add the struct of ``previous_off``, ``next_off`` and ``working_days_gained`` for a date."""
+        """Add a date's struct of ``previous_off``, ``next_off`` and ``working_days_gained``."""
         day = F.least(F.greatest(F.unix_date(date), F.lit(self._first)), F.lit(self._last))
         days = F.broadcast(self._days.withColumnRenamed("facts", facts_as))
         return rows.withColumn("day", day).join(days, "day", "left").drop("day")

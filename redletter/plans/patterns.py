@@ -19,7 +19,7 @@ MAX_SHIFT_DAYS = 45
 
 
 def missing_years(cleaned: DataFrame) -> DataFrame:
-    """The single years in which a holiday is absent although it is there the year before and after."""
+    """The years in which a holiday is absent although it is there the year before and after."""
     years = (
         cleaned.where(F.col("type") == "Holiday")
         .groupBy(*HOLIDAY, "year")
@@ -90,7 +90,7 @@ def spans(cleaned: DataFrame) -> DataFrame:
 
 
 def observed_dates(entries: DataFrame) -> DataFrame:
-    """Each moved holiday with the nearest Transfer entry that names it, if there is one in reach."""
+    """Each moved holiday with the nearest Transfer entry that names it, if one is in reach."""
     is_transfer = F.col("type") == "Transfer"
     involved = entries.where(is_transfer | F.col("transferred"))
     involved = materialise(involved.select("date", *HOLIDAY, "type"), "transfers")

@@ -84,11 +84,12 @@ def recovered_dates(raw: DataFrame) -> DataFrame:
     date = F.col("date")
     undated = handle_missing(raw, RULES).where(parse_date(date).isNull())
     firsts = keep_first(undated, RULES.duplicate_key, RULES.order)
-    return firsts.select("row_no", date.alias("raw_date"), recover_date(date).alias("recovered_date"))
+    recovered = recover_date(date).alias("recovered_date")
+    return firsts.select("row_no", date.alias("raw_date"), recovered)
 
 
 def typo_groups(cleaned: DataFrame) -> DataFrame:
-    """Each entry name of each place, with the commonest spelling among those linked to it by typos."""
+    """Each entry name of each place, with the commonest spelling that typos link it to."""
     name = without_day_offset(F.col("description")).alias("name")
     counted = cleaned.groupBy("locale_name", name).agg(F.count("*").alias("n_rows"))
     names = materialise(counted, "entry-names").where(F.col("name") != "")

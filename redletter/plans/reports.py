@@ -52,7 +52,7 @@ def top_months(cleaned: DataFrame, how_many: int = 5) -> DataFrame:
 
 
 def all_reports(cleaned: DataFrame) -> DataFrame:
-    """The rows of the four reports in one unordered table of ``report``, ``label`` and ``total``."""
+    """The four reports as one unordered table of ``report``, ``label`` and ``total``."""
     reports = {f"by_{column}": count_by(cleaned, column) for column in ("type", "locale", "year")}
     reports["top_months"] = top_months(cleaned)
     labelled = [

@@ -1,6 +1,5 @@
 """The calendar's seasons: a monthly forecast, and clusters of places with similar years."""
 
-from collections.abc import Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame

@@ -21,7 +21,7 @@ def stripped(text: str) -> str:
 
 
 def standardised(text: str) -> str:
-    """A value stripped and title-cased. DuckDB has only simple case mappings, so ß is spelled out."""
+    """A value stripped and title-cased. DuckDB lacks full case mappings, so ß is spelled out."""
     runs = f"regexp_extract_all({stripped(text)}, '[{_CASED}]+|[^{_CASED}]+')"
     titled = "lambda run: if(run[1] = 'ß', 'Ss', upper(run[1])) || lower(run[2:])"
     return f"array_to_string(list_transform({runs}, {titled}), '')"

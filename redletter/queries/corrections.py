@@ -1,12 +1,15 @@
 """Applying the feed of corrections to the calendar, in one batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from redletter.jobs.corrections import CorrectedCalendar
 from redletter.plans import calendar, corrections
 from redletter.queries.inputs import change_feed, spread_raw_rows
 from redletter.sources.lake import PROCESSED, Lake
 
+MID_YEAR = "2025-07-01 00:00:00"
+
 
 def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections into the stored calendar; the latest change of each entry wins."""
@@ -17,7 +20,7 @@ def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored summary up to date after the corrections, and show counts before and after."""
+    """Bring the stored summary up to date with the corrections; show counts before and after."""
     stored = CorrectedCalendar(spark, Lake.transient(spark))
     stored.start_from(spread_raw_rows(spark, data_dir))
     stored.summary.refresh()
@@ -38,3 +41,8 @@ def calendar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = calendar.entries(spread_raw_rows(spark, data_dir))
     versions = corrections.history(entries, change_feed(spark, data_dir))
     return Lake.transient(spark).write(versions, PROCESSED, "calendar_history")
+
+
+def calendar_as_of(spark: SparkSession, data_dir: str, moment: str = MID_YEAR) -> DataFrame:
+    """Recall the calendar as it stood at a past moment, to reproduce a report of that time."""
+    return corrections.as_of(calendar_history(spark, data_dir), F.to_timestamp_ntz(F.lit(moment)))

@@ -1,6 +1,7 @@
 """The results of applying the feed of corrections, stated in DuckDB's SQL."""
 
 from redletter.queries.cleaning_sql import ENTRIES, SIX, cleaned_values_of, missing, parsed_date
+from redletter.queries.corrections import MID_YEAR
 
 IS_VALID_CHANGE = f"""coalesce(
     changed_at IS NOT NULL AND {parsed_date("date")} IS NOT NULL AND NOT {missing("locale_name")}
@@ -56,3 +57,8 @@ SELECT {SIX}, (row_number() OVER ({_IN_ORDER}))::INT AS version_no,
        changed_at AS valid_from, valid_to
 FROM closed WHERE op = 'upsert'
 """
+
+VERSIONS_AT_MID_YEAR = f"""
+SELECT * FROM ({VERSIONS})
+WHERE coalesce(valid_from <= '{MID_YEAR}', true) AND coalesce(valid_to > '{MID_YEAR}', true)
+"""

@@ -40,7 +40,8 @@ SELECT locale_name, year,
        count(*) FILTER (type = 'Transfer') AS n_transfer,
        count(*) FILTER (type = 'Bridge') AS n_bridge,
        count(*) FILTER (type = 'Work Day') AS n_work_day,
-       count(*) - n_holiday - n_event - n_additional - n_transfer - n_bridge - n_work_day AS n_other,
+       count(*) - n_holiday - n_event - n_additional - n_transfer - n_bridge - n_work_day
+           AS n_other,
        count(*) AS total
 FROM ({CLEANED_ROWS}) GROUP BY locale_name, year
 """

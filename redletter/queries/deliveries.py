@@ -12,7 +12,7 @@ from redletter.sources.tables import table_path
 
 
 def ingest_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land and publish every delivered file, and give the size and digest of each published copy."""
+    """Land and publish every delivered file; give the size and digest of each published copy."""
     lake = Lake.transient(spark, with_store=True)
     return ingest.manifest(ingest.run(spark, table_path(data_dir, FILES), lake))
 
@@ -36,7 +36,7 @@ def audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ingest, ETL and the warehouse load on the delivered files, and return the four reports."""
+    """Run ingest, ETL and the warehouse load on the delivered files; return the four reports."""
     lake = Lake.transient(spark, with_store=True)
     full_refresh.run(spark, table_path(data_dir, FILES), lake)
     return load.stored_reports(spark, lake)

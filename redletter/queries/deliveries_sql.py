@@ -46,7 +46,8 @@ SELECT file_id, file_name, strlen(content) AS n_bytes, sha256(content) AS sha256
 FILE_CHECKS = f"""
 SELECT file_id, status,
        if(status = 'ok', len(records), NULL) AS n_records,
-       if(status = 'ok', len(list_filter(records, lambda r: len(r) < len(header))), NULL) AS n_short,
+       if(status = 'ok', len(list_filter(records, lambda r: len(r) < len(header))), NULL)
+           AS n_short,
        if(status = 'ok', len(header) - 6, NULL)::INT AS n_extra_columns
 FROM ({_PARSED_FILES})
 """

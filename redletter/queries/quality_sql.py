@@ -1,4 +1,4 @@
-"""The results of the quality queries, stated in DuckDB's SQL. Typos are found by trying all pairs."""
+"""The results of the quality queries, stated by brute force in DuckDB's SQL."""
 
 from redletter.queries.cleaning_sql import (
     CLEANED_ROWS,

@@ -13,7 +13,7 @@ from redletter.sources import files
 from redletter.sources.tables import literal_rows
 
 _MARKERS = "_commits"
-_NAME = re.compile(r"(\d{10})-(snapshot|delta)-([\w-]+)")
+_NAME = re.compile(r"(\d{10})-(snapshot|delta)-([\w-]*)-([0-9a-f]{32})")
 
 
 @dataclass(frozen=True)
@@ -23,19 +23,21 @@ class Commit:
     number: int
     is_snapshot: bool
     label: str
+    attempt: str
 
     @property
     def name(self) -> str:
         """The name of the commit's folder and of its marker."""
-        return f"{self.number:010d}-{'snapshot' if self.is_snapshot else 'delta'}-{self.label}"
+        kind = "snapshot" if self.is_snapshot else "delta"
+        return f"{self.number:010d}-{kind}-{self.label}-{self.attempt}"
 
 
 class CommitLog:
     """Numbered Parquet folders, each of which counts once its marker file exists.
 
     A writer that stops half way leaves a folder without a marker, which readers never see. Nothing
-    that was committed is changed later, so a running reader is never disturbed. There must be one
-    writer at a time.
+    is ever changed or removed, so a running reader is never disturbed. There must be one writer at
+    a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -48,7 +50,7 @@ class CommitLog:
         """All commits, oldest first."""
         names = files.list_names(self._spark, files.join(self._path, _MARKERS))
         matches = filter(None, map(_NAME.fullmatch, names))
-        return [Commit(int(match[1]), match[2] == "snapshot", match[3]) for match in matches]
+        return [Commit(int(m[1]), m[2] == "snapshot", label=m[3], attempt=m[4]) for m in matches]
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table: the latest snapshot and all after it."""
@@ -74,13 +76,13 @@ class CommitLog:
         """Commit ``rows``, unless ``label`` shows that they were committed before."""
         if earlier := self.find(label):
             return earlier
-        commit = Commit(self.next_number(), snapshot, label or uuid.uuid4().hex)
+        commit = Commit(self.next_number(), snapshot, label or "", uuid.uuid4().hex)
         if not _NAME.fullmatch(commit.name):
             raise ValueError(f"a label holds only letters, digits, _ and -, unlike {label!r}")
         rows = rows.select(*self.columns)
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
-        rows.write.parquet(self._folder(commit), mode="overwrite", partitionBy=partition_by)
+        rows.write.parquet(self._folder(commit), partitionBy=partition_by)
         files.create_marker(self._spark, files.join(self._path, _MARKERS, commit.name))
         return commit
 

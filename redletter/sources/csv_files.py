@@ -22,7 +22,8 @@ def read_as_deliveries(spark: SparkSession, path: str) -> DataFrame:
     listing = _numbered_paths(found)
     # The scan skips files of zero bytes, which are in the listing only.
     empty_files = listing.join(contents, "file_path", "left_anti")
-    numbered = contents.join(listing, "file_path").unionByName(empty_files, allowMissingColumns=True)
+    other_files = contents.join(listing, "file_path")
+    numbered = other_files.unionByName(empty_files, allowMissingColumns=True)
     return numbered.select(
         "file_id",
         _file_name().alias("file_name"),

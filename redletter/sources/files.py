@@ -9,11 +9,16 @@ def join(folder: str, *names: str) -> str:
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and from the root; the catalog has its own idea of a relative one."""
+    """The path with its scheme and from the root, as the catalog needs it."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the path is the folder or lies anywhere below it."""
+    return join(absolute(spark, path), "").startswith(join(absolute(spark, folder), ""))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _resolve(spark, path)

@@ -85,12 +85,8 @@ class KeyedTable:
 
     def movements(self, merges: Sequence[Commit]) -> DataFrame:
         """The rows that the given merges put in, with ``sign`` 1, and took out, with -1."""
-        written = self.log.read(merges)
-        added = written.select(*self._columns, F.lit(1).alias("sign"))
-        removed = written.where(F.col("replaced").isNotNull()).select(
-            *self._layout.key, "replaced.*", F.lit(-1).alias("sign")
-        )
-        return added.unionByName(removed)
+        added = self.log.read(merges).select(*self._columns, F.lit(1).alias("sign"))
+        return added.unionByName(self._replaced_by(merges).withColumn("sign", F.lit(-1)))
 
     def compact(self) -> None:
         """Fold all merges so far into one snapshot."""
@@ -111,12 +107,15 @@ class KeyedTable:
         return self._without_replaced(matching, live)
 
     def _without_replaced(self, rows: DataFrame, live: Sequence[Commit]) -> DataFrame:
-        if deltas := live[1:]:
-            key = self._layout.key
-            gone = self.log.read(deltas).where(F.col("replaced").isNotNull())
-            gone = gone.select(*key, self._rank("replaced.").alias("_rank"))
-            rows = rows.withColumn("_rank", self._rank()).join(gone, [*key, "_rank"], "left_anti")
+        if len(live) > 1:
+            version = [*self._layout.key, "_rank"]
+            gone = self._replaced_by(live).withColumn("_rank", self._rank())
+            rows = rows.withColumn("_rank", self._rank()).join(gone, version, "left_anti")
         return rows.select(*self._columns)
 
+    def _replaced_by(self, commits: Sequence[Commit]) -> DataFrame:
+        written = self.log.read([commit for commit in commits if not commit.is_snapshot])
+        return written.where(F.col("replaced").isNotNull()).select(*self._layout.key, "replaced.*")
+
     def _rank(self, prefix: str = "") -> Column:
         return F.struct(*[F.col(prefix + name).alias(name) for name in self._layout.rank])

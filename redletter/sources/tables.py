@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
-    """Scan a Parquet file or folder; raises ``FileNotFoundError`` naming ``what`` if it is absent."""
+    """Scan a Parquet file or folder; if it is absent, ``FileNotFoundError`` names ``what``."""
     files.require(spark, path, what)
     return spark.read.parquet(path)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from redletter.sources import files
 from redletter.sources.lake import CATALOG, WAREHOUSE, Lake
 from redletter.sources.tables import literal_rows
 
+# The threads of a session share one current database.
+_CURRENT_DATABASE = Lock()
+
 
 class Warehouse:
     """The catalog database of a lake. Dropping it or its tables leaves the lake's files alone."""
@@ -72,12 +76,13 @@ class Warehouse:
     def sql(self, text: str) -> DataFrame:
         """Answer SQL text in which the warehouse tables go by their bare names."""
         catalog = self._spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self._lake.database)
-        try:
-            return self._spark.sql(text)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(self._lake.database)
+            try:
+                return self._spark.sql(text)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def _point(self, name: str, path: str, schema: StructType | None = None) -> None:
         self._spark.sql(f"DROP TABLE IF EXISTS {self._full_name(name)}")

@@ -3,6 +3,8 @@
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,6 +51,13 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(tuples(rows))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -59,7 +68,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the SQL; doubles may differ in the last digits."""
+    """The result has the SQL's columns, types and rows; doubles may differ in the last digits."""
     connection = duck(data_dir)
     connection.register("from_spark", result.toArrow())
     connection.execute("CREATE TABLE actual AS SELECT * FROM from_spark")
@@ -74,9 +83,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     exact = ", ".join(f'"{name}"::VARCHAR' for name, kind in columns if kind != "DOUBLE")
     for one, other in [("actual", "expected"), ("expected", "actual")]:
         surplus = fetch(f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other}")
-        assert not surplus, f"{len(surplus)} rows only in {one}, such as {surplus[:3]}"
+        assert not surplus, f"{data_dir}: {len(surplus)} rows only in {one}, such as {surplus[:3]}"
 
     for name in [name for name, kind in columns if kind == "DOUBLE"]:
-        sides = [fetch(f'SELECT "{name}" FROM {t} ORDER BY {exact}') for t in ("actual", "expected")]
+        tables = ("actual", "expected")
+        sides = [fetch(f'SELECT "{name}" FROM {table} ORDER BY {exact}') for table in tables]
         for (got,), (wanted,) in zip(*sides, strict=True):
             assert got == wanted or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9), name

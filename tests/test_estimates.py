@@ -43,7 +43,9 @@ def test_frequent_descriptions(spark, data_dir):
     assert_frequent(reported, dict(exact.fetchall()))
 
 
-def test_frequent_descriptions_among_more_values_than_the_sketch_holds(spark):
+def test_frequent_descriptions_with_overflowing_sketches_and_empty_tasks(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.shuffle.partitions", "16")
     number = F.col("id")
     common = F.repeat(F.lit("é🏮"), F.floor(F.sqrt(number / 40)).cast("int"))
     description = F.when(number % 5 == 0, common).otherwise(number.cast("string"))

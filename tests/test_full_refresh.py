@@ -14,7 +14,7 @@ from redletter.plans import deliveries, reports
 from redletter.queries.deliveries_sql import RECORDS
 from redletter.queries.inputs import delivered_files
 from redletter.sources import processed_csv
-from redletter.sources.lake import PROCESSED, QUARANTINE, Lake
+from redletter.sources.lake import PROCESSED, QUARANTINE, RAW, Lake
 from redletter.sources.warehouse import Warehouse
 from tests.support import HEADER, assert_matches_sql, bag, frame, tuples, write_table
 
@@ -89,7 +89,7 @@ def test_a_dirty_file_is_cleaned_audited_and_published(spark, source, lake, sour
 
 def test_reports_come_in_order_and_emptied_text_is_null(spark, source, lake):
     outcomes = full_refresh.run(spark, source, lake, "csv")
-    assert [outcome.step for outcome in outcomes if outcome.passed] == ["ingest", "etl", "warehouse"]
+    assert [o.step for o in outcomes if o.passed] == ["ingest", "etl", "warehouse"]
 
     warehouse = Warehouse(spark, lake)
     cleaned = warehouse.table(CLEANED_TABLE)
@@ -139,7 +139,8 @@ def test_extra_columns_beyond_the_width_limit_are_kept_as_json(spark):
 
 
 def test_spreading_large_files_does_not_change_their_records(spark, data_dirs):
-    checked = deliveries.CheckedFiles(delivered_files(spark, data_dirs["odd"]), large_file_bytes=900)
+    files = delivered_files(spark, data_dirs["odd"])
+    checked = deliveries.CheckedFiles(files, large_file_bytes=900)
     assert_matches_sql(checked.records(), RECORDS, data_dirs["odd"])
 
 
@@ -156,6 +157,13 @@ def test_jobs_fail_before_any_write_if_their_input_is_missing(spark, tmp_path, l
     assert is_untouched(lake)
 
 
+def test_ingest_refuses_a_source_that_it_would_replace(spark, lake):
+    inside = Path(lake.path(RAW, ingest.RAW_TABLE, "inbox", "rows.parquet"))
+    with pytest.raises(ValueError, match="would be lost"):
+        ingest.run(spark, write_table(inside, [ONE_ROW], EVENTS_SCHEMA), lake)
+    assert inside.exists()
+
+
 def test_a_failed_run_stops_leaves_the_warehouse_and_is_repaired_by_the_next(
     spark, tmp_path, source, lake
 ):
@@ -164,7 +172,7 @@ def test_a_failed_run_stops_leaves_the_warehouse_and_is_repaired_by_the_next(
     narrow = write_table(tmp_path / "narrow.parquet", [(1,)], "row_no INT")
     with pytest.raises(full_refresh.RefreshFailed) as failure:
         full_refresh.run(spark, narrow, lake)
-    assert [(o.step, o.passed) for o in failure.value.outcomes] == [("ingest", True), ("etl", False)]
+    assert {o.step: o.passed for o in failure.value.outcomes} == {"ingest": True, "etl": False}
     assert tuples(warehouse.row_counts()) == [(CLEANED_TABLE, 7), (SUMMARY_TABLE, 5)]
 
     full_refresh.run(spark, write_table(tmp_path / "new.parquet", [ONE_ROW], EVENTS_SCHEMA), lake)
@@ -173,7 +181,8 @@ def test_a_failed_run_stops_leaves_the_warehouse_and_is_repaired_by_the_next(
 
 
 def test_tables_that_disagree_are_not_published(spark, tmp_path, lake):
-    processed = etl.run(spark, lake, write_table(tmp_path / "raw.parquet", [ONE_ROW], EVENTS_SCHEMA))
+    raw = write_table(tmp_path / "raw.parquet", [ONE_ROW], EVENTS_SCHEMA)
+    processed = etl.run(spark, lake, raw)
     warehouse = load.load_tables(spark, lake)
     doubled = processed.cleaned.union(processed.cleaned)
     processed_csv.write_csv(doubled, lake.path(PROCESSED, CLEANED_TABLE))
@@ -198,5 +207,6 @@ def test_the_command_line_runs_each_step_and_answers_sql(spark, tmp_path, source
 
     spark.sql(f"DROP DATABASE {lake.database} CASCADE")
     answer = str(tmp_path / "answer")
-    assert cli.main(["sql", "SELECT count(*) FROM holidays_summary", "--output", answer, *where]) == 0
+    question = "SELECT count(*) FROM holidays_summary"
+    assert cli.main(["sql", question, "--output", answer, *where]) == 0
     assert tuples(spark.read.parquet(answer)) == [(5,)]

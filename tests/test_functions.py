@@ -69,7 +69,8 @@ def test_title_case_of_every_long_established_letter(apply):
 
 
 def test_standardise_takes_very_long_text(apply):
-    texts = ["word " * 100_000, "Word " * 100_000 + "x", "a" + " " * 200_000 + "b\t", "a-" * 100_000]
+    n = 100_000
+    texts = ["word " * n, "Word " * n + "x", "a" + "  " * n + "b\t", "a-" * n]
     assert apply(text.standardise, texts) == [value.strip().title() for value in texts]
 
 

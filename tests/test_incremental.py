@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from random import Random
 
 import pytest
@@ -106,7 +107,7 @@ def test_a_summary_refresh_writes_only_touched_months(spark, lake):
 
     log = stored.summary.totals.log
     assert tuples(log.read(log.commits()[1:]).select("month")) == [(2,)]
-    assert sorted(tuples(stored.summary.read().select("month", "holiday_count"))) == [(1, 1), (3, 1)]
+    assert bag(stored.summary.read().select("month", "holiday_count")) == {(1, 1): 1, (3, 1): 1}
 
 
 def test_history_reproduces_the_calendar_of_a_past_moment(spark, odd, lake):
@@ -120,7 +121,8 @@ def test_history_reproduces_the_calendar_of_a_past_moment(spark, odd, lake):
 
 
 def test_landing_resumes_without_loss_or_doubles(spark, odd, lake, tmp_path):
-    job = stream_in_three_sittings(lambda: FileLanding(spark, lake), FILES, tmp_path, "landed_files")
+    new_job = partial(FileLanding, spark, lake)
+    job = stream_in_three_sittings(new_job, FILES, tmp_path, dies_at="landed_files")
     assert len(job.ledger.commits()) == 3
     assert_matches_sql(job.ledger.read(), streams_sql.LANDING_LEDGER, odd)
     assert_matches_sql(job.records.read(), deliveries_sql.RECORDS, odd)
@@ -129,21 +131,22 @@ def test_landing_resumes_without_loss_or_doubles(spark, odd, lake, tmp_path):
 
 
 def test_cleaning_resumes_without_loss_or_doubles(spark, odd, lake, tmp_path):
-    job = stream_in_three_sittings(
-        lambda: LiveCalendar(spark, lake), EVENTS, tmp_path, "holidays_summary"
-    )
+    new_job = partial(LiveCalendar, spark, lake)
+    job = stream_in_three_sittings(new_job, EVENTS, tmp_path, dies_at="holidays_summary")
     assert_matches_sql(job.read(), cleaning_sql.CLEANED_ROWS, odd)
     assert_matches_sql(job.summary.read(), cleaning_sql.MONTHLY_SUMMARY, odd)
 
 
 def test_corrections_resume_without_loss_or_doubles(spark, odd, lake, tmp_path):
     CorrectedCalendar(spark, lake).start_from(raw_rows(spark, odd))
-    job = stream_in_three_sittings(lambda: CorrectionStream(spark, lake), CHANGES, tmp_path, "entries")
+    new_job = partial(CorrectionStream, spark, lake)
+    job = stream_in_three_sittings(new_job, CHANGES, tmp_path, dies_at="entries")
     assert_matches_sql(job.calendar.read(), corrections_sql.CORRECTED_ENTRIES, odd)
 
 
 def test_feed_monitor_resumes_without_loss_or_doubles(spark, odd, lake, tmp_path):
-    job = stream_in_three_sittings(lambda: FeedMonitor(spark, lake), CHANGES, tmp_path, "feed_quality")
+    new_job = partial(FeedMonitor, spark, lake)
+    job = stream_in_three_sittings(new_job, CHANGES, tmp_path, dies_at="feed_quality")
     assert_matches_sql(job.read(), streams_sql.DAILY_FEED_QUALITY, odd)
 
 

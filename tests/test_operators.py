@@ -41,7 +41,8 @@ def misspellings():
     short = {"".join(random.choices("aab🏮", k=random.randrange(1, 9))) for _ in range(400)}
     notice = "".join(random.choices("abc ", k=20_000))
     edits = {notice[:at] + new + notice[at + 1 :] for at in (0, 141, 19_999) for new in ("", "x")}
-    return sorted(short | edits | {notice, notice + "yy"})
+    runs = {"q" + "z" * n for n in (19_999, 20_000)}
+    return sorted(short | edits | runs | {notice, notice + "yy"})
 
 
 def test_keep_first_and_last_keep_whole_rows_and_match_null_keys(spark):
@@ -68,7 +69,8 @@ def test_cleaning_takes_other_columns_and_passes_the_rest_through(spark):
         (3, "soon", "wren", 1, 0, "undated"),
         (4, "2020-1-5", "NA", 1, 0, "unnamed"),
     ]
-    table = frame(spark, rows, "id INT, seen STRING, bird STRING, flock INT, ringed INT, note STRING")
+    schema = "id INT, seen STRING, bird STRING, flock INT, ringed INT, note STRING"
+    table = frame(spark, rows, schema)
     kept = (1, date(2020, 1, 5), "Wren", 1, True, "NA", 2020, 1, "January", "Sunday")
     assert tuples(clean(table, rules)) == [kept]
 
@@ -76,7 +78,8 @@ def test_cleaning_takes_other_columns_and_passes_the_rest_through(spark):
 def test_monthly_counts_leave_out_null_groups_but_reports_keep_them(spark):
     rows = [(2020, 1, "January", kind) for kind in ["b", "a", None, None]]
     table = frame(spark, rows, "year INT, month INT, month_name STRING, kind STRING")
-    assert bag(count_by_month(table, ["kind"], "n").select("kind", "n")) == Counter([("a", 1), ("b", 1)])
+    monthly = count_by_month(table, ["kind"], "n")
+    assert sorted(tuples(monthly.select("kind", "n"))) == [("a", 1), ("b", 1)]
     assert tuples(largest_first(table, "kind")) == [(None, 2), ("a", 1), ("b", 1)]
 
 
@@ -180,7 +183,9 @@ def test_versions_equal_a_replay_however_keys_are_sliced(spark, settings, hot_ch
     random = Random(6)
     states = {0: ["a", "b", None], 1: ["a"] * 40 + [None], 2: [None] * 40 + ["b"]}
     keys = random.choices([0, 1, 2] * 10 + list(range(3, 12)), k=700)
-    changes = [(k, random.randrange(9), n, random.choice(states[k % 3])) for n, k in enumerate(keys)]
+    changes = [
+        (key, random.randrange(9), n, random.choice(states[key % 3])) for n, key in enumerate(keys)
+    ]
     changes += random.choices(changes, k=100)
     initial = [(key, "a") for key in [0, 1, 4, 5, 6, 50]]
     versions = build_versions(

@@ -140,7 +140,8 @@ def test_the_draft_meets_the_mean_moon_and_is_near_the_true_one(spark, feasts, d
 
 
 def test_the_draft_of_a_held_out_year_gets_most_holidays_right(spark):
-    scores = {row.type: row for row in predictions.backtest_draft(spark, given_data("sf0.01")).collect()}
+    backtest = predictions.backtest_draft(spark, given_data("sf0.01"))
+    scores = {row.type: row for row in backtest.collect()}
     assert min(scores["Holiday"].precision, scores["Holiday"].recall) > 0.8
     assert all(scores[kind].n_drafted for kind in TYPES)
 
