@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from redletter.jobs import etl, full_refresh, ingest, load
+from redletter.jobs import etl, full_refresh, ingest, load, side_tables
 from redletter.jobs.append import GrowingCalendar
 from redletter.jobs.corrections import CorrectedCalendar
 from redletter.queries.index import all_queries
@@ -73,17 +73,32 @@ def _append(options: Namespace) -> None:
     """Add the unseen entries of newly delivered files to the stored cleaned table."""
     table = GrowingCalendar(open_session(), _lake(options))
     _start(table, options)
-    table.load(read_parquet(open_session(), options.source, "table of files"))
+    table.load(_table(options.source))
 
 
 def _correct(options: Namespace) -> None:
     """Merge a feed of corrections into the stored calendar and refresh its summary."""
     stored = CorrectedCalendar(open_session(), _lake(options))
     _start(stored, options)
-    stored.apply(read_parquet(open_session(), options.source, "feed"))
+    stored.apply(_table(options.source))
     stored.summary.refresh()
 
 
+def _quarantine(options: Namespace) -> None:
+    """Store the rows that cleaning removes from a raw calendar, with their reasons."""
+    side_tables.store_rejects(_table(options.source), _lake(options))
+
+
+def _history(options: Namespace) -> None:
+    """Store every version of each entry, from a raw calendar and all its corrections."""
+    side_tables.store_history(_table(options.source), _table(options.feed), _lake(options))
+
+
+def _date_dimension(options: Namespace) -> None:
+    """Add a gap-free table of the days of a raw calendar to the warehouse."""
+    side_tables.store_date_dimension(_table(options.source), _lake(options))
+
+
 def _stream(options: Namespace) -> None:
     """Start or resume a streaming job."""
     job = _STREAMS[options.job](open_session(), _lake(options))
@@ -105,9 +120,13 @@ def _lake(options: Namespace) -> Lake:
     return Lake(options.root, options.store, options.database)
 
 
+def _table(path: str) -> DataFrame:
+    return read_parquet(open_session(), path, "table")
+
+
 def _start(table: GrowingCalendar | CorrectedCalendar, options: Namespace) -> None:
     if options.start:
-        table.start_from(read_parquet(open_session(), options.start, "raw calendar"))
+        table.start_from(_table(options.start))
 
 
 def _show_reports(options: Namespace) -> None:
@@ -147,6 +166,10 @@ def _parser() -> ArgumentParser:
     command("sql", _sql, lake, output).add_argument("text")
     command("append", _append, source, start, lake)
     command("correct", _correct, source, start, lake)
+    command("quarantine", _quarantine, source, lake)
+    history = command("history", _history, source, lake)
+    history.add_argument("--feed", required=True, help="table of corrections")
+    command("date-dimension", _date_dimension, source, lake)
     stream = command("stream", _stream, source, lake)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '1 minute' (default: stop when caught up)")

@@ -9,7 +9,7 @@ from redletter.functions.text import day_offset, without_day_offset
 from redletter.model import ENTRY_KEY, RAW_COLUMNS
 from redletter.operators.duplicates import keep_last
 from redletter.plans.calendar import RULES
-from redletter.plans.patterns import HOLIDAY, with_nearest_mention
+from redletter.plans.patterns import HOLIDAY, MAX_SHIFT_DAYS, with_nearest_mention
 from redletter.plans.seasons import history_years
 from redletter.sources.scratch import materialise
 
@@ -112,13 +112,17 @@ def _with_best_rule(history: DataFrame) -> DataFrame:
     """
     description, rule, main_day = F.col("description"), F.col("rule"), F.col("main_day")
     has_name = ~description.isin("", RULES.defaults["description"])
+    offset = F.col("offset")
+    near_main_day = offset.between(-MAX_SHIFT_DAYS, MAX_SHIFT_DAYS)
+    festival_name = F.when(near_main_day, without_day_offset(description)).otherwise(description)
     repeated = (
         history.where(F.col("type").isin(*_YEARLY_TYPES) & has_name)
-        .withColumn("festival", F.xxhash64("locale_name", without_day_offset(description)))
-        .withColumn("offset", F.zeroifnull(day_offset(description)) % 366)
+        .withColumn("offset", day_offset(description))
+        .withColumn("festival", F.xxhash64("locale_name", festival_name))
+        .withColumn("offset", F.when(near_main_day, offset).otherwise(0))
         .withColumn("n_entries", F.count("*").over(Window.partitionBy("festival")))
         .where(F.col("n_entries") > 1)
-        .withColumn("main_day", F.col("date") - F.col("offset"))
+        .withColumn("main_day", F.col("date") - offset)
     )
     of_rule = Window.partitionBy("festival", rule)
     of_entry = Window.partitionBy("festival", "date", F.xxhash64(description))

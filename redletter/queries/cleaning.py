@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redletter.jobs import etl, single_step
+from redletter.jobs import etl, side_tables, single_step
 from redletter.model import CLEANED_COLUMNS, CLEANED_TABLE, DATE_PARTS, TEXT_COLUMNS
 from redletter.operators import cleaning
 from redletter.operators.duplicates import keep_first
@@ -13,7 +13,7 @@ from redletter.plans import calendar
 from redletter.plans.calendar import RULES
 from redletter.queries.inputs import EVENTS, cleaned_rows, raw_rows, spread_raw_rows
 from redletter.sources import processed_csv
-from redletter.sources.lake import PROCESSED, QUARANTINE, Lake
+from redletter.sources.lake import PROCESSED, Lake
 from redletter.sources.tables import table_path
 
 
@@ -69,8 +69,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every row that cleaning removes, with its reason, for publishers to correct."""
-    rejects = calendar.rejects(raw_rows(spark, data_dir))
-    return Lake.transient(spark).write(rejects, QUARANTINE, "rejected_rows")
+    return side_tables.store_rejects(raw_rows(spark, data_dir), Lake.transient(spark))
 
 
 def dedup_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

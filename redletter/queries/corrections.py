@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redletter.jobs import side_tables
 from redletter.jobs.corrections import CorrectedCalendar
 from redletter.plans import calendar, corrections
 from redletter.queries.inputs import change_feed, spread_raw_rows
-from redletter.sources.lake import PROCESSED, Lake
+from redletter.sources.lake import Lake
 
 MID_YEAR = "2025-07-01 00:00:00"
 
@@ -38,9 +39,8 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each entry with its period of validity."""
-    entries = calendar.entries(spread_raw_rows(spark, data_dir))
-    versions = corrections.history(entries, change_feed(spark, data_dir))
-    return Lake.transient(spark).write(versions, PROCESSED, "calendar_history")
+    raw, feed = spread_raw_rows(spark, data_dir), change_feed(spark, data_dir)
+    return side_tables.store_history(raw, feed, Lake.transient(spark))
 
 
 def calendar_as_of(spark: SparkSession, data_dir: str, moment: str = MID_YEAR) -> DataFrame:

@@ -1,5 +1,8 @@
 """The few file system calls that DataFrames do not offer. They work on any Hadoop URI."""
 
+from collections.abc import Callable
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -42,7 +45,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The listing leaves the JVM as one string, "{path,path}", not as several calls for every name.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(entry[:-1] for entry in listing.split(join(absolute(spark, folder), ""))[1:])
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -51,15 +57,28 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def create_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the Spark application ends."""
+def create_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that goes away when the application ends, or when the result is called.
+
+    The folder must be new, so nothing that was there before can be removed this way.
+    """
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

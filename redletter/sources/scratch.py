@@ -2,19 +2,34 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from redletter.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
     path = files.join(_shared_folder(spark), f"redletter-{purpose}-{uuid.uuid4().hex}")
-    files.create_transient_folder(spark, path)
+    remove = files.create_transient_folder(spark, path)
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, for applications that run on."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, now, into a scratch table, and return that table.
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from redletter.operators.skew import use_idle_cores
 from redletter.sources.lake import CHECKPOINTS, Lake
+from redletter.sources.scratch import scratch_scope
 
 
 def start_stream(
@@ -25,7 +26,8 @@ def start_stream(
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_batch(use_idle_cores(batch), f"{stream_id}-{batch_id}")
+        with scratch_scope():
+            write_batch(use_idle_cores(batch), f"{stream_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_labelled).trigger(**trigger)

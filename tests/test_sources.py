@@ -16,7 +16,7 @@ from redletter.sources import csv_files, files, processed_csv
 from redletter.sources.commit_log import CommitLog
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.running_totals import RunningTotals
-from redletter.sources.scratch import materialise
+from redletter.sources.scratch import materialise, scratch_scope
 from tests.support import bag, frame, tuples
 
 SCORES = "name STRING, year INT, score INT, note STRING"
@@ -60,12 +60,30 @@ def test_large_csv_files_keep_their_order_across_splits(spark, settings, tmp_pat
     assert [int(row.n) for row in rows.orderBy("row_no").collect()] == list(range(4000))
 
 
+def test_folders_are_listed_whatever_their_names(spark, tmp_path):
+    folder, names = tmp_path / "a, {b} é", ["1,2", "x y}", "ü"]
+    assert files.list_names(spark, str(folder)) == []
+    folder.mkdir()
+    assert files.list_names(spark, str(folder)) == []
+    for name in names:
+        (folder / name).touch()
+    assert files.list_names(spark, f"file://{folder}/") == names
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     stored = materialise(spark.range(3), "test")
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(folder.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_made_within_it(spark):
+    outside = materialise(spark.range(3), "test")
+    with scratch_scope():
+        inside = materialise(spark.range(3), "test").inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_commit_counts_once_and_only_when_complete(spark, tmp_path, monkeypatch):
     log = CommitLog(spark, str(tmp_path), "id BIGINT")
     assert tuples(log.read()) == []
