@@ -5,8 +5,6 @@ in MapReduce and Beyond" (2014). It needs few passes even for long chains, never
 of links and never gathers a component in one task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,47 +12,45 @@ from redletter.operators.skew import with_group_figures
 from redletter.sources.scratch import materialise
 
 
-def component_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The ``root``, that is the smallest node of its component, for every other linked ``node``.
-
-    ``links`` joins a ``node`` to an ``other``; nodes of different ``scope`` are different nodes.
-    """
+def component_roots(links: DataFrame) -> DataFrame:
+    """Every ``node`` that is linked to an ``other``, with its component's smallest as ``root``."""
     downward = links.where(F.col("node") != F.col("other")).select(
-        *scope, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
     edges = materialise(downward.distinct(), "links")
-    while not _only_stars(edges, scope):
-        edges = materialise(_large_star(edges, scope), "links")
-        edges = materialise(_small_star(edges, scope).distinct(), "links")
-    return edges.withColumnRenamed("other", "root")
+    while not _only_stars(edges):
+        edges = materialise(_large_star(edges), "links")
+        edges = materialise(_small_star(edges).distinct(), "links")
+    roots = edges.select("other", F.col("other").alias("itself")).distinct()
+    return edges.union(roots).toDF("node", "root")
 
 
-def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the smallest node around it."""
-    around = _with_smallest_neighbour(_both_ways(edges, scope), scope)
+    around = _with_smallest_neighbour(_both_ways(edges))
     return around.where(F.col("other") > F.col("node")).select(
-        *scope, F.col("other").alias("node"), F.least("node", "smallest").alias("other")
+        F.col("other").alias("node"), F.least("node", "smallest").alias("other")
     )
 
 
-def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    around = _with_smallest_neighbour(edges, scope)
-    return around.select(*scope, moved.alias("node"), F.col("smallest").alias("other"))
+    around = _with_smallest_neighbour(edges)
+    return around.select(moved.alias("node"), F.col("smallest").alias("other"))
 
 
-def _only_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
+def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges, scope).groupBy(*scope, "node")
+    nodes = _both_ways(edges).groupBy("node")
     degrees = nodes.agg(F.count("*").alias("degree"), F.min("other").alias("smallest"))
     return degrees.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return edges.select(*scope, "node", "other").union(edges.select(*scope, "other", "node"))
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("node", "other").union(edges.select("other", "node"))
 
 
-def _with_smallest_neighbour(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
     smallest = F.min("other").alias("smallest")
-    return with_group_figures(edges, [*scope, "node"], [smallest], spread_by=["other"])
+    return with_group_figures(edges, ["node"], [smallest], spread_by=["other"])

@@ -19,18 +19,18 @@ _TEMPLATE = ["before", "after"]
 def typo_links(texts: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
     """Links from ``node`` to ``other`` that connect all texts of a ``scope`` one edit apart.
 
-    The texts of a template are linked to the smallest of them rather than to each other, which
-    gives the same connected groups. ``texts`` has each text once per scope and is read repeatedly.
+    ``texts`` has each text once per scope, under a unique ``node``, and is read repeatedly. The
+    texts of a template are linked to one of them, not to each other, which gives the same groups.
     """
-    fits = _templates(texts.select(*scope, F.col(text).alias("text")), scope)
+    fits = _templates(texts.select("node", *scope, F.col(text).alias("text")), scope)
     hubs = with_group_figures(
         fits,
         key=[*scope, *_TEMPLATE],
-        figures=[F.min("text").alias("other"), F.count("*").alias("n_texts")],
-        spread_by=["text"],
+        figures=[F.min("node").alias("other"), F.count("*").alias("n_texts")],
+        spread_by=["node"],
         having=F.col("n_texts") > 1,
     )
-    return hubs.select(*scope, F.col("text").alias("node"), "other")
+    return hubs.select("node", "other")
 
 
 def near_misses(unknown: DataFrame, known: DataFrame, text: str) -> DataFrame:

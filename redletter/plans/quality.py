@@ -92,19 +92,17 @@ def typo_groups(cleaned: DataFrame) -> DataFrame:
     """Each entry name of each place, with the commonest spelling that typos link it to."""
     name = without_day_offset(F.col("description")).alias("name")
     counted = cleaned.groupBy("locale_name", name).agg(F.count("*").alias("n_rows"))
-    names = materialise(counted, "entry-names").where(F.col("name") != "")
-    roots = component_roots(typo_links(names, ["locale_name"], "name"), ["locale_name"])
-
-    key = ["locale_name", "name"]
-    members = roots.select("locale_name", F.explode(F.array("node", "root")).alias("name"), "root")
+    numbered = counted.withColumn("node", F.monotonically_increasing_id())
+    names = materialise(numbered, "entry-names").where(F.col("name") != "")
+    linked = names.join(component_roots(typo_links(names, ["locale_name"], "name")), "node")
     figures = [
         F.count("*").alias("group_size"),
         F.min_by("name", F.struct(-F.col("n_rows"), "name")).alias("preferred_name"),
     ]
-    linked = names.join(members.distinct(), key)
-    groups = with_group_figures(linked, ["locale_name", "root"], figures, spread_by=["name"])
-    return names.join(groups.drop("n_rows"), key, "left").select(
-        *key,
+    groups = with_group_figures(linked, ["root"], figures, spread_by=["node"])
+    return names.join(groups.select("node", "group_size", "preferred_name"), "node", "left").select(
+        "locale_name",
+        "name",
         "n_rows",
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce("preferred_name", "name").alias("preferred_name"),

@@ -15,7 +15,7 @@ from redletter.sources.warehouse import Warehouse
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ETL and warehouse jobs, and return the cleaned table as the warehouse holds it."""
     lake = Lake.transient(spark, with_store=True)
-    etl.run(spark, lake, table_path(data_dir, EVENTS))
+    etl.run(spark, Lake(lake.root), table_path(data_dir, EVENTS))
     return load.run(spark, lake).table(CLEANED_TABLE)
 
 

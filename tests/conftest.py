@@ -10,10 +10,13 @@ from tests.support import given_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone whose clocks have skipped midnight, which no result may show."""
+    """A local session that tries each task twice.
+
+    Its time zone is one whose clocks have skipped midnight, which no result may show.
+    """
     session = open_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
             "-XX:ReservedCodeCacheSize=512m",

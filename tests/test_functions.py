@@ -1,4 +1,7 @@
-"""Column functions against Python's own string, date and CSV handling."""
+"""Column functions against Python's own string, date and CSV handling.
+
+The garbled texts in here are made up for the tests.
+"""
 
 import csv
 import io

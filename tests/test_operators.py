@@ -7,8 +7,11 @@ from itertools import combinations, product
 from random import Random
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from redletter.operators.audit import clean_observed
 from redletter.operators.cleaning import CleaningRules, clean
 from redletter.operators.clustering import k_means
 from redletter.operators.components import component_roots
@@ -18,6 +21,8 @@ from redletter.operators.hierarchy import lineage
 from redletter.operators.skew import fan_out_join, with_group_figures
 from redletter.operators.typos import near_misses, typo_links
 from redletter.operators.versions import build_versions
+from redletter.plans import calendar
+from redletter.queries.inputs import raw_rows
 from tests.support import bag, frame, tuples
 
 
@@ -75,6 +80,21 @@ def test_cleaning_takes_other_columns_and_passes_the_rest_through(spark):
     assert tuples(clean(table, rules)) == [kept]
 
 
+def test_the_audit_is_exact_when_tasks_fail_and_run_again(spark, data_dirs):
+    def failing_once(rows):
+        def relay(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost on purpose")
+
+        return rows.mapInArrow(relay, rows.schema)
+
+    raw, audit = raw_rows(spark, data_dirs["odd"]), Observation()
+    cleaned = failing_once(clean_observed(failing_once(raw), calendar.RULES, audit))
+    assert bag(cleaned) == bag(calendar.cleaned_rows(raw))
+    assert audit.get == calendar.audit(raw).drop("summary_rows").first().asDict()
+
+
 def test_monthly_counts_leave_out_null_groups_but_reports_keep_them(spark):
     rows = [(2020, 1, "January", kind) for kind in ["b", "a", None, None]]
     table = frame(spark, rows, "year INT, month INT, month_name STRING, kind STRING")
@@ -127,28 +147,19 @@ def test_lineage_follows_long_chains_and_stops_at_loops(spark, salt_above):
 def test_components_of_a_shuffled_chain_a_hub_and_stray_links(spark):
     random = Random(4)
     chain = random.sample(range(150), 150)
-    links = {
-        "chain": list(zip(chain, chain[1:])),
-        "hub": [(500, n) for n in range(200)],
-        "stray": [(random.randrange(90), random.randrange(90)) for _ in range(50)] + [(7, 7)],
-    }
-    rows = [(scope, *link) for scope, pairs in links.items() for link in pairs]
-    roots = component_roots(frame(spark, rows, "scope STRING, node INT, other INT"), ["scope"])
-    assert bag(roots) == Counter(
-        (scope, node, root)
-        for scope, pairs in links.items()
-        for node, root in smallest_connected(pairs).items()
-        if node != root
-    )
+    links = list(zip(chain, chain[1:])) + [(500, n) for n in range(200, 400)]
+    links += [tuple(random.sample(range(600, 690), 2)) for _ in range(50)]
+    roots = component_roots(frame(spark, [*links, (7, 7)], "node INT, other INT"))
+    assert bag(roots) == Counter(smallest_connected(links).items())
 
 
-def test_typo_links_connect_what_all_pairs_connect(spark):
+def test_typo_links_connect_what_all_pairs_of_a_scope_connect(spark):
     texts = misspellings()
-    rows = [("here", text) for text in texts] + [("elsewhere", texts[0] + "a")]
-    links = tuples(typo_links(frame(spark, rows, "scope STRING, name STRING"), ["scope"], "name"))
-    assert {scope for scope, _, _ in links} == {"here"}
-    expected = smallest_connected(pair for pair in combinations(texts, 2) if one_edit_apart(*pair))
-    assert smallest_connected(link[1:] for link in links) == expected
+    rows = [(n, "here", text) for n, text in enumerate(texts)] + [(-1, "there", texts[0] + "a")]
+    links = typo_links(frame(spark, rows, "node INT, scope STRING, name STRING"), ["scope"], "name")
+    pairs = combinations(range(len(texts)), 2)
+    expected = [(a, b) for a, b in pairs if one_edit_apart(texts[a], texts[b])]
+    assert smallest_connected(tuples(links)) == smallest_connected(expected)
 
 
 def test_near_misses_count_each_neighbour_once(spark):

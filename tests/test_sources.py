@@ -1,4 +1,7 @@
-"""CSV files, scratch tables and the tables that take updates."""
+"""CSV files, scratch tables and the tables that take updates.
+
+The garbled texts and bytes in here are made up for the tests.
+"""
 
 import csv
 import io
