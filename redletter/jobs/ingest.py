@@ -1,6 +1,7 @@
 """Step one: land a source in the raw zone, unchanged, and publish it."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ log = logging.getLogger(__name__)
 RAW_TABLE = "calendar_source"
 
 SOURCE_READERS = {
-    "parquet": lambda spark, path: read_parquet(spark, path, "source"),
+    "parquet": partial(read_parquet, what="source"),
     "csv": csv_files.read_as_deliveries,
     "large-csv": csv_files.read_as_rows,
+    "large-multiline-csv": partial(csv_files.read_as_rows, multi_line=True),
 }
 
 # A row may be a whole file, so the size of a row group is checked after every row.

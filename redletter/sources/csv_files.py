@@ -2,10 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from redletter.functions.csv_text import count_fields
 from redletter.sources import files
+from redletter.sources.processed_csv import DOUBLED_QUOTES
 from redletter.sources.tables import literal_rows
 
+_MISFIT = "_record_of_another_width"
+
 
 def read_as_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file, or all those below a folder, as one row each with its bytes in ``content``.
@@ -36,16 +41,23 @@ def read_as_rows(spark: SparkSession, path: str, multi_line: bool = False) -> Da
     """CSV files of any size that share one header, as text columns with their order in ``row_no``.
 
     Files are split across tasks, so ``row_no`` is a struct that sorts by file, then by split, then
-    by position in the split. ``multi_line`` allows quoted line breaks but gives up splitting.
+    by position in the split. ``multi_line`` allows quoted line breaks but gives up splitting. Short
+    records are padded with nulls; one with too many fields fails the read rather than being cut.
     """
     files.require(spark, path, "source")
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    options = {"header": True, "multiLine": multi_line, "enforceSchema": False, **DOUBLED_QUOTES}
+    header = spark.read.csv(path, **options).schema
+    schema = StructType([*header, StructField(_MISFIT, StringType())])
+    rows = spark.read.csv(path, schema, columnNameOfCorruptRecord=_MISFIT, **options)
     position = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row_in_task"),
     )
-    return rows.select(position.alias("row_no"), "*")
+    too_long = count_fields(F.col(_MISFIT)) > len(header)
+    failure = F.raise_error(F.concat(F.lit("more fields than the header: "), _MISFIT))
+    row_no = F.when(too_long, failure).otherwise(position)
+    return rows.select(row_no.alias("row_no"), "*").drop(_MISFIT)
 
 
 def _numbered_paths(scan: DataFrame) -> DataFrame:

@@ -16,14 +16,10 @@ from redletter.sources.tables import require_columns
 # Quoted line breaks make a file unsplittable, so parallel reading relies on files of bounded size.
 RECORDS_PER_FILE = 500_000
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "escape": '"',
-    # Left at its default, this would make the reader swallow NUL characters in quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-}
+# Without the second option the reader would swallow NUL characters in quoted fields.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+_DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", **DOUBLED_QUOTES}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

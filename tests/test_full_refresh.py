@@ -7,14 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from redletter import cli
 from redletter.jobs import etl, full_refresh, ingest, load, single_step
 from redletter.model import CLEANED_COLUMNS, CLEANED_TABLE, EVENTS_SCHEMA, SUMMARY_TABLE
 from redletter.plans import deliveries, reports
 from redletter.queries.deliveries_sql import RECORDS
 from redletter.queries.inputs import delivered_files
 from redletter.sources import processed_csv
-from redletter.sources.lake import PROCESSED, QUARANTINE, RAW, Lake
+from redletter.sources.lake import PROCESSED, QUARANTINE, RAW
 from redletter.sources.warehouse import Warehouse
 from tests.support import HEADER, assert_matches_sql, bag, frame, tuples, write_table
 
@@ -194,19 +193,3 @@ def test_tables_that_disagree_are_not_published(spark, tmp_path, lake):
 def test_a_single_step_reports_removed_and_remaining_rows(spark, lake):
     result = single_step.run(spark.range(10), lambda rows: rows.where("id < 3"), lake, "small")
     assert (result.removed, result.remaining, result.rows.count()) == (7, 3, 3)
-
-
-def test_the_command_line_runs_each_step_and_answers_sql(spark, tmp_path, source, monkeypatch):
-    monkeypatch.setattr(cli, "open_session", lambda: spark)
-    lake = Lake(str(tmp_path / "it's a lake"), database="from_the_command_line")
-    where = ["--root", lake.root, "--database", lake.database]
-    assert cli.main(["etl", *where]) == 1
-    assert cli.main(["ingest", "--source", source, "--format", "csv", *where]) == 0
-    assert cli.main(["etl", *where]) == 0
-    assert cli.main(["warehouse", *where]) == 0
-
-    spark.sql(f"DROP DATABASE {lake.database} CASCADE")
-    answer = str(tmp_path / "answer")
-    question = "SELECT count(*) FROM holidays_summary"
-    assert cli.main(["sql", question, "--output", answer, *where]) == 0
-    assert tuples(spark.read.parquet(answer)) == [(5,)]

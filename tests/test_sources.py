@@ -63,6 +63,18 @@ def test_large_csv_files_keep_their_order_across_splits(spark, settings, tmp_pat
     assert [int(row.n) for row in rows.orderBy("row_no").collect()] == list(range(4000))
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_large_csv_files_may_have_short_records_but_not_long_ones(spark, tmp_path, multi_line):
+    def read(content):
+        path = tmp_path / f"{len(content)}.csv"
+        path.write_text(content)
+        return [row[1:] for row in csv_files.read_as_rows(spark, str(path), multi_line).collect()]
+
+    assert read('a,b\n"1,2,3"\n4,5\n') == [("1,2,3", None), ("4", "5")]
+    with pytest.raises(PySparkException, match="more fields than the header"):
+        read("a,b\n1,2,3\n")
+
+
 def test_folders_are_listed_whatever_their_names(spark, tmp_path):
     folder, names = tmp_path / "a, {b} é", ["1,2", "x y}", "ü"]
     assert files.list_names(spark, str(folder)) == []
