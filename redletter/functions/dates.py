@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from redletter.functions.literals import constant_array
+from redletter.functions.planning import constant_array
 from redletter.functions.text import strip
 
 MONTH_NAMES = (

@@ -1,4 +1,4 @@
-"""Constants that are larger than a single value."""
+"""Ways of writing an expression that change its cost but not its value."""
 
 import json
 from collections.abc import Iterable
@@ -10,3 +10,12 @@ from pyspark.sql import functions as F
 def constant_array(values: Iterable, element_type: str = "STRING") -> Column:
     """An array constant, sent to the JVM as one value; ``lit`` sends every element on its own."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"ARRAY<{element_type}>")
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters use as it is.
+
+    Spark pushes a filter through a projection by copying the expressions into it, but not through
+    a generator. A ``select`` or ``withColumn`` takes one such column.
+    """
+    return F.explode(F.array(value))

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from redletter.functions.dates import weekday_of
-from redletter.functions.literals import constant_array
+from redletter.functions.planning import constant_array
 
 # From the simplest explanation of a series of dates to the most elaborate.
 KINDS = ("fixed_date", "nth_weekday", "last_weekday", "easter", "lunar")

@@ -31,7 +31,7 @@ def run(spark: SparkSession, lake: Lake) -> Warehouse:
 
 
 def load_tables(spark: SparkSession, lake: Lake) -> Warehouse:
-    """Replace both warehouse tables; neither is published unless both pass the checks."""
+    """Replace both warehouse tables; neither reaches the store unless both pass the checks."""
     processed = {table: read_processed(spark, lake, table) for table in _SCHEMAS}
     warehouse = Warehouse(spark, lake)
     staged, sizes = {}, {}

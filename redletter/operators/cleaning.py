@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from redletter.functions.dates import date_parts, parse_date
+from redletter.functions.planning import computed_once
 from redletter.functions.text import standardise
 from redletter.functions.values import is_marker, marker_to_null, parse_flag
 from redletter.operators.duplicates import keep_first
@@ -88,9 +89,9 @@ def day_of(rows: DataFrame, column: str) -> Column:
 
 def convert_types(rows: DataFrame, date: str, flags: Sequence[str] = ()) -> DataFrame:
     """Parse the date and the flags, drop rows without a readable date and add the date's parts."""
-    typed = {date: day_of(rows, date)} | {name: parse_flag(F.col(name)) for name in flags}
-    dated = rows.withColumns(typed).where(F.col(date).isNotNull())
-    return dated.withColumns(date_parts(F.col(date)))
+    dated = rows.withColumn(date, computed_once(day_of(rows, date))).where(F.col(date).isNotNull())
+    parsed_flags = {name: parse_flag(F.col(name)) for name in flags}
+    return dated.withColumns(parsed_flags | date_parts(F.col(date)))
 
 
 def standardise_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redletter.functions.literals import constant_array
+from redletter.functions.planning import constant_array
 
 
 def count_by_month(cleaned: DataFrame, groups: Sequence[str], count_as: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from redletter.functions.csv_text import count_fields, has_open_quote, split_fields, split_records
-from redletter.functions.literals import constant_array
+from redletter.functions.planning import computed_once, constant_array
 from redletter.model import CLEANED_COLUMNS, RAW_COLUMNS
 from redletter.operators.cleaning import markers_to_null
 from redletter.sources.scratch import materialise
@@ -108,8 +108,7 @@ class CheckedFiles:
             texts = _record_texts(self._files.where(~self._is_large), names)
             texts = texts.union(large.repartition(*RECORD_ORDER))
 
-        # Filters are not pushed through a generator, so those on values cannot repeat the parsing.
-        fields = texts.withColumn("_fields", F.explode(F.array(split_fields(F.col("_record")))))
+        fields = texts.withColumn("_fields", computed_once(split_fields(F.col("_record"))))
         bound = [f"get(_fields, _positions[{i}]) AS `{n}`" for i, n in enumerate(names.values())]
         others = [_unbound_fields(names).alias(OTHER_COLUMNS)] if extras.has_others else []
         values = fields.select(*RECORD_ORDER, *map(F.expr, bound), *others)

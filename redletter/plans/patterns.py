@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from redletter.functions.literals import constant_array
+from redletter.functions.planning import constant_array
 from redletter.functions.text import without_day_offset
 from redletter.operators.skew import fan_out_join
 from redletter.sources.scratch import materialise

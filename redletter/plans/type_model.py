@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redletter.functions.dates import parse_date, weekday_of
-from redletter.functions.literals import constant_array
+from redletter.functions.planning import constant_array
 from redletter.functions.text import day_offset, standardise, strip
 from redletter.functions.values import parse_flag
 from redletter.model import TYPES

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redletter.functions.literals import constant_array
+from redletter.functions.planning import constant_array
 from redletter.sources import files
 
 
