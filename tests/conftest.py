@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
