@@ -13,6 +13,8 @@ WHITE_SPACE = (
 _ALREADY_STANDARD = r"\A[A-Z]\p{Ll}*+(?:[ '-][A-Z]\p{Ll}*+)*+\z"
 _RUNS_FOLLOW_SPACES = r"\A\p{LC}*+[!-@]*+(?: \p{LC}*+[!-@]*+)*+\z"
 _UNCASED_EXCEPT_SPACE = r"\P{LC}(?<![ \p{IsLowercase}\p{IsUppercase}])"
+# Marks, apostrophes and dots end a run of letters, but do not make the sigma before them final.
+_SIGMA_THAT_IS_NOT_FINAL = r"Σ(?=[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'‘’.:·]++\p{LC})"
 _WORD_BREAK = "\x01 "
 _DAY_OFFSET = r"[+-][0-9]++\z"
 
@@ -29,6 +31,7 @@ def title_case(text: Column) -> Column:
     that ends in a space is therefore put after every other uncased character and taken out again.
     The break's first character is itself uncased, so text that contains it survives too.
     """
+    text = F.regexp_replace(text, _SIGMA_THAT_IS_NOT_FINAL, "σ")
     with_breaks = F.regexp_replace(text, _UNCASED_EXCEPT_SPACE, "$0" + _WORD_BREAK)
     return F.replace(F.initcap(with_breaks), F.lit(_WORD_BREAK))
 

@@ -26,7 +26,7 @@ def use_idle_cores(scan: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
-    """Mark a column of ``n_keys`` integers for broadcast if that is safe; more are shuffled."""
+    """Mark ``n_keys`` rows of a few bytes for broadcast if that is safe; more are shuffled."""
     return F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys
 
 

@@ -15,6 +15,7 @@ from redletter.functions.csv_text import count_fields, has_open_quote, split_fie
 from redletter.functions.planning import computed_once, constant_array
 from redletter.model import CLEANED_COLUMNS, RAW_COLUMNS
 from redletter.operators.cleaning import markers_to_null
+from redletter.operators.skew import broadcast_if_few
 from redletter.sources.scratch import materialise
 
 OK = "ok"
@@ -62,21 +63,23 @@ def check_files(files: DataFrame) -> DataFrame:
 
 
 class CheckedFiles:
-    """Delivered files with the verdict on each, which is reached once and stored.
+    """Delivered files together with a stored report on them.
 
     Attributes:
         report: The rows of ``check_files``, with ``content`` kept for unreadable files only.
     """
 
     def __init__(self, files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES):
-        size = F.octet_length("content")
-        kept = {"n_bytes": size, "content": F.when(F.col("status") != OK, F.col("content"))}
-        seen = Observation()
-        n_large = F.count_if(F.col("n_bytes") > large_file_bytes).alias("n_large")
-        report = check_files(files).withColumns(kept).observe(seen, n_large)
-        self.report = materialise(report, "file-checks")
+        readable = F.col("status") == OK
         self._files = files
-        self._is_large = size > large_file_bytes if seen.get.get("n_large") else None
+        self._is_large = F.octet_length("content") > large_file_bytes
+        report = check_files(files).withColumns(
+            {"is_spread": readable & self._is_large, "content": F.when(~readable, F.col("content"))}
+        )
+        spread = Observation()
+        counted = report.observe(spread, F.count_if("is_spread").alias("n_files"))
+        self.report = materialise(counted, "file-checks")
+        self._n_spread = spread.get.get("n_files")
 
     def rejected(self) -> DataFrame:
         """The files that are not ``ok``, whole, with their status as the ``reason``."""
@@ -101,11 +104,9 @@ class CheckedFiles:
         that a short record lacks are null; nothing else is changed.
         """
         names = {name: name for name in RAW_COLUMNS} | dict(extras.names)
-        if self._is_large is None:
-            texts = _record_texts(self._files, names)
-        else:
-            large = _record_texts(self._files.where(self._is_large), names)
-            texts = _record_texts(self._files.where(~self._is_large), names)
+        texts = _record_texts(_judged(self._files.where(~self._is_large)), names)
+        if self._n_spread:
+            large = _record_texts(self._large_readable_files(), names)
             texts = texts.union(large.repartition(*RECORD_ORDER))
 
         fields = texts.withColumn("_fields", computed_once(split_fields(F.col("_record"))))
@@ -114,6 +115,12 @@ class CheckedFiles:
         values = fields.select(*RECORD_ORDER, *map(F.expr, bound), *others)
         return markers_to_null(values, names.values())
 
+    def _large_readable_files(self) -> DataFrame:
+        """These take their verdict from the report; for small files a join would cost more."""
+        verdicts = self.report.where("is_spread").select("file_id", "status")
+        cut = _judged(self._files.where(self._is_large)).drop("status")
+        return cut.join(broadcast_if_few(verdicts, self._n_spread), "file_id")
+
 
 def column_names_for(headers: Iterable[str]) -> dict[str, str]:
     """A plain column name for each header that differs from the rest, and ours, in any case."""
@@ -150,15 +157,14 @@ def _judged(files: DataFrame) -> DataFrame:
     return cut.withColumns(shape).withColumn("status", status)
 
 
-def _record_texts(files: DataFrame, headers: Iterable[str]) -> DataFrame:
+def _record_texts(judged: DataFrame, headers: Iterable[str]) -> DataFrame:
     """One row per data record of the readable files, with the positions of ``headers`` in it."""
     positions = F.transform(
         constant_array(headers), lambda header: F.array_position("_header", header).cast("int") - 1
     )
     records = F.posexplode(F.when(F.col("status") == OK, F.col("_records")))
     return (
-        _judged(files)
-        .withColumn("_positions", positions)
+        judged.withColumn("_positions", positions)
         .select("file_id", "_header", "_positions", records.alias("_index", "_record"))
         .where(F.col("_index") > 0)
         .withColumn("record_no", F.col("_index").cast("bigint"))

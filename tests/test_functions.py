@@ -56,7 +56,10 @@ def test_standardise_examples(apply):
     assert apply(text.standardise, cases) == list(cases.values())
 
 
-@pytest.mark.parametrize("alphabet", ["abAB  -'1", "aZ \t\n\xa0\x01\x1fñÉßǆǅİıŉﬁºªⅰ\u0301ベ🏮𐐨$\\"])
+@pytest.mark.parametrize(
+    "alphabet",
+    ["abAB  -'1", "ΣΣΑα'.\u0301 -", "aZ \t\n\xa0\x01\x1fñÉßǆǅİıŉﬁºªⅰ\u0301ベ🏮𐐨$\\"],
+)
 def test_standardise_equals_strip_and_title(apply, alphabet):
     texts = random_texts(alphabet, 4000, 9)
     assert apply(text.standardise, texts) == [value.strip().title() for value in texts]
