@@ -9,6 +9,7 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -19,7 +20,7 @@ from redletter.sources import csv_files, files, processed_csv
 from redletter.sources.commit_log import CommitLog
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.running_totals import RunningTotals
-from redletter.sources.scratch import materialise, scratch_scope
+from redletter.sources.scratch import materialise, new_scratch_folder, scratch_scope
 from tests.support import bag, frame, tuples
 
 SCORES = "name STRING, year INT, score INT, note STRING"
@@ -91,6 +92,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(folder.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_a_scratch_scope_removes_only_what_was_made_within_it(spark):
     outside = materialise(spark.range(3), "test")
     with scratch_scope():
