@@ -43,9 +43,10 @@ def settings(spark):
 
 
 @pytest.fixture
-def lake(spark):
+def lake(tmp_path_factory):
     """An empty lake with a separate store."""
-    return Lake.transient(spark, with_store=True)
+    folder = tmp_path_factory.mktemp("lake")
+    return Lake(str(folder / "zones"), str(folder / "store"), database=folder.name)
 
 
 @pytest.fixture(scope="session")
