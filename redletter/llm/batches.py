@@ -29,9 +29,10 @@ def with_text_columns(
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
-    def compute_in_blocks(texts: pa.Array) -> pa.Array:
-        results = (compute(texts[block]) for block in block_slices(texts))
-        return pa.concat_arrays([_batch(r, arrow_schema).to_struct_array() for r in results])
+    def compute_in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for block in block_slices(texts):
+                yield _batch(compute(texts[block]), arrow_schema).to_struct_array()
 
     expose_package()
     result = F.arrow_udf(compute_in_blocks, struct)(text)
@@ -84,5 +85,12 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values[bounds[i]:bounds[i + 1]]``, without a copy."""
+    offsets = pa.py_buffer(np.asarray(bounds, np.int64) * values.itemsize)
+    buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)

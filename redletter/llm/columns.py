@@ -28,3 +28,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def uniform(*keys: Column | str) -> Column:
+    """A number in [0, 1) that looks random but depends only on the keys, so retries repeat it."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
