@@ -1,16 +1,19 @@
 """Each corpus operator with its production settings, on a whole table of a data folder."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redletter.llm.bpe import encode_texts
-from redletter.llm.columns import text_or_empty
+from redletter.llm.columns import single_spaced, text_or_empty
+from redletter.llm.exact_dedup import find_copies
+from redletter.llm.jaccard_join import JaccardJoin
 from redletter.llm.language import identify_language, train_language_model
 from redletter.llm.main_text import extract_main_text
+from redletter.llm.recipe import BYTE_TOKENIZER, WORD_TOKENIZER, mixing_rates, tokenizer_file
 from redletter.llm.repetition import judge_repetition
 from redletter.llm.sharding import Sharding, assign_shards
+from redletter.llm.shingles import Similarity
+from redletter.llm.substring_dedup import remove_repeated_passages
 from redletter.llm.token_shards import write_token_shards
 from redletter.operators.skew import use_idle_cores
 from redletter.sources import files
@@ -20,13 +23,8 @@ from redletter.sources.tables import read_table
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 END_OF_DOCUMENT = 1
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-WORD_TOKENIZER = "word_bpe_49k.json"
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+NEAR_COPY = Similarity(shingle_words=3, percent=90)
+PASSAGE_WORDS = 20
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +70,28 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return JaccardJoin(_texts(spark, data_dir), NEAR_COPY).components()
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage, and a digest of the others."""
+    cleaned = remove_repeated_passages(_texts(spark, data_dir), PASSAGE_WORDS)
+    digest = F.sha2(F.trim(single_spaced(F.col("text"))), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the one that stays of those with the same text."""
+    return find_copies(_documents(spark, data_dir))
+
+
+def soft_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domain posteriors of every document, and its rate in a mix as large as the corpus."""
+    return mixing_rates(_documents(spark, data_dir), data_dir, token_share=1, max_rate=4)
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repetition measures of every document, and whether it is kept."""
     return judge_repetition(_texts(spark, data_dir)).select(
