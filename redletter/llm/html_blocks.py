@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -25,8 +25,7 @@ _SKIPPED_TAGS = frozenset(
 
 # Elements whose content is not text to be read.
 _SILENT_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas iframe noscript object select svg template video".split()
 )
 
 # The open elements that a start tag ends, beside a paragraph, which every block ends.
@@ -39,7 +38,21 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# Whatever begins here matches, at worst to the end of the page, so a scan takes linear time.
+_MARKUP = re.compile(
+    r"""
+    <(?: !--(?:-?>|.*?(?:--!?>|\Z))
+       | (?P<raw>script|style|title|textarea)(?=[\s/>]) (?:[^>]*/>|.*?(?:</(?P=raw)[^>]*>?|\Z))
+       | (?P<end>/?) (?P<tag>[a-z][^\s/>]*)
+         (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*+) >?
+       | [!?/][^>]*>?
+    )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# No character has such a number, and Python refuses to parse the longest.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -69,8 +82,16 @@ class Block(NamedTuple):
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """The paths of a page, parents first, and its blocks in order. Any markup is accepted."""
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    position = 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            reader.end(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.start(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[position:])
+    reader.end_block()
     return [reader.root, *reader.paths.values()], reader.blocks
 
 
@@ -82,9 +103,8 @@ class _Element(NamedTuple):
     linked: bool
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.root = TagPath(None, "body", frozenset())
         self.paths: dict[tuple, TagPath] = {}
         self.blocks: list[Block] = []
@@ -93,19 +113,21 @@ class _BlockReader(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _SKIPPED_TAGS:
+    def start(self, tag: str, attribute_text: str) -> None:
+        if tag in _SKIPPED_TAGS or (tag in _SILENT_TAGS and attribute_text.endswith("/")):
             self._handle_break(tag)
             return
         is_block = tag in _BLOCK_TAGS
         if is_block:
-            self._end_block()
+            self.end_block()
             ended = _IMPLIED_ENDS.get(tag, ())
             while (around := self._open[-1].path.tag) == "p" or around in ended:
                 self._close(self._open[-1].block_depth)
 
         _, path, block_depth, silent, linked = self._open[-1]
-        attributes = {name: value or "" for name, value in attrs}
+        attributes = {
+            name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)
+        }
         if is_block:
             path, block_depth = self._path_below(path, tag, attributes), len(self._open)
         silent = silent or tag in _SILENT_TAGS or _is_hidden(attributes)
@@ -113,29 +135,25 @@ class _BlockReader(HTMLParser):
         self._depths_by_tag[tag].append(len(self._open))
         self._open.append(_Element(tag, path, block_depth, silent, linked))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         depths = self._depths_by_tag.get(tag)
         if not depths:
             self._handle_break(tag)
         elif tag in _BLOCK_TAGS or tag in _SILENT_TAGS or depths[-1] > self._open[-1].block_depth:
             self._close(depths[-1])
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self._open[-1]
-        if not element.silent:
-            self._pieces.append(data)
+        if data and not element.silent:
+            self._pieces.append(unescape(_HUGE_REFERENCE.sub("\ufffd", data)))
             if element.linked:
-                self._link_chars += len(data.strip())
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+                self._link_chars += len(self._pieces[-1].strip())
 
     def _handle_break(self, tag: str) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag in ("hr", "p"):
-            self._end_block()
+            self.end_block()
 
     def _path_below(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
         label = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
@@ -146,11 +164,11 @@ class _BlockReader(HTMLParser):
 
     def _close(self, depth: int) -> None:
         if depth <= self._open[-1].block_depth:
-            self._end_block()
+            self.end_block()
         while len(self._open) > depth:
             self._depths_by_tag[self._open.pop().tag].pop()
 
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(self._open[-1].path, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
