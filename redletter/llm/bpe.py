@@ -183,7 +183,7 @@ class _Codec:
                     ids += encoder.encode(piece)
             return ids
 
-        return WordCache(lambda words: map(encode_word, words))
+        return WordCache(encode_word, self._special)
 
     @cached_property
     def _offset_table(self) -> tuple[np.ndarray, np.ndarray]:

@@ -211,7 +211,8 @@ class _Encoder:
 
     @cached_property
     def _word_cache(self) -> WordCache:
-        return WordCache(self._encode_each)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        return WordCache(lambda word: next(self._encode_each([word])), added)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

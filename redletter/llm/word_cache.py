@@ -1,63 +1,106 @@
-"""Tokenising each distinct word once."""
+"""Tokenising each distinct word once, with a table of fixed size."""
 
 from collections.abc import Callable, Iterable, Sequence
-from struct import pack
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
 
 from redletter.llm.arrays import bounds_of, ranges
 from redletter.llm.batches import binary_array, utf8_bytes
-from redletter.llm.words import Words
+from redletter.llm.words import GOLDEN, eight_byte_view
 
 TOKEN_ID = np.dtype("<u4")
 
-# Together these keep a cache below about 200 MB, and near 100 MB on prose.
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_WORD_BYTES = 40
+# 128 MB of slots, and 64 MB of ids before the cache starts afresh.
+SLOT_BITS = 22
+MAX_CACHED_IDS = 1 << 24
+
+# A key is three 64-bit numbers: up to 23 bytes of a word, and its length.
+_KEY_BYTES = 24
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 0xFF).view("<u8").T.copy()
 
 # The last but one UTF-8 byte of every white space character beyond ASCII.
-_WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
-_MAY_END_IN_SPACE = np.isin(np.arange(256), _WIDE_SPACE_BYTES)
+_MAY_END_IN_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+
+# Kinds of bytes. A text is cut where the low half of one kind meets the high half of the next.
+_OTHER, _LETTER, _SPACE, _MARK = 0x01, 0x03, 0x10, 0x21
 
 
 class WordCache:
-    """Encodes texts through ``encode_words``, which it calls only for words it has not seen.
+    """Encodes texts through ``encode_word``, which it calls only for words it does not remember.
 
-    A word comes with the white space before it. The result equals that of encoding whole texts for
-    every tokenizer that never joins a character with white space that follows it.
+    A word comes with the white space before it and without the punctuation after it. The result
+    equals that of encoding whole texts for every tokenizer that, outside its ``special_tokens``,
+    joins no character with white space that follows it, and no letter with such punctuation.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode_word: Callable[[str], Sequence[int]], special_tokens: Iterable[str]):
+        kinds = dict.fromkeys(set(punctuation).difference(*special_tokens), _MARK)
+        kinds |= dict.fromkeys(ascii_letters, _LETTER) | dict.fromkeys(whitespace, _SPACE)
+        self._kinds = bytes(kinds.get(chr(byte), _OTHER) for byte in range(256))
+        self._encode_word = encode_word
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the bounds of the texts among them."""
-        words = Words(texts)
-        is_cut = np.zeros(len(words.data) + 1, bool)
-        is_cut[words.stops[~_MAY_END_IN_SPACE[words.data[words.stops - 2]]]] = True
-        is_cut[words.byte_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
-        coded = binary_array(words.data, cuts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, byte_bounds = utf8_bytes(pa.array(self._packed_ids(distinct), pa.large_binary()))
-        table, table_bounds = packed.view(TOKEN_ID), byte_bounds // TOKEN_ID.itemsize
-
-        codes = coded.indices.to_numpy().astype(np.intp)
-        lengths = np.diff(table_bounds)[codes]
-        ids = table[ranges(table_bounds[codes], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, words.byte_bounds)]
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        packed = list(map(self._known.get, words))
-        missing = [index for index, found in enumerate(packed) if found is None]
-        encoded = self._encode_words([words[index].decode() for index in missing])
-        for index, ids in zip(missing, encoded, strict=True):
-            packed[index] = pack(f"<{len(ids)}I", *ids)
-            if len(words[index]) <= MAX_CACHED_WORD_BYTES:
-                self._known[words[index]] = packed[index]
-        return packed
+        if self._n_ids > MAX_CACHED_IDS:
+            self._forget()
+        data, text_bounds = utf8_bytes(texts)
+        cuts = self._cuts(data, text_bounds)
+        keys, slots = _keys_and_slots(data, cuts)
+
+        *stored_keys, spans = self._slots.take(slots, axis=0).T
+        missing = np.flatnonzero(np.any([a != b for a, b in zip(keys, stored_keys)], axis=0))
+        spans[missing] = self._learn(binary_array(data, cuts).take(missing))
+        fitting = missing[cuts[missing + 1] - cuts[missing] < _KEY_BYTES]
+        self._slots[slots[fitting]] = np.column_stack([part[fitting] for part in (*keys, spans)])
+
+        starts, lengths = (spans >> 32).view(np.int64), (spans & 0xFFFFFFFF).view(np.int64)
+        ids = self._ids.take(ranges(starts, lengths))
+        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+
+    def _forget(self) -> None:
+        """A slot holds a key and a span of ``_ids``: its start and length, in 32 bits each."""
+        self._slots = np.zeros((1 << SLOT_BITS, 4), np.uint64)
+        self._ids = np.empty(MAX_CACHED_IDS, TOKEN_ID)
+        self._n_ids = 0
+
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        kinds = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (kinds[:-1] & (kinds[1:] >> 4)) != 0
+        after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
+        is_cut[after_wide[_MAY_END_IN_SPACE[data[after_wide - 2]]]] = False
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode words, keep their ids, and return the span of each."""
+        coded = words.dictionary_encode()
+        ids, stops = [], [0]
+        for word in coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False):
+            ids += self._encode_word(word)
+            stops.append(len(ids))
+
+        bounds = self._n_ids + np.array(stops, np.uint64)
+        if bounds[-1] > len(self._ids):
+            self._ids = np.resize(self._ids[: self._n_ids], int(bounds[-1]))
+        self._ids[bounds[0] : bounds[-1]] = ids
+        self._n_ids += len(ids)
+        return ((bounds[:-1] << 32) | np.diff(bounds))[coded.indices.to_numpy()]
+
+
+def _keys_and_slots(data: np.ndarray, cuts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """A word that is too long gets a length that no stored key has."""
+    eight_bytes_at = eight_byte_view(data, padding=_KEY_BYTES)
+    starts, lengths = cuts[:-1], np.minimum(np.diff(cuts), _KEY_BYTES)
+    keys = [
+        eight_bytes_at[8 * part :][starts] & masks.take(lengths)
+        for part, masks in enumerate(_KEY_MASKS)
+    ]
+    keys[-1] = (keys[-1] << 8) | lengths.view(np.uint64)
+    hashes = np.zeros(len(starts), np.uint64)
+    for key in keys:
+        hashes = (hashes ^ (hashes >> 32) ^ key) * GOLDEN
+    return keys, (hashes >> (64 - SLOT_BITS)).view(np.int64)

@@ -74,15 +74,19 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nd
     chunk_bounds = bounds_of(n_chunks)
     offsets = ranges(0, n_chunks) << 3
 
-    padded = np.append(data, np.zeros(8, np.uint8))
-    eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    chunks = eight_bytes_at[np.repeat(starts, n_chunks) + offsets]
+    chunks = eight_byte_view(data)[np.repeat(starts, n_chunks) + offsets]
     bits_past_end = (-lengths & 7) << 3
     chunks[chunk_bounds[1:] - 1] <<= bits_past_end.view(np.uint64)
     chunks += offsets.view(np.uint64) * GOLDEN
     return scramble(np.add.reduceat(scramble(chunks), chunk_bounds[:-1]) + lengths.view(np.uint64))
 
 
+def eight_byte_view(data: np.ndarray, padding: int = 8) -> np.ndarray:
+    """For every position in the bytes, which are padded with zeros, the next eight as a number."""
+    padded = np.append(data, np.zeros(padding, np.uint8))
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map in which every bit depends on every other."""
     values = values.astype(np.uint64)

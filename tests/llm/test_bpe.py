@@ -5,11 +5,12 @@ from hashlib import sha256
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from redletter.llm import queries
+from redletter.llm import queries, word_cache
 from redletter.llm.bpe import BacktrackingEncoder, decode_ids, encode_texts
 from redletter.llm.recipe import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, docs_frame, given_texts, numbered, with_clashing_columns
@@ -26,8 +27,8 @@ def packed(ids):
 
 
 def merged_by_hand(text, merges):
-    parts = list(text)
-    while due := [(merges.index(pair), at) for at, pair in enumerate(pairwise(parts)) if pair in merges]:
+    parts, ranks = list(text), {pair: rank for rank, pair in enumerate(merges)}
+    while due := [(ranks[pair], at) for at, pair in enumerate(pairwise(parts)) if pair in ranks]:
         _, at = min(due)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
@@ -62,6 +63,16 @@ def test_odd_texts_get_the_ids_of_the_library(spark, library):
         assert (row.token_ids, row.n_tokens, row.decoded) == (packed(ids), len(ids), row.text or "")
 
 
+def test_a_cache_that_is_far_too_small_changes_no_id(monkeypatch):
+    monkeypatch.setattr(word_cache, "SLOT_BITS", 3)
+    monkeypatch.setattr(word_cache, "MAX_CACHED_IDS", 3000)
+    cache = word_cache.WordCache(lambda word: list(word.encode()), [])
+    lookalikes = " ".join("a" * n + end for n in range(30) for end in ("", "\x00", "\x17", "b"))
+    for text in [*filter(None, ODD_TEXTS), "", lookalikes, lookalikes]:
+        ids, bounds = cache.encode(pa.array([text, text]))
+        assert ids[bounds[1] :].tolist() == list(text.encode())
+
+
 def test_broken_ids_decode_as_in_the_library(spark, library):
     rng = random.Random(4)
     sequences = [[], [50256, 999_999], *([rng.randrange(300) for _ in range(9)] for _ in range(50))]
@@ -82,5 +93,6 @@ def test_the_query_gives_the_digests_of_the_library(spark, library):
     for doc_id, text in given_texts("sf0.01"):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        expected.add((doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(decoded).hexdigest()))
+        digests = [sha256(data).hexdigest() for data in (packed(ids), decoded)]
+        expected.add((doc_id, len(ids), *digests))
     assert set(queries.bpe_round_trip(spark, given_data("sf0.01")).collect()) == expected
