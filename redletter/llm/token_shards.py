@@ -5,10 +5,8 @@ lengths of some whole documents, and their tokens as a wavelet matrix. ``<path>/
 in the corpus the shards of each writing task begin.
 """
 
-import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +14,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from redletter.llm.arrays import bounds_of
 from redletter.llm.batches import Batches, Columns, binary_array, block_slices, map_batches
 from redletter.llm.columns import ids_and_texts
+from redletter.llm.library_encoder import LibraryEncoder
 from redletter.llm.wavelet import WaveletMatrix
-from redletter.llm.word_cache import TOKEN_ID, WordCache
+from redletter.llm.word_cache import TOKEN_ID
 from redletter.operators.skew import broadcast_if_few
 from redletter.sources import files
 
@@ -35,8 +33,12 @@ _SHARD = """
 _STARTS = "part INT, part_start BIGINT"
 _ROWS_PER_BATCH = 512
 _TOKENS_PER_BATCH = 1 << 16
-_WORDS_PER_CALL = 1024
-_SPACING_PROBE = " It's 12 o'clock,  ÉTÉ!\n\n\tsecond\r\nline . \n (end)\n"
+_FILE_OPTIONS = {
+    "maxRecordsPerFile": 1,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 def write_token_shards(
@@ -59,10 +61,10 @@ def write_token_shards(
         end_id: The id that follows each document.
         shard_tokens: The most tokens in a shard; a longer document gets a shard of its own.
         word_by_word: Tokenise each distinct word only once, which is several times faster. It is
-            for tokenizers that never join a character with the white space after it.
+            for tokenizers that split at white space and punctuation; see ``WordCache``.
     """
     spark = docs.sparkSession
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), word_by_word)
+    encoder = LibraryEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), word_by_word)
     levels = max(encoder.largest_id, end_id, 1).bit_length()
     shared_encoder = spark.sparkContext.broadcast(encoder)
 
@@ -84,7 +86,7 @@ def write_token_shards(
 
     ranges = ids_and_texts(docs).repartitionByRange("doc_id")
     writer = map_batches(ranges.sortWithinPartitions("doc_id", "text"), build_shards, _SHARD).write
-    writer.options(compression="zstd", maxRecordsPerFile=1).parquet(files.join(path, "shards"))
+    writer.options(**_FILE_OPTIONS).parquet(files.join(path, "shards"))
 
     # One row for each writing task; the planes are not read.
     parts = _read_shards(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -183,53 +185,12 @@ class _Shard:
                 yield cls(row["start"].as_py(), row["doc_ids"].values, doc_bounds, matrix)
 
 
-class _Encoder:
-    """A tokenizer as it is broadcast. Each worker loads it once."""
-
-    def __init__(self, definition: str, word_by_word: bool):
-        self._definition = definition
-        self._word_by_word = word_by_word
-        self.largest_id = max(self._tokenizer.get_vocab().values())
-        ids, _ = self.encode(pa.array([_SPACING_PROBE]))
-        if [ids.tolist()] != list(self._encode_each([_SPACING_PROBE])):
-            raise ValueError("this tokenizer gives other ids for single words than for whole texts")
-
-    def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_word_by_word": self._word_by_word}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._word_by_word:
-            return self._word_cache.encode(texts)
-        sequences = [np.array(ids, TOKEN_ID) for ids in self._encode_each(texts.to_pylist())]
-        return np.concatenate(sequences), bounds_of(list(map(len, sequences)))
-
-    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[first : first + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
-
-    @cached_property
-    def _word_cache(self) -> WordCache:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        return WordCache(lambda word: next(self._encode_each([word])), added)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-
 def _read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SHARD).parquet(files.join(path, "shards"))
 
 
 def _tokenised(
-    batches: Batches, encoder: _Encoder, end_id: int
+    batches: Batches, encoder: LibraryEncoder, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
         for block in block_slices(batch["text"]):

@@ -41,8 +41,8 @@ class WaveletMatrix:
                 bits = (chunk & (1 << (levels - 1 - level))) != 0
                 packed = np.packbits(bits, bitorder="little")
                 plane[start // 8 : start // 8 + len(packed)] = packed
-                zeros.append(chunk[np.flatnonzero(~bits)])
-                ones.append(chunk[np.flatnonzero(bits)])
+                zeros.append(chunk.take(np.flatnonzero(~bits), mode="wrap"))
+                ones.append(chunk.take(np.flatnonzero(bits), mode="wrap"))
             current = np.concatenate(zeros + ones)
         ones_per_block = np.bitwise_count(planes).sum(axis=2)
         ranks = np.cumsum(ones_per_block, axis=1) - ones_per_block
