@@ -1,0 +1,105 @@
+"""An append-only Parquet table whose appends are all-or-nothing and can be repeated safely."""
+
+import re
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from redletter.sources import files
+from redletter.sources.tables import literal_rows
+
+_MARKERS = "_commits"
+_NAME = re.compile(r"(\d{10})-(snapshot|delta)-([\w-]*)-([0-9a-f]{32})")
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One folder of rows. A snapshot holds the whole table and supersedes what came before."""
+
+    number: int
+    is_snapshot: bool
+    label: str
+    attempt: str
+
+    @property
+    def name(self) -> str:
+        """The name of the commit's folder and of its marker."""
+        kind = "snapshot" if self.is_snapshot else "delta"
+        return f"{self.number:010d}-{kind}-{self.label}-{self.attempt}"
+
+
+class CommitLog:
+    """Numbered Parquet folders, each of which counts once its marker file exists.
+
+    A writer that stops half way leaves a folder without a marker, which readers never see. Nothing
+    is ever changed or removed, so a running reader is never disturbed. There must be one writer at
+    a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self.columns = StructType.fromDDL(schema).names
+
+    def commits(self) -> list[Commit]:
+        """All commits, oldest first."""
+        names = files.list_names(self._spark, files.join(self._path, _MARKERS))
+        matches = filter(None, map(_NAME.fullmatch, names))
+        return [Commit(int(m[1]), m[2] == "snapshot", label=m[3], attempt=m[4]) for m in matches]
+
+    def live_commits(self) -> list[Commit]:
+        """The commits that make up the table: the latest snapshot and all after it."""
+        commits = self.commits()
+        start = max((commit.number for commit in commits if commit.is_snapshot), default=0)
+        return [commit for commit in commits if commit.number >= start]
+
+    def find(self, label: str | None) -> Commit | None:
+        """The commit that was made under a label, if any."""
+        return next((commit for commit in self.commits() if commit.label == label), None)
+
+    def next_number(self) -> int:
+        """The number that the next commit will get."""
+        return max((commit.number + 1 for commit in self.commits()), default=0)
+
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        snapshot: bool = False,
+        partition_by: str | None = None,
+    ) -> Commit:
+        """Commit ``rows``, unless ``label`` shows that they were committed before."""
+        if earlier := self.find(label):
+            return earlier
+        commit = Commit(self.next_number(), snapshot, label or "", uuid.uuid4().hex)
+        if not _NAME.fullmatch(commit.name):
+            raise ValueError(f"a label holds only letters, digits, _ and -, unlike {label!r}")
+        rows = rows.select(*self.columns)
+        if partition_by:
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.parquet(self._folder(commit), partitionBy=partition_by)
+        files.create_marker(self._spark, files.join(self._path, _MARKERS, commit.name))
+        return commit
+
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of the given commits, by default the live ones."""
+        commits = self.live_commits() if commits is None else commits
+        snapshots = [[self._folder(commit)] for commit in commits if commit.is_snapshot]
+        deltas = [self._folder(commit) for commit in commits if not commit.is_snapshot]
+        scans = [
+            self._spark.read.schema(self._schema).parquet(*folders).select(*self.columns)
+            for folders in [*snapshots, deltas]
+            if folders
+        ]
+        return reduce(DataFrame.union, scans) if scans else self._no_rows()
+
+    def _folder(self, commit: Commit) -> str:
+        return files.join(self._path, commit.name)
+
+    def _no_rows(self) -> DataFrame:
+        return literal_rows(self._spark, [], self._schema).limit(0)
