@@ -10,11 +10,12 @@ from redletter.functions.dates import weekday_of
 from redletter.functions.planning import constant_array
 
 # From the simplest explanation of a series of dates to the most elaborate.
-KINDS = ("fixed_date", "nth_weekday", "last_weekday", "easter", "lunar")
-FIXED_DATE, NTH_WEEKDAY, LAST_WEEKDAY, EASTER, LUNAR = range(len(KINDS))
+KINDS = ("fixed_date", "nth_weekday", "last_weekday", "easter", "lunar", "twelve_moons")
+FIXED_DATE, NTH_WEEKDAY, LAST_WEEKDAY, EASTER, LUNAR, TWELVE_MOONS = range(len(KINDS))
 
 # Mean lengths in days.
 _LUNATION = 29.530589
+_LUNAR_YEAR = 12 * _LUNATION
 _YEAR = 365.2425
 _TWELFTH = _YEAR / 12
 
@@ -35,7 +36,8 @@ def rules_that_give(date: Column) -> Column:
     """An array of all the rules that could have put a day on ``date``, with nulls in between.
 
     A lunar rule names a window of two months and one of two days of the moon's age. The windows
-    overlap, so all the dates of a lunar feast share at least one rule.
+    overlap, so all the dates of a lunar feast share at least one rule. A rule of twelve moons
+    names two days of the lunar year in the same way, and drifts through the seasons.
     """
     month, weekday = F.month(date), weekday_of(date)
     from_easter = F.datediff(date, easter_sunday(F.year(date)))
@@ -50,6 +52,10 @@ def rules_that_give(date: Column) -> Column:
             for back in (0, 1)
             for younger in (0, 1)
         ],
+        *[
+            _rule(TWELVE_MOONS, F.lit(0), F.pmod(F.unix_date(date) - younger, _LUNAR_YEAR))
+            for younger in (0, 1)
+        ],
     ]
     return F.array(*rules)
 
@@ -63,13 +69,15 @@ def lunar_position(rule: Column, date: Column) -> dict[str, Column]:
     }
 
 
-def date_by_rule(rule: Column, year: Column, season: Column, phase: Column) -> Column:
-    """The date that a rule gives in a year; null if there is none, as for 29 February.
+def date_by_rule(rule: Column, year: Column, turn: Column, season: Column, phase: Column) -> Column:
+    """The date of a rule ``turn`` times after its date in a year; null if there is none.
 
     A lunar rule gives the day of the typical ``phase`` that is nearest to the typical ``season``.
     It follows the mean moon, from which a feast that is set by the true moon may stray by a day.
     """
     kind, day = rule["kind"], rule["day"]
+    lunar_years = F.round(((year - 1969.5) * _YEAR - day - phase) / _LUNAR_YEAR) + turn
+    year = year + turn
     first = F.make_date(year, rule["month"], F.lit(1))
     last = F.last_day(first)
 
@@ -78,7 +86,9 @@ def date_by_rule(rule: Column, year: Column, season: Column, phase: Column) -> C
 
     nth = first + (day - day % 7 + F.pmod(day - weekday_of(first), 7))
     middle = (year - 1970) * _YEAR + rule["month"] * _TWELFTH + season
-    moons = F.round((middle - day - phase) / _LUNATION)
+    moons = F.when(kind == TWELVE_MOONS, 12 * lunar_years).otherwise(
+        F.round((middle - day - phase) / _LUNATION)
+    )
     return (
         F.when(kind == FIXED_DATE, within_month(first + (day - 1)))
         .when(kind == NTH_WEEKDAY, within_month(nth))

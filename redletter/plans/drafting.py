@@ -1,76 +1,86 @@
 """Drafting a year of the calendar from the years before it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from redletter.functions import recurrence
-from redletter.functions.dates import weekday_of
 from redletter.functions.text import day_offset, without_day_offset
 from redletter.model import ENTRY_KEY, RAW_COLUMNS
 from redletter.operators.duplicates import keep_last
 from redletter.plans.calendar import RULES
-from redletter.plans.patterns import HOLIDAY, MAX_SHIFT_DAYS, with_nearest_mention
+from redletter.plans.customs import likeliest_arrangements
+from redletter.plans.patterns import HOLIDAY, MAX_SHIFT_DAYS
 from redletter.plans.seasons import history_years
 from redletter.sources.scratch import materialise
 
 _YEARLY_TYPES = ("Holiday", "Event", "Additional")
-_ARRANGED_TYPES = ("Transfer", "Bridge", "Work Day")
 
 # An entry that has been absent for this many years is taken to be abolished.
 _LAPSES_AFTER_YEARS = 3
 # What happened on at least this share of past occasions is expected to happen again.
 _CUSTOMARY_SHARE = 0.5
+# An arrangement that is less likely than this is not even proposed.
+_WORTH_PROPOSING = 0.03
 
 
 def draft_next_year(entries: DataFrame) -> DataFrame:
     """``draft_year`` for the year that follows the history."""
     entries = materialise(entries, "entries")
-    return draft_year(entries, _last_year(entries) + 1)
+    first, last = _first_and_last_year(entries)
+    return draft_year(entries, last + 1, since=first)
 
 
-def draft_year(entries: DataFrame, year: int) -> DataFrame:
-    """The entries that every place can be expected to list in ``year``, from earlier years alone.
+def draft_year(entries: DataFrame, year: int, since: int) -> DataFrame:
+    """What every place can be expected to list in ``year``, judging by the years from ``since``.
 
     Yearly holidays and events follow the rule that explains their past dates, and the days around
-    them keep their offsets. A holiday is moved, or bridged and made up for, if that is what usually
-    happened when it fell on the same weekday. ``basis`` names the rule or says ``precedent``, and
-    ``confidence`` is a cautious share of the past occasions that bear the row out.
+    them keep their offsets. Transfers, bridges and make-up days follow what is usual for the
+    holiday's weekday. ``basis`` names the rule or says ``custom``, and ``confidence`` estimates the
+    chance that the row comes true. An arrangement that probably will not is only a ``proposal``,
+    and does not mark its holiday as transferred.
     """
-    history = entries.where(F.year("date") < year)
+    history = entries.where(F.year("date").between(since, year - 1))
     yearly = materialise(_yearly_entries(history, year), "yearly-entries")
-    arranged = materialise(_arrangements(history, yearly), "arrangements")
+    confidence = F.col("confidence")
+    arranged = likeliest_arrangements(history, yearly).where(confidence >= _WORTH_PROPOSING)
+    marks = {"basis": F.lit("custom"), "proposal": confidence < _CUSTOMARY_SHARE}
+    arranged = materialise(arranged.withColumns(marks), "arrangements")
 
-    moved = arranged.where(F.col("type") == "Transfer").select(
+    moved = arranged.where((F.col("type") == "Transfer") & ~F.col("proposal")).select(
         "holiday.*", F.lit(True).alias("transferred")
     )
     rows = yearly.join(moved, list(ENTRY_KEY), "left").unionByName(arranged, True)
-    rows = rows.where(F.year("date") == year).fillna({"transferred": False})
-    rows = rows.select(*RAW_COLUMNS, "basis", "confidence")
+    rows = rows.where(F.year("date") == year).fillna(False, ["transferred", "proposal"])
+    rows = rows.select(*RAW_COLUMNS, "basis", "confidence", "proposal")
     return keep_last(rows, ENTRY_KEY, ["confidence", "type", "locale"])
 
 
 def backtest(entries: DataFrame) -> DataFrame:
     """Draft the last year of the history without looking at it, and score the draft per type.
 
-    ``precision`` is the share of drafted entries that came true to the day, and ``recall`` the
-    share of the year's entries that were drafted.
+    ``precision`` is the share of drafted entries, proposals included, that came true to the day; it
+    should be near their mean ``confidence``. ``recall`` is the share of the year's entries that
+    were drafted.
     """
     entries = materialise(entries, "entries")
-    year = _last_year(entries)
+    first, year = _first_and_last_year(entries)
     key = [*ENTRY_KEY, "type"]
-    drafted = draft_year(entries, year).select(*key, F.lit(True).alias("drafted"))
+    drafted = draft_year(entries, year, since=first).select(*key, "confidence", "proposal")
     actual = entries.where(F.year("date") == year).select(*key, F.lit(True).alias("actual"))
     counts = drafted.join(actual, key, "full").groupBy("type").agg(
-        F.count("drafted").alias("n_drafted"),
+        F.count("confidence").alias("n_drafted"),
+        F.count_if("proposal").alias("n_proposals"),
         F.count("actual").alias("n_actual"),
-        F.count_if(F.col("drafted") & F.col("actual")).alias("n_right"),
+        F.count_if(F.col("confidence").isNotNull() & F.col("actual")).alias("n_right"),
+        F.round(F.avg("confidence"), 6).alias("confidence"),
     )
     shares = {"precision": "n_drafted", "recall": "n_actual"}
     return counts.withColumns({name: F.try_divide("n_right", of) for name, of in shares.items()})
 
 
-def _last_year(entries: DataFrame) -> int:
-    return max(history_years(entries.select(F.year("date").alias("year"))), default=0)
+def _first_and_last_year(entries: DataFrame) -> tuple[int, int]:
+    years = history_years(entries.select(F.year("date").alias("year"))) or [0]
+    return years[0], years[-1]
 
 
 def _yearly_entries(history: DataFrame, year: int) -> DataFrame:
@@ -85,15 +95,15 @@ def _yearly_entries(history: DataFrame, year: int) -> DataFrame:
         *[F.mode(name, deterministic=True).alias(name) for name in ("type", "locale")],
     )
     current = seen.where(
-        (n_years >= F.when(rule["kind"] == recurrence.LUNAR, 3).otherwise(2))
+        (n_years >= F.when(rule["kind"] >= recurrence.LUNAR, 3).otherwise(2))
         & (n_years >= _CUSTOMARY_SHARE * F.col("years_since_first"))
         & (F.col("years_since_last") <= _LAPSES_AFTER_YEARS)
     )
 
     # A festival around New Year has days in the years beside that of its main day.
-    main_years = current.withColumn("year", F.explode(F.sequence(F.lit(year - 1), F.lit(year + 1))))
-    main_day = recurrence.date_by_rule(rule, F.col("year"), F.col("season"), F.col("phase"))
-    dated = main_years.select(
+    turns = current.withColumn("turn", F.explode(F.sequence(F.lit(-1), F.lit(1))))
+    main_day = recurrence.date_by_rule(rule, F.lit(year), *map(F.col, ("turn", "season", "phase")))
+    dated = turns.select(
         (main_day + F.col("offset")).alias("date"),
         "type",
         "locale",
@@ -138,46 +148,3 @@ def _with_best_rule(history: DataFrame) -> DataFrame:
         for name, position in recurrence.lunar_position(rule, main_day).items()
     }
     return chosen.withColumns(typical)
-
-
-def _arrangements(history: DataFrame, yearly: DataFrame) -> DataFrame:
-    """The transfers, bridges and make-up days that custom adds to each drafted ``holiday``."""
-    is_holiday, weekday = F.col("type") == "Holiday", weekday_of(F.col("date")).alias("weekday")
-    holiday = F.struct(*ENTRY_KEY).alias("holiday")
-    coming = yearly.where(is_holiday).select(*HOLIDAY, weekday, holiday, "locale")
-    past = history.where(is_holiday).select(*HOLIDAY, weekday, "date")
-    occasions = materialise(past.join(coming, [*HOLIDAY, "weekday"]), "occasions")
-
-    mentions = history.where(F.col("type").isin(*_ARRANGED_TYPES))
-    followed = with_nearest_mention(occasions, mentions, _ARRANGED_TYPES)
-    customs = followed.groupBy("holiday", "locale", "type").agg(
-        F.count("shift_days").alias("times"),
-        F.count("*").alias("occasions"),
-        F.mode("shift_days", deterministic=True).alias("shift_days"),
-        F.mode("prefix", deterministic=True).alias("prefix"),
-    )
-
-    def times_of(kind: str) -> Column:
-        times = F.when(F.col("type") == kind, F.col("times"))
-        return F.max(times).over(Window.partitionBy("holiday"))
-
-    # A holiday is moved or bridged but not both, and only a bridge is made up for.
-    moves, bridges, enough = times_of("Transfer"), times_of("Bridge"), F.col("enough")
-    applies = F.when(F.col("type") == "Transfer", (moves >= enough) & (moves > bridges)).otherwise(
-        (bridges >= enough) & (bridges >= moves) & (F.col("times") > 0)
-    )
-    return (
-        customs.withColumn("enough", _CUSTOMARY_SHARE * F.col("occasions"))
-        .withColumn("applies", applies)
-        .where("applies")
-        .select(
-            (F.col("holiday.date") + F.col("shift_days")).alias("date"),
-            "type",
-            "locale",
-            "holiday.locale_name",
-            F.concat("prefix", "holiday.description").alias("description"),
-            F.lit("precedent").alias("basis"),
-            (F.col("times") / (F.col("occasions") + 2)).alias("confidence"),
-            "holiday",
-        )
-    )

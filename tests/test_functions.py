@@ -126,7 +126,7 @@ def test_every_rule_that_explains_a_date_gives_it_back(spark):
     days = frame(spark, [(day,) for day in days_from(date(2023, 1, 1), 731)], "date DATE")
     day, rule = F.col("date"), F.col("rule")
     position = recurrence.lunar_position(rule, day)
-    given = [recurrence.date_by_rule(rule, F.year(day) + n, **position) for n in (-1, 0, 1)]
+    given = [recurrence.date_by_rule(rule, F.year(day), F.lit(n), **position) for n in (-1, 0, 1)]
     rules = days.withColumn("rule", F.explode(recurrence.rules_that_give(day))).dropna()
     checked = rules.select(recurrence.kind_name(rule), day.isin(*given)).distinct()
     assert set(tuples(checked)) == {(kind, True) for kind in recurrence.KINDS}

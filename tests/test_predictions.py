@@ -11,10 +11,11 @@ from dateutil.relativedelta import MO, TH, relativedelta
 from pyspark.sql import functions as F
 
 from redletter.model import ENTRY_SCHEMA, EVENTS_SCHEMA, RAW_COLUMNS, SUMMARY_SCHEMA, TYPES
-from redletter.plans import drafting, seasons, type_model
+from redletter.plans import calendar, drafting, seasons, type_model
 from redletter.queries import predictions
 from redletter.queries.cleaning_sql import CLEANED_ROWS, missing, standardised
 from redletter.queries.inputs import raw_rows
+from redletter.sources.tables import read_table
 from tests.support import assert_matches_sql, bag, duck, frame, given_data, tuples
 
 
@@ -116,7 +117,7 @@ def test_the_draft_follows_a_places_rules_and_customs(spark, year):
     not_to_recur += [(date(year - 1, 6, 6), "Jubilee"), (date(2099, 12, 31), "Founders")]
     history += [(day, "Holiday", "Local", "Ash", name, False) for day, name in not_to_recur]
     draft = drafting.draft_next_year(frame(spark, history, ENTRY_SCHEMA))
-    assert bag(draft.select(*RAW_COLUMNS)) == Counter(customary_year(year))
+    assert bag(draft.where("NOT proposal").select(*RAW_COLUMNS)) == Counter(customary_year(year))
 
 
 LUNAR_NEW_YEARS = (
@@ -144,6 +145,33 @@ def test_the_draft_of_a_held_out_year_gets_most_holidays_right(spark):
     scores = {row.type: row for row in backtest.collect()}
     assert min(scores["Holiday"].precision, scores["Holiday"].recall) > 0.8
     assert all(scores[kind].n_drafted for kind in TYPES)
+    assert all(abs(scores[kind].confidence - scores[kind].precision) < 0.1 for kind in TYPES)
+    assert scores["Transfer"].n_proposals == scores["Transfer"].n_drafted
+
+
+def test_the_draft_foresees_arrangements_where_places_keep_customs(spark):
+    entries = calendar.entries(read_table(spark, given_data("sf0.01"), "steady_events"))
+    scores = {row.type: row for row in drafting.backtest(entries).collect()}
+    assert all(min(scores[kind].precision, scores[kind].recall) > 0.7 for kind in TYPES)
+    assert all(abs(scores[kind].confidence - scores[kind].precision) < 0.1 for kind in TYPES)
+
+
+def test_neither_a_placeholder_nor_a_single_move_spoils_a_holiday(spark):
+    days = [date(1900, 1, 1), *(date(year, 1, 1) for year in range(1995, 2026))]
+    history = [(day, "Holiday", "Local", "Ash", "New Year", day.year == 2015) for day in days]
+    history.append((date(2015, 1, 2), "Transfer", "Local", "Ash", "Moved New Year", False))
+    draft = drafting.draft_next_year(frame(spark, history, ENTRY_SCHEMA))
+    assert sorted(tuples(draft.select("date", "type", "transferred", "proposal"))) == [
+        (date(2026, 1, 1), "Holiday", False, False),
+        (date(2026, 1, 2), "Transfer", False, True),
+    ]
+
+
+def test_a_feast_of_twelve_moons_is_drafted_even_twice_in_a_year(spark):
+    feasts = [date(2026, 1, 5) + timedelta(round(n * 12 * 29.530589)) for n in range(-31, 2)]
+    history = [(day, "Holiday", "Local", "Ash", "Crescent", False) for day in feasts[:-2]]
+    rows = sorted(drafting.draft_next_year(frame(spark, history, ENTRY_SCHEMA)).collect())
+    assert [(row.date, row.basis) for row in rows] == [(day, "twelve_moons") for day in feasts[-2:]]
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
