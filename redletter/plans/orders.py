@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from redletter.functions.dates import is_weekend, weekdays_through
 from redletter.operators.cleaning import CleaningRules, clean
 from redletter.operators.counting import count_by_month
+from redletter.operators.skew import broadcast_if_few
 from redletter.plans.places import grants_day_off
 from redletter.sources.scratch import materialise
 
@@ -77,7 +78,7 @@ class _DayLookup:
     """Facts about every day from just before one place's first entry to just after its last.
 
     Dates have four-digit years, so there are fewer than 3.7 million small rows whatever the size of
-    the calendar, and the table is broadcast. Days outside it share the facts of its nearer end.
+    the calendar, and mostly few enough to broadcast. Days outside share the nearer end's facts.
     """
 
     def __init__(self, cleaned: DataFrame, locale_name: str):
@@ -89,7 +90,8 @@ class _DayLookup:
     def attach(self, rows: DataFrame, date: str, facts_as: str) -> DataFrame:
         """Add a date's struct of ``previous_off``, ``next_off`` and ``working_days_gained``."""
         day = F.least(F.greatest(F.unix_date(date), F.lit(self._first)), F.lit(self._last))
-        days = F.broadcast(self._days.withColumnRenamed("facts", facts_as))
+        days = self._days.withColumnRenamed("facts", facts_as)
+        days = broadcast_if_few(days, self._last - self._first + 1)
         return rows.withColumn("day", day).join(days, "day", "left").drop("day")
 
 
