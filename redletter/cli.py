@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from redletter.jobs import etl, full_refresh, ingest, load, side_tables
 from redletter.jobs.append import GrowingCalendar
 from redletter.jobs.corrections import CorrectedCalendar
+from redletter.jobs.updates import UpdatedWarehouse
+from redletter.model import SUMMARY_TABLE
+from redletter.plans import reports
 from redletter.queries.index import all_queries
 from redletter.session import open_session
 from redletter.sources.lake import Lake
@@ -65,7 +68,7 @@ def _run(options: Namespace) -> None:
 
 
 def _sql(options: Namespace) -> None:
-    """Answer SQL on the published warehouse tables."""
+    """Answer SQL on the published tables, those of incremental jobs and streams included."""
     _deliver(Warehouse.open(open_session(), _lake(options)).sql(options.text), options.output)
 
 
@@ -74,6 +77,7 @@ def _append(options: Namespace) -> None:
     table = GrowingCalendar(open_session(), _lake(options))
     _start(table, options)
     table.load(_table(options.source))
+    table.publish()
 
 
 def _correct(options: Namespace) -> None:
@@ -81,7 +85,16 @@ def _correct(options: Namespace) -> None:
     stored = CorrectedCalendar(open_session(), _lake(options))
     _start(stored, options)
     stored.apply(_table(options.source))
-    stored.summary.refresh()
+    stored.publish()
+
+
+def _update(options: Namespace) -> None:
+    """Merge new files and corrections into the warehouse's own tables and show the reports."""
+    updated = UpdatedWarehouse(open_session(), _lake(options))
+    _start(updated, options)
+    updated.load(*[_table(path) if path else None for path in (options.files, options.feed)])
+    totals = reports.all_reports(updated.warehouse.table(SUMMARY_TABLE), "holiday_count")
+    reports.print_whole(totals)
 
 
 def _quarantine(options: Namespace) -> None:
@@ -94,6 +107,11 @@ def _history(options: Namespace) -> None:
     side_tables.store_history(_table(options.source), _table(options.feed), _lake(options))
 
 
+def _as_of(options: Namespace) -> None:
+    """Recall from the stored history the calendar as it stood at a past moment."""
+    _deliver(side_tables.recall(open_session(), _lake(options), options.moment), options.output)
+
+
 def _date_dimension(options: Namespace) -> None:
     """Add a gap-free table of the days of a raw calendar to the warehouse."""
     side_tables.store_date_dimension(_table(options.source), _lake(options))
@@ -102,6 +120,9 @@ def _date_dimension(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     """Start or resume a streaming job."""
     job = _STREAMS[options.job](open_session(), _lake(options))
+    if options.start and not isinstance(job, CorrectionStream):
+        raise ValueError("only the stream of corrections takes --start")
+    _start(job, options)
     job.follow(options.source, options.interval).awaitTermination()
 
 
@@ -124,13 +145,16 @@ def _table(path: str) -> DataFrame:
     return read_parquet(open_session(), path, "table")
 
 
-def _start(table: GrowingCalendar | CorrectedCalendar, options: Namespace) -> None:
+def _start(
+    table: GrowingCalendar | CorrectedCalendar | CorrectionStream | UpdatedWarehouse,
+    options: Namespace,
+) -> None:
     if options.start:
         table.start_from(_table(options.start))
 
 
 def _show_reports(options: Namespace) -> None:
-    _deliver(load.stored_reports(open_session(), _lake(options)), None)
+    reports.print_whole(load.stored_reports(open_session(), _lake(options)))
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -148,7 +172,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--source", required=True, help="file or folder to read")
     layout.add_argument("--format", choices=ingest.SOURCE_READERS, default="parquet")
     start.add_argument("--start", help="raw calendar to begin from, if the table is new")
-    output.add_argument("--output", help="new folder for the result as Parquet (default: show it)")
+    output.add_argument("--output", help="new folder for the result (default: show its first rows)")
 
     parser = ArgumentParser(prog="redletter")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -166,11 +190,16 @@ def _parser() -> ArgumentParser:
     command("sql", _sql, lake, output).add_argument("text")
     command("append", _append, source, start, lake)
     command("correct", _correct, source, start, lake)
+    update = command("update", _update, start, lake)
+    update.add_argument("--files", help="table of delivered files")
+    update.add_argument("--feed", help="table of corrections")
     command("quarantine", _quarantine, source, lake)
     history = command("history", _history, source, lake)
     history.add_argument("--feed", required=True, help="table of corrections")
+    as_of = command("as-of", _as_of, lake, output)
+    as_of.add_argument("--moment", required=True, help="such as '2025-07-01 12:00:00'")
     command("date-dimension", _date_dimension, source, lake)
-    stream = command("stream", _stream, source, lake)
+    stream = command("stream", _stream, source, start, lake)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '1 minute' (default: stop when caught up)")
     query = command("query", _query, output)

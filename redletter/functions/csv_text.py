@@ -7,6 +7,8 @@ other quotes and all backslashes are ordinary characters. Every repeated group i
 which keeps matching linear and off the stack however long a field is.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,11 +16,19 @@ _BYTE_ORDER_MARK = "\ufeff"
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _AT_FIELD_START = r"(?<![^,\r\n])"
 _BLANK_LINES = r"(?:[ \t]*+(?:[\r\n]|\z))*+"
-_RECORD = rf'\G{_BLANK_LINES}((?:[^"\r\n]+|{_AT_FIELD_START}"{_INSIDE_QUOTES}"?+|")++)'
+_RECORD_PART = rf'(?:[^"\r\n]+|{_AT_FIELD_START}"{_INSIDE_QUOTES}"?+|")'
+_RECORD = rf"\G{_BLANK_LINES}({_RECORD_PART}++)"
 _FIELD_AND_COMMA = rf'\G(?:"({_INSIDE_QUOTES})")?+([^,]*),'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
+# The same grammar for Python, which cuts large files between records while it reads their bytes.
+FIRST_RECORD_BYTES = re.compile(
+    rf'(?:{_BYTE_ORDER_MARK})?+(?:[ \t]*+[\r\n])*+(?:"{_INSIDE_QUOTES}"?+)?+'
+    rf"{_RECORD_PART}*+[\r\n]".encode()
+)
+WHOLE_RECORDS_BYTES = re.compile(rf"(?:{_RECORD_PART}*+[\r\n])*+".encode())
+
 
 def split_records(content: Column) -> Column:
     """The records of a file, header included, without line ends, blank lines or byte-order mark."""
@@ -37,6 +47,29 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def unique_names(header: Column) -> Column:
+    """The column names that a header's fields give.
+
+    An empty field is ``Unnamed: N``, with its index. Later occurrences of a name get ``.1``, ``.2``
+    and so on, skipping the names that the header has already.
+    """
+
+    def stated(name: Column, index: Column) -> Column:
+        return F.when(name == "", F.concat(F.lit("Unnamed: "), index)).otherwise(name)
+
+    def told_apart(names: Column) -> Column:
+        def own_name(name: Column, index: Column) -> Column:
+            earlier = index - F.size(F.array_remove(F.slice(names, 1, index), name))
+            suffixes = F.sequence(F.lit(1), F.size(names))
+            free = F.array_except(F.transform(suffixes, lambda n: F.concat_ws(".", name, n)), names)
+            return F.when(earlier == 0, name).otherwise(F.element_at(free, earlier))
+
+        return F.transform(names, own_name)
+
+    # The outer transform binds the stated names to a variable, so they are computed once.
+    return F.transform(F.array(F.transform(header, stated)), told_apart)[0]
+
+
 def count_fields(record: Column) -> Column:
     """The number of fields in a record."""
     with_quotes = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))

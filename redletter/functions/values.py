@@ -44,6 +44,11 @@ def marker_to_null(column: str) -> Column:
     return F.when(~is_marker(column), F.col(column))
 
 
+def marker_to_null_sql(column: str) -> str:
+    """``marker_to_null`` as SQL text."""
+    return f"IF({column} IN ({_MARKER_LIST}), NULL, {column})"
+
+
 def parse_flag(value: Column) -> Column:
     """True for ``1`` and for ``true`` in any case; false for all else, even null and ``yes``."""
     return F.coalesce(F.lower(value.cast("string")).isin(*TRUE_SPELLINGS), F.lit(False))

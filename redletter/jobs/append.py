@@ -5,27 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redletter.model import CLEANED_COLUMNS, CLEANED_SCHEMA
+from redletter.jobs.file_ledger import FileLedger
+from redletter.jobs.live_summary import calendar_view
+from redletter.model import CLEANED_COLUMNS, CLEANED_SCHEMA, EXTRAS, EXTRAS_TYPE
 from redletter.operators.cleaning import clean_values, handle_missing
-from redletter.operators.skew import broadcast_if_few
 from redletter.plans.calendar import RULES
 from redletter.plans.deliveries import RECORD_ORDER, CheckedFiles
-from redletter.sources.commit_log import CommitLog
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.lake import LIVE, Lake
+from redletter.sources.warehouse import Warehouse
+
+APPENDED_TABLE = "appended_calendar"
 
 _RAW_KEY = {f"raw_{name}": name for name in RULES.duplicate_key}
-_LEDGER_SCHEMA = "file_id BIGINT, file_name STRING, status STRING, n_records BIGINT"
 
 
-def cleaned_layout(order: Sequence[str]) -> KeyedLayout:
+def cleaned_layout(order: Sequence[str], *more_columns: str) -> KeyedLayout:
     """A keyed table of cleaned rows in which the earliest by the integer columns ``order`` stays.
 
     Duplicates are judged on raw text, so that text is stored as the key.
     """
     columns = [f"{name} BIGINT" for name in order] + [f"{name} STRING" for name in _RAW_KEY]
-    schema = ", ".join([*columns, CLEANED_SCHEMA])
-    return KeyedLayout(schema, tuple(_RAW_KEY), order, keep_highest=False, partition="year")
+    schema = ", ".join([*columns, CLEANED_SCHEMA, *more_columns])
+    return KeyedLayout(schema, tuple(_RAW_KEY), order, keep_highest=False, day="date")
 
 
 def cleaned_with_raw_key(rows: DataFrame) -> DataFrame:
@@ -46,30 +48,38 @@ class GrowingCalendar:
     """
 
     def __init__(self, spark: SparkSession, lake: Lake):
-        layout = cleaned_layout([*RECORD_ORDER, "row_no"])
-        self._table = KeyedTable(spark, lake.path(LIVE, "appended_calendar"), layout)
-        self.ledger = CommitLog(spark, lake.path(LIVE, "appended_files"), _LEDGER_SCHEMA)
+        layout = cleaned_layout([*RECORD_ORDER, "row_no"], f"{EXTRAS} STRING")
+        self._spark = spark
+        self._lake = lake
+        self._table = KeyedTable(spark, lake.path(LIVE, APPENDED_TABLE), layout)
+        self.ledger = FileLedger(spark, lake, "appended_files")
 
     def start_from(self, raw: DataFrame) -> None:
         """Store the cleaned rows of a raw calendar, unless that has been done."""
         no_file = {name: F.lit(None).cast("bigint") for name in RECORD_ORDER}
+        no_file[EXTRAS] = F.lit(None).cast("string")
         self._table.merge(cleaned_with_raw_key(raw.withColumns(no_file)), "start")
 
     def load(self, files: DataFrame) -> None:
         """Insert the unseen entries of the files that are not in the ledger.
 
-        The ledger is written last. If a load stops before that, the next one offers the same
-        records again, and none of them is inserted twice.
+        If a load stops half way, the next one offers the same records again, and none of them is
+        inserted twice.
         """
-        new_ids = files.select("file_id").join(self.ledger.read(), "file_id", "left_anti")
-        n_new = new_ids.count()
-        if not n_new:
-            return
-        checked = CheckedFiles(files.join(broadcast_if_few(new_ids, n_new), "file_id", "left_semi"))
-        records = checked.records().withColumn("row_no", F.lit(None).cast("bigint"))
-        self._table.merge(cleaned_with_raw_key(records))
-        self.ledger.append(checked.report)
+        self.ledger.load_new(files, self._insert)
+
+    def publish(self) -> None:
+        """Let the warehouse show the table as it is now, with the files' extra columns."""
+        extras = f"from_json({EXTRAS}, '{EXTRAS_TYPE}') AS {EXTRAS}"
+        view = calendar_view(self._table.query(), extras, *RECORD_ORDER)
+        Warehouse(self._spark, self._lake).replace_by_views("appended", {APPENDED_TABLE: view})
 
     def read(self) -> DataFrame:
         """The cleaned rows, with ``file_id`` and ``record_no`` for those that came from files."""
         return self._table.read().select(*RECORD_ORDER, *CLEANED_COLUMNS)
+
+    def _insert(self, checked: CheckedFiles) -> None:
+        records = checked.records(with_extras=True)
+        self._table.merge(
+            cleaned_with_raw_key(records.withColumn("row_no", F.lit(None).cast("bigint")))
+        )

@@ -1,30 +1,34 @@
 """The stored calendar of entries, and applying the feed of corrections to it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redletter.jobs.live_summary import LiveSummary
 from redletter.model import CHANGES_SCHEMA, ENTRY_KEY, ENTRY_SCHEMA, RAW_COLUMNS
 from redletter.plans import calendar, corrections
+from redletter.plans.deliveries import RECORD_ORDER
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.lake import LIVE, QUARANTINE, Lake
+from redletter.sources.warehouse import Warehouse
 
 _ENTRIES = KeyedLayout(
     schema=(
         f"{ENTRY_SCHEMA}, deleted BOOLEAN, changed_at TIMESTAMP_NTZ, change_id BIGINT, "
-        "seniority BIGINT, year INT"
+        "seniority ARRAY<BIGINT>"
     ),
     key=ENTRY_KEY,
     rank=(*corrections.CHANGE_ORDER, "seniority"),
     keep_highest=True,
-    partition="year",
+    day="date",
 )
 _INVALID_CHANGES = KeyedLayout(
-    schema=f"{CHANGES_SCHEMA}, reason STRING, received_in DATE",
+    schema=f"{CHANGES_SCHEMA}, reason STRING, received_on DATE",
     key=("change_id",),
     rank=("received_at",),
     keep_highest=False,
-    partition="received_in",
+    day="received_on",
 )
 
 
@@ -40,10 +44,12 @@ class CorrectedCalendar:
     """
 
     def __init__(self, spark: SparkSession, lake: Lake):
+        self._spark = spark
+        self._lake = lake
         self._entries = KeyedTable(spark, lake.path(LIVE, "entries"), _ENTRIES)
         self.invalid = KeyedTable(spark, lake.path(QUARANTINE, "changes"), _INVALID_CHANGES)
         self.summary = LiveSummary(
-            spark, lake.path(LIVE, "entries_summary"), self._entries, ~F.col("deleted")
+            spark, lake.path(LIVE, "entries_summary"), self._entries, "NOT deleted"
         )
 
     def start_from(self, raw: DataFrame) -> None:
@@ -51,25 +57,34 @@ class CorrectedCalendar:
 
         Any change outranks them, and among an entry's raw rows the first is the most senior.
         """
-        unchanged = {
-            "seniority": F.bitwise_not("row_no"),
-            "changed_at": F.lit(None).cast("timestamp_ntz"),
-            "change_id": F.lit(None).cast("bigint"),
-            "deleted": F.lit(False),
-        }
-        self._merge(calendar.entry_rows(raw).withColumns(unchanged), "start")
+        self._add(raw, ["row_no"], tier=1, label="start")
+
+    def add_records(self, records: DataFrame) -> None:
+        """Add the entries of delivered records that neither the start nor a change has named."""
+        self._add(records, RECORD_ORDER, tier=0, label=None)
 
     def apply(self, feed: DataFrame, label: str | None = None) -> None:
         """Merge the valid messages of ``feed`` and set the others aside."""
         invalid = corrections.invalid_changes(feed)
-        received_in = F.trunc(F.col("received_at").cast("date"), "month")
-        self.invalid.merge(invalid.withColumn("received_in", received_in), label)
+        self.invalid.merge(invalid.withColumn("received_on", F.to_date("received_at")), label)
+        no_seniority = F.lit(None).cast("array<bigint>")
         valid = corrections.valid_changes(feed)
-        self._merge(valid.withColumn("seniority", F.lit(None).cast("bigint")), label)
+        self._entries.merge(valid.withColumn("seniority", no_seniority), label)
+
+    def publish(self) -> None:
+        """Refresh the summary, and let the warehouse show both tables as they are now."""
+        views = self.summary.views("corrected_calendar", "corrected_summary")
+        Warehouse(self._spark, self._lake).replace_by_views("corrected", views)
 
     def read(self) -> DataFrame:
         """The current entries; ``change_id`` names the deciding change and is null if untouched."""
         return self._entries.read().where(~F.col("deleted")).select(*RAW_COLUMNS, "change_id")
 
-    def _merge(self, rows: DataFrame, label: str | None) -> None:
-        self._entries.merge(rows.withColumn("year", F.year("date")), label)
+    def _add(self, raw: DataFrame, order: Sequence[str], tier: int, label: str | None) -> None:
+        unchanged = {
+            "seniority": F.array(F.lit(tier), *map(F.bitwise_not, order)).cast("array<bigint>"),
+            "changed_at": F.lit(None).cast("timestamp_ntz"),
+            "change_id": F.lit(None).cast("bigint"),
+            "deleted": F.lit(False),
+        }
+        self._entries.merge(calendar.entry_rows(raw, order).withColumns(unchanged), label)

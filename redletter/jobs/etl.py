@@ -4,20 +4,31 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-
-from redletter.jobs.ingest import RAW_TABLE, holds_files
-from redletter.model import CLEANED_COLUMNS, CLEANED_TABLE, RAW_COLUMNS, SUMMARY_TABLE
+from pyspark.sql import functions as F
+
+from redletter.functions.planning import constant_array
+from redletter.jobs.ingest import RAW_TABLE, holds_files, manifest
+from redletter.model import (
+    CLEANED_COLUMNS,
+    CLEANED_TABLE,
+    EXTRA_COLUMNS_SCHEMA,
+    EXTRA_COLUMNS_TABLE,
+    EXTRAS,
+    RAW_COLUMNS,
+    SUMMARY_TABLE,
+)
 from redletter.operators.audit import audit_figures, clean_observed
-from redletter.operators.cleaning import CleaningRules, markers_to_null
 from redletter.operators.skew import use_idle_cores
 from redletter.plans import calendar, deliveries
 from redletter.sources import files, processed_csv
-from redletter.sources.lake import PROCESSED, QUARANTINE, RAW, Lake
+from redletter.sources.lake import LOGS, PROCESSED, QUARANTINE, RAW, Lake
+from redletter.sources.scratch import materialise
 from redletter.sources.tables import literal_rows, read_parquet, require_columns
 
 log = logging.getLogger(__name__)
 
 REJECTED_FILES = "rejected_files"
+FILE_ACCOUNTS = "file_accounts"
 
 
 @dataclass(frozen=True)
@@ -29,50 +40,78 @@ class Processed:
     audit: dict[str, int]
 
 
-def run(spark: SparkSession, lake: Lake, raw_path: str | None = None) -> Processed:
+def run(
+    spark: SparkSession, lake: Lake, raw_path: str | None = None, account_files: bool = False
+) -> Processed:
     """Replace the processed zone from the lake's raw zone, or from the table at ``raw_path``.
 
     The raw rows are scanned and shuffled once. The audit rides on that pass, and the summary is
-    counted from the files that it wrote, so the two tables cannot disagree.
+    counted from the files that it wrote, so the two tables cannot disagree. ``account_files`` also
+    stores what became of each delivered file; see ``file_accounts``.
     """
     raw = read_parquet(spark, raw_path or lake.path(RAW, RAW_TABLE), "raw calendar")
-    rows, rules = _records_of_files(raw, lake) if holds_files(raw) else _rows_of_table(raw, lake)
+    checked = deliveries.CheckedFiles(use_idle_cores(raw)) if holds_files(raw) else None
+    rows, extra_columns = _records_of_files(checked, lake) if checked else _rows_of_table(raw, lake)
+    rules = calendar.RECORD_RULES if checked else calendar.RULES
 
     audit = Observation()
-    extras = [name for name in rows.columns if name not in (*rules.order, *RAW_COLUMNS)]
-    cleaned = clean_observed(rows, rules, audit).select(*CLEANED_COLUMNS, *extras)
-    cleaned = _replace(cleaned, lake.path(PROCESSED, CLEANED_TABLE))
-    summary = calendar.in_calendar_order(calendar.summarise(cleaned))
-    summary = _replace(summary, lake.path(PROCESSED, SUMMARY_TABLE))
+    cleaned = clean_observed(rows, rules, audit)
+    if checked and account_files:
+        cleaned = materialise(cleaned, "cleaned")
+        lake.write(_accounts(raw, checked, cleaned), LOGS, FILE_ACCOUNTS)
+
+    def replace(table: str, rows: DataFrame) -> DataFrame:
+        processed_csv.write_csv(rows, lake.path(PROCESSED, table))
+        return processed_csv.read_csv(spark, lake.path(PROCESSED, table), rows.schema)
+
+    columns = [name for name in (*CLEANED_COLUMNS, EXTRAS) if name in cleaned.columns]
+    tables = {CLEANED_TABLE: replace(CLEANED_TABLE, cleaned.select(columns))}
+    summary = calendar.in_calendar_order(calendar.summarise(tables[CLEANED_TABLE]))
+    tables[SUMMARY_TABLE] = replace(SUMMARY_TABLE, summary)
+    if EXTRAS in columns or files.exists(spark, lake.path(PROCESSED, EXTRA_COLUMNS_TABLE)):
+        tables[EXTRA_COLUMNS_TABLE] = replace(EXTRA_COLUMNS_TABLE, extra_columns)
 
     observed = audit.get
     figures = {name: observed.get(name) or 0 for name in audit_figures(rules)}
-    figures["summary_rows"] = summary.count()
+    figures["summary_rows"] = tables[SUMMARY_TABLE].count()
     log.info("cleaned the calendar: %s", figures)
 
     if lake.has_store:
-        cleaned = _replace(cleaned, lake.published_path(PROCESSED, CLEANED_TABLE))
-        summary = _replace(summary, lake.published_path(PROCESSED, SUMMARY_TABLE))
-    return Processed(cleaned, summary, figures)
+        for table, rows in tables.items():
+            published = lake.published_path(PROCESSED, table)
+            processed_csv.copy_csv(spark, lake.path(PROCESSED, table), published)
+            tables[table] = processed_csv.read_csv(spark, published, rows.schema)
+    return Processed(tables[CLEANED_TABLE], tables[SUMMARY_TABLE], figures)
+
 
+def file_accounts(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Each file of the last run that accounted for them: its digest, status and loaded records."""
+    return read_parquet(spark, lake.path(LOGS, FILE_ACCOUNTS), "accounts of files")
 
-def _records_of_files(raw: DataFrame, lake: Lake) -> tuple[DataFrame, CleaningRules]:
-    checked = deliveries.CheckedFiles(use_idle_cores(raw))
+
+def _records_of_files(checked: deliveries.CheckedFiles, lake: Lake) -> tuple[DataFrame, DataFrame]:
     lake.write(checked.rejected(), QUARANTINE, REJECTED_FILES)
-    return checked.records(checked.extra_columns()), calendar.RECORD_RULES
+    if checked.has_extras:
+        return checked.records(with_extras=True), checked.extra_columns()
+    return checked.records(), literal_rows(checked.report.sparkSession, [], EXTRA_COLUMNS_SCHEMA)
 
 
-def _rows_of_table(raw: DataFrame, lake: Lake) -> tuple[DataFrame, CleaningRules]:
-    own = ["row_no", *RAW_COLUMNS]
+def _rows_of_table(raw: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    spark, own = raw.sparkSession, ["row_no", *RAW_COLUMNS]
     require_columns(raw, own, "the raw calendar")
-    if files.exists(raw.sparkSession, lake.path(QUARANTINE, REJECTED_FILES)):
-        no_files = literal_rows(raw.sparkSession, [], "file_id BIGINT, reason STRING")
+    if files.exists(spark, lake.path(QUARANTINE, REJECTED_FILES)):
+        no_files = literal_rows(spark, [], "file_id BIGINT, reason STRING")
         lake.write(no_files, QUARANTINE, REJECTED_FILES)
-    extras = deliveries.column_names_for(name for name in raw.columns if name not in own)
-    rows = raw.toDF(*[extras.get(name, name) for name in raw.columns])
-    return markers_to_null(rows.select(*own, *extras.values()), extras.values()), calendar.RULES
+
+    names = [name for name in raw.columns if name not in (*own, *CLEANED_COLUMNS)]
+    values = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in names]
+    extras = [deliveries.extras_of(constant_array(names), F.array(*values))] if names else []
+    listed = [{"position": n, "column_name": name} for n, name in enumerate(names, start=1)]
+    return raw.select(*own, *extras), literal_rows(spark, listed, EXTRA_COLUMNS_SCHEMA)
 
 
-def _replace(rows: DataFrame, path: str) -> DataFrame:
-    processed_csv.write_csv(rows, path)
-    return processed_csv.read_csv(rows.sparkSession, path, rows.schema)
+def _accounts(raw: DataFrame, checked: deliveries.CheckedFiles, cleaned: DataFrame) -> DataFrame:
+    loaded = cleaned.groupBy("file_id").agg(F.count("*").alias("n_loaded"))
+    described = checked.report.join(manifest(raw).drop("file_name"), "file_id")
+    accounts = described.join(loaded, "file_id", "left").drop("is_large")
+    return accounts.fillna(0, ["n_records", "n_loaded"])

@@ -41,19 +41,21 @@ class RefreshFailed(RuntimeError):
 
 def run(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     lake: Lake,
     source_format: str = "parquet",
     after_step: Callable[[StepOutcome], None] | None = None,
+    account_files: bool = False,
 ) -> list[StepOutcome]:
     """Run ingest, etl and warehouse in order, each on what the one before it wrote.
 
     Every step replaces its zone, so a run that raised ``RefreshFailed`` is repaired by running
-    again. Each outcome is added to the lake's step log and passed to ``after_step``.
+    again. Each outcome is added to the lake's step log and passed to ``after_step``. For
+    ``account_files``, see ``etl.run``.
     """
     steps = {
         "ingest": lambda: ingest.run(spark, source, lake, source_format),
-        "etl": lambda: etl.run(spark, lake),
+        "etl": lambda: etl.run(spark, lake, account_files=account_files),
         "warehouse": lambda: load.run(spark, lake),
     }
     run_id, outcomes = uuid.uuid4().hex, []

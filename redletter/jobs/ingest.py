@@ -1,11 +1,18 @@
 """Step one: land a source in the raw zone, unchanged, and publish it."""
 
+import hashlib
 import logging
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redletter.operators.numbering import with_sequence
+from redletter.session import expose_package
 from redletter.sources import csv_files, files
 from redletter.sources.lake import RAW, Lake
 from redletter.sources.tables import read_parquet
@@ -17,25 +24,29 @@ RAW_TABLE = "calendar_source"
 SOURCE_READERS = {
     "parquet": partial(read_parquet, what="source"),
     "csv": csv_files.read_as_deliveries,
-    "large-csv": csv_files.read_as_rows,
-    "large-multiline-csv": partial(csv_files.read_as_rows, multi_line=True),
 }
 
 # A row may be a whole file, so the size of a row group is checked after every row.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
 
 
-def run(spark: SparkSession, source: str, lake: Lake, source_format: str = "parquet") -> DataFrame:
+def run(
+    spark: SparkSession, source: str | DataFrame, lake: Lake, source_format: str = "parquet"
+) -> DataFrame:
     """Replace the raw zone by ``source`` and return the published copy.
 
-    A Parquet source is either a table of delivered files, with ``file_id`` and ``content``, or a
-    table of calendar rows with ``row_no``. Nothing is parsed or judged here, so that cleaning can
-    always be repeated from what the publishers sent. A missing source fails before any write.
+    A table holds either delivered files, with ``file_id`` and ``content``, or calendar rows with
+    ``row_no``. Nothing is parsed or judged here, so that cleaning can always be repeated from what
+    the publishers sent. A source that is missing or holds no file fails before any write.
     """
-    rows = SOURCE_READERS[source_format](spark, source)
-    for target in (lake.path(RAW, RAW_TABLE), lake.published_path(RAW, RAW_TABLE)):
-        if files.lies_within(spark, source, target):
-            raise ValueError(f"the source {source} would be lost when {target} is replaced")
+    rows = source
+    if not isinstance(source, DataFrame):
+        for target in (lake.path(RAW, RAW_TABLE), lake.published_path(RAW, RAW_TABLE)):
+            if files.lies_within(spark, source, target):
+                raise ValueError(f"the source {source} would be lost when {target} is replaced")
+            if files.lies_within(spark, target, source):
+                raise ValueError(f"the source {source} holds the raw zone {target}")
+        rows = SOURCE_READERS[source_format](spark, source)
     options = {}
     if holds_files(rows):
         rows = rows.withColumn("content", F.col("content").cast("binary"))
@@ -50,11 +61,42 @@ def holds_files(raw: DataFrame) -> bool:
     return {"file_id", "content"} <= set(raw.columns) and "row_no" not in raw.columns
 
 
+def in_turn(deliveries: Sequence[DataFrame]) -> DataFrame:
+    """Tables of delivered files as one, numbered anew so that each follows the one before it."""
+    content = F.col("content").cast("binary")
+    turns = [
+        table.select(F.lit(turn).alias("turn"), "file_id", "file_name", content)
+        for turn, table in enumerate(deliveries)
+    ]
+    together = reduce(DataFrame.union, turns).withColumnRenamed("file_id", "own_id")
+    return with_sequence(together, ["turn", "own_id"], "file_id")
+
+
 def manifest(landed: DataFrame) -> DataFrame:
     """The size and SHA-256 digest of every landed file, for comparison with the sender's."""
-    return landed.select(
+    columns = [
         "file_id",
         "file_name",
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         F.sha2("content", 256).alias("sha256"),
-    )
+    ]
+    if "piece_no" not in landed.columns:
+        return landed.select(columns)
+    whole = landed.where(F.col("piece_no").isNull()).select(columns)
+    pieces = landed.where(F.col("piece_no").isNotNull()).repartition("file_id")
+    in_order = pieces.sortWithinPartitions("file_id", "piece_no")
+    expose_package()
+    joined = in_order.select("file_id", "file_name", "content").mapInArrow(_digests, whole.schema)
+    return whole.union(joined)
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest must see a file from start to end, but needs only one piece at a time."""
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for (file_id, file_name), own in groupby(pieces, itemgetter("file_id", "file_name")):
+        digest, n_bytes = hashlib.sha256(), 0
+        for piece in own:
+            digest.update(piece["content"])
+            n_bytes += len(piece["content"])
+        values = [[file_id], [file_name], [n_bytes], [digest.hexdigest()]]
+        yield pa.record_batch(values, ["file_id", "file_name", "n_bytes", "sha256"])

@@ -1,44 +1,82 @@
-"""A stored monthly summary that follows a keyed table by its changes alone."""
+"""A stored monthly summary that follows a keyed table by its changes alone, and views of both."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redletter.functions.dates import date_parts
-from redletter.model import SUMMARY_GROUP, SUMMARY_SCHEMA
+from redletter.functions.dates import MONTH_NAMES, WEEKDAY_NAMES, date_parts
+from redletter.functions.values import marker_to_null_sql
+from redletter.model import SUMMARY_GROUP, SUMMARY_SCHEMA, TEXT_COLUMNS
 from redletter.sources.keyed_table import KeyedTable
 from redletter.sources.running_totals import RunningTotals
 
-_LABEL_PREFIX = "through-"
-
 
 class LiveSummary:
-    """The ``holiday_count`` per month, type and locale of the ``counted`` rows of ``table``."""
+    """The ``holiday_count`` per month, type and locale of the rows of ``table``.
+
+    ``counted`` is a condition in SQL; other rows are hidden from the summary and from readers.
+    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, table: KeyedTable, counted: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, table: KeyedTable, counted: str = "true"):
         self._table = table
-        self._counted = F.lit(True) if counted is None else counted
-        self.totals = RunningTotals(spark, path, SUMMARY_SCHEMA, SUMMARY_GROUP)
+        self._counted = counted
+        self.totals = RunningTotals(
+            spark, path, f"first_day DATE, {SUMMARY_SCHEMA}", ["first_day", *SUMMARY_GROUP]
+        )
 
     def refresh(self) -> None:
         """Count the merges that the summary has not seen yet.
 
-        The table itself is not scanned and untouched months are not written. The summary notes how
-        far it has come in the same commit as the counts, so a refresh can be repeated at any time.
+        Untouched months are not written, and the table is scanned only if the summary has fallen so
+        far behind that those merges are gone. The version that was reached is committed with the
+        counts, so a refresh can be repeated at any time.
         """
-        seen = self._last_merge_seen()
-        pending = [merge for merge in self._table.merges() if merge.number > seen]
-        if not pending:
+        seen = int(self.totals.table.latest_merge()[1] or -1)
+        latest, _ = self._table.latest_merge()
+        if seen == latest:
             return
-        moved = self._table.movements(pending).where(self._counted)
-        amounts = moved.withColumns(date_parts(F.col("date")) | {"holiday_count": F.col("sign")})
-        self.totals.add(amounts, f"{_LABEL_PREFIX}{pending[-1].number}")
+        moved = self._table.movements(seen)
+        if moved is None:
+            undone = self.totals.read().withColumn("holiday_count", -F.col("holiday_count"))
+            amounts = self._amounts(self._table.read().withColumn("sign", F.lit(1))).union(undone)
+        else:
+            amounts = self._amounts(moved)
+        self.totals.add(amounts, str(latest))
 
     def read(self) -> DataFrame:
         """The summary as of the latest refresh."""
-        return self.totals.read()
+        return self.totals.read().drop("first_day")
+
+    def views(self, table_name: str, summary_name: str) -> dict[str, str]:
+        """Refresh, and return SQL for the table and the summary in the warehouse's form."""
+        self.refresh()
+        summary = f"""
+            SELECT year, month, month_name, {_as_loaded(["type", "locale"])}, holiday_count
+            FROM ({self.totals.query()})
+        """
+        rows = f"SELECT * FROM ({self._table.query()}) WHERE {self._counted}"
+        return {table_name: calendar_view(rows), summary_name: summary}
+
+    def _amounts(self, moved: DataFrame) -> DataFrame:
+        parts = moved.where(self._counted).withColumns(date_parts(F.col("date")))
+        return parts.select(
+            F.trunc("date", "month").alias("first_day"),
+            *SUMMARY_GROUP,
+            F.col("sign").alias("holiday_count"),
+        )
+
+
+def calendar_view(rows: str, *more_columns: str) -> str:
+    """SQL for the cleaned rows of a query with the ten columns and the nulls of a loaded table."""
+    return f"""
+        SELECT date, {_as_loaded(TEXT_COLUMNS)}, transferred, year(date) AS year,
+               month(date) AS month, array{tuple(MONTH_NAMES)}[month(date) - 1] AS month_name,
+               array{tuple(WEEKDAY_NAMES)}[weekday(date)] AS day_of_week
+               {"".join(f", {column}" for column in more_columns)}
+        FROM ({rows})
+    """
+
 
-    def _last_merge_seen(self) -> int:
-        updates = [commit for commit in self.totals.log.commits() if not commit.is_snapshot]
-        return int(updates[-1].label.removeprefix(_LABEL_PREFIX)) if updates else -1
+def _as_loaded(columns: Sequence[str]) -> str:
+    return ", ".join(f"{marker_to_null_sql(name)} AS {name}" for name in columns)

@@ -1,27 +1,34 @@
-"""Step three: load both processed tables into the warehouse, check them, report and publish."""
+"""Step three: load the processed tables into the warehouse, check them, report and publish."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redletter.model import CLEANED_SCHEMA, CLEANED_TABLE, SUMMARY_SCHEMA, SUMMARY_TABLE
+from redletter.model import (
+    CLEANED_SCHEMA,
+    CLEANED_TABLE,
+    ENTRY_KEY,
+    EXTRA_COLUMNS_SCHEMA,
+    EXTRA_COLUMNS_TABLE,
+    EXTRAS,
+    EXTRAS_TYPE,
+    SUMMARY_SCHEMA,
+    SUMMARY_TABLE,
+)
 from redletter.operators.cleaning import markers_to_null
 from redletter.plans import reports
 from redletter.sources import processed_csv
 from redletter.sources.lake import PROCESSED, REPORTS, Lake
-from redletter.sources.warehouse import Warehouse
+from redletter.sources.tables import literal_rows
+from redletter.sources.warehouse import LoadError, Warehouse
 
 log = logging.getLogger(__name__)
 
+CALENDAR_GROUP = "calendar"
 REPORTS_TABLE = "standard_reports"
 
-_SCHEMAS = {CLEANED_TABLE: CLEANED_SCHEMA, SUMMARY_TABLE: SUMMARY_SCHEMA}
-
-
-class LoadError(RuntimeError):
-    """The loaded tables do not match the processed zone or each other."""
-
 
 def run(spark: SparkSession, lake: Lake) -> Warehouse:
     """Load the warehouse from the processed zone and store the four standard reports."""
@@ -31,44 +38,56 @@ def run(spark: SparkSession, lake: Lake) -> Warehouse:
 
 
 def load_tables(spark: SparkSession, lake: Lake) -> Warehouse:
-    """Replace both warehouse tables; neither reaches the store unless both pass the checks."""
-    processed = {table: read_processed(spark, lake, table) for table in _SCHEMAS}
-    warehouse = Warehouse(spark, lake)
-    staged, sizes = {}, {}
-    for table, rows in processed.items():
-        staged[table], sizes[table] = _stage_and_count(warehouse, table, rows)
+    """Replace the calendar's tables by those of the processed zone, read with their types.
 
-    summarised = staged[SUMMARY_TABLE].agg(F.zeroifnull(F.sum("holiday_count"))).first()[0]
-    if summarised != sizes[CLEANED_TABLE]:
-        raise LoadError(f"the summary counts {summarised} rows, not {sizes[CLEANED_TABLE]}")
+    Missing markers apply as on every read of CSV, so text that cleaning emptied or turned into a
+    marker (``none`` became ``None``) is null. Extra columns become a map, with a table of its keys.
+    """
 
-    warehouse.publish(staged)
-    log.info("warehouse tables %s, rows confirmed: %s", warehouse.table_names(), sizes)
-    return warehouse
+    def processed(table: str, declared: str) -> DataFrame:
+        path = lake.path(PROCESSED, table)
+        schema = processed_csv.stored_schema(spark, path, declared)
+        return processed_csv.read_csv(spark, path, schema)
 
+    cleaned = markers_to_null(processed(CLEANED_TABLE, CLEANED_SCHEMA))
+    summary = markers_to_null(processed(SUMMARY_TABLE, SUMMARY_SCHEMA))
+    tables = {CLEANED_TABLE: cleaned, SUMMARY_TABLE: summary}
+    if EXTRAS in cleaned.columns:
+        tables[CLEANED_TABLE] = cleaned.withColumn(EXTRAS, F.from_json(EXTRAS, EXTRAS_TYPE))
+        tables[EXTRA_COLUMNS_TABLE] = processed(EXTRA_COLUMNS_TABLE, EXTRA_COLUMNS_SCHEMA)
+    return replace_tables(spark, lake, tables)
 
-def read_processed(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    """A processed table with its types.
 
-    Missing markers apply as on every read of CSV, so text that cleaning emptied or turned into a
-    marker (``none`` became ``None``) is null.
-    """
-    path = lake.path(PROCESSED, table)
-    schema = processed_csv.stored_schema(spark, path, _SCHEMAS[table])
-    return markers_to_null(processed_csv.read_csv(spark, path, schema))
+def replace_tables(spark: SparkSession, lake: Lake, tables: Mapping[str, DataFrame]) -> Warehouse:
+    """Replace the calendar's tables all at once, but only if all of them pass the checks."""
+    warehouse = Warehouse(spark, lake)
+    sizes = warehouse.replace(CALENDAR_GROUP, tables, _require_agreement)
+    log.info("warehouse tables %s, rows confirmed: %s", warehouse.table_names(), sizes)
+    return warehouse
 
 
 def stored_reports(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The reports of the latest load: years in their order, all else by descending total."""
-    rank = F.when(F.col("report") == "by_year", F.col("label").try_cast("bigint"))
-    stored = spark.read.parquet(lake.path(REPORTS, REPORTS_TABLE))
-    return stored.orderBy("report", rank.otherwise(-F.col("total")), "label")
-
-
-def _stage_and_count(warehouse: Warehouse, table: str, rows: DataFrame) -> tuple[DataFrame, int]:
-    read = Observation()
-    staged = warehouse.stage(table, rows.observe(read, F.count("*").alias("rows")))
-    rows_read, rows_stored = read.get.get("rows", 0), staged.count()
-    if rows_stored != rows_read:
-        raise LoadError(f"{table} holds {rows_stored} rows, but {rows_read} were read")
-    return staged, rows_stored
+    """The reports of the latest load, in the order in which they are read."""
+    return reports.in_reading_order(spark.read.parquet(lake.path(REPORTS, REPORTS_TABLE)))
+
+
+def extra_values(warehouse: Warehouse) -> DataFrame:
+    """Every value of every extra column beside its entry; a column without any has a null row."""
+    cleaned = warehouse.table(CLEANED_TABLE)
+    if EXTRAS in cleaned.columns:
+        names = warehouse.table(EXTRA_COLUMNS_TABLE)
+    else:
+        cleaned = cleaned.withColumn(EXTRAS, F.lit(None).cast(EXTRAS_TYPE))
+        names = literal_rows(cleaned.sparkSession, [], EXTRA_COLUMNS_SCHEMA)
+    values = cleaned.select(*ENTRY_KEY, F.explode(EXTRAS).alias("column_name", "value"))
+    # Unlike an outer join, an inner one can be split where one name has most of the values.
+    unused = names.join(values.select("column_name").distinct(), "column_name", "left_anti")
+    rows = values.join(names, "column_name").unionByName(unused, allowMissingColumns=True)
+    return rows.select(*ENTRY_KEY, "position", "column_name", "value")
+
+
+def _require_agreement(staged: Mapping[str, DataFrame]) -> None:
+    if SUMMARY_TABLE in staged:
+        summarised = staged[SUMMARY_TABLE].agg(F.zeroifnull(F.sum("holiday_count"))).first()[0]
+        if summarised != (n_rows := staged[CLEANED_TABLE].count()):
+            raise LoadError(f"the summary counts {summarised} rows, not {n_rows}")

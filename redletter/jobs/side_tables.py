@@ -1,11 +1,16 @@
 """Tables beside the main flow. Each is rebuilt whole, so running a job again changes nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from redletter.plans import calendar, corrections, dashboards
 from redletter.sources.lake import PROCESSED, QUARANTINE, Lake
+from redletter.sources.tables import read_parquet
 from redletter.sources.warehouse import Warehouse
 
+HISTORY = "calendar_history"
+DATE_DIMENSION = "date_dimension"
+
 
 def store_rejects(raw: DataFrame, lake: Lake) -> DataFrame:
     """Replace the quarantine table of the rows that cleaning removes, and return it."""
@@ -15,10 +20,18 @@ def store_rejects(raw: DataFrame, lake: Lake) -> DataFrame:
 def store_history(raw: DataFrame, feed: DataFrame, lake: Lake) -> DataFrame:
     """Replace the table of all versions of all entries, given the whole feed, and return it."""
     versions = corrections.history(calendar.entries(raw), feed)
-    return lake.write(versions, PROCESSED, "calendar_history")
+    return lake.write(versions.sortWithinPartitions("valid_from"), PROCESSED, HISTORY)
+
+
+def recall(spark: SparkSession, lake: Lake, moment: str) -> DataFrame:
+    """The calendar as it stood at a ``moment`` in ISO form, by a scan of the stored history."""
+    versions = read_parquet(spark, lake.path(PROCESSED, HISTORY), "history")
+    return corrections.as_of(versions, F.lit(moment).cast("timestamp_ntz"))
 
 
 def store_date_dimension(raw: DataFrame, lake: Lake) -> DataFrame:
     """Replace the warehouse's table of days, and return it."""
     days = dashboards.daily_table(calendar.cleaned_rows(raw))
-    return Warehouse(raw.sparkSession, lake).replace("date_dimension", days)
+    warehouse = Warehouse(raw.sparkSession, lake)
+    warehouse.replace(DATE_DIMENSION, {DATE_DIMENSION: days})
+    return warehouse.table(DATE_DIMENSION)

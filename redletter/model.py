@@ -17,6 +17,12 @@ LOCALES = ("National", "Regional", "Local")
 CLEANED_TABLE = "holidays_cleaned"
 SUMMARY_TABLE = "holidays_summary"
 
+# The publishers' own columns: one column holds all their values by name, and a table lists them.
+EXTRAS = "extras"
+EXTRAS_TYPE = "MAP<STRING, STRING>"
+EXTRA_COLUMNS_TABLE = "holidays_extra_columns"
+EXTRA_COLUMNS_SCHEMA = "position INT, column_name STRING"
+
 RAW_SCHEMA = ", ".join(f"{name} STRING" for name in RAW_COLUMNS)
 EVENTS_SCHEMA = f"row_no BIGINT, {RAW_SCHEMA}"
 RECORDS_SCHEMA = f"file_id BIGINT, record_no BIGINT, {RAW_SCHEMA}"

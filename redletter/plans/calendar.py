@@ -1,5 +1,6 @@
 """Cleaning the holiday calendar, and the tables that follow directly from it."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -46,9 +47,9 @@ def merge_respelled(cleaned: DataFrame) -> DataFrame:
     return keep_first(cleaned.select(*RAW_COLUMNS, "row_no"), ENTRY_KEY, RULES.order, "n_rows")
 
 
-def entry_rows(raw: DataFrame) -> DataFrame:
+def entry_rows(raw: DataFrame, order: Sequence[str] = RULES.order) -> DataFrame:
     """The raw rows after every cleaning rule but the one on duplicates."""
-    return clean_values(handle_missing(raw, RULES), RULES).select(*RAW_COLUMNS, "row_no")
+    return clean_values(handle_missing(raw, RULES), RULES).select(*RAW_COLUMNS, *order)
 
 
 def entries(raw: DataFrame) -> DataFrame:

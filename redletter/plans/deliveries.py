@@ -1,61 +1,60 @@
 """Checking and reading delivered CSV files, given as rows with a ``file_id`` and a ``content``.
 
 A file is judged and cut into records by the task that scans it, without a shuffle. Only the records
-of large files are spread over other tasks before their fields are read.
+of large values are spread over other tasks before their fields are read. A file may also come as
+several rows of whole records, with a ``piece_no`` and a copy of its ``header``; the rules are the
+same.
 """
 
-import re
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from redletter.functions.csv_text import count_fields, has_open_quote, split_fields, split_records
+from redletter.functions.csv_text import (
+    count_fields,
+    has_open_quote,
+    split_fields,
+    split_records,
+    unique_names,
+)
 from redletter.functions.planning import computed_once, constant_array
-from redletter.model import CLEANED_COLUMNS, RAW_COLUMNS
+from redletter.functions.values import MISSING_MARKERS
+from redletter.model import CLEANED_COLUMNS, EXTRAS, RAW_COLUMNS
 from redletter.operators.cleaning import markers_to_null
+from redletter.operators.numbering import with_sequence
 from redletter.operators.skew import broadcast_if_few
 from redletter.sources.scratch import materialise
 
 OK = "ok"
+STATUSES = ("bad_encoding", "open_quote", "empty", "missing_column", "long_record", OK)
 RECORD_ORDER = ("file_id", "record_no")
-OTHER_COLUMNS = "other_columns"
-LARGE_FILE_BYTES = 2 << 20
-
-
-@dataclass(frozen=True)
-class ExtraColumns:
-    """The publishers' own columns that are carried along with the calendar's six.
-
-    Attributes:
-        names: The name of the output column for each header that gets one.
-        has_others: Whether there are further headers, kept as JSON in ``other_columns``.
-    """
-
-    names: Mapping[str, str] = field(default_factory=dict)
-    has_others: bool = False
-
-
-NO_EXTRAS = ExtraColumns()
+LARGE_FILE_BYTES = 8 << 20
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``status`` and, if that is ``ok``, its counts and ``extra_headers``.
+    """Add each row's ``status`` and, if that is ``ok``, its counts and ``extra_names``.
 
     Other statuses, the first that applies: ``bad_encoding`` (not UTF-8), ``open_quote`` (ends
     inside a quoted field), ``empty`` (no header), ``missing_column`` and ``long_record`` (more
     fields than the header). Reordered or extra columns and short records are fine.
     """
-    widths = F.col("_widths")
+    records, header, widths = F.col("_records"), F.col("_header"), F.col("_widths")
+    status = (
+        F.when(~F.is_valid_utf8(F.col("content").cast("string")), "bad_encoding")
+        .when(has_open_quote(F.try_element_at(records, F.lit(-1))), "open_quote")
+        .when(header.isNull(), "empty")
+        .when(F.size(F.array_except(constant_array(RAW_COLUMNS), header)) > 0, "missing_column")
+        .when(F.array_max(widths) > F.size(header), "long_record")
+        .otherwise(OK)
+    )
     figures = {
         "n_records": (F.size(widths) - 1).cast("bigint"),
         "n_short": F.size(F.filter(widths, lambda width: width < widths[0])).cast("bigint"),
         "n_extra_columns": widths[0] - len(RAW_COLUMNS),
-        "extra_headers": F.array_except("_header", constant_array(RAW_COLUMNS)),
+        "extra_names": F.array_except(unique_names(header), constant_array(CLEANED_COLUMNS)),
     }
+    judged = _cut(files).withColumn("_widths", F.transform(records, count_fields))
     readable = F.col("status") == OK
-    return _judged(files).select(
+    return judged.withColumn("status", status).select(
         *files.columns,
         "status",
         *[F.when(readable, figure).alias(name) for name, figure in figures.items()],
@@ -63,115 +62,112 @@ def check_files(files: DataFrame) -> DataFrame:
 
 
 class CheckedFiles:
-    """Delivered files together with a stored report on them.
+    """Delivered files together with a stored report on them, so that each is judged once.
 
     Attributes:
-        report: The rows of ``check_files``, with ``content`` kept for unreadable files only.
+        report: One row of ``check_files`` for each file, without its content.
+        has_extras: Whether some readable file has a column of its own.
     """
 
     def __init__(self, files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES):
-        readable = F.col("status") == OK
         self._files = files
         self._is_large = F.octet_length("content") > large_file_bytes
-        report = check_files(files).withColumns(
-            {"is_spread": readable & self._is_large, "content": F.when(~readable, F.col("content"))}
+        report = check_files(files).withColumn("is_large", self._is_large).drop("content", "header")
+        if "piece_no" in files.columns:
+            report = _whole_files(report)
+        seen = Observation()
+        counted = report.observe(
+            seen,
+            F.count_if("is_large").alias("large"),
+            F.count_if(F.col("status") != OK).alias("rejected"),
+            F.count_if(F.size("extra_names") > 0).alias("with_extras"),
         )
-        spread = Observation()
-        counted = report.observe(spread, F.count_if("is_spread").alias("n_files"))
         self.report = materialise(counted, "file-checks")
-        self._n_spread = spread.get.get("n_files")
+        self.has_extras = bool(seen.get.get("with_extras"))
+        self._has_large = bool(seen.get.get("large"))
+        reasons = self.report.where(F.col("status") != OK).select("file_id", "status")
+        self._reasons = broadcast_if_few(reasons, seen.get.get("rejected") or 0)
 
     def rejected(self) -> DataFrame:
         """The files that are not ``ok``, whole, with their status as the ``reason``."""
-        status = F.col("status")
-        return self.report.where(status != OK).select(*self._files.columns, status.alias("reason"))
-
-    def extra_columns(self, max_columns: int = 200) -> ExtraColumns:
-        """Decide how to carry the extra columns of the readable files.
+        return self._files.join(self._reasons.toDF("file_id", "reason"), "file_id")
 
-        A table cannot be arbitrarily wide: the ``max_columns`` commonest headers get a column each
-        and the rest share one.
-        """
-        uses = self.report.select(F.explode("extra_headers").alias("header")).groupBy("header")
-        ranked = uses.count().orderBy(F.desc("count"), "header").take(max_columns + 1)
-        headers = sorted(row.header for row in ranked[:max_columns])
-        return ExtraColumns(column_names_for(headers), has_others=len(ranked) > max_columns)
+    def extra_columns(self) -> DataFrame:
+        """Each ``column_name`` of the publishers' own, and its ``position`` by first appearance."""
+        uses = self.report.select("file_id", F.posexplode("extra_names").alias("at", "column_name"))
+        firsts = uses.groupBy("column_name").agg(F.min(F.struct("file_id", "at")).alias("first"))
+        numbered = with_sequence(firsts, ["first"], "position")
+        return numbered.select(F.col("position").cast("int"), "column_name")
 
-    def records(self, extras: ExtraColumns = NO_EXTRAS) -> DataFrame:
+    def records(self, with_extras: bool = False) -> DataFrame:
         """The data records of the ``ok`` files, numbered from 1 in each, as text columns.
 
         Columns are bound by header name, the first if it repeats. Missing markers and the fields
-        that a short record lacks are null; nothing else is changed.
+        that a short record lacks are null; nothing else is changed. ``with_extras`` adds all other
+        values as ``extras``. In a file that came in pieces, the numbers skip ahead at each piece.
         """
-        names = {name: name for name in RAW_COLUMNS} | dict(extras.names)
-        texts = _record_texts(_judged(self._files.where(~self._is_large)), names)
-        if self._n_spread:
-            large = _record_texts(self._large_readable_files(), names)
-            texts = texts.union(large.repartition(*RECORD_ORDER))
+        readable = self._files.join(self._reasons, "file_id", "left_anti")
+        texts = _record_texts(readable)
+        if self._has_large:
+            large = _record_texts(readable.where(self._is_large)).repartition(*RECORD_ORDER)
+            texts = _record_texts(readable.where(~self._is_large)).union(large)
 
         fields = texts.withColumn("_fields", computed_once(split_fields(F.col("_record"))))
-        bound = [f"get(_fields, _positions[{i}]) AS `{n}`" for i, n in enumerate(names.values())]
-        others = [_unbound_fields(names).alias(OTHER_COLUMNS)] if extras.has_others else []
-        values = fields.select(*RECORD_ORDER, *map(F.expr, bound), *others)
-        return markers_to_null(values, names.values())
-
-    def _large_readable_files(self) -> DataFrame:
-        """These take their verdict from the report; for small files a join would cost more."""
-        verdicts = self.report.where("is_spread").select("file_id", "status")
-        cut = _judged(self._files.where(self._is_large)).drop("status")
-        return cut.join(broadcast_if_few(verdicts, self._n_spread), "file_id")
-
-
-def column_names_for(headers: Iterable[str]) -> dict[str, str]:
-    """A plain column name for each header that differs from the rest, and ours, in any case."""
-    taken = {*CLEANED_COLUMNS, *RECORD_ORDER, "row_no", OTHER_COLUMNS}
-    names = {}
-    for header in headers:
-        stem = re.sub(r"\W+", "_", header).strip("_") or "unnamed"
-        name, copies = stem, 1
-        while name.lower() in taken:
-            copies += 1
-            name = f"{stem}_{copies}"
-        taken.add(name.lower())
-        names[header] = name
-    return names
-
-
-def _judged(files: DataFrame) -> DataFrame:
-    text = F.col("content").cast("string")
-    records, header, widths = F.col("_records"), F.col("_header"), F.col("_widths")
-    absent_columns = F.array_except(constant_array(RAW_COLUMNS), header)
-    status = (
-        F.when(~F.is_valid_utf8(text), "bad_encoding")
-        .when(has_open_quote(F.try_element_at(records, F.lit(-1))), "open_quote")
-        .when(header.isNull(), "empty")
-        .when(F.size(absent_columns) > 0, "missing_column")
-        .when(F.array_max(widths) > F.size(header), "long_record")
-        .otherwise(OK)
-    )
-    shape = {
-        "_header": split_fields(F.get(records, 0)),
-        "_widths": F.transform(records, count_fields),
-    }
-    cut = files.withColumn("_records", split_records(text))
-    return cut.withColumns(shape).withColumn("status", status)
+        bound = [f"get(_fields, _positions[{i}]) AS {name}" for i, name in enumerate(RAW_COLUMNS)]
+        extras = [extras_of(F.col("_names"), F.col("_fields"))] if with_extras else []
+        values = fields.select(*RECORD_ORDER, *map(F.expr, bound), *extras)
+        return markers_to_null(values, RAW_COLUMNS)
 
 
-def _record_texts(judged: DataFrame, headers: Iterable[str]) -> DataFrame:
-    """One row per data record of the readable files, with the positions of ``headers`` in it."""
-    positions = F.transform(
-        constant_array(headers), lambda header: F.array_position("_header", header).cast("int") - 1
-    )
-    records = F.posexplode(F.when(F.col("status") == OK, F.col("_records")))
+def extras_of(names: Column, values: Column) -> Column:
+    """A JSON object of the values that are neither missing nor the calendar's; null without any.
+
+    This is the one form of extra columns up to the warehouse, however many there are.
+    """
+
+    def is_extra(pair: Column) -> Column:
+        ours = F.array_contains(constant_array(CLEANED_COLUMNS), pair["key"])
+        return ~ours & ~F.array_contains(constant_array(MISSING_MARKERS), pair["value"])
+
+    pairs = F.filter(F.arrays_zip(names.alias("key"), values.alias("value")), is_extra)
+    return F.nullif(F.to_json(F.map_from_entries(pairs)), F.lit("{}")).alias(EXTRAS)
+
+
+def _cut(files: DataFrame) -> DataFrame:
+    text = F.col("content").cast("string")
+    if "header" in files.columns:
+        text = F.concat_ws("", F.col("header").cast("string"), text)
+    cut = files.withColumn("_records", split_records(text))
+    return cut.withColumn("_header", split_fields(F.get("_records", 0)))
+
+
+def _whole_files(pieces: DataFrame) -> DataFrame:
+    """Give each file the first status that applies to any of its pieces, and add up its counts."""
+    worst = F.min_by("status", F.array_position(constant_array(STATUSES), F.col("status")))
+    figures = {name: F.sum(name) for name in ("n_records", "n_short")}
+    figures |= {name: F.max(name) for name in ("n_extra_columns", "extra_names")}
+    columns = {name: F.max(name) for name in pieces.drop("file_id", "piece_no").columns}
+    columns |= {name: F.when(worst == OK, figure) for name, figure in figures.items()}
+    columns["status"] = worst
+    return pieces.groupBy("file_id").agg(*[value.alias(name) for name, value in columns.items()])
+
+
+def _record_texts(readable: DataFrame) -> DataFrame:
+    """One row per data record, with the positions of our columns and the names of all."""
+    header = F.col("_header")
+    layout = {
+        "_positions": F.transform(
+            constant_array(RAW_COLUMNS), lambda name: F.array_position(header, name).cast("int") - 1
+        ),
+        "_names": F.when(F.size(header) > len(RAW_COLUMNS), unique_names(header)),
+    }
+    piece_no = F.zeroifnull("piece_no") if "piece_no" in readable.columns else F.lit(0)
+    # For the plain form Spark would add a filter that cuts every file a second time.
+    records = F.posexplode_outer("_records")
     return (
-        judged.withColumn("_positions", positions)
-        .select("file_id", "_header", "_positions", records.alias("_index", "_record"))
+        _cut(readable)
+        .withColumns(layout | {"_first": F.shiftleft(piece_no.cast("bigint"), 32)})
+        .select("file_id", "_first", *layout, records.alias("_index", "_record"))
         .where(F.col("_index") > 0)
-        .withColumn("record_no", F.col("_index").cast("bigint"))
+        .withColumn("record_no", F.col("_first") + F.col("_index"))
     )
-
-
-def _unbound_fields(bound_headers: Iterable[str]) -> Column:
-    pairs = F.arrays_zip(F.col("_header").alias("name"), F.col("_fields").alias("value"))
-    unbound = F.filter(pairs, lambda pair: ~pair["name"].isin(*bound_headers))
-    return F.nullif(F.to_json(unbound), F.lit("[]"))

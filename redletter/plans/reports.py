@@ -1,12 +1,21 @@
 """The four standard reports on the cleaned table."""
 
-from functools import reduce
+from itertools import groupby
+from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from redletter.operators.counting import count_by, largest_first
 
+REPORTED_COLUMNS = {
+    "by_type": "type",
+    "by_locale": "locale",
+    "by_year": "year",
+    "top_months": "month_name",
+}
+TOP_MONTHS = 5
+
 # Compares the two warehouse tables; after a correct load, total equals summary_total in every row.
 RECONCILIATION = """
 WITH cleaned AS (
@@ -46,17 +55,47 @@ def by_year(cleaned: DataFrame) -> DataFrame:
     return count_by(cleaned, "year").orderBy("year")
 
 
-def top_months(cleaned: DataFrame, how_many: int = 5) -> DataFrame:
+def top_months(cleaned: DataFrame, how_many: int = TOP_MONTHS) -> DataFrame:
     """The busiest months with all years pooled; ties go to the alphabetically earlier name."""
     return largest_first(cleaned, "month_name").limit(how_many)
 
 
-def all_reports(cleaned: DataFrame) -> DataFrame:
-    """The four reports as one unordered table of ``report``, ``label`` and ``total``."""
-    reports = {f"by_{column}": count_by(cleaned, column) for column in ("type", "locale", "year")}
-    reports["top_months"] = top_months(cleaned)
-    labelled = [
-        rows.select(F.lit(name).alias("report"), rows[0].cast("string").alias("label"), "total")
-        for name, rows in reports.items()
-    ]
-    return reduce(DataFrame.union, labelled)
+def all_reports(table: DataFrame, weight: str | None = None) -> DataFrame:
+    """The four reports from one scan, as an unordered table of ``report``, ``label`` and ``total``.
+
+    Rows are counted, or their ``weight`` is added up, which gives the same from the summary.
+    """
+    columns = list(REPORTED_COLUMNS.values())
+    name = F.coalesce(*[F.when(F.grouping(c) == 0, n) for n, c in REPORTED_COLUMNS.items()])
+    total = F.sum(weight) if weight else F.count("*")
+    groups = table.groupingSets([[column] for column in columns], *columns)
+    totals = groups.agg(name.alias("report"), total.alias("total"))
+    label = F.coalesce(*[F.col(column).cast("string") for column in columns]).alias("label")
+
+    # Only the twelve months compete with each other; every other row ranks alone.
+    rivals = Window.partitionBy("report", "type", "locale", "year")
+    rank = F.row_number().over(rivals.orderBy(F.desc("total"), "month_name"))
+    ranked = totals.withColumn("rank", rank).where(F.col("rank") <= TOP_MONTHS)
+    return ranked.select("report", label, "total")
+
+
+def in_reading_order(reports: DataFrame) -> DataFrame:
+    """Sort the rows of ``all_reports``: years in their order, all else by descending total."""
+    year = F.when(F.col("report") == "by_year", F.col("label").try_cast("bigint"))
+    return reports.orderBy("report", year.otherwise(-F.col("total")), "label")
+
+
+def print_whole(reports: DataFrame) -> None:
+    """Print every row of ``all_reports`` under its report's name, fetching a part at a time."""
+    for name, rows in groupby(in_reading_order(reports).toLocalIterator(), attrgetter("report")):
+        print(name)
+        for row in rows:
+            print(f"{row.total:>14}  {'(missing)' if row.label is None else row.label}")
+
+
+def cross_checked(cleaned: DataFrame, summary: DataFrame) -> DataFrame:
+    """``all_reports`` with each label's ``summary_total``, which should equal its ``total``."""
+    counted = all_reports(summary, "holiday_count").withColumnRenamed("total", "summary_total")
+    both = all_reports(cleaned).unionByName(counted, allowMissingColumns=True)
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("total", "summary_total")]
+    return both.groupBy("report", "label").agg(*totals)

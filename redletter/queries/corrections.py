@@ -1,12 +1,13 @@
 """Applying the feed of corrections to the calendar, in one batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from redletter.jobs import side_tables
 from redletter.jobs.corrections import CorrectedCalendar
-from redletter.plans import calendar, corrections
-from redletter.queries.inputs import change_feed, spread_raw_rows
+from redletter.jobs.updates import UpdatedWarehouse
+from redletter.model import CLEANED_TABLE, SUMMARY_TABLE
+from redletter.plans import calendar, corrections, reports
+from redletter.queries.inputs import change_feed, delivered_files, spread_raw_rows
 from redletter.sources.lake import Lake
 
 MID_YEAR = "2025-07-01 00:00:00"
@@ -45,4 +46,15 @@ def calendar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_as_of(spark: SparkSession, data_dir: str, moment: str = MID_YEAR) -> DataFrame:
     """Recall the calendar as it stood at a past moment, to reproduce a report of that time."""
-    return corrections.as_of(calendar_history(spark, data_dir), F.to_timestamp_ntz(F.lit(moment)))
+    lake = Lake.transient(spark)
+    side_tables.store_history(spread_raw_rows(spark, data_dir), change_feed(spark, data_dir), lake)
+    return side_tables.recall(spark, lake, moment)
+
+
+def updates_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the warehouse by a load of files and one of corrections; return the four reports."""
+    updated = UpdatedWarehouse(spark, Lake.transient(spark))
+    updated.start_from(spread_raw_rows(spark, data_dir))
+    updated.load(files=delivered_files(spark, data_dir))
+    updated.load(feed=change_feed(spark, data_dir))
+    return reports.cross_checked(*map(updated.warehouse.table, (CLEANED_TABLE, SUMMARY_TABLE)))

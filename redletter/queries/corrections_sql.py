@@ -1,7 +1,16 @@
 """The results of applying the feed of corrections, stated in DuckDB's SQL."""
 
-from redletter.queries.cleaning_sql import ENTRIES, SIX, cleaned_values_of, missing, parsed_date
+from redletter.queries.cleaning_sql import (
+    ENTRIES,
+    SIX,
+    cleaned_values_of,
+    missing,
+    parsed_date,
+    parts_of,
+)
 from redletter.queries.corrections import MID_YEAR
+from redletter.queries.deliveries_sql import APPENDED_ROWS
+from redletter.queries.warehouse_sql import reports_of
 
 IS_VALID_CHANGE = f"""coalesce(
     changed_at IS NOT NULL AND {parsed_date("date")} IS NOT NULL AND NOT {missing("locale_name")}
@@ -62,3 +71,15 @@ VERSIONS_AT_MID_YEAR = f"""
 SELECT * FROM ({VERSIONS})
 WHERE coalesce(valid_from <= '{MID_YEAR}', true) AND coalesce(valid_to > '{MID_YEAR}', true)
 """
+
+UPDATED_ENTRIES = f"""
+SELECT {SIX}, {parts_of("date")}
+FROM (({_EVENTS}) UNION ALL BY NAME SELECT {SIX}, 'upsert' AS op, file_id, record_no
+                                    FROM ({APPENDED_ROWS}))
+QUALIFY op = 'upsert' AND 1 = row_number() OVER (
+    PARTITION BY date, locale_name, description
+    ORDER BY changed_at DESC NULLS LAST, change_id DESC, file_id NULLS FIRST, record_no
+)
+"""
+
+REPORTS_AFTER_UPDATES = f"SELECT *, total AS summary_total FROM ({reports_of(UPDATED_ENTRIES)})"

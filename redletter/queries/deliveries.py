@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from redletter.jobs import etl, full_refresh, ingest, load
 from redletter.jobs.append import GrowingCalendar
 from redletter.plans import calendar, deliveries
-from redletter.queries.inputs import FILES, delivered_files, spread_raw_rows
+from redletter.queries.inputs import BLOBS, FILES, delivered_files, spread_raw_rows
 from redletter.sources.lake import QUARANTINE, Lake
-from redletter.sources.tables import table_path
+from redletter.sources.tables import read_table, table_path
+from redletter.sources.warehouse import Warehouse
 
 
 def ingest_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,14 @@ def source_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.stored_reports(spark, lake)
 
 
+def source_to_reports_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all steps on both tables of files; show the extra columns that reach the warehouse."""
+    lake = Lake.transient(spark, with_store=True)
+    source = ingest.in_turn([read_table(spark, data_dir, name) for name in (FILES, BLOBS)])
+    full_refresh.run(spark, source, lake)
+    return load.extra_values(Warehouse(spark, lake))
+
+
 def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered files to the stored cleaned calendar and return the rows that were new."""
     table = GrowingCalendar(spark, Lake.transient(spark))

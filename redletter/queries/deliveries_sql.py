@@ -9,7 +9,7 @@ from redletter.queries.cleaning_sql import (
     complete_rows_of,
     parsed_date,
 )
-from redletter.queries.warehouse_sql import loaded_rows_of
+from redletter.queries.warehouse_sql import reports_of
 
 _QUOTED = r'"((?:[^"]|"")*)"'
 _FIELD = rf'(?:{_QUOTED})?(?:[^",\r\n][^,\r\n]*)?'
@@ -89,16 +89,7 @@ WHERE status = 'ok'
 GROUP BY file_id, n_records
 """
 
-REPORTS_FROM_FILES = f"""
-WITH loaded AS ({loaded_rows_of(CLEANED_RECORDS)})
-SELECT 'by_type' AS report, type AS label, count(*) AS total FROM loaded GROUP BY type
-UNION ALL SELECT 'by_locale', locale, count(*) FROM loaded GROUP BY locale
-UNION ALL SELECT 'by_year', year::VARCHAR, count(*) FROM loaded GROUP BY year
-UNION ALL (
-    SELECT 'top_months', month_name, count(*) FROM loaded
-    GROUP BY month_name ORDER BY count(*) DESC, month_name LIMIT 5
-)
-"""
+REPORTS_FROM_FILES = reports_of(CLEANED_RECORDS)
 
 _ROWS_THEN_RECORDS = f"""(
     SELECT row_no, NULL AS file_id, NULL AS record_no, {SIX} FROM holiday_events

@@ -8,6 +8,7 @@ from redletter.sources.tables import read_table
 
 EVENTS = "holiday_events"
 FILES = "source_files"
+BLOBS = "source_blobs"
 CHANGES = "calendar_changes"
 
 

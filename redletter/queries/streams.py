@@ -34,7 +34,7 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections as a stream and return the stored calendar."""
     stream = CorrectionStream(spark, Lake.transient(spark))
-    stream.calendar.start_from(spread_raw_rows(spark, data_dir))
+    stream.start_from(spread_raw_rows(spark, data_dir))
     stream.follow(table_path(data_dir, CHANGES)).awaitTermination()
     return stream.calendar.read()
 

@@ -60,4 +60,5 @@ def _both_tables(spark: SparkSession, data_dir: str) -> Warehouse:
 def _cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the table that reports read, with the rows it would get by way of the CSV files."""
     rows = markers_to_null(cleaned_rows(spark, data_dir).select(*CLEANED_COLUMNS))
-    return Warehouse(spark, Lake.transient(spark)).replace(CLEANED_TABLE, rows)
+    warehouse = load.replace_tables(spark, Lake.transient(spark), {CLEANED_TABLE: rows})
+    return warehouse.table(CLEANED_TABLE)

@@ -10,6 +10,20 @@ def loaded_rows_of(processed: str, text_columns: tuple[str, ...] = TEXT_COLUMNS)
     return f"SELECT * REPLACE ({values}) FROM ({processed})"
 
 
+def reports_of(cleaned: str) -> str:
+    """The four reports on a cleaned table once it is loaded."""
+    return f"""
+    WITH loaded AS ({loaded_rows_of(cleaned)})
+    SELECT 'by_type' AS report, type AS label, count(*) AS total FROM loaded GROUP BY type
+    UNION ALL SELECT 'by_locale', locale, count(*) FROM loaded GROUP BY locale
+    UNION ALL SELECT 'by_year', year::VARCHAR, count(*) FROM loaded GROUP BY year
+    UNION ALL (
+        SELECT 'top_months', month_name, count(*) FROM loaded
+        GROUP BY month_name ORDER BY count(*) DESC, month_name LIMIT 5
+    )
+    """
+
+
 LOADED_ROWS = loaded_rows_of(CLEANED_CALENDAR)
 
 TABLE_SIZES = f"""

@@ -1,5 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import os
+from pathlib import Path
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +26,12 @@ def open_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Get or create the session. Master, memory and partition counts come from ``spark-submit``."""
     settings = SETTINGS | (overrides or {})
     return SparkSession.builder.appName("redletter").config(map=settings).getOrCreate()
+
+
+def expose_package() -> None:
+    """Let Python workers on this file system import the package although it is not installed."""
+    environment = SparkContext.getOrCreate().environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    home = str(Path(__file__).resolve().parents[1])
+    if home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])

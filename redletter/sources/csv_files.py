@@ -1,71 +1,135 @@
-"""CSV files on a file system as sources of the raw zone."""
+"""A delivered file, or a folder of them, as rows of bytes.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's own readers hide names that start with ``_`` or ``.``, skip empty files and cannot hold more
+than 2 GB in a value. So tasks list and read the files through PyArrow's file systems instead.
+"""
+
+from collections.abc import Iterator
+from itertools import chain, count, islice
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from redletter.functions.csv_text import count_fields
+from redletter.functions.csv_text import FIRST_RECORD_BYTES, WHOLE_RECORDS_BYTES
+from redletter.operators.numbering import with_sequence
+from redletter.session import expose_package
 from redletter.sources import files
-from redletter.sources.processed_csv import DOUBLED_QUOTES
-from redletter.sources.tables import literal_rows
+from redletter.sources.scratch import materialise
+
+PIECE_BYTES = 2 << 20
+
+_LONGEST_PIECE = 1 << 29
+_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified": pa.int64()})
+_PIECES = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "path": pa.string(),
+        "modified": pa.int64(),
+        "piece_no": pa.int32(),
+        "header": pa.binary(),
+        "content": pa.binary(),
+    }
+)
 
-_MISFIT = "_record_of_another_width"
 
+def read_as_deliveries(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Every file at or below ``path``, whatever its name, with its bytes in ``content``.
 
-def read_as_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or all those below a folder, as one row each with its bytes in ``content``.
+    Files get a ``file_id`` in the order of their ``file_path`` below the source, in which names
+    that are numbers compare as numbers. A file of more than ``piece_bytes`` is cut between records
+    into rows that count up in ``piece_no``, and the later ones have a copy of its ``header`` beside
+    their content. Both columns are null for a whole file.
 
-    Files are numbered in the order of their paths. Each may have its own layout, and must fit into
-    one value, which Spark limits to 2 GB; ``read_as_rows`` takes larger ones.
+    Raises ``FileNotFoundError`` if the source is missing or holds no file.
     """
     files.require(spark, path, "source")
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    found = reader.load(path, format="binaryFile")
-    contents = found.select(
-        F.col("_metadata.file_path").alias("file_path"), "modificationTime", "content"
-    )
-    listing = _numbered_paths(found)
-    # The scan skips files of zero bytes, which are in the listing only.
-    empty_files = listing.join(contents, "file_path", "left_anti")
-    other_files = contents.join(listing, "file_path")
-    numbered = other_files.unionByName(empty_files, allowMissingColumns=True)
-    return numbered.select(
+    system, root = files.for_tasks(spark, path)
+    expose_package()
+    listing = materialise(_list_files(spark, system, root), "listing")
+    if listing.isEmpty():
+        raise FileNotFoundError(f"the source {path} holds no file")
+
+    names = F.split("path", "/")
+    natural_order = F.transform(names, lambda name: F.struct(name.try_cast("bigint"), name))
+    numbered = with_sequence(listing, [natural_order], "file_id")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            with system.open_input_stream(entry["path"], compression=None) as stream:
+                for piece in _numbered_pieces(stream, piece_bytes):
+                    yield pa.RecordBatch.from_pylist([entry | piece], _PIECES)
+
+    pieces = _spread(numbered, "file_id").mapInArrow(read, from_arrow_schema(_PIECES))
+    base = root.rstrip("/") if files.is_folder(spark, path) else root.rpartition("/")[0]
+    return pieces.select(
         "file_id",
-        _file_name().alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-        F.coalesce("content", F.lit(b"")).alias("content"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.substr("path", F.lit(len(base) + 2)).alias("file_path"),
+        F.timestamp_seconds("modified").cast("timestamp_ntz").alias("delivered_at"),
+        "piece_no",
+        "header",
+        "content",
     )
 
 
-def read_as_rows(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """CSV files of any size that share one header, as text columns with their order in ``row_no``.
+def _list_files(spark: SparkSession, system: fs.FileSystem, root: str) -> DataFrame:
+    """One task lists the top of the source, and many tasks list what lies below."""
 
-    Files are split across tasks, so ``row_no`` is a struct that sorts by file, then by split, then
-    by position in the split. ``multi_line`` allows quoted line breaks but gives up splitting. Short
-    records are padded with nulls; one with too many fields fails the read rather than being cut.
-    """
-    files.require(spark, path, "source")
-    options = {"header": True, "multiLine": multi_line, "enforceSchema": False, **DOUBLED_QUOTES}
-    header = spark.read.csv(path, **options).schema
-    schema = StructType([*header, StructField(_MISFIT, StringType())])
-    rows = spark.read.csv(path, schema, columnNameOfCorruptRecord=_MISFIT, **options)
-    position = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row_in_task"),
-    )
-    too_long = count_fields(F.col(_MISFIT)) > len(header)
-    failure = F.raise_error(F.concat(F.lit("more fields than the header: "), _MISFIT))
-    row_no = F.when(too_long, failure).otherwise(position)
-    return rows.select(row_no.alias("row_no"), "*").drop(_MISFIT)
+    def described(found: list[fs.FileInfo]) -> pa.RecordBatch:
+        columns = [
+            [info.path for info in found],
+            [info.type == fs.FileType.Directory for info in found],
+            [(info.mtime_ns or 0) // 10**9 for info in found],
+        ]
+        return pa.record_batch(columns, _ENTRIES)
+
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = system.get_file_info(root)
+        yield described([top] if top.is_file else system.get_file_info(fs.FileSelector(root)))
+
+    def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+                yield described(system.get_file_info(fs.FileSelector(folder, recursive=True)))
+
+    schema = from_arrow_schema(_ENTRIES)
+    top = spark.range(1, numPartitions=1).mapInArrow(list_top, schema)
+    return _spread(top, "path").mapInArrow(list_below, schema).where(~F.col("is_folder"))
+
+
+def _spread(rows: DataFrame, column: str) -> DataFrame:
+    """With a stated number of partitions, since the rows are tiny but the work they name is not."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
 
 
-def _numbered_paths(scan: DataFrame) -> DataFrame:
-    paths = enumerate(sorted(scan.inputFiles()), start=1)
-    listing = [{"file_id": n, "file_path": p.replace(":///", ":/", 1)} for n, p in paths]
-    return literal_rows(scan.sparkSession, listing, "file_id BIGINT, file_path STRING")
+def _numbered_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[dict]:
+    pieces = _cut_between_records(stream, piece_bytes)
+    first, *second = islice(pieces, 2)
+    yield {"piece_no": 0 if second else None, "content": first}
+    if second:
+        header = FIRST_RECORD_BYTES.match(first)
+        for number, content in zip(count(1), chain(second, pieces)):
+            yield {"piece_no": number, "header": header and header[0], "content": content}
 
 
-def _file_name() -> Column:
-    encoded = F.substring_index("file_path", "/", -1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _cut_between_records(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
+    """At least one piece; the first holds the header."""
+    pending, is_first = stream.read(piece_bytes), True
+    while more := stream.read(max(piece_bytes, len(pending) // 2)):
+        header = FIRST_RECORD_BYTES.match(pending) if is_first else None
+        cut = 0
+        if header or not is_first:
+            cut = WHOLE_RECORDS_BYTES.match(pending, header.end() if header else 0).end()
+        if not cut and len(pending) >= _LONGEST_PIECE:
+            # A quote that never closes. The piece ends inside it, which sets the file aside.
+            cut = pending.rfind(b"\n") + 1 or len(pending)
+        if cut:
+            yield pending[:cut]
+            is_first = False
+        pending = pending[cut:] + more
+    yield pending

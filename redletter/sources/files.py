@@ -1,10 +1,16 @@
 """The few file system calls that DataFrames do not offer. They work on any Hadoop URI."""
 
+import re
 from collections.abc import Callable
+from contextlib import closing
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+_URI = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
+_PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -51,10 +57,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry[:-1] for entry in listing.split(join(absolute(spark, folder), ""))[1:])
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it is already there."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken."""
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    require(spark, path, "file")
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    with closing(_without_checksums(spark, system).open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    with closing(_without_checksums(spark, system).create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """A PyArrow file system, and the path within it, with which Python tasks can reach a path."""
+    scheme, authority, rest = _URI.fullmatch(absolute(spark, path)).groups("")
+    system, top = FileSystem.from_uri(f"{_PYARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return system, top.rstrip("/") + rest
 
 
 def create_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
@@ -75,6 +104,12 @@ def create_transient_folder(spark: SparkSession, path: str) -> Callable[[], None
     return remove
 
 
+def _without_checksums(spark: SparkSession, system: JavaObject) -> JavaObject:
+    """A checksum in a file of its own cannot change together with the data."""
+    has_them = is_instance_of(spark._sc._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return system.getRawFileSystem() if has_them else system
+
+
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
 

@@ -1,7 +1,12 @@
-"""A table with one row per key that takes merges without being rewritten."""
+"""A table with one row per key that takes merges at the cost of the batch, not of the table.
+
+It is two partitioned Parquet tables, both sorted by day: a ``base`` by year, and the ``changes`` of
+the latest merges. A state file says which partitions count, so a writer that stops half way is
+never seen. Partitions that no longer count are written over in turn, which bounds the storage.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +14,19 @@ from pyspark.sql.types import StructType
 
 from redletter.operators.duplicates import keep_first, keep_last
 from redletter.operators.skew import broadcast_if_few
-from redletter.sources.commit_log import Commit, CommitLog
+from redletter.sources import files
 from redletter.sources.scratch import materialise
+from redletter.sources.state_file import StateFile
+from redletter.sources.tables import parquet_sql
+
+# A year of the base is rewritten once its changes amount to this share of it.
+REWRITE_SHARE = 0.05
+COMPACT_AFTER = 50
+
+_SLOTS = 2 * COMPACT_AFTER + 3
+
+# A filter on a day between these is moved to the second when Spark pushes it into a scan.
+_LAST_JULIAN_DAY, _FIRST_GREGORIAN_DAY = "1582-10-04", "1582-10-15"
 
 
 @dataclass(frozen=True)
@@ -22,100 +38,226 @@ class KeyedLayout:
         key: Columns that identify a row; never null.
         rank: Columns that order the rows of one key; a null is lower than any value.
         keep_highest: Whether the highest rank wins rather than the lowest.
-        partition: A year or month that follows from the key.
+        day: A date column that follows from the key; never null.
     """
 
     schema: str
     key: Sequence[str]
     rank: Sequence[str]
     keep_highest: bool
-    partition: str
+    day: str
+
+
+@dataclass(frozen=True)
+class _State:
+    """What counts of the stored files.
+
+    Attributes:
+        version: The number of the latest merge or compaction.
+        sides: For each year of the base, which of its two partitions holds it.
+        changes: The versions whose changes are not in the base.
+        first_years: The years that the first merge wrote, straight into the base.
+        recent_merges: The version and label of the merges whose own rows are still there.
+        forgotten: The version of the latest merge before those.
+    """
+
+    version: int = -1
+    sides: dict[str, int] = field(default_factory=dict)
+    changes: list[int] = field(default_factory=list)
+    first_years: list[str] = field(default_factory=list)
+    recent_merges: list[tuple[int, str | None]] = field(default_factory=list)
+    forgotten: int = -1
 
 
 class KeyedTable:
     """The best row ever offered for each key, so the order and repetition of merges do not matter.
 
-    The first merge stores a partitioned snapshot. Each later one looks its keys up in the
-    partitions it touches and commits only the rows that win, each with the row it ``replaced``.
-    Its writes therefore grow with the change and not with the table. After ``compact_after``
-    merges the table is folded into a new snapshot.
+    A merge looks its keys up on the days it touches and stores only the rows that win. After
+    ``compact_after`` merges, much changed years are rewritten and the other changes are folded into
+    one partition. What was read, or published as ``query``, stays valid for that many merges. There
+    must be one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: KeyedLayout, compact_after: int = 100
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: KeyedLayout,
+        compact_after: int = COMPACT_AFTER,
     ):
-        schema = StructType.fromDDL(layout.schema)
-        values = StructType([field for field in schema if field.name not in layout.key])
+        if not 1 <= compact_after <= COMPACT_AFTER:
+            raise ValueError(f"compact_after must be from 1 to {COMPACT_AFTER}")
+        self._spark = spark
         self._layout = layout
-        self._columns = schema.names
-        self._values = values
+        self._schema = StructType.fromDDL(layout.schema)
+        self._values = [name for name in self._schema.names if name not in layout.key]
+        self._base, self._changes = files.join(path, "base"), files.join(path, "changes")
+        self._state_file = StateFile(spark, path)
         self._compact_after = compact_after
-        self.log = CommitLog(spark, path, f"{layout.schema}, replaced {values.simpleString()}")
 
-    def merge(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Insert new keys and replace rows that ``rows`` outrank. A label is merged only once."""
-        if earlier := self.log.find(label):
-            return earlier
-        layout = self._layout
+    def merge(self, rows: DataFrame, label: str | None = None) -> int:
+        """Insert new keys, replace rows that ``rows`` outrank, and return the new version.
+
+        A label that one of the latest merges had is not merged again.
+        """
+        state, layout = self._state(), self._layout
+        for version, earlier in state.recent_merges:
+            if label is not None and label == earlier:
+                return version
+        if len(state.changes) >= self._compact_after:
+            state = self._compact(state)
+
         keep_best = keep_last if layout.keep_highest else keep_first
-        offered = keep_best(rows.select(*self._columns), layout.key, layout.rank)
-        live = self.log.live_commits()
-        if not live:
-            return self._store_snapshot(offered, label)
-        if len(live) > self._compact_after:
-            self.compact()
-
-        offered = materialise(offered, "merge")
-        stored = self._possible_matches(offered).select(
-            *layout.key, F.struct(*self._values.names).alias("replaced")
-        )
+        offered = keep_best(rows.select(*self._schema.names), layout.key, layout.rank)
+        version = state.version + 1
+        if version == 0:
+            self._write_base(offered, side=F.lit(0), mode="static")
+            folders = files.list_names(self._spark, files.join(self._base, "_side=0"))
+            years = [folder.removeprefix("_year=") for folder in folders]
+            state = replace(state, sides=dict.fromkeys(years, 0), first_years=years)
+        else:
+            winners = self._winners(offered).withColumn("_merge", F.lit(version))
+            self._write_changes(winners, version)
+            state = replace(state, changes=[*state.changes, version])
+
+        merges = [*state.recent_merges, (version, label)]
+        recent = [merge for merge in merges if merge[0] >= version - self._compact_after]
+        forgotten = max([state.forgotten, *(m[0] for m in merges if m not in recent)])
+        self._commit(replace(state, version=version, recent_merges=recent, forgotten=forgotten))
+        return version
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._spark.sql(self.query())
+
+    def query(self) -> str:
+        """SQL for the rows as they are now, which any session can run."""
+        return f"SELECT * EXCEPT (_year) FROM ({self._current_sql(self._state())})"
+
+    def latest_merge(self) -> tuple[int, str | None]:
+        """The version and label of the latest merge; version -1 before the first."""
+        return tuple([(-1, None), *self._state().recent_merges][-1])
+
+    def movements(self, after: int) -> DataFrame | None:
+        """The rows that merges after a version put in, with ``sign`` 1, and took out, with -1.
+
+        None if that version is too long ago for all of them to be there still.
+        """
+        state = self._state()
+        if after < state.forgotten:
+            return None
+        versions = [version for version, _ in state.recent_merges if version > after]
+        first_years = dict.fromkeys(state.first_years if 0 in versions else [], 0)
+        rows = self._spark.sql(self._base_sql(first_years)).withColumn("sign", F.lit(1))
+        if later := [version for version in versions if version]:
+            written = self._spark.sql(self._changes_sql(later))
+            gone = written.where(F.col("replaced").isNotNull())
+            gone = gone.select(*self._layout.key, "replaced.*", F.lit(-1).alias("sign"))
+            for more in (written.withColumn("sign", F.lit(1)), gone):
+                rows = rows.unionByName(more, allowMissingColumns=True)
+        return rows.select(*self._schema.names, "sign")
+
+    def on_days_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows that may share a key with ``rows``; only their days are scanned."""
+        day, key_hash = self._layout.day, F.xxhash64(*self._layout.key)
+        days = rows.groupBy(F.year(day), F.col(day).cast("string")).count().collect()
+        years = ", ".join(sorted({str(year) for year, _, _ in days})) or "NULL"
+        dates = ", ".join(f"DATE '{text}'" for _, text, _ in days) or "NULL"
+        on_days = f"{day} IN ({dates})"
+        if any(_LAST_JULIAN_DAY < text < _FIRST_GREGORIAN_DAY for _, text, _ in days):
+            on_days += f" OR {day} BETWEEN '{_LAST_JULIAN_DAY}' AND '{_FIRST_GREGORIAN_DAY}'"
+        current = self._spark.sql(self._current_sql(self._state()))
+        touched = current.where(f"_year IN ({years}) AND ({on_days})").drop("_year")
+        hashes = broadcast_if_few(rows.select(key_hash.alias("_hash")), sum(n for *_, n in days))
+        return touched.join(hashes, key_hash == F.col("_hash"), "left_semi")
+
+    def _winners(self, offered: DataFrame) -> DataFrame:
+        """The offered rows that are new or outrank the stored ones, with what they ``replaced``."""
+        layout, offered = self._layout, materialise(offered, "merge")
+        replaced = F.struct(*self._values).alias("replaced")
+        stored = self.on_days_of(offered).select(*layout.key, replaced)
         new, old = self._rank(), self._rank("replaced.")
         outranks = new > old if layout.keep_highest else new < old
         compared = offered.join(stored, list(layout.key), "left")
-        return self.log.append(compared.where(F.col("replaced").isNull() | outranks), label)
+        return compared.where(F.col("replaced").isNull() | outranks)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self.log.live_commits()
-        return self._without_replaced(self.log.read(live), live)
-
-    def merges(self) -> list[Commit]:
-        """The commits that changed the table, oldest first; compactions are left out."""
-        return [c for c in self.log.commits() if c.number == 0 or not c.is_snapshot]
-
-    def movements(self, merges: Sequence[Commit]) -> DataFrame:
-        """The rows that the given merges put in, with ``sign`` 1, and took out, with -1."""
-        added = self.log.read(merges).select(*self._columns, F.lit(1).alias("sign"))
-        return added.unionByName(self._replaced_by(merges).withColumn("sign", F.lit(-1)))
-
-    def compact(self) -> None:
-        """Fold all merges so far into one snapshot."""
-        self._store_snapshot(self.read(), None)
-
-    def _store_snapshot(self, rows: DataFrame, label: str | None) -> Commit:
-        inserts = rows.withColumn("replaced", F.lit(None).cast(self._values))
-        return self.log.append(inserts, label, snapshot=True, partition_by=self._layout.partition)
-
-    def _possible_matches(self, offered: DataFrame) -> DataFrame:
-        """The current rows in the partitions, and with the key hashes, of the rows on offer."""
-        partition, key_hash = self._layout.partition, F.xxhash64(*self._layout.key)
-        sizes = dict(offered.groupBy(partition).count().collect())
-        hashes = broadcast_if_few(offered.select(key_hash.alias("_hash")), sum(sizes.values()))
-        live = self.log.live_commits()
-        touched = self.log.read(live).where(F.col(partition).isin(list(sizes)))
-        matching = touched.join(hashes, key_hash == F.col("_hash"), "left_semi")
-        return self._without_replaced(matching, live)
-
-    def _without_replaced(self, rows: DataFrame, live: Sequence[Commit]) -> DataFrame:
-        if len(live) > 1:
-            version = [*self._layout.key, "_rank"]
-            gone = self._replaced_by(live).withColumn("_rank", self._rank())
-            rows = rows.withColumn("_rank", self._rank()).join(gone, version, "left_anti")
-        return rows.select(*self._columns)
-
-    def _replaced_by(self, commits: Sequence[Commit]) -> DataFrame:
-        written = self.log.read([commit for commit in commits if not commit.is_snapshot])
-        return written.where(F.col("replaced").isNotNull()).select(*self._layout.key, "replaced.*")
+    def _compact(self, state: _State) -> _State:
+        changes = self._spark.sql(self._latest_changes_sql(state))
+        base = self._spark.sql(self._base_sql(state.sides))
+        sizes = dict(base.groupBy("_year").count().collect())
+        due = {
+            year: 1 - state.sides.get(str(year), 0)
+            for year, n_changes in changes.groupBy("_year").count().collect()
+            if n_changes >= REWRITE_SHARE * sizes.get(year, 0)
+        }
+        is_due = F.col("_year").isin(list(due))
+        if due:
+            side = F.col("_year").isin([year for year in due if due[year]]).cast("int")
+            current = self._spark.sql(self._current_sql(state))
+            self._write_base(current.where(is_due), side, mode="dynamic")
+        version = state.version + 1
+        self._write_changes(changes.where(~is_due), version)
+        sides = state.sides | {str(year): side for year, side in due.items()}
+        return self._commit(replace(state, version=version, sides=sides, changes=[version]))
+
+    def _write_base(self, rows: DataFrame, side: Column, mode: str) -> None:
+        ordered = self._by_day(rows).withColumn("_side", side)
+        writer = ordered.sortWithinPartitions("_side", "_year", self._layout.day).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.parquet(self._base, partitionBy=["_side", "_year"])
+
+    def _write_changes(self, rows: DataFrame, version: int) -> None:
+        folder = files.join(self._changes, f"_slot={version % _SLOTS}")
+        ordered = self._by_day(rows).sortWithinPartitions(self._layout.day)
+        columns = [*self._schema.names, "replaced", "_merge", "_year"]
+        ordered.select(columns).write.mode("overwrite").parquet(folder)
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Few days to a task, and a crowded day over several."""
+        day = self._layout.day
+        ranges = rows.repartitionByRange(day, F.xxhash64(*self._layout.key))
+        return ranges.withColumn("_year", F.year(day))
+
+    def _current_sql(self, state: _State) -> str:
+        base = self._base_sql(state.sides)
+        if not state.changes:
+            return base
+        columns = ", ".join([*self._schema.names, "_year"])
+        return f"""
+            SELECT {columns}
+            FROM ({base}) ANTI JOIN ({self._changes_sql(state.changes)}) USING ({self._identity()})
+            UNION ALL SELECT {columns} FROM ({self._latest_changes_sql(state)})
+        """
+
+    def _base_sql(self, sides: dict[str, int]) -> str:
+        if not sides:
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema]
+            return f"SELECT {', '.join(nulls)}, 0 AS _year WHERE false"
+        wanted = ", ".join(str(2 * int(year) + side) for year, side in sides.items())
+        return f"""
+            SELECT {", ".join(self._schema.names)}, _year
+            FROM {parquet_sql(self._spark, self._base)} WHERE 2 * _year + _side IN ({wanted})
+        """
+
+    def _changes_sql(self, versions: Sequence[int]) -> str:
+        slots = ", ".join(str(version % _SLOTS) for version in versions)
+        return f"SELECT * FROM {parquet_sql(self._spark, self._changes)} WHERE _slot IN ({slots})"
+
+    def _latest_changes_sql(self, state: _State) -> str:
+        age = f"row_number() OVER (PARTITION BY {self._identity()} ORDER BY _merge DESC)"
+        aged = f"SELECT *, {age} AS _age FROM ({self._changes_sql(state.changes)})"
+        return f"SELECT * FROM ({aged}) WHERE _age = 1"
+
+    def _identity(self) -> str:
+        """The key, with the day and year so that filters on those reach the scans."""
+        return ", ".join(dict.fromkeys([*self._layout.key, self._layout.day, "_year"]))
 
     def _rank(self, prefix: str = "") -> Column:
         return F.struct(*[F.col(prefix + name).alias(name) for name in self._layout.rank])
+
+    def _state(self) -> _State:
+        return _State(**(self._state_file.read() or {}))
+
+    def _commit(self, state: _State) -> _State:
+        self._state_file.write(asdict(state))
+        return state

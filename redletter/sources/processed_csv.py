@@ -11,31 +11,56 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from redletter.functions.csv_text import split_records
 from redletter.sources import files
+from redletter.sources.scratch import materialise
 from redletter.sources.tables import require_columns
 
 # Quoted line breaks make a file unsplittable, so parallel reading relies on files of bounded size.
 RECORDS_PER_FILE = 500_000
+MAX_FILE_BYTES = 128 << 20
 
 # Without the second option the reader would swallow NUL characters in quoted fields.
-DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", **DOUBLED_QUOTES}
+_DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", **_DOUBLED_QUOTES}
+_VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV files at ``path`` by ``rows``."""
+def write_csv(rows: DataFrame, path: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
+    """Replace the CSV files at ``path`` by ``rows``.
+
+    The records of a file take at most ``max_file_bytes``, unless one alone is longer. Spark limits
+    files by records only. If that leaves one too large, the rows are written again by classes of
+    length, each with the number of records that fits.
+    """
     flags = {
         field.name: F.when(F.col(field.name), "True").when(~F.col(field.name), "False")
         for field in rows.schema
         if isinstance(field.dataType, BooleanType)
     }
-    rows.withColumns(flags).write.mode("overwrite").options(
-        **_DIALECT,
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(path)
+    rows = rows.withColumns(flags)
+    _write(rows, path, "overwrite", RECORDS_PER_FILE)
+    if _part_files(rows.sparkSession, path).where(F.col("length") > max_file_bytes).isEmpty():
+        return
+
+    text = F.concat_ws("", *rows.columns)
+    longest_form = F.octet_length(text) + F.regexp_count(text, F.lit('"')) + 3 * len(rows.columns)
+    classed = materialise(rows.withColumn("_bits", F.ceil(F.log2(longest_form))), "long-records")
+    for index, (bits,) in enumerate(classed.select("_bits").distinct().collect()):
+        alike = classed.where(F.col("_bits") == bits).drop("_bits")
+        _write(alike, path, "append" if index else "overwrite", max(max_file_bytes >> bits, 1))
+
+
+def copy_csv(spark: SparkSession, source: str, target: str) -> None:
+    """Replace the files at ``target`` by those at ``source``, byte for byte and without parsing."""
+    content = F.col("content")
+    # The text writer ends each value with the line feed that is taken off here.
+    body = F.substr(content, F.lit(1), F.length(content) - 1).cast("string")
+    writer = _part_files(spark, source).select(body).write.mode("overwrite")
+    writer.options(lineSep="\n", maxRecordsPerFile=1).text(target)
+    for name in files.list_names(spark, target):
+        if name.endswith(".txt"):
+            stem = files.join(target, name.removesuffix(".txt"))
+            files.rename(spark, f"{stem}.txt", f"{stem}.csv")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -69,3 +94,12 @@ def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True)
     records = texts.select(F.posexplode(split_records(F.col("value"))).alias("position", "record"))
     return records.where(F.col("position") > 0).select("record")
+
+
+def _write(rows: DataFrame, path: str, mode: str, records_per_file: int) -> None:
+    writer = rows.write.mode(mode).options(**_DIALECT, **_VERBATIM)
+    writer.option("maxRecordsPerFile", records_per_file).csv(path)
+
+
+def _part_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, format="binaryFile")

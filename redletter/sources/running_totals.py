@@ -1,21 +1,23 @@
 """A table of counts that is kept up to date by adding to it."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from redletter.operators.duplicates import keep_last
-from redletter.sources.commit_log import CommitLog
+from redletter.sources.keyed_table import COMPACT_AFTER, KeyedLayout, KeyedTable
+from redletter.sources.scratch import materialise
 
 
 class RunningTotals:
     """Counts per group. An update writes only the groups whose counts it changes.
 
-    ``group`` names the columns of ``schema`` that identify a row, none of them null; the others
-    are the counts. A group whose counts all fall to zero leaves the table.
+    ``group`` names the columns of ``schema`` that identify a row, none of them null and the first
+    a date; the others are the counts. A group whose counts all fall to zero leaves the table.
+
+    Attributes:
+        table: The stored rows, emptied groups included.
     """
 
     def __init__(
@@ -24,37 +26,35 @@ class RunningTotals:
         path: str,
         schema: str,
         group: Sequence[str],
-        compact_after: int = 100,
+        compact_after: int = COMPACT_AFTER,
     ):
-        self.log = CommitLog(spark, path, f"{schema}, _version BIGINT")
+        layout = KeyedLayout(f"{schema}, _update INT", group, ["_update"], True, day=group[0])
+        self.table = KeyedTable(spark, path, layout, compact_after)
+        self._spark = spark
         self._group = list(group)
-        self._counts = [name for name in self.log.columns[:-1] if name not in group]
-        self._compact_after = compact_after
+        self._counts = [name for name in StructType.fromDDL(schema).names if name not in group]
+        self._any_count = " OR ".join(f"{name} != 0" for name in self._counts)
 
     def add(self, amounts: DataFrame, label: str) -> None:
-        """Add ``amounts``, which may be negative and may repeat groups. A label is added once."""
-        if self.log.find(label):
+        """Add ``amounts``, which may be negative and repeat groups, unless ``label`` was last."""
+        version, last_label = self.table.latest_merge()
+        if label == last_label:
             return
-        live = self.log.live_commits()
-        if len(live) > self._compact_after:
-            self.log.append(self._versioned(self.read()), snapshot=True)
-
         sums = [F.sum(name).alias(name) for name in self._counts]
-        totals = amounts.groupBy(*self._group).agg(*sums).where(self._any_count())
-        if live:
-            before = self.read().select(*self._group, F.struct(*self._counts).alias("before"))
+        totals = amounts.groupBy(*self._group).agg(*sums).where(self._any_count)
+        if version >= 0:
+            totals = materialise(totals, "amounts")
+            counts = F.struct(*self._counts).alias("before")
+            before = self.table.on_days_of(totals).select(*self._group, counts)
             totals = totals.join(before, self._group, "left").withColumns(
                 {name: F.col(name) + F.zeroifnull(f"before.{name}") for name in self._counts}
             )
-        self.log.append(self._versioned(totals), label)
+        self.table.merge(totals.withColumn("_update", F.lit(version + 1)), label)
 
     def read(self) -> DataFrame:
-        """The counts as they are now; the result is not affected by later updates."""
-        latest = keep_last(self.log.read(), self._group, ["_version"])
-        return latest.where(self._any_count()).drop("_version")
-
-    def _any_count(self) -> Column:
-        return reduce(or_, [F.col(name) != 0 for name in self._counts])
+        """The counts as they are now; the result is not affected by the next updates."""
+        return self._spark.sql(self.query())
 
-    def _versioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_version", F.lit(self.log.next_number()).cast("bigint"))
+    def query(self) -> str:
+        """SQL for the counts as they are now."""
+        return f"SELECT * EXCEPT (_update) FROM ({self.table.query()}) WHERE {self._any_count}"

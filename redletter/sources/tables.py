@@ -26,6 +26,11 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def parquet_sql(spark: SparkSession, path: str) -> str:
+    """How SQL text names the Parquet files at a path, in any session."""
+    return "parquet.`" + files.absolute(spark, path).replace("`", "``") + "`"
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000
 ) -> DataFrame:

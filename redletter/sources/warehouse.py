@@ -1,20 +1,32 @@
-"""The warehouse: Parquet tables of a lake that can be queried by name."""
+"""The warehouse: tables and views of a lake that can be queried by name.
 
-from collections.abc import Sequence
+Tables that must agree with each other form a group, kept in ``warehouse/<group>``. A group has two
+sides. A load writes and checks the side that nobody reads, and one write of the group's state then
+switches all its tables. The other side serves the readers that are still running.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redletter.sources import files
 from redletter.sources.lake import CATALOG, WAREHOUSE, Lake
+from redletter.sources.state_file import StateFile
 from redletter.sources.tables import literal_rows
 
 # The threads of a session share one current database.
 _CURRENT_DATABASE = Lock()
 
+_NOTHING_LOADED = {"side": "b", "tables": {}, "views": {}}
+
+
+class LoadError(RuntimeError):
+    """The loaded tables do not match their source or each other."""
+
 
 class Warehouse:
     """The catalog database of a lake. Dropping it or its tables leaves the lake's files alone."""
@@ -27,34 +39,41 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, lake: Lake) -> "Warehouse":
-        """Name the tables that an earlier application published, for catalogs that forget them."""
+        """Name everything as it was last published, by this application or by another."""
         files.require(spark, lake.published_path(WAREHOUSE), "warehouse")
         warehouse = cls(spark, lake)
-        published = files.list_names(spark, lake.published_path(WAREHOUSE))
-        for name in set(published) - set(warehouse.table_names()):
-            warehouse._point(name, lake.published_path(WAREHOUSE, name))
+        for group in files.list_names(spark, lake.published_path(WAREHOUSE)):
+            warehouse._register(group, warehouse._state(group).read() or _NOTHING_LOADED)
         return warehouse
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table's new rows to the warehouse zone and return them as stored."""
-        return self._lake.write(rows, WAREHOUSE, name)
-
-    def publish(self, staged: dict[str, DataFrame]) -> None:
-        """Make staged tables answer to their names, and copy them to the lake's store.
+    def replace(
+        self,
+        group: str,
+        tables: Mapping[str, DataFrame],
+        check: Callable[[Mapping[str, DataFrame]], None] | None = None,
+    ) -> dict[str, int]:
+        """Replace a group by ``tables`` and return their numbers of rows.
 
-        While the published copies are being replaced, the names lead to the staged ones.
+        Each stored table must have the rows that were read for it, and all are passed to ``check``,
+        which may raise. Whatever fails before the switch, readers keep the old tables.
         """
+        before = self._state(group).read() or _NOTHING_LOADED
+        side = "a" if before["side"] == "b" else "b"
+        staged, sizes = {}, {}
+        for name, rows in tables.items():
+            staged[name], sizes[name] = self._stage(files.join(group, side, name), rows)
+        if check:
+            check(staged)
         for name, rows in staged.items():
-            self._point(name, self._lake.path(WAREHOUSE, name), rows.schema)
-        if self._lake.has_store:
-            for name, rows in staged.items():
-                self._lake.publish(rows, WAREHOUSE, name)
-                self._point(name, self._lake.published_path(WAREHOUSE, name), rows.schema)
+            self._lake.publish(rows, WAREHOUSE, files.join(group, side, name))
+        schemas = {name: rows.schema.jsonValue() for name, rows in staged.items()}
+        self._switch(group, before, {"side": side, "tables": schemas, "views": {}})
+        return sizes
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Stage and publish one table, and return it as read by name."""
-        self.publish({name: self.stage(name, rows)})
-        return self.table(name)
+    def replace_by_views(self, group: str, views: Mapping[str, str]) -> None:
+        """Replace a group by views, each given as SQL over files that a job has finished."""
+        before = self._state(group).read() or _NOTHING_LOADED
+        self._switch(group, before, before | {"tables": {}, "views": dict(views)})
 
     def table(self, name: str) -> DataFrame:
         """Scan a table."""
@@ -67,9 +86,7 @@ class Warehouse:
 
     def row_counts(self) -> DataFrame:
         """Each ``table_name`` with the ``row_count`` of the stored table."""
-        counts = [
-            self.table(name).agg(F.lit(name), F.count("*")) for name in self.table_names()
-        ]
+        counts = [self.table(name).agg(F.lit(name), F.count("*")) for name in self.table_names()]
         none = literal_rows(self._spark, [], "table_name STRING, row_count BIGINT")
         return reduce(DataFrame.union, counts, none)
 
@@ -84,10 +101,43 @@ class Warehouse:
             finally:
                 catalog.setCurrentDatabase(previous)
 
-    def _point(self, name: str, path: str, schema: StructType | None = None) -> None:
-        self._spark.sql(f"DROP TABLE IF EXISTS {self._full_name(name)}")
-        location = files.absolute(self._spark, path)
-        self._spark.catalog.createTable(self._full_name(name), location, "parquet", schema)
+    def _stage(self, folder: str, rows: DataFrame) -> tuple[DataFrame, int]:
+        read = Observation()
+        staged = self._lake.write(rows.observe(read, F.count("*").alias("rows")), WAREHOUSE, folder)
+        rows_read, rows_stored = read.get.get("rows", 0), staged.count()
+        if rows_stored != rows_read:
+            raise LoadError(f"{folder} holds {rows_stored} rows, but {rows_read} were read")
+        return staged, rows_stored
+
+    def _switch(self, group: str, before: dict, after: dict) -> None:
+        self._state(group).write(after)
+        self._register(group, after)
+        for name in {*before["tables"], *before["views"]} - {*after["tables"], *after["views"]}:
+            self._drop(name)
+
+    def _register(self, group: str, state: dict) -> None:
+        for name, schema in state["tables"].items():
+            folder = self._lake.published_path(WAREHOUSE, group, state["side"], name)
+            self._drop(name)
+            self._spark.catalog.createTable(
+                self._full_name(name),
+                files.absolute(self._spark, folder),
+                "parquet",
+                StructType.fromJson(schema),
+            )
+        for name, query in state["views"].items():
+            self._drop(name, unless="VIEW")
+            self._spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(name)} AS {query}")
+
+    def _drop(self, name: str, unless: str | None = None) -> None:
+        catalog, full_name = self._spark.catalog, self._full_name(name)
+        if catalog.tableExists(full_name):
+            kind = "VIEW" if catalog.getTable(full_name).tableType == "VIEW" else "TABLE"
+            if kind != unless:
+                self._spark.sql(f"DROP {kind} {full_name}")
+
+    def _state(self, group: str) -> StateFile:
+        return StateFile(self._spark, self._lake.published_path(WAREHOUSE, group))
 
     def _full_name(self, name: str) -> str:
         return f"`{self._lake.database}`.`{name}`"

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from redletter.jobs.append import cleaned_layout, cleaned_with_raw_key
-from redletter.jobs.live_summary import LiveSummary
+from redletter.jobs.live_summary import LiveSummary, calendar_view
 from redletter.model import CLEANED_COLUMNS, CLEANED_TABLE, EVENTS_SCHEMA, SUMMARY_TABLE
 from redletter.sources.keyed_table import KeyedTable
 from redletter.sources.lake import LIVE, Lake
 from redletter.sources.tables import stream_parquet
+from redletter.sources.warehouse import Warehouse
 from redletter.streaming.runner import start_stream
 
 
@@ -36,10 +37,13 @@ class LiveCalendar:
         return start_stream(stream, self.absorb, self._lake, "cleaning", interval)
 
     def absorb(self, raw: DataFrame, label: str) -> None:
-        """Merge one batch of raw rows; a replaced row takes its count out of the summary."""
+        """Merge and publish one batch; a replaced row takes its count out of the summary."""
         self._table.merge(cleaned_with_raw_key(raw), label)
         if self._summarise:
-            self.summary.refresh()
+            views = self.summary.views("streamed_calendar", "streamed_summary")
+        else:
+            views = {"streamed_calendar": calendar_view(self._table.query())}
+        Warehouse(self._spark, self._lake).replace_by_views("streamed", views)
 
     def read(self) -> DataFrame:
         """The cleaned rows with their ``row_no``."""

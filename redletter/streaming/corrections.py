@@ -11,17 +11,18 @@ from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.lake import LIVE, Lake
 from redletter.sources.running_totals import RunningTotals
 from redletter.sources.tables import stream_parquet
+from redletter.sources.warehouse import Warehouse
 from redletter.streaming.runner import start_stream
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
 _DAILY_SCHEMA = "day DATE, n_messages BIGINT, n_changes BIGINT, n_invalid BIGINT, n_late BIGINT"
 _SEEN_CHANGES = KeyedLayout(
-    schema="change_id BIGINT, day DATE, invalid BOOLEAN, late BOOLEAN, month DATE",
+    schema="change_id BIGINT, day DATE, invalid BOOLEAN, late BOOLEAN",
     key=("change_id",),
     rank=("day",),
     keep_highest=False,
-    partition="month",
+    day="day",
 )
 
 
@@ -40,14 +41,22 @@ class CorrectionStream:
     def follow(self, source: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream of the feed at ``source``."""
         stream = stream_parquet(self._spark, source, CHANGES_SCHEMA)
-        return start_stream(stream, self.calendar.apply, self._lake, "corrections", interval)
+        return start_stream(stream, self._absorb, self._lake, "corrections", interval)
+
+    def start_from(self, raw: DataFrame) -> None:
+        """Store the entries that the corrections apply to, unless that has been done."""
+        self.calendar.start_from(raw)
+
+    def _absorb(self, feed: DataFrame, label: str) -> None:
+        self.calendar.apply(feed, label)
+        self.calendar.publish()
 
 
 class FeedMonitor:
     """Daily counts of the feed's messages, distinct changes, invalid changes and late changes.
 
     A message counts on the day of its change however late it comes. Its copies share that day, so
-    finding redeliveries needs only the months that a batch touches.
+    finding redeliveries needs only the days that a batch touches.
     """
 
     def __init__(self, spark: SparkSession, lake: Lake):
@@ -69,9 +78,8 @@ class FeedMonitor:
             day.alias("day"),
             fault_of(feed).isNotNull().alias("invalid"),
             (delay_seconds() > LATE_AFTER_SECONDS).alias("late"),
-            F.trunc(day, "month").alias("month"),
         )
-        first_seen = self._seen.log.read([self._seen.merge(messages, label)])
+        first_seen = self._seen.movements(after=self._seen.merge(messages, label) - 1)
         changes = first_seen.groupBy("day").agg(
             F.count("*").alias("n_changes"),
             F.count_if("invalid").alias("n_invalid"),
@@ -79,6 +87,8 @@ class FeedMonitor:
         )
         volume = messages.groupBy("day").agg(F.count("*").alias("n_messages"))
         self._daily.add(volume.unionByName(changes, allowMissingColumns=True).fillna(0), label)
+        views = {"feed_quality": self._daily.query()}
+        Warehouse(self._spark, self._lake).replace_by_views("feed", views)
 
     def read(self) -> DataFrame:
         """One row per day."""

@@ -8,9 +8,10 @@ from redletter.model import FILES_SCHEMA, RECORDS_SCHEMA
 from redletter.operators.cleaning import all_present
 from redletter.plans.calendar import RULES
 from redletter.plans.deliveries import CheckedFiles
-from redletter.sources.commit_log import CommitLog
+from redletter.sources.batch_table import BatchTable
 from redletter.sources.lake import LIVE, QUARANTINE, Lake
 from redletter.sources.tables import stream_parquet
+from redletter.sources.warehouse import Warehouse
 from redletter.streaming.runner import start_stream
 
 _LEDGER_SCHEMA = (
@@ -30,9 +31,10 @@ class FileLanding:
     def __init__(self, spark: SparkSession, lake: Lake):
         self._spark = spark
         self._lake = lake
-        self.records = CommitLog(spark, lake.path(LIVE, "raw_records"), RECORDS_SCHEMA)
-        self.ledger = CommitLog(spark, lake.path(LIVE, "landed_files"), _LEDGER_SCHEMA)
-        self.rejected = CommitLog(
+        self._is_published = False
+        self.records = BatchTable(spark, lake.path(LIVE, "raw_records"), RECORDS_SCHEMA)
+        self.ledger = BatchTable(spark, lake.path(LIVE, "landed_files"), _LEDGER_SCHEMA)
+        self.rejected = BatchTable(
             spark, lake.path(QUARANTINE, "streamed_files"), f"{FILES_SCHEMA}, reason STRING"
         )
 
@@ -44,11 +46,15 @@ class FileLanding:
     def land(self, files: DataFrame, label: str) -> None:
         """Write one batch. The ledger is counted from what was stored, not from what was meant."""
         checked = CheckedFiles(files)
-        self.rejected.append(checked.rejected(), label)
-        landed = self.records.read([self.records.append(checked.records(), label)])
+        self.rejected.write(checked.rejected(), label)
+        landed = self.records.write(checked.records(), label)
         counts = landed.groupBy("file_id").agg(
             F.count("*").alias("n_landed"),
             F.count_if(all_present(landed, RULES.required)).alias("n_complete"),
         )
         lines = checked.report.join(counts, "file_id", "left").fillna(0, ["n_landed", "n_complete"])
-        self.ledger.append(lines, label)
+        self.ledger.write(lines, label)
+        if not self._is_published:
+            views = {"landed_records": self.records.query(), "landed_files": self.ledger.query()}
+            Warehouse(self._spark, self._lake).replace_by_views("landed", views)
+            self._is_published = True

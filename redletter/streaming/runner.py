@@ -20,7 +20,7 @@ def start_stream(
     """Pass each batch and its label to ``write_batch``, resuming from the checkpoint of ``name``.
 
     After a stop Spark repeats the unfinished batch with the same rows and so the same label. Tables
-    ignore a label that they have committed, which makes every batch count exactly once. Without an
+    ignore or replace a label that they have, which makes every batch count exactly once. Without an
     ``interval``, such as ``"1 minute"``, the stream ends when it has caught up.
     """
 

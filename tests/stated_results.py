@@ -41,6 +41,7 @@ STATED_RESULTS = {
     corrections.refresh_diff: corrections_sql.DIFFERENCES,
     corrections.calendar_history: corrections_sql.VERSIONS,
     corrections.calendar_as_of: corrections_sql.VERSIONS_AT_MID_YEAR,
+    corrections.updates_to_reports: corrections_sql.REPORTS_AFTER_UPDATES,
     dashboards.summary_cube: dashboards_sql.SUBTOTALS,
     dashboards.monthly_trend: dashboards_sql.MONTHLY_SERIES,
     dashboards.place_year_crosstab: dashboards_sql.TYPES_PER_PLACE_AND_YEAR,

@@ -5,11 +5,19 @@ from pathlib import Path
 import pytest
 
 from redletter import cli
+from redletter.jobs import side_tables
+from redletter.model import FILES_SCHEMA
+from redletter.queries import corrections_sql
+from redletter.queries.cleaning_sql import REJECTED_ROWS
+from redletter.queries.dashboards_sql import DAILY_TABLE
+from redletter.queries.deliveries_sql import APPENDED_ROWS
 from redletter.queries.index import all_queries
 from redletter.queries.inputs import CHANGES, EVENTS, FILES
+from redletter.queries.streams_sql import DAILY_FEED_QUALITY
 from redletter.queries.warehouse_sql import TOTALS_BY_YEAR
+from redletter.sources.lake import Lake
 from redletter.sources.tables import table_path
-from tests.support import assert_matches_sql
+from tests.support import HEADER, assert_matches_sql, physical_plan, write_table
 
 
 @pytest.fixture(autouse=True)
@@ -41,19 +49,72 @@ def test_the_steps_run_one_by_one_and_a_new_catalog_answers_sql(spark, run, root
 
 
 @pytest.mark.parametrize(
-    ("command", "table"),
+    ("command", "question", "answer"),
     [
-        (f"append --source {FILES}", "live/appended_calendar"),
-        (f"correct --start {EVENTS} --source {CHANGES}", "live/entries_summary"),
-        (f"stream feed-quality --source {CHANGES}", "live/feed_quality"),
-        (f"quarantine --source {EVENTS}", "quarantine/rejected_rows"),
-        (f"history --source {EVENTS} --feed {CHANGES}", "processed/calendar_history"),
-        (f"date-dimension --source {EVENTS}", "warehouse/date_dimension"),
+        (
+            f"append --start {EVENTS} --source {FILES}",
+            "SELECT file_id, record_no FROM appended_calendar WHERE file_id IS NOT NULL",
+            f"SELECT file_id, record_no FROM ({APPENDED_ROWS})",
+        ),
+        (
+            f"correct --start {EVENTS} --source {CHANGES}",
+            "SELECT sum(holiday_count) AS n FROM corrected_summary",
+            f"SELECT count(*) AS n FROM ({corrections_sql.CORRECTED_ENTRIES})",
+        ),
+        (
+            f"stream corrections --start {EVENTS} --source {CHANGES}",
+            "SELECT date, transferred FROM corrected_calendar",
+            f"SELECT date, transferred FROM ({corrections_sql.CORRECTED_ENTRIES})",
+        ),
+        (
+            f"update --start {EVENTS} --files {FILES} --feed {CHANGES}",
+            "SELECT date, transferred FROM holidays_cleaned",
+            f"SELECT date, transferred FROM ({corrections_sql.UPDATED_ENTRIES})",
+        ),
+        (f"stream feed-quality --source {CHANGES}", "TABLE feed_quality", DAILY_FEED_QUALITY),
+        (f"date-dimension --source {EVENTS}", "TABLE date_dimension", DAILY_TABLE),
     ],
+    ids=["append", "correct", "stream corrections", "update", "feed quality", "date dimension"],
 )
-def test_a_job_writes_its_table(run, root, command, table):
+def test_sql_in_a_new_catalog_sees_what_a_job_stored(
+    spark, run, root, lake, data_dirs, command, question, answer
+):
     assert run(*command.split()) == 0
-    assert any((root / table).rglob("*.parquet"))
+    spark.sql(f"DROP DATABASE {lake.database} CASCADE")
+    assert run("sql", question, "--output", str(root / "answer")) == 0
+    assert_matches_sql(spark.read.parquet(str(root / "answer")), answer, data_dirs["given"])
+
+
+def test_appended_files_keep_their_extra_columns(spark, run, tmp_path):
+    delivered = [(1, "a.csv", None, f"{HEADER},desk\n2020-1-1,a,b,c,d,0,seven")]
+    assert run("append", "--source", write_table(tmp_path / "files", delivered, FILES_SCHEMA)) == 0
+    assert run("sql", "TABLE appended_calendar", "--output", str(tmp_path / "answer")) == 0
+    assert spark.read.parquet(str(tmp_path / "answer")).first().extras == {"desk": "seven"}
+
+
+def test_rejected_rows_are_stored(spark, run, root, data_dirs):
+    assert run("quarantine", "--source", EVENTS) == 0
+    stored = spark.read.parquet(str(root / "quarantine" / "rejected_rows"))
+    assert_matches_sql(stored, REJECTED_ROWS, data_dirs["given"])
+
+
+def test_a_moment_is_recalled_by_a_filtered_scan_of_the_stored_history(spark, run, root, data_dirs):
+    recall = ["as-of", "--moment", corrections_sql.MID_YEAR, "--output", str(root / "then")]
+    assert run(*recall) == 1
+    assert [run("history", "--source", EVENTS, "--feed", CHANGES), run(*recall)] == [0, 0]
+    then = spark.read.parquet(str(root / "then"))
+    assert_matches_sql(then, corrections_sql.VERSIONS_AT_MID_YEAR, data_dirs["given"])
+    plan = physical_plan(side_tables.recall(spark, Lake(str(root)), "2025-03-01"))
+    assert "PushedFilters: [Or(IsNull(valid_from),LessThanOrEqual(valid_from" in plan
+
+
+def test_every_report_is_printed_whole(run, tmp_path, capsys):
+    records = [f"2020-3-1,kind {n},Local,Ash,day {n},0" for n in range(150)]
+    (tmp_path / "many.csv").write_text("\n".join([HEADER, *records]))
+    assert run("run", "--source", str(tmp_path / "many.csv"), "--format", "csv") == 0
+    lines = [" ".join(line.split()) for line in capsys.readouterr().out.splitlines()]
+    assert {f"1 Kind {n}" for n in range(150)} < set(lines)
+    assert lines[-2:] == ["top_months", "150 March"]
 
 
 def test_a_query_shows_its_result(data_dirs, capsys):

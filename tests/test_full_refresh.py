@@ -1,19 +1,26 @@
 """Ingest, ETL and the warehouse load, alone, together and from the command line."""
 
-import json
 from collections import Counter
+from dataclasses import replace
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 
 from redletter.jobs import etl, full_refresh, ingest, load, single_step
-from redletter.model import CLEANED_COLUMNS, CLEANED_TABLE, EVENTS_SCHEMA, SUMMARY_TABLE
-from redletter.plans import deliveries, reports
+from redletter.model import (
+    CLEANED_COLUMNS,
+    CLEANED_TABLE,
+    EVENTS_SCHEMA,
+    EXTRA_COLUMNS_TABLE,
+    SUMMARY_TABLE,
+)
+from redletter.plans import calendar, deliveries, reports
 from redletter.queries.deliveries_sql import RECORDS
 from redletter.queries.inputs import delivered_files
-from redletter.sources import processed_csv
-from redletter.sources.lake import PROCESSED, QUARANTINE, RAW
+from redletter.sources import csv_files, processed_csv
+from redletter.sources.lake import PROCESSED, QUARANTINE, RAW, Lake
 from redletter.sources.warehouse import Warehouse
 from tests.support import HEADER, assert_matches_sql, bag, frame, tuples, write_table
 
@@ -55,9 +62,9 @@ def is_untouched(lake):
     return not Path(lake.root).exists() and not Path(lake.store).exists()
 
 
-@pytest.mark.parametrize("source_format", ["csv", "large-csv"])
-def test_a_dirty_file_is_cleaned_audited_and_published(spark, source, lake, source_format):
-    ingest.run(spark, source, lake, source_format)
+@pytest.mark.parametrize("piece_bytes", [csv_files.PIECE_BYTES, 100])
+def test_a_dirty_file_is_cleaned_audited_and_published(spark, source, lake, piece_bytes):
+    ingest.run(spark, csv_files.read_as_deliveries(spark, source, piece_bytes), lake)
     processed = etl.run(spark, lake)
 
     new_year = (date(2021, 1, 1), "Holiday", "National", "Norland", "New Year", False)
@@ -114,13 +121,15 @@ def test_extra_columns_reach_the_warehouse_and_bad_files_are_set_aside(spark, tm
         (tmp_path / name).write_bytes(content)
     full_refresh.run(spark, str(tmp_path), lake, "csv")
 
-    cleaned = Warehouse(spark, lake).table(CLEANED_TABLE)
-    extras = ["unnamed", "Year_2", "desk_no", "remarks"]
-    assert cleaned.columns == [*CLEANED_COLUMNS, *extras]
-    assert sorted(tuples(cleaned.select("description", *extras))) == [
-        ("One", "x", "MMXX", None, "hi"),
-        ("Two", None, None, " 7,\n8", None),
-    ]
+    warehouse = Warehouse(spark, lake)
+    cleaned = warehouse.table(CLEANED_TABLE)
+    assert cleaned.columns == [*CLEANED_COLUMNS, "extras"]
+    assert dict(tuples(cleaned.select("description", "extras"))) == {
+        "One": {"remarks": "hi", "Year": "MMXX", "Unnamed: 8": "x"},
+        "Two": {"desk no.": " 7,\n8"},
+    }
+    names = ["remarks", "Year", "Unnamed: 8", "desk no."]
+    assert sorted(tuples(warehouse.table(EXTRA_COLUMNS_TABLE))) == list(enumerate(names, start=1))
     rejected = spark.read.parquet(lake.path(QUARANTINE, etl.REJECTED_FILES))
     assert sorted(tuples(rejected.select("reason", "content"))) == [
         ("bad_encoding", contents["3.csv"]),
@@ -128,13 +137,61 @@ def test_extra_columns_reach_the_warehouse_and_bad_files_are_set_aside(spark, tm
     ]
 
 
-def test_extra_columns_beyond_the_width_limit_are_kept_as_json(spark):
-    contents = [f"{HEADER},a\n1,2,3,4,5,6,x", f"b,{HEADER},a\ny,1,2,3,4,5,6,z"]
-    files = frame(spark, enumerate(contents), "file_id BIGINT, content STRING")
-    checked = deliveries.CheckedFiles(files)
-    first, second = sorted(checked.records(checked.extra_columns(max_columns=1)).collect())
-    assert (first.a, first.other_columns, second.a) == ("x", None, "z")
-    assert json.loads(second.other_columns) == [{"name": "b", "value": "y"}]
+def test_any_number_of_extra_columns_has_one_form_and_repeats_stay_apart(spark, tmp_path, lake):
+    wide = {f"c{n}": "NA" if n % 100 == 1 else str(n) for n in range(250)}
+    header = ",".join([HEADER, "note,note,type,note.1,NA,year,file_id", *wide, "absent"])
+    record = ",".join(["2020-1-1,a,b,c,d,0", "x,y,z,w,v,1999,7", *wide.values()])
+    (tmp_path / "b.txt").write_text(f"{header}\n{record}")
+    full_refresh.run(spark, str(tmp_path / "b.txt"), lake, "csv")
+
+    expected = {"note": "x", "note.2": "y", "type.1": "z", "note.1": "w", "NA": "v", "file_id": "7"}
+    expected |= {name: None if value == "NA" else value for name, value in wide.items()}
+    found = load.extra_values(Warehouse(spark, lake)).orderBy("position")
+    assert tuples(found.select("column_name", "value")) == [*expected.items(), ("absent", None)]
+
+    full_refresh.run(spark, frame(spark, [ONE_ROW], EVENTS_SCHEMA), lake)
+    assert Warehouse(spark, lake).table_names() == [CLEANED_TABLE, SUMMARY_TABLE]
+
+
+def test_a_table_of_rows_keeps_its_extra_columns_in_the_same_form(spark, lake):
+    rows = frame(spark, [(*ONE_ROW, 5, "NA")], f"{EVENTS_SCHEMA}, `a.b` INT, note STRING")
+    full_refresh.run(spark, rows, lake)
+    assert Warehouse(spark, lake).table(CLEANED_TABLE).first().extras == {"a.b": "5"}
+
+
+@pytest.mark.parametrize("piece_bytes", [csv_files.PIECE_BYTES, 50])
+def test_every_file_is_loaded_or_set_aside_whatever_its_name_and_size(
+    spark, tmp_path, lake, piece_bytes
+):
+    def records(name):
+        return "".join(f'2020-1-{n},a,b,c,"{name}\r\n""{n}""",True\r\n' for n in range(1, 10))
+
+    # The faults in these files are made up for the test.
+    files = {
+        "2/b.txt": (f"\ufeff\n{HEADER}\r\n{records('one')}".encode(), "ok", 9, 9),
+        "10/_c [1]%20.csv": (f"{HEADER}\n{records('one')}{records('é')}".encode(), "ok", 18, 9),
+        ".hidden": (f'{HEADER}\n{records("x")}1,"open\n{"2," * 99}'.encode(), "open_quote", 0, 0),
+        "d.csv.gz": (f"{HEADER}\n{records('y')}".encode() + b"\x8b\n", "bad_encoding", 0, 0),
+        "e": (f"{HEADER}\n{records('z')},,,,,,\n{records('w')}".encode(), "long_record", 0, 0),
+        "f.csv": (b"", "empty", 0, 0),
+    }
+    for name, (content, *_) in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    source = csv_files.read_as_deliveries(spark, str(tmp_path), piece_bytes)
+    full_refresh.run(spark, source, lake, account_files=True)
+
+    columns = ["file_path", "n_bytes", "sha256", "status", "n_records", "n_loaded"]
+    assert set(tuples(etl.file_accounts(spark, lake).select(columns))) == {
+        (name, len(content), sha256(content).hexdigest(), *account)
+        for name, (content, *account) in files.items()
+    }
+    loaded = Warehouse(spark, lake).table(CLEANED_TABLE).select("description", "transferred")
+    assert bag(loaded) == {(f'{s}\r\n"{n}"', True): 1 for s in ("One", "É") for n in range(1, 10)}
+    set_aside = spark.read.parquet(lake.path(QUARANTINE, etl.REJECTED_FILES))
+    pieces = set_aside.where("file_path = 'e'").orderBy("piece_no").collect()
+    assert b"".join(piece.content for piece in pieces) == files["e"][0]
+    assert (len(pieces) > 1) == (piece_bytes == 50)
 
 
 def test_spreading_large_files_does_not_change_their_records(spark, data_dirs):
@@ -146,6 +203,9 @@ def test_spreading_large_files_does_not_change_their_records(spark, data_dirs):
 def test_jobs_fail_before_any_write_if_their_input_is_missing(spark, tmp_path, lake):
     with pytest.raises(FileNotFoundError):
         ingest.run(spark, str(tmp_path / "absent"), lake)
+    (tmp_path / "inbox" / "only a folder").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="holds no file"):
+        ingest.run(spark, str(tmp_path / "inbox"), lake, "csv")
     with pytest.raises(FileNotFoundError):
         etl.run(spark, lake)
     narrow = write_table(tmp_path / "narrow.parquet", [(1, "2020-1-1")], "row_no INT, date STRING")
@@ -179,15 +239,45 @@ def test_a_failed_run_stops_leaves_the_warehouse_and_is_repaired_by_the_next(
     assert bag(full_refresh.step_log(spark, lake).select("passed")) == {(True,): 7, (False,): 1}
 
 
-def test_tables_that_disagree_are_not_published(spark, tmp_path, lake):
+@pytest.mark.parametrize("with_store", [True, False])
+def test_a_load_that_fails_leaves_the_old_tables_for_every_catalog(
+    spark, tmp_path, monkeypatch, lake, with_store
+):
+    lake = lake if with_store else replace(lake, store=None)
     raw = write_table(tmp_path / "raw.parquet", [ONE_ROW], EVENTS_SCHEMA)
     processed = etl.run(spark, lake, raw)
     warehouse = load.load_tables(spark, lake)
-    doubled = processed.cleaned.union(processed.cleaned)
+
+    def assert_sizes(n_rows):
+        question = "SELECT count(*), (SELECT sum(holiday_count) FROM holidays_summary) FROM "
+        assert tuples(warehouse.sql(question + CLEANED_TABLE)) == [(n_rows, n_rows)]
+        spark.sql(f"DROP DATABASE {lake.database} CASCADE")
+        reopened = Warehouse.open(spark, lake)
+        assert tuples(reopened.sql(question + CLEANED_TABLE)) == [(n_rows, n_rows)]
+
+    doubled = spark.createDataFrame(processed.cleaned.collect() * 2, processed.cleaned.schema)
     processed_csv.write_csv(doubled, lake.path(PROCESSED, CLEANED_TABLE))
     with pytest.raises(load.LoadError):
         load.load_tables(spark, lake)
-    assert warehouse.table(CLEANED_TABLE).count() == 1
+    assert_sizes(1)
+
+    processed_csv.write_csv(calendar.summarise(doubled), lake.path(PROCESSED, SUMMARY_TABLE))
+    for step in ("write", "publish"):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+            patch.setattr(Lake, step, dying_at_the_summary(getattr(Lake, step)))
+            load.load_tables(spark, lake)
+        assert_sizes(1)
+    load.load_tables(spark, lake)
+    assert_sizes(2)
+
+
+def dying_at_the_summary(method):
+    def unless_summary(lake, rows, zone, table):
+        if table.endswith(SUMMARY_TABLE):
+            raise OSError("stopped on purpose")
+        return method(lake, rows, zone, table)
+
+    return unless_summary
 
 
 def test_a_single_step_reports_removed_and_remaining_rows(spark, lake):

@@ -1,5 +1,6 @@
 """Appends, corrections and streams end where a full refresh ends, despite stops and disorder."""
 
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
@@ -7,15 +8,25 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from redletter.jobs.append import GrowingCalendar
 from redletter.jobs.corrections import CorrectedCalendar
-from redletter.model import CHANGES_SCHEMA, EVENTS_SCHEMA, RAW_COLUMNS
+from redletter.jobs.updates import UpdatedWarehouse
+from redletter.model import CHANGES_SCHEMA, CLEANED_TABLE, EVENTS_SCHEMA, RAW_COLUMNS, SUMMARY_TABLE
 from redletter.plans import calendar, corrections, deliveries
-from redletter.queries import cleaning_sql, corrections_sql, deliveries_sql, streams_sql
+from redletter.queries import (
+    cleaning_sql,
+    corrections_sql,
+    deliveries_sql,
+    streams_sql,
+    warehouse_sql,
+)
 from redletter.queries.inputs import CHANGES, EVENTS, FILES, change_feed, delivered_files, raw_rows
 from redletter.sources import files
+from redletter.sources.keyed_table import KeyedTable
+from redletter.sources.warehouse import Warehouse
 from redletter.streaming.cleaning import LiveCalendar
 from redletter.streaming.corrections import CorrectionStream, FeedMonitor
 from redletter.streaming.landing import FileLanding
@@ -33,15 +44,23 @@ def odd(data_dirs):
 @contextmanager
 def stopping_before_commit(table, error):
     """Expect ``error`` from a job that dies between writing to a table and committing to it."""
-    create_marker = files.create_marker
+    write_text, write_parquet = files.write_text, DataFrameWriter.parquet
 
-    def unless_table(spark, path):
-        if f"/{table}/" in path:
+    def stop_at(path):
+        if path.endswith(f"/{table}") or re.search(f"/{table}/(state-|batch=)", path):
             raise OSError("stopped on purpose")
-        create_marker(spark, path)
+
+    def text_unless_table(spark, path, text):
+        stop_at(path)
+        write_text(spark, path, text)
+
+    def parquet_unless_table(writer, path, **options):
+        stop_at(path)
+        write_parquet(writer, path, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="stopped on purpose"):
-        patch.setattr(files, "create_marker", unless_table)
+        patch.setattr(files, "write_text", text_unless_table)
+        patch.setattr(DataFrameWriter, "parquet", parquet_unless_table)
         yield
 
 
@@ -95,21 +114,48 @@ def test_corrections_can_be_applied_newest_first_and_again(spark, odd, lake):
     assert_matches_sql(stored.invalid.read().select(*feed.columns), invalid, odd)
 
 
-def test_a_summary_refresh_writes_only_touched_months(spark, lake):
+@pytest.mark.parametrize("far_behind", [False, True])
+def test_a_summary_refresh_writes_only_touched_months(spark, monkeypatch, lake, far_behind):
     rows = [(month, f"2020-{month}-1", "Event", "Local", "Ash", "Fair", "0") for month in (1, 2, 3)]
     cancellation = (1, "delete", NOON, NOON, "2020-02-01", None, None, "ash ", "FAIR", None)
     stored = CorrectedCalendar(spark, lake)
     stored.start_from(frame(spark, rows, EVENTS_SCHEMA))
     stored.summary.refresh()
     stored.apply(frame(spark, [cancellation], CHANGES_SCHEMA))
-    stored.summary.refresh()
+    with monkeypatch.context() as patch:
+        if far_behind:
+            patch.setattr(KeyedTable, "movements", lambda *_: None)
+        stored.summary.refresh()
     stored.summary.refresh()
 
-    log = stored.summary.totals.log
-    assert tuples(log.read(log.commits()[1:]).select("month")) == [(2,)]
+    written = stored.summary.totals.table.movements(after=0).where("sign = 1")
+    assert tuples(written.select("month")) == [(2,)]
     assert bag(stored.summary.read().select("month", "holiday_count")) == {(1, 1): 1, (3, 1): 1}
 
 
+def test_files_and_corrections_reach_the_warehouse_in_any_order_and_all_at_once(spark, odd, lake):
+    delivered, feed = delivered_files(spark, odd), change_feed(spark, odd)
+    updated = UpdatedWarehouse(spark, lake)
+    updated.start_from(raw_rows(spark, odd))
+    updated.load(delivered.where("file_id < 80"), feed.where("change_id > 300"))
+
+    def in_a_new_catalog():
+        spark.sql(f"DROP DATABASE {lake.database} CASCADE")
+        return map(Warehouse.open(spark, lake).table, (CLEANED_TABLE, SUMMARY_TABLE))
+
+    before = list(map(bag, in_a_new_catalog()))
+    with stopping_before_commit("entries_summary", OSError):
+        updated.load(feed=feed)
+    assert list(map(bag, in_a_new_catalog())) == before
+
+    updated.load(delivered, feed)
+    cleaned, summary = in_a_new_catalog()
+    entries = corrections_sql.UPDATED_ENTRIES
+    assert_matches_sql(cleaned, warehouse_sql.loaded_rows_of(entries), odd)
+    counts = cleaning_sql.summary_of(f"({entries})")
+    assert_matches_sql(summary, warehouse_sql.loaded_rows_of(counts, ("type", "locale")), odd)
+
+
 def test_history_reproduces_the_calendar_of_a_past_moment(spark, odd, lake):
     raw, feed = raw_rows(spark, odd), change_feed(spark, odd)
     moment = F.expr("TIMESTAMP_NTZ '2018-11-04 00:00:00'")
@@ -123,7 +169,8 @@ def test_history_reproduces_the_calendar_of_a_past_moment(spark, odd, lake):
 def test_landing_resumes_without_loss_or_doubles(spark, odd, lake, tmp_path):
     new_job = partial(FileLanding, spark, lake)
     job = stream_in_three_sittings(new_job, FILES, tmp_path, dies_at="landed_files")
-    assert len(job.ledger.commits()) == 3
+    published = Warehouse.open(spark, lake).table("landed_files")
+    assert published.select("batch").distinct().count() == 3
     assert_matches_sql(job.ledger.read(), streams_sql.LANDING_LEDGER, odd)
     assert_matches_sql(job.records.read(), deliveries_sql.RECORDS, odd)
     checked = deliveries.CheckedFiles(delivered_files(spark, odd))
@@ -135,6 +182,8 @@ def test_cleaning_resumes_without_loss_or_doubles(spark, odd, lake, tmp_path):
     job = stream_in_three_sittings(new_job, EVENTS, tmp_path, dies_at="holidays_summary")
     assert_matches_sql(job.read(), cleaning_sql.CLEANED_ROWS, odd)
     assert_matches_sql(job.summary.read(), cleaning_sql.MONTHLY_SUMMARY, odd)
+    published = Warehouse.open(spark, lake).table("streamed_calendar")
+    assert_matches_sql(published, warehouse_sql.LOADED_ROWS, odd)
 
 
 def test_corrections_resume_without_loss_or_doubles(spark, odd, lake, tmp_path):
@@ -154,4 +203,4 @@ def test_batch_labels_name_their_stream(spark, odd, lake):
     landing = FileLanding(spark, lake)
     stream = landing.follow(f"{odd}/{FILES}.parquet")
     stream.awaitTermination()
-    assert [commit.label for commit in landing.ledger.commits()] == [f"{stream.id}-0"]
+    assert spark.sql(landing.ledger.query()).first().batch == f"{stream.id}-0"

@@ -37,9 +37,9 @@ def test_many_figures_come_from_one_scan(spark, given, query):
     assert physical_plan(query(spark, given)).count("FileScan") == 1
 
 
-def test_files_of_ordinary_size_are_read_without_a_shuffle(spark, given):
+def test_files_of_ordinary_size_are_read_without_a_shuffle_or_a_second_check(spark, given):
     records = deliveries.CheckedFiles(read_table(spark, given, FILES)).records()
-    assert "Exchange" not in physical_plan(records)
+    assert not re.search(r"\bExchange|regexp_count", physical_plan(records))
 
 
 def test_filtering_records_does_not_parse_them_again(spark, given):

@@ -5,25 +5,30 @@ The garbled texts and bytes in here are made up for the tests.
 
 import csv
 import io
+import re
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from redletter.operators import skew
-from redletter.sources import csv_files, files, processed_csv
-from redletter.sources.commit_log import CommitLog
+from redletter.operators.numbering import with_sequence
+from redletter.plans.deliveries import RECORD_ORDER, CheckedFiles
+from redletter.sources import csv_files, files, keyed_table, processed_csv
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.running_totals import RunningTotals
 from redletter.sources.scratch import materialise, new_scratch_folder, scratch_scope
-from tests.support import bag, frame, tuples
+from redletter.sources.state_file import StateFile
+from tests.support import HEADER, bag, frame, physical_plan, tuples
 
-SCORES = "name STRING, year INT, score INT, note STRING"
+SCORES = "name STRING, day DATE, score INT, note STRING"
+HIGHEST = KeyedLayout(SCORES, ["name", "day"], ["score"], keep_highest=True, day="day")
+DAYS = [date(1, 1, 1), date(2020, 3, 1), date(2020, 3, 2), date(2021, 3, 1)]
 
 
 def test_processed_csv_keeps_any_text_and_quotes_as_python_does(spark, tmp_path):
@@ -33,7 +38,14 @@ def test_processed_csv_keeps_any_text_and_quotes_as_python_does(spark, tmp_path)
     table = frame(spark, rows, "day DATE, a STRING, b STRING, flag BOOLEAN").repartition(3)
     processed_csv.write_csv(table, str(tmp_path / "first"))
     read_back = processed_csv.read_csv(spark, str(tmp_path / "first"), table.schema)
-    processed_csv.write_csv(read_back, str(tmp_path / "copy"))
+    processed_csv.write_csv(read_back, str(tmp_path / "copy"), max_file_bytes=5000)
+    processed_csv.copy_csv(spark, str(tmp_path / "first"), str(tmp_path / "published"))
+
+    def contents(folder):
+        return sorted(path.read_bytes() for path in (tmp_path / folder).glob("*.csv"))
+
+    assert contents("published") == contents("first")
+    assert sum(len(content) > 5000 for content in contents("copy")) == 1
 
     def record(row):
         line = io.StringIO()
@@ -49,31 +61,34 @@ def test_processed_csv_keeps_any_text_and_quotes_as_python_does(spark, tmp_path)
 def test_a_folder_of_csv_files_is_read_byte_for_byte(spark, tmp_path):
     contents = {"b [1]+%20.csv": b"\xff\xfe,\r\n", "a.CSV": b"", "sub/a.csv": "é".encode()}
     (tmp_path / "sub").mkdir()
-    for name, content in {**contents, "notes.txt": b"x"}.items():
+    contents |= {"notes.txt": b"x", "_a": b"y", "sub/.b:c": b"z"}
+    for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     found = csv_files.read_as_deliveries(spark, str(tmp_path)).orderBy("file_id")
     expected = [(Path(name).name, contents[name]) for name in sorted(contents)]
     assert tuples(found.select("file_name", "content")) == expected
 
 
-def test_large_csv_files_keep_their_order_across_splits(spark, settings, tmp_path):
-    settings("spark.sql.files.maxPartitionBytes", "2000")
-    for name, numbers in {"a.csv": range(500), "b.csv": range(500, 4000)}.items():
-        (tmp_path / name).write_text("n\n" + "".join(f"{n}\n" for n in numbers))
-    rows = materialise(csv_files.read_as_rows(spark, str(tmp_path)), "test")
-    assert [int(row.n) for row in rows.orderBy("row_no").collect()] == list(range(4000))
+def test_files_give_the_same_answers_in_pieces_as_whole(spark, tmp_path):
+    random = Random(10)
+    for number in range(150):
+        start = random.choice(["", "\ufeff", " \n\r\n", '\ufeff"x\n",'])
+        body = random.choices(['"', '""', ",", "\n", "\r", " ", "a", "é", "\ufeff", ',"\n"'], k=40)
+        (tmp_path / str(number)).write_bytes(f"{start}{HEADER}\r\n{''.join(body)}".encode())
+
+    def answers(piece_bytes):
+        landed = csv_files.read_as_deliveries(spark, str(tmp_path), piece_bytes)
+        checked = CheckedFiles(materialise(landed, "test"))
+        records = checked.records(with_extras=True).orderBy(*RECORD_ORDER).drop("record_no")
+        return bag(checked.report.select("file_id", "status", "n_records")), tuples(records)
 
+    assert answers(3) == answers(10_000)
 
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_large_csv_files_may_have_short_records_but_not_long_ones(spark, tmp_path, multi_line):
-    def read(content):
-        path = tmp_path / f"{len(content)}.csv"
-        path.write_text(content)
-        return [row[1:] for row in csv_files.read_as_rows(spark, str(path), multi_line).collect()]
 
-    assert read('a,b\n"1,2,3"\n4,5\n') == [("1,2,3", None), ("4", "5")]
-    with pytest.raises(PySparkException, match="more fields than the header"):
-        read("a,b\n1,2,3\n")
+def test_rows_are_numbered_in_order_across_partitions(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = with_sequence(spark.range(1000).repartition(3), [F.desc("id")], "n")
+    assert set(tuples(numbered)) == {(1000 - n, n) for n in range(1, 1001)}
 
 
 def test_folders_are_listed_whatever_their_names(spark, tmp_path):
@@ -88,8 +103,7 @@ def test_folders_are_listed_whatever_their_names(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     stored = materialise(spark.range(3), "test")
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(folder.removeprefix("file:") in path for path in stored.inputFiles())
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -106,19 +120,15 @@ def test_a_scratch_scope_removes_only_what_was_made_within_it(spark):
     assert outside.count() == 3
 
 
-def test_a_commit_counts_once_and_only_when_complete(spark, tmp_path, monkeypatch):
-    log = CommitLog(spark, str(tmp_path), "id BIGINT")
-    assert tuples(log.read()) == []
-    log.append(spark.range(2), "one")
-    log.append(spark.range(2), "one")
-    with pytest.raises(PySparkException):
-        log.append(spark.range(5).where(F.assert_true(F.col("id") < 4).isNull()), "two")
-    with monkeypatch.context() as patch:
-        patch.setattr(files, "create_marker", lambda *_: None)
-        log.append(spark.range(50), "two")
-    assert log.read().count() == 2
-    log.append(spark.range(2, 4), "two")
-    assert sorted(tuples(log.read())) == [(0,), (1,), (2,), (3,)]
+def test_a_state_that_was_cut_off_does_not_count(spark, tmp_path):
+    state = StateFile(spark, str(tmp_path))
+    assert state.read() is None
+    for number in range(3):
+        state.write({"é": number})
+    (tmp_path / "state-1.json").write_text('[3, {"')
+    assert state.read() == {"é": 2}
+    state.write({})
+    assert (state.read(), len(list(tmp_path.iterdir()))) == ({}, 2)
 
 
 @pytest.mark.parametrize(("keep_highest", "broadcast_keys"), [(True, 1000), (False, 0)])
@@ -126,37 +136,55 @@ def test_a_keyed_table_holds_the_best_row_ever_offered(
     spark, tmp_path, monkeypatch, keep_highest, broadcast_keys
 ):
     monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
-    layout = KeyedLayout(SCORES, ["name", "year"], ["score"], keep_highest, partition="year")
-    table = KeyedTable(spark, str(tmp_path), layout, compact_after=2)
-    random = Random(9)
+    monkeypatch.setattr(keyed_table, "_SLOTS", 7)
+    table = KeyedTable(spark, str(tmp_path), replace(HIGHEST, keep_highest=keep_highest), 2)
+    random, net = Random(9), Counter()
     scores = [None, *random.sample(range(1, 500), 119)]
-    rows = [(random.choice("abcdefg"), random.randrange(4), score, f"n{score}") for score in scores]
-    for start in [0, 30, 60, 30, 90]:
-        table.merge(frame(spark, rows[start : start + 30], SCORES))
+    rows = [(random.choice("abcdefg"), random.choice(DAYS), score, f"n{score}") for score in scores]
+    for start in [0, 20, 40, 20, 60, 80, 100]:
+        seen, _ = table.latest_merge()
+        table.merge(frame(spark, rows[start : start + 20], SCORES))
+        for *row, sign in table.movements(after=seen).collect():
+            net[tuple(row)] += sign
 
     ranked = sorted(rows, key=lambda row: row[2] or 0, reverse=not keep_highest)
-    best = Counter({row[:2]: row for row in ranked}.values())
-    assert bag(table.read()) == best
-    assert len(table.log.live_commits()) < len(table.merges()) == 5
-    net = table.movements(table.merges()).groupBy("name", "year", "score", "note").sum("sign")
-    assert Counter({row[:4]: row[4] for row in tuples(net) if row[4]}) == best
+    assert bag(table.read()) == net == Counter({row[:2]: row for row in ranked}.values())
+    assert table.movements(after=0) is None
+    assert len(list((tmp_path / "changes").iterdir())) == 7 < table.latest_merge()[0]
+
+
+def test_a_merge_reads_only_its_days_and_writes_only_the_rows_that_win(spark, settings, tmp_path):
+    table, day = KeyedTable(spark, str(tmp_path), HIGHEST), DAYS[1]
+    table.merge(frame(spark, [(name, day, 5, "old") for name in "abc" for day in DAYS], SCORES))
+    offered = frame(spark, [("a", day, 4, "worse"), ("b", day, 6, "better")], SCORES)
+    table.merge(offered)
+    moved = tuples(table.movements(after=0))
+    assert moved == [("b", day, 6, "better", 1), ("b", day, 5, "old", -1)]
+
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    scans = re.findall("FileScan.*", physical_plan(table.on_days_of(offered)))
+    assert len(scans) == 3 and all("EqualTo(day,2020-03-01)" in scan for scan in scans)
+    assert re.search(r"PartitionFilters: \[[^\]]*_year#\d+ = 2020", scans[0])
 
 
-def test_a_merge_writes_only_the_rows_that_win(spark, tmp_path):
-    layout = KeyedLayout(SCORES, ["name", "year"], ["score"], True, partition="year")
-    table = KeyedTable(spark, str(tmp_path), layout)
-    table.merge(frame(spark, [(name, 2020, 5, "old") for name in "abc"], SCORES))
-    commit = table.merge(frame(spark, [("a", 2020, 4, "worse"), ("b", 2020, 6, "better")], SCORES))
-    assert tuples(table.log.read([commit])) == [("b", 2020, 6, "better", (5, "old"))]
+def test_compaction_leaves_years_with_few_changes_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), HIGHEST, compact_after=2)
+    table.merge(frame(spark, [(str(n), day, 0, "") for n in range(100) for day in DAYS], SCORES))
+    before = {path for path in table.read().inputFiles() if "_year=2021" not in path}
+    for score, (n_rows, day) in enumerate([(1, DAYS[1]), (50, DAYS[3]), (1, DAYS[1])], start=1):
+        table.merge(frame(spark, [(str(n), day, score, "") for n in range(n_rows)], SCORES))
+    assert {path for path in table.read().inputFiles() if "/base/" in path} > before
+    assert [path.name for path in (tmp_path / "base" / "_side=1").iterdir()] == ["_year=2021"]
+    assert bag(table.read().select("score")) == {(0,): 349, (2,): 50, (3,): 1}
 
 
 def test_running_totals_add_each_label_once_and_drop_emptied_groups(spark, tmp_path):
-    schema = "name STRING, n BIGINT"
-    totals = RunningTotals(spark, str(tmp_path), schema, ["name"], compact_after=1)
-    updates = {"1": [("a", 2), ("a", 1), ("b", 1)], "2": [("b", -1), ("c", 4)], "3": [("c", -4)]}
+    schema, (a, b, c, _) = "day DATE, n BIGINT", DAYS
+    totals = RunningTotals(spark, str(tmp_path), schema, ["day"], compact_after=2)
+    updates = {"1": [(a, 2), (a, 1), (b, 1)], "2": [(b, -1), (c, 4)], "3": [(c, -4)]}
     for label in "1223":
         totals.add(frame(spark, updates[label], schema), label)
     before = totals.read()
-    totals.add(frame(spark, [("b", 7)], schema), "4")
-    assert tuples(before) == [("a", 3)]
-    assert sorted(tuples(totals.read())) == [("a", 3), ("b", 7)]
+    totals.add(frame(spark, [(b, 7)], schema), "4")
+    assert tuples(before) == [(a, 3)]
+    assert sorted(tuples(totals.read())) == [(a, 3), (b, 7)]
