@@ -4,5 +4,5 @@ Unless an operator says otherwise, it takes a DataFrame with an integer ``doc_id
 A word is a run of characters other than the ASCII white space ``[\\x20\\x09-\\x0D]``. Operators
 that add columns replace input columns of the same names; all others ignore what they do not read.
 
-Intermediate results are tables under ``spark.checkpoint.dir``, so executors may be lost at any time.
+Intermediate results are tables under ``spark.checkpoint.dir``, so executors may be lost.
 """

@@ -171,19 +171,19 @@ class _Codec:
         special_tokens = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # Which characters count as letters depends on the Unicode version of the regex engine, so
         # pieces are cut by the engine that the vocabulary is used with.
-        splitter = ByteLevel(add_prefix_space=False)
+        splitter, special = ByteLevel(add_prefix_space=False), self._special
 
         def encode_word(word: str) -> list[int]:
             ids = []
             for part in special_tokens.split(word):
-                if part in self._special:
-                    ids.append(self._special[part])
+                if part in special:
+                    ids.append(special[part])
                     continue
                 for piece, _ in splitter.pre_tokenize_str(part):
                     ids += encoder.encode(piece)
             return ids
 
-        return WordCache(encode_word, self._special)
+        return WordCache(encode_word, special)
 
     @cached_property
     def _offset_table(self) -> tuple[np.ndarray, np.ndarray]:

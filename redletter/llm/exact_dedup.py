@@ -99,7 +99,7 @@ class TextIndex:
         return judged.select(columns).union(nameless.select(columns))
 
     def matches(self, others: DataFrame) -> DataFrame:
-        """The ``doc_id`` of each of ``others`` whose text is indexed, with that text's ``keep_id``."""
+        """The ``doc_id`` of each of ``others`` whose text is indexed, with its ``keep_id``."""
         probes = _keyed(others, self._key_bits)
         chains = materialise(self.chains.join(probes.select("key").distinct(), "key"), "chains")
         return self._walk(probes, chains).select("doc_id", "keep_id")
@@ -156,7 +156,7 @@ def _directory_for(members: DataFrame, bucket_bytes: int) -> Directory:
 
 
 def _tallies(docs: DataFrame, members: DataFrame, key_bits: int) -> DataFrame:
-    """What the owners receive. Copies are counted up on the way, so that few rows stand for many."""
+    """What the owners receive. Copies are counted on the way, so few rows stand for many."""
     alone = members.where(F.col("n_sharing") == 1).select(
         "key", F.col("doc_id").alias("keep_id"), F.col("n_sharing").alias("group_size")
     )

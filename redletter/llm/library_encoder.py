@@ -49,19 +49,20 @@ class LibraryEncoder:
         Normalising and splitting cost several times as much as the model, but for such a word they
         only map each letter, which they are asked for once.
         """
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        tokenizer = self._tokenizer
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         spelling = {}
         for character in " \n" + _LATIN_LETTERS:
             normal = normalizer.normalize_str(character) if normalizer else character
             spelling[character] = "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
         lead = " " if spelling["\n"] else " \n"
         is_plain = re.compile(f"[{lead}]?[{_LATIN_LETTERS}]+").fullmatch
-        table, tokenize = str.maketrans(spelling), self._tokenizer.model.tokenize
+        table, tokenize = str.maketrans(spelling), tokenizer.model.tokenize
 
         def encode_word(word: str) -> list[int]:
             if is_plain(word):
                 return [token.id for token in tokenize(word.translate(table))]
-            return self._encode_text(word)
+            return tokenizer.encode(word, add_special_tokens=False).ids
 
         return encode_word
 

@@ -58,7 +58,7 @@ def _main_text(html: str, threshold: float) -> str:
         by_path[block.path].append(block)
 
     priors = _priors(paths, by_path)
-    fused = {path: priors[path] * _fused_ratios(own) for path, own in by_path.items() if priors[path]}
+    fused = {path: priors[path] * _fused_ratios(by_path[path]) for path in by_path if priors[path]}
     scores = _smoothed(paths, fused)
     candidates = [block for block in blocks if block.path in scores]
     for following, block in pairwise(reversed(candidates)):

@@ -148,7 +148,8 @@ def _sample_quantiles(
     """Records that cut each range into about its number of equal pieces, in order."""
     chance_per_byte = [0.0] * (ranges[-1].number + 1)
     for found in ranges:
-        chance_per_byte[found.number] = SAMPLES_PER_PIECE * pieces.get(found.number, 0) / found.bytes
+        n_samples = SAMPLES_PER_PIECE * pieces.get(found.number, 0)
+        chance_per_byte[found.number] = n_samples / found.bytes
     chance = constant_array(chance_per_byte, "DOUBLE")[F.col("number")] * F.col("size")
     # A record that is sure to be drawn stands for as many draws as its size is worth.
     drawn = placed.where(uniform("key", "id", F.lit(seed)) < chance)

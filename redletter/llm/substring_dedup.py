@@ -47,6 +47,7 @@ DIFFERENCE_COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 
+_WINDOW = "hash BIGINT, check INT, doc_id BIGINT, start INT"
 _RESULT = """
     doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT,
     removed ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>
@@ -57,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """Cut out every word that lies in a run of ``window`` words which also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Runs are judged on
-    the input, not on what is left of it. Each document is returned with its ``doc_id``, the ``text``
+    the input, not on what is left of it. Each document comes with its ``doc_id``, the ``text``
     that is left, its original ``n_words``, ``n_removed``, and the ``removed`` ranges of words.
 
     A null text is empty, and a text shorter than the window stays as it is. Rows that share an id
@@ -73,7 +74,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     touched, untouched = split_by_ids(docs.select("doc_id", "text"), anchored)
     touched = one_text_per_id(touched).join(anchored, "doc_id", "left")
-    windows = map_batches(touched, anchors.extend, "hash BIGINT, check INT, doc_id BIGINT, start INT")
+    windows = map_batches(touched, anchors.extend, _WINDOW)
     firsts = windows.groupBy("hash", "check").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start")
     )
@@ -112,15 +113,16 @@ class _Anchors:
             hashes = RollingHash(words.hashes).of(starts, self.window)
             _, later = repeats(hashes + scramble(words.text_numbers[starts]))
             starts, texts = starts[~later], words.text_numbers[starts[~later]]
+            checks = RollingHash(scramble(words.hashes)).of(starts, self.window)
             yield {
                 "hash": hashes[~later].view(np.int64),
-                "check": RollingHash(scramble(words.hashes)).of(starts, self.window).astype(np.int32),
+                "check": checks.astype(np.int32),
                 "doc_id": block["doc_id"].take(texts),
                 "start": starts - words.bounds[texts],
             }
 
     def cut(self, batches: Batches) -> Iterator[Columns]:
-        """Remove the windows around recurring anchors, except those that are the first of a kind."""
+        """Remove the windows around recurring anchors, except the first of each kind."""
         for block, words in _word_blocks(batches):
             repeated = self._candidates(block, words)
             texts, originals = _flattened(block["originals"])

@@ -44,7 +44,8 @@ def test_a_crowded_range_is_split_over_several_passes(spark):
 def test_the_index_groups_equal_bytes_and_finds_new_copies(spark, tmp_path, key_bits):
     rng = random.Random(10)
     spaced = ["".join(rng.choices(["a", "A", " ", "\n\t", " "], k=4)) for _ in range(300)]
-    rows = numbered([*ODD_TEXTS, *ODD_TEXTS[4:], *spaced, *["hot text"] * 200, *map(str, range(60))])
+    unique = map(str, range(60))
+    rows = numbered([*ODD_TEXTS, *ODD_TEXTS[4:], *spaced, *["hot text"] * 200, *unique])
     rows += [rows[-1], rows[20], (rows[21][0], "same id, other text")]
     docs = with_clashing_columns(docs_frame(spark, rows))
     TextIndex.build(docs, str(tmp_path), bucket_bytes=2000, key_bits=key_bits)
@@ -71,4 +72,5 @@ def test_dropping_keeps_one_whole_row_of_each_text(spark):
 
 
 def test_the_query_matches_the_dictionary(spark):
-    assert bag(queries.exact_dedup(spark, given_data("sf0.01"))) == plain_groups(given_texts("sf0.01"))
+    groups = queries.exact_dedup(spark, given_data("sf0.01"))
+    assert bag(groups) == plain_groups(given_texts("sf0.01"))

@@ -54,7 +54,8 @@ def rows():
     rng, texts = random.Random(11), []
     for length in [*range(1, 60), 100, 400, 1500]:
         base = prose(rng, length)
-        texts += [base, base[1:], *(edited(rng, base, rng.randint(0, 1 + length // 30)) for _ in "abc")]
+        texts += [base, base[1:]]
+        texts += [edited(rng, base, rng.randint(0, 1 + length // 30)) for _ in range(3)]
     base, passage = prose(rng, 120), prose(rng, 60)
     texts += [edited(rng, base, rng.randint(0, 7)) for _ in range(200)]
     texts += [passage + prose(rng, rng.randint(0, 15)) for _ in range(60)]

@@ -56,7 +56,8 @@ def test_unseen_texts_are_identified_although_some_classifiers_lie(spark, model)
 
 def test_the_whole_text_decides_and_weak_evidence_is_flagged(spark, model):
     rng = random.Random(9)
-    late, foreign = predictions(spark, model, [f"{speak(rng, 2, 5000)} {speak(rng, 3, 300_000)}", "z"])
+    changing = f"{speak(rng, 2, 5000)} {speak(rng, 3, 300_000)}"
+    late, foreign = predictions(spark, model, [changing, "z"])
     assert (late.lang_pred, late.ambiguous, foreign.ambiguous) == ("l3", False, True)
 
 

@@ -8,7 +8,7 @@ from redletter.llm.main_text import extract_main_text
 from tests.llm.corpora import given_rows
 from tests.support import frame, given_data
 
-FIRST = "The harbour froze early, and the ferries, all three of them, stayed in. Nobody minded much."
+FIRST = "The harbour froze early, and the ferries, all three of them, stayed in. Nobody minded."
 SECOND = "By March, the ice had gone; the timetable, however, took until May to recover. It did."
 TALK = "I was there, and, believe me, it was colder, longer, and far worse than this says. Truly. "
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
@@ -35,7 +35,7 @@ PAGES = {
         f"{STORY}\n\nice\n\nsnow\n\nBrr\n\n1\n\n2\n\n3\n\nSource",
     ),
     "a marked wrapper": (
-        f"<form><div class='with-sidebar'><h1>Ice</h1>{BODY}<div class=sidebar>x</div></div></form>",
+        f"<form><div class=with-sidebar><h1>Ice</h1>{BODY}<div class=sidebar>x</div></div></form>",
         f"Ice\n\n{STORY}",
     ),
     "no container": (f"<div>Menu</div><h1>Ice</h1>{BODY}<div>End</div>", f"Ice\n\n{STORY}"),

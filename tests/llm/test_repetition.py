@@ -30,9 +30,8 @@ def plain_measures(text):
     def inside(length, first_included):
         grams = [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
         uses, first = Counter(grams), {gram: at for at, gram in reversed(list(enumerate(grams)))}
-        starts = [
-            at for at, gram in enumerate(grams) if (uses[gram] > 1 if first_included else first[gram] < at)
-        ]
+        starts = [at for at, gram in enumerate(grams) if uses[gram] > 1]
+        starts = [at for at in starts if first_included or first[grams[at]] < at]
         return {at + step for at in starts for step in range(length)}
 
     n_repeat_words = len(inside(5, True))

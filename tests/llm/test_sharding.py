@@ -28,7 +28,8 @@ def assert_lawful(rows, n_shards):
 
 def test_a_hot_key_is_spread_while_small_groups_stay_whole(spark):
     rng = random.Random(6)
-    urls = ["hot" if n % 3 == 0 else rng.choice([None, "", *map(str, range(900))]) for n in range(6000)]
+    others = [None, "", *map(str, range(900))]
+    urls = ["hot" if n % 3 == 0 else rng.choice(others) for n in range(6000)]
     rows = [(n, url, rng.randint(1, 200), "own", "old") for n, url in enumerate(urls)]
     rows += [(None, "7", None, None, None), (1, "é", -4, None, None), rows[1], rows[1]]
     records = frame(spark, rows, RECORDS).repartition(3)

@@ -51,7 +51,8 @@ def test_matches_are_found_at_every_alignment(spark, window):
             around = [prose(rng, rng.choice([0, rng.randrange(35)])) for _ in range(2)]
             texts.append(rng.choice([" ", "\n "]).join(around[0] + passage + around[1]))
     hot = prose(rng, 3 * window)
-    texts += [" ".join(hot[rng.randrange(window) :][: rng.randrange(3 * window)]) for _ in range(400)]
+    for _ in range(400):
+        texts.append(" ".join(hot[rng.randrange(window) :][: rng.randrange(3 * window)]))
     texts += [" ".join(prose(rng, 3000, 2)) for _ in range(3)]
     rows = numbered(texts)
 

@@ -54,7 +54,8 @@ def test_odd_rows_are_read_back_counted_and_found(spark, tmp_path, name, word_by
     starts = accumulate(map(len, sequences), initial=0)
     documents = list(zip([doc_id for doc_id, _ in rows], starts, sequences))
     assert tuples(shards.documents().orderBy("start")) == [
-        (doc_id, start, len(ids), np.array(ids, "<u4").tobytes()) for doc_id, start, ids in documents
+        (doc_id, start, len(ids), np.array(ids, "<u4").tobytes())
+        for doc_id, start, ids in documents
     ]
 
     corpus = [token for ids in sequences for token in ids]

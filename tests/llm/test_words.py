@@ -44,8 +44,8 @@ def test_every_recurring_hash_is_reported(spark):
         words = Words(texts)
         return Drawn(words.hashes, words.bounds, words.counts)
 
-    found = {row.doc_id: row.recurring for row in find_recurring(docs_frame(spark, rows), draw).collect()}
-    assert found == {
+    found = find_recurring(docs_frame(spark, rows), draw).select("doc_id", "recurring")
+    assert dict(found.collect()) == {
         doc_id: [index for index, word in enumerate(words_of(text)) if uses[word] > 1]
         for doc_id, text in rows
     }
