@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redletter.functions.planning import constant_array
@@ -18,7 +18,8 @@ from redletter.sources.scratch import materialise
 # Words are hashed to this many features, which bounds the rows of the broadcast weights.
 FEATURES = 1 << 17
 
-_BACKGROUND_SHARE = 0.1
+# Counts within this many standard deviations of what chance gives are no evidence.
+_NOISE_DEVIATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,13 @@ def train_domain_classifier(
     words = _words(texts.join(drawn, "doc_id"), "domain").where(F.col("feature").isNotNull())
     counts = materialise(words.groupBy("feature").agg(*uses), "domain-words")
 
-    totals = counts.groupBy().sum(*names).first()
-    shares = [F.col(name) / (total or 1) for name, total in zip(names, totals, strict=True)]
-    background = sum(shares) / len(shares)
-    ratios = [(1 - _BACKGROUND_SHARE) * share / background + _BACKGROUND_SHARE for share in shares]
-    weights = counts.select("feature", *map(F.log, ratios)).toDF("feature", *names)
+    totals = [total or 0 for total in counts.groupBy().sum(*names).first()]
+    all_uses = sum(map(F.col, names))
+    evidence = [
+        _log_ratio(F.col(name), all_uses, total / (sum(totals) or 1)).alias(name)
+        for name, total in zip(names, totals, strict=True)
+    ]
+    weights = counts.select("feature", *evidence)
     return DomainClassifier(domains, log_priors, weights)
 
 
@@ -94,8 +97,20 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     return totals.withColumn("odds", odds).select("doc_id", "source", "n_tokens", posterior)
 
 
+def _log_ratio(uses: Column, all_uses: Column, share: float) -> Column:
+    """How much more a domain uses a word than its ``share`` of all words suggests.
+
+    The count is first shrunk towards that. Otherwise the noise of the many ordinary words in a text
+    would drown its few telling ones (Tibshirani et al., "nearest shrunken centroids", 2002).
+    """
+    expected = all_uses * share
+    noise = _NOISE_DEVIATIONS * F.sqrt(expected * (1 - share) + 1)
+    shrunk = F.least(F.greatest(expected, uses - noise), uses + noise)
+    return F.log((shrunk + 1) / (expected + 1))
+
+
 def _words(docs: DataFrame, *kept: str) -> DataFrame:
-    """A row with the ``feature`` of each word, and at least one for each text, if only with null."""
+    """A row with the ``feature`` of each word, and at least a null one for each text."""
     words = docs.select(*kept, F.explode(F.split(text_or_empty(), WHITE_SPACE)).alias("word"))
     feature = F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), FEATURES))
     return words.select(*kept, feature.alias("feature"))

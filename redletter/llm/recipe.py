@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redletter.llm.domains import DomainClassifier, domain_posteriors, train_domain_classifier
+from redletter.llm.domains import domain_posteriors, train_domain_classifier
 from redletter.llm.mixing import MixTargets, fit_rates, tempered_source_weights
 from redletter.sources.scratch import materialise
 from redletter.sources.tables import read_table
@@ -24,19 +24,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def mixing_rates(docs: DataFrame, data_dir: str, token_share: float, max_rate: float) -> DataFrame:
     """Rates that give ``docs`` the ``DOMAIN_WEIGHTS``, and take weight from dominant sources."""
-    classifier = _classifier(docs.sparkSession, data_dir)
+    spark = docs.sparkSession
+    corpus, labels = read_table(spark, data_dir, "documents"), domain_labels(spark, data_dir)
+    classifier = train_domain_classifier(corpus, labels, list(DOMAIN_WEIGHTS))
     scored = materialise(domain_posteriors(docs, classifier), "posteriors")
     sources = tempered_source_weights(scored, SOURCE_EXPONENT)
     targets = MixTargets(DOMAIN_WEIGHTS, sources, token_share, max_rate)
     return fit_rates(scored, classifier.domains, targets)
 
 
-def _classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
+def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled ``doc_id`` with its ``domain``, which is null if the labels leave it open."""
     domain = (
         F.when(F.col("toxic") == 1, "toxic")
         .when(F.col("quality") == 0, "low_quality")
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), "clean")
     )
-    labels = read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
-    docs = read_table(spark, data_dir, "documents")
-    return train_domain_classifier(docs, labels, list(DOMAIN_WEIGHTS))
+    return read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
