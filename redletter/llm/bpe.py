@@ -77,48 +77,52 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 class BacktrackingEncoder:
-    """Encodes a piece of text in time linear in its length."""
+    """Encodes a piece of text in time linear in its length.
+
+    Each token has an origin: the rank of its merge and its two halves, all -1 for a single byte.
+    The table of compatible pairs would have billions of cells, so it is filled as pairs come up.
+    """
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]]):
         self._merge_ranks: dict[tuple[int, int], int] = {}
-        self._origins: dict[int, tuple[int, int, int]] = {}
-        self._automaton = ahocorasick.Automaton()
-        self._compatible = lru_cache(PAIR_TABLE_SIZE)(self._stay_apart)
-
-        for text in _BYTE_OF_CHARACTER:
-            self._add(text, vocabulary[text], origin=(-1, -1, -1))
+        self._origins = {vocabulary[text]: (-1, -1, -1) for text in _BYTE_OF_CHARACTER}
         for rank, halves in enumerate(merges):
-            left, right, text = vocabulary[halves[0]], vocabulary[halves[1]], "".join(halves)
+            left, right = vocabulary[halves[0]], vocabulary[halves[1]]
             # A token whose halves would join in some earlier way can never be produced.
             if left in self._origins and right in self._origins and self._stay_apart(left, right):
                 self._merge_ranks[left, right] = rank
-                self._add(text, vocabulary[text], origin=(rank, left, right))
+                self._origins[vocabulary["".join(halves)]] = (rank, left, right)
+        self._compatible = lru_cache(PAIR_TABLE_SIZE)(self._stay_apart)
+
+        # A match is a token's length, the token, and the match of its longest proper prefix.
+        self._automaton = ahocorasick.Automaton()
+        for text in sorted(vocabulary, key=len):
+            if vocabulary[text] in self._origins:
+                prefixes = (self._automaton.get(text[:-n], None) for n in range(1, len(text)))
+                shorter = next(filter(None, prefixes), None)
+                self._automaton.add_word(text, (len(text), vocabulary[text], shorter))
         self._automaton.make_automaton()
 
     def encode(self, piece: str) -> list[int]:
         """The tokens of a piece that is written in the vocabulary's alphabet."""
-        untried = [[] for _ in piece]
+        longest_untried = [None] * len(piece)
         for last, match in self._automaton.iter(piece):
-            untried[last + 1 - match[0]].append(match)
+            longest_untried[last + 1 - match[0]] = match
 
         # Only one valid sequence leads to each position, so no match is ever tried twice.
         tokens, starts, position = [], [], 0
         while position < len(piece):
-            if not untried[position]:
+            if not longest_untried[position]:
                 tokens.pop()
                 position = starts.pop()
                 continue
-            length, token = untried[position].pop()
+            length, token, longest_untried[position] = longest_untried[position]
             if not tokens or self._compatible(tokens[-1], token):
                 tokens.append(token)
                 starts.append(position)
                 position += length
         return tokens
 
-    def _add(self, text: str, token: int, origin: tuple[int, int, int]) -> None:
-        self._origins[token] = origin
-        self._automaton.add_word(text, (len(text), token))
-
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge would cross the seam of two tokens.
 
