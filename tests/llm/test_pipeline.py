@@ -1,4 +1,4 @@
-"""The pipeline stage by stage, and all queries on empty tables and with failing tasks."""
+"""The pipeline stage by stage, and the queries on odd tables and with failing tasks."""
 
 import random
 import re
@@ -10,13 +10,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
-from redletter.llm import queries
+from redletter.llm import queries, queries_sql
 from redletter.llm.exact_dedup import find_copies
 from redletter.llm.substring_dedup import remove_repeated_passages
 from redletter.sources.scratch import materialise
 from redletter.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing_columns
-from tests.support import bag, given_data, physical_plan, write_table
+from tests.llm.corpora import ODD_TEXTS, edited, given_texts, prose, with_clashing_columns
+from tests.support import assert_matches_sql, bag, given_data, physical_plan, write_table
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -70,6 +70,21 @@ def test_the_whole_run_encodes_a_part_of_the_given_documents(spark):
     assert 50 < len({row.doc_id for row in rows if row.round_trip}) == len(rows) < 200
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (queries.exact_dedup, queries_sql.GROUPS_OF_COPIES),
+        (queries.jaccard_components, queries_sql.COMPONENTS_OF_NEAR_COPIES),
+        (queries.substring_dedup, queries_sql.WORDS_LEFT_OF_PASSAGES),
+    ],
+    ids=["copies", "near copies", "passages"],
+)
+def test_a_query_matches_its_sql_on_given_and_odd_texts(spark, tmp_path, query, sql):
+    rows = [*given_texts(), *enumerate(2 * ODD_TEXTS, start=-100)]
+    data = data_folder(tmp_path, documents=[(*row, None, None, None) for row in rows])
+    assert_matches_sql(query(spark, data), sql, data)
+
+
 @pytest.mark.parametrize("n_rows", [0, 1], ids=["no rows", "a row of nulls"])
 def test_every_query_copes_with_tables_that_hold_nothing(spark, tmp_path, n_rows):
     tables = {name: [(7, *[None] * ddl.count(","))] * n_rows for name, ddl in SCHEMAS.items()}
