@@ -15,7 +15,8 @@ from redletter.llm.mixing import apply_rates
 from redletter.llm.recipe import BYTE_TOKENIZER, mixing_rates, tokenizer_file
 from redletter.llm.repetition import drop_repetitive
 from redletter.llm.shingles import Similarity
-from redletter.sources.scratch import materialise
+from redletter.sources import files
+from redletter.sources.scratch import new_scratch_folder, scratch_scope
 from redletter.sources.tables import read_table
 
 NEAR_COPY = Similarity(shingle_words=5, percent=80)
@@ -61,6 +62,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder; an empty table gives no rows."""
     docs = read_table(spark, sf_dir, "documents")
+    folder = new_scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(files.join(folder, name))
+        docs = spark.read.parquet(files.join(folder, name))
     return docs
