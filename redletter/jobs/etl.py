@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from redletter.model import (
 from redletter.operators.audit import audit_figures, clean_observed
 from redletter.operators.skew import use_idle_cores
 from redletter.plans import calendar, deliveries
+from redletter.session import side_by_side
 from redletter.sources import files, processed_csv
 from redletter.sources.lake import LOGS, PROCESSED, QUARANTINE, RAW, Lake
 from redletter.sources.scratch import materialise
@@ -50,37 +52,45 @@ def run(
     stores what became of each delivered file; see ``file_accounts``.
     """
     raw = read_parquet(spark, raw_path or lake.path(RAW, RAW_TABLE), "raw calendar")
-    checked = deliveries.CheckedFiles(use_idle_cores(raw)) if holds_files(raw) else None
-    rows, extra_columns = _records_of_files(checked, lake) if checked else _rows_of_table(raw, lake)
-    rules = calendar.RECORD_RULES if checked else calendar.RULES
-
+    source = _Files(raw) if holds_files(raw) else _Rows(raw)
     audit = Observation()
-    cleaned = clean_observed(rows, rules, audit)
-    if checked and account_files:
+    cleaned = clean_observed(source.rows(), source.rules, audit)
+    if account_files and isinstance(source, _Files):
         cleaned = materialise(cleaned, "cleaned")
-        lake.write(_accounts(raw, checked, cleaned), LOGS, FILE_ACCOUNTS)
+        lake.write(source.accounts(cleaned), LOGS, FILE_ACCOUNTS)
+
+    tables = {}
 
     def replace(table: str, rows: DataFrame) -> DataFrame:
         processed_csv.write_csv(rows, lake.path(PROCESSED, table))
-        return processed_csv.read_csv(spark, lake.path(PROCESSED, table), rows.schema)
-
-    columns = [name for name in (*CLEANED_COLUMNS, EXTRAS) if name in cleaned.columns]
-    tables = {CLEANED_TABLE: replace(CLEANED_TABLE, cleaned.select(columns))}
-    summary = calendar.in_calendar_order(calendar.summarise(tables[CLEANED_TABLE]))
-    tables[SUMMARY_TABLE] = replace(SUMMARY_TABLE, summary)
-    if EXTRAS in columns or files.exists(spark, lake.path(PROCESSED, EXTRA_COLUMNS_TABLE)):
-        tables[EXTRA_COLUMNS_TABLE] = replace(EXTRA_COLUMNS_TABLE, extra_columns)
-
+        tables[table] = processed_csv.read_csv(spark, lake.path(PROCESSED, table), rows.schema)
+        return tables[table]
+
+    def write_calendar() -> int:
+        columns = [name for name in (*CLEANED_COLUMNS, EXTRAS) if name in cleaned.columns]
+        summary = calendar.summarise(replace(CLEANED_TABLE, cleaned.select(columns)))
+        return replace(SUMMARY_TABLE, calendar.in_calendar_order(summary)).count()
+
+    def write_side_tables() -> None:
+        # What an earlier source left here is replaced even if this one has nothing to put there.
+        if isinstance(source, _Files) or files.exists(spark, lake.path(QUARANTINE, REJECTED_FILES)):
+            lake.write(source.rejected(), QUARANTINE, REJECTED_FILES)
+        if source.has_extras or files.exists(spark, lake.path(PROCESSED, EXTRA_COLUMNS_TABLE)):
+            replace(EXTRA_COLUMNS_TABLE, source.extra_columns())
+
+    def publish(table: str) -> DataFrame:
+        published = lake.published_path(PROCESSED, table)
+        processed_csv.copy_csv(spark, lake.path(PROCESSED, table), published)
+        return processed_csv.read_csv(spark, published, tables[table].schema)
+
+    written = side_by_side(spark, {"calendar": write_calendar, "side tables": write_side_tables})
     observed = audit.get
-    figures = {name: observed.get(name) or 0 for name in audit_figures(rules)}
-    figures["summary_rows"] = tables[SUMMARY_TABLE].count()
+    figures = {name: observed.get(name) or 0 for name in audit_figures(source.rules)}
+    figures["summary_rows"] = written["calendar"]
     log.info("cleaned the calendar: %s", figures)
 
     if lake.has_store:
-        for table, rows in tables.items():
-            published = lake.published_path(PROCESSED, table)
-            processed_csv.copy_csv(spark, lake.path(PROCESSED, table), published)
-            tables[table] = processed_csv.read_csv(spark, published, rows.schema)
+        tables = side_by_side(spark, {table: partial(publish, table) for table in tables})
     return Processed(tables[CLEANED_TABLE], tables[SUMMARY_TABLE], figures)
 
 
@@ -89,29 +99,43 @@ def file_accounts(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_parquet(spark, lake.path(LOGS, FILE_ACCOUNTS), "accounts of files")
 
 
-def _records_of_files(checked: deliveries.CheckedFiles, lake: Lake) -> tuple[DataFrame, DataFrame]:
-    lake.write(checked.rejected(), QUARANTINE, REJECTED_FILES)
-    if checked.has_extras:
-        return checked.records(with_extras=True), checked.extra_columns()
-    return checked.records(), literal_rows(checked.report.sparkSession, [], EXTRA_COLUMNS_SCHEMA)
+class _Files(deliveries.CheckedFiles):
+    """A raw zone that holds delivered files."""
+
+    rules = calendar.RECORD_RULES
+
+    def __init__(self, raw: DataFrame):
+        super().__init__(use_idle_cores(raw))
+
+    def rows(self) -> DataFrame:
+        return self.records(with_extras=self.has_extras)
+
+    def accounts(self, cleaned: DataFrame) -> DataFrame:
+        loaded = cleaned.groupBy("file_id").agg(F.count("*").alias("n_loaded"))
+        described = self.report.join(manifest(self._files).drop("file_name"), "file_id")
+        accounts = described.join(loaded, "file_id", "left").drop("is_large")
+        return accounts.fillna(0, ["n_records", "n_loaded"])
+
+
+class _Rows:
+    """A raw zone that holds calendar rows."""
 
+    rules = calendar.RULES
 
-def _rows_of_table(raw: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
-    spark, own = raw.sparkSession, ["row_no", *RAW_COLUMNS]
-    require_columns(raw, own, "the raw calendar")
-    if files.exists(spark, lake.path(QUARANTINE, REJECTED_FILES)):
-        no_files = literal_rows(spark, [], "file_id BIGINT, reason STRING")
-        lake.write(no_files, QUARANTINE, REJECTED_FILES)
+    def __init__(self, raw: DataFrame):
+        require_columns(raw, ["row_no", *RAW_COLUMNS], "the raw calendar")
+        self._raw = raw
+        self._names = [name for name in raw.columns if name not in ("row_no", *CLEANED_COLUMNS)]
+        self.has_extras = bool(self._names)
 
-    names = [name for name in raw.columns if name not in (*own, *CLEANED_COLUMNS)]
-    values = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in names]
-    extras = [deliveries.extras_of(constant_array(names), F.array(*values))] if names else []
-    listed = [{"position": n, "column_name": name} for n, name in enumerate(names, start=1)]
-    return raw.select(*own, *extras), literal_rows(spark, listed, EXTRA_COLUMNS_SCHEMA)
+    def rows(self) -> DataFrame:
+        values = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in self._names]
+        extras = deliveries.extras_of(constant_array(self._names), F.array(*values))
+        return self._raw.select("row_no", *RAW_COLUMNS, *([extras] if self.has_extras else []))
 
+    def rejected(self) -> DataFrame:
+        return literal_rows(self._raw.sparkSession, [], "file_id BIGINT, reason STRING")
 
-def _accounts(raw: DataFrame, checked: deliveries.CheckedFiles, cleaned: DataFrame) -> DataFrame:
-    loaded = cleaned.groupBy("file_id").agg(F.count("*").alias("n_loaded"))
-    described = checked.report.join(manifest(raw).drop("file_name"), "file_id")
-    accounts = described.join(loaded, "file_id", "left").drop("is_large")
-    return accounts.fillna(0, ["n_records", "n_loaded"])
+    def extra_columns(self) -> DataFrame:
+        listed = [{"position": n, "column_name": name} for n, name in enumerate(self._names, 1)]
+        return literal_rows(self._raw.sparkSession, listed, EXTRA_COLUMNS_SCHEMA)

@@ -1,11 +1,17 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 import os
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
+from typing import TypeVar
 
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,3 +41,18 @@ def expose_package() -> None:
     home = str(Path(__file__).resolve().parents[1])
     if home not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
+def side_by_side(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Run independent jobs at once, so that small ones do not leave the cluster idle.
+
+    All of them have ended by the time this returns, or raises the error of the first that failed.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
+        }
+    return {name: job.result() for name, job in running.items()}

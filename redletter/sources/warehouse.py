@@ -6,13 +6,14 @@ switches all its tables. The other side serves the readers that are still runnin
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from redletter.session import side_by_side
 from redletter.sources import files
 from redletter.sources.lake import CATALOG, WAREHOUSE, Lake
 from redletter.sources.state_file import StateFile
@@ -59,16 +60,17 @@ class Warehouse:
         """
         before = self._state(group).read() or _NOTHING_LOADED
         side = "a" if before["side"] == "b" else "b"
-        staged, sizes = {}, {}
-        for name, rows in tables.items():
-            staged[name], sizes[name] = self._stage(files.join(group, side, name), rows)
+        folders = {name: files.join(group, side, name) for name in tables}
+        staging = {name: partial(self._stage, folders[name], tables[name]) for name in tables}
+        counted = side_by_side(self._spark, staging)
+        staged = {name: rows for name, (rows, _) in counted.items()}
         if check:
             check(staged)
-        for name, rows in staged.items():
-            self._lake.publish(rows, WAREHOUSE, files.join(group, side, name))
+        copies = {n: partial(self._lake.publish, staged[n], WAREHOUSE, folders[n]) for n in staged}
+        side_by_side(self._spark, copies)
         schemas = {name: rows.schema.jsonValue() for name, rows in staged.items()}
         self._switch(group, before, {"side": side, "tables": schemas, "views": {}})
-        return sizes
+        return {name: n_rows for name, (_, n_rows) in counted.items()}
 
     def replace_by_views(self, group: str, views: Mapping[str, str]) -> None:
         """Replace a group by views, each given as SQL over files that a job has finished."""
