@@ -95,13 +95,15 @@ class JaccardJoin:
         def draw(texts: pa.Array) -> Drawn:
             shingles, bounds = similarity.sets(texts)
             probed = shingles % 100 < probed_percent
-            return Drawn(shingles[probed].view(np.uint64), bounds_of(probed)[bounds], np.diff(bounds))
+            hashes = shingles[probed].view(np.uint64)
+            return Drawn(hashes, bounds_of(probed)[bounds], np.diff(bounds))
 
         spare = (100 - similarity.percent) * F.max("size")
         n_unique = F.min(F.col("n_drawn") - F.size("recurring"))
         alone = (F.count("*") == 1) & (100 * n_unique > spare) | (F.max("size") == 0)
         per_id = find_recurring(self._docs, draw).groupBy("doc_id")
-        return materialise(per_id.agg(F.max("size").alias("size"), alone.alias("alone")), "screened")
+        screened = per_id.agg(F.max("size").alias("size"), alone.alias("alone"))
+        return materialise(screened, "screened")
 
     @cached_property
     def _candidates(self) -> DataFrame:
@@ -156,25 +158,23 @@ class JaccardJoin:
 
     def _roots(self) -> DataFrame:
         """Each set that has a link, with the smallest set of its component."""
-        edges = "node BIGINT, other BIGINT"
-        cells = self._cells(self._placed(self._followers, ["leader"]), "leader")
-        leaders = self._sets.select(F.col("set_id").alias("leader"), _member().alias("first"))
-        at_home = cells.join(leaders, "leader").select(
-            F.col("members").alias("hosts"), F.array_prepend("members", F.col("first")).alias("guests")
-        )
-        roots = component_roots(map_batches(at_home, self._similarity.connections, edges))
-
-        def component_of(name: str) -> DataFrame:
-            return roots.toDF(name, f"{name}_root")
-
-        sets = self._followers.join(component_of("leader"), "leader", "left")
-        sets = sets.join(component_of("set_id"), "set_id", "left")
-        sets = sets.withColumn("component", F.coalesce("set_id_root", "set_id"))
+        sets = self._connected_at_home()
+        # Leaders follow leaders too, so one step further unites most of a large group.
+        onward = sets.select(F.col("set_id").alias("via"), "component")
+        united = sets.withColumnRenamed("component", "via").join(onward, "via")
         # Sets that did not connect to their leader get cells of their own, so the rest are pure.
-        sets = sets.withColumn("astray", F.col("component") != F.coalesce("leader_root", "leader"))
-        meetings = self._meetings(self._placed(sets, ["leader", "astray"]))
-        further = materialise(map_batches(meetings, self._similarity.connections, edges), "links")
-        return roots if further.isEmpty() else component_roots(further.union(roots))
+        united = united.withColumn("astray", F.col("via") != F.col("leader"))
+        meetings = self._meetings(self._placed(united, ["leader", "astray"]))
+        further = map_batches(meetings, self._similarity.connections, "node BIGINT, other BIGINT")
+        return component_roots(further.union(sets.select("set_id", "component")))
+
+    def _connected_at_home(self) -> DataFrame:
+        """The followers, each with the ``component`` that its own cell and leader give it."""
+        homes = self._placed(self._followers, ["leader"]).select("set_id", "cell", "leader")
+        leaders = homes.withColumn("set_id", F.col("leader")).distinct()
+        cells = self._cells(homes.union(leaders), among=self._followers)
+        schema = "set_id BIGINT, size BIGINT, leader BIGINT, component BIGINT"
+        return materialise(map_batches(cells, self._similarity.local_components, schema), "homes")
 
     def _placed(self, sets: DataFrame, group: list[str]) -> DataFrame:
         """Deal the sets of each group over as many cells as their sizes need.
@@ -187,17 +187,19 @@ class JaccardJoin:
         weight = F.ceil(F.col("load") / n_cells)
         return loaded.withColumn("cell", F.struct(weight.alias("weight"), number.alias("number")))
 
-    def _cells(self, placed: DataFrame, *kept: str) -> DataFrame:
-        contents = placed.select("set_id", "cell", *kept).join(self._sets, "set_id")
-        members = F.sort_array(F.collect_list(_member())).alias("members")
-        return contents.groupBy("cell", *kept).agg(members)
+    def _cells(self, placed: DataFrame, among: DataFrame) -> DataFrame:
+        """Each ``cell`` with the shingles of its ``members``, all of which are ``among`` some."""
+        sets, _ = split_by_ids(self._sets, among, "set_id")
+        members = F.sort_array(F.collect_list(F.struct("set_id", "shingles"))).alias("members")
+        return placed.join(sets, "set_id").groupBy(placed.drop("set_id").columns).agg(members)
 
     def _meetings(self, placed: DataFrame) -> DataFrame:
         """The ``guests`` and ``hosts`` of all pairs of cells that may link two components."""
         placed = materialise(placed.select("set_id", "cell", "component"), "placed")
         pairs = materialise(_scan_lists(self._postings.join(placed, "set_id")), "cell-pairs")
         needed = pairs.select(F.explode(F.array("guest", "host")).alias("cell")).distinct()
-        cells = materialise(self._cells(placed.join(needed, "cell")), "cells")
+        involved = placed.join(needed, "cell").drop("component")
+        cells = materialise(self._cells(involved, among=involved), "cells")
         # Only the lighter cell is shuffled once for each pair.
         visits = pairs.join(cells.toDF("guest", "guests"), "guest")
         return visits.join(cells.toDF("host", "hosts"), "host").select("guests", "hosts")
@@ -222,11 +224,10 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     losses = materialise(verdicts.where(~F.col("stays") | (F.col("count") > 1)), "near-copies")
     touched, untouched = split_by_ids(docs, losses)
 
-    rows = touched.select(
-        F.col("doc_id").cast("bigint"), F.struct("*").alias("row")
-    ).join(losses, "doc_id", "left")
+    rows = touched.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    staying = rows.join(losses, "doc_id", "left").where(F.coalesce("stays", F.lit(True)))
     order = Window.partitionBy("doc_id").orderBy(text_or_empty("row.text").desc(), F.to_json("row"))
-    ranked = rows.where(F.coalesce("stays", F.lit(True))).withColumn("n", F.row_number().over(order))
+    ranked = staying.withColumn("n", F.row_number().over(order))
     return untouched.union(ranked.where(F.col("n") == 1).select("row.*"))
 
 
@@ -268,7 +269,3 @@ def _scan_lists(postings: DataFrame) -> DataFrame:
     pairs = hits.groupBy(F.least(one, other).alias("guest"), F.greatest(one, other).alias("host"))
     shared = pairs.agg(F.sum("one.n_shingles").alias("shared"))
     return shared.where(F.col("shared") >= SUBSET_SIZE).drop("shared")
-
-
-def _member() -> Column:
-    return F.struct("set_id", "shingles")

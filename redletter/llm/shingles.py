@@ -64,14 +64,33 @@ class Similarity:
         for batch in meetings:
             edges = [np.empty((2, 0), np.int64)]
             for guests, hosts in _meetings([batch]):
-                ids = np.concatenate([hosts.ids, guests.ids])
-                roots = ids.copy()
-                for guest, linked, _ in self._compare(guests, hosts):
-                    joined = np.unique(roots[np.append(linked, len(hosts.ids) + guest)])
-                    roots[np.isin(roots, joined[1:])] = joined[0]
+                ids, roots = self._local_roots(guests, hosts)
                 edges.append(np.stack([ids, roots])[:, ids != roots])
-            nodes, others = np.concatenate(edges, axis=1)
-            yield {"node": nodes, "other": others}
+            yield dict(zip(["node", "other"], np.concatenate(edges, axis=1), strict=True))
+
+    def local_components(self, cells: Batches) -> Iterator[Columns]:
+        """Compare the ``members`` of each cell, one of which is a copy of their ``leader``.
+
+        Each set gets a ``component``: a set that it is connected to, the leader if possible.
+        """
+        for batch in cells:
+            found = [np.empty((4, 0), np.int64)]
+            for leader, cell in zip(batch["leader"].to_pylist(), map(_Cell, batch["members"])):
+                roots = self._local_roots(cell, cell)[1][: len(cell.ids)]
+                copy = np.argmax(cell.ids == leader)
+                components = np.where(roots == roots[copy], leader, roots)
+                columns = [cell.ids, np.diff(cell.bounds), np.full_like(roots, leader), components]
+                found.append(np.delete(columns, copy, axis=1))
+            names = ["set_id", "size", "leader", "component"]
+            yield dict(zip(names, np.concatenate(found, axis=1), strict=True))
+
+    def _local_roots(self, guests: "_Cell", hosts: "_Cell") -> tuple[np.ndarray, np.ndarray]:
+        ids = np.concatenate([hosts.ids, guests.ids])
+        roots = ids.copy()
+        for guest, linked, _ in self._compare(guests, hosts):
+            joined = np.unique(roots[np.append(linked, len(hosts.ids) + guest)])
+            roots[np.isin(roots, joined[1:])] = joined[0]
+        return ids, roots
 
     def _compare(
         self, guests: "_Cell", hosts: "_Cell"
