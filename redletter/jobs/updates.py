@@ -33,6 +33,9 @@ class UpdatedWarehouse:
 
     def load(self, files: DataFrame | None = None, feed: DataFrame | None = None) -> None:
         """Merge delivered files and corrections, set aside what is invalid, and publish."""
+        if not self.warehouse.holds_views(CALENDAR_GROUP):
+            # Publishing would put the updates alone in the place of a fully refreshed calendar.
+            raise ValueError("updates need a calendar to start from, also after a full refresh")
         if files is not None:
             self._ledger.load_new(files, lambda new: self._calendar.add_records(new.records()))
         if feed is not None:

@@ -77,6 +77,10 @@ class Warehouse:
         before = self._state(group).read() or _NOTHING_LOADED
         self._switch(group, before, before | {"tables": {}, "views": dict(views)})
 
+    def holds_views(self, group: str) -> bool:
+        """Whether a group was last replaced by views."""
+        return bool((self._state(group).read() or _NOTHING_LOADED)["views"])
+
     def table(self, name: str) -> DataFrame:
         """Scan a table."""
         return self._spark.table(self._full_name(name))

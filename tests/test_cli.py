@@ -41,6 +41,7 @@ def run(root, lake, data_dirs):
 def test_the_steps_run_one_by_one_and_a_new_catalog_answers_sql(spark, run, root, lake, data_dirs):
     assert run("etl") == 1
     assert [run("ingest", "--source", EVENTS), run("etl"), run("warehouse")] == [0, 0, 0]
+    assert run("update", "--feed", CHANGES) == 1
 
     spark.sql(f"DROP DATABASE {lake.database} CASCADE")
     question = "SELECT year, sum(holiday_count) AS total FROM holidays_summary GROUP BY year"
