@@ -35,7 +35,7 @@ UNDETERMINED = "und"
 FEATURES = 1 << 17
 NGRAM_LENGTHS = (1, 2, 3, 4)
 
-# This bounds the counts on the driver to 270 MB, and the broadcast model to 42 MB.
+# This bounds the collected counts to 270 MB, and the broadcast model to 42 MB.
 MAX_LANGUAGES = 256
 
 _EXHAUSTIVE_CODE_LIMIT = 5

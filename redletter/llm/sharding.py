@@ -1,6 +1,6 @@
 """Shards of nearly equal size that are ranges of a key, found from size-weighted samples.
 
-Only DataFrame functions are used. The driver sees the splitters and the size of each range: a few
+Only DataFrame functions are used. Just the splitters and sizes of ranges are collected: a few
 dozen for each shard, and a few for every ``max_range_bytes`` of the data.
 """
 

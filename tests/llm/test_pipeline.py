@@ -3,13 +3,13 @@
 import random
 import re
 from concurrent.futures import ThreadPoolExecutor
-from inspect import getmembers, isfunction
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
+from redletter.llm import __main__ as command
 from redletter.llm import queries, queries_sql
 from redletter.llm.exact_dedup import find_copies
 from redletter.llm.substring_dedup import remove_repeated_passages
@@ -23,11 +23,6 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
-QUERIES = [
-    query
-    for name, query in getmembers(queries, isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-]
 
 
 def data_folder(folder, **tables):
@@ -70,6 +65,13 @@ def test_the_whole_run_encodes_a_part_of_the_given_documents(spark):
     assert 50 < len({row.doc_id for row in rows if row.round_trip}) == len(rows) < 200
 
 
+def test_the_command_line_writes_a_result(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(command, "open_session", lambda: spark)
+    data = data_folder(tmp_path, pages=[(1, "u", "<p>Hello.")])
+    command.main(["main_text", "--data", data, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).collect() == [(1, "u", "Hello.", 6)]
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [
@@ -90,9 +92,9 @@ def test_every_query_copes_with_tables_that_hold_nothing(spark, tmp_path, n_rows
     tables = {name: [(7, *[None] * ddl.count(","))] * n_rows for name, ddl in SCHEMAS.items()}
     data = data_folder(tmp_path, **tables)
     with ThreadPoolExecutor(4) as side_by_side:
-        sizes = side_by_side.map(lambda query: len(query(spark, data).collect()), QUERIES)
+        results = side_by_side.map(lambda run: run(spark, data).collect(), command.QUERIES.values())
         assert corpus_pipeline.run(spark, data).collect() == []
-        assert list(sizes) == [n_rows] * 10
+        assert list(map(len, results)) == [n_rows] * 10
 
 
 @pytest.mark.parametrize("query", [queries.balanced_shards, queries.exact_dedup, queries.soft_mix])
