@@ -29,7 +29,7 @@ def with_text_columns(
     arrow_schema = to_arrow_schema(struct)
 
     def compute_in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _releasing_memory(batches):
             for block in block_slices(texts):
                 yield _batch(compute(texts[block]), arrow_schema).to_struct_array()
 
@@ -45,7 +45,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Batches) -> Batches:
-        return (_batch(columns, arrow_schema) for columns in transform(batches))
+        return (_batch(columns, arrow_schema) for columns in transform(_releasing_memory(batches)))
 
     typed.__name__ = transform.__name__
     expose_package()
@@ -82,5 +82,12 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Workers outlive their tasks, and Arrow would keep the memory of their largest batches."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield batch
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)

@@ -7,14 +7,14 @@ import numpy as np
 import pyarrow as pa
 
 from redletter.llm.arrays import bounds_of, ranges
-from redletter.llm.batches import binary_array, utf8_bytes
+from redletter.llm.batches import BLOCK_BYTES, binary_array, utf8_bytes
 from redletter.llm.words import GOLDEN, eight_byte_view
 
 TOKEN_ID = np.dtype("<u4")
 
-# 128 MB of slots, and 64 MB of ids before the cache starts afresh.
-SLOT_BITS = 22
-MAX_CACHED_IDS = 1 << 24
+# 32 MB of slots, and 32 MB of ids before the cache starts afresh.
+SLOT_BITS = 20
+MAX_CACHED_IDS = 1 << 23
 
 # A key is three 64-bit numbers: up to 23 bytes of a word, and its length.
 _KEY_BYTES = 24
@@ -40,12 +40,15 @@ class WordCache:
         kinds |= dict.fromkeys(ascii_letters, _LETTER) | dict.fromkeys(whitespace, _SPACE)
         self._kinds = bytes(kinds.get(chr(byte), _OTHER) for byte in range(256))
         self._encode_word = encode_word
-        self._forget()
+        # A slot holds a key and a span of the ids: its start and its length, in 32 bits each.
+        self._slots = np.zeros((1 << SLOT_BITS, 4), np.uint64)
+        self._ids = np.empty(MAX_CACHED_IDS + BLOCK_BYTES, TOKEN_ID)
+        self._n_ids = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the bounds of the texts among them."""
         if self._n_ids > MAX_CACHED_IDS:
-            self._forget()
+            self._slots[:] = self._n_ids = 0
         data, text_bounds = utf8_bytes(texts)
         cuts = self._cuts(data, text_bounds)
         keys, slots = _keys_and_slots(data, cuts)
@@ -60,12 +63,6 @@ class WordCache:
         ids = self._ids.take(ranges(starts, lengths))
         return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
-    def _forget(self) -> None:
-        """A slot holds a key and a span of ``_ids``: its start and length, in 32 bits each."""
-        self._slots = np.zeros((1 << SLOT_BITS, 4), np.uint64)
-        self._ids = np.empty(MAX_CACHED_IDS, TOKEN_ID)
-        self._n_ids = 0
-
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         kinds = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)

@@ -66,6 +66,7 @@ def test_odd_texts_get_the_ids_of_the_library(spark, library):
 def test_a_cache_that_is_far_too_small_changes_no_id(monkeypatch):
     monkeypatch.setattr(word_cache, "SLOT_BITS", 3)
     monkeypatch.setattr(word_cache, "MAX_CACHED_IDS", 3000)
+    monkeypatch.setattr(word_cache, "BLOCK_BYTES", 10)
     cache = word_cache.WordCache(lambda word: list(word.encode()), [])
     lookalikes = " ".join("a" * n + end for n in range(30) for end in ("", "\x00", "\x17", "b"))
     for text in [*filter(None, ODD_TEXTS), "", lookalikes, lookalikes]:
