@@ -6,8 +6,8 @@ Extraction via Path Ratios" (2013), with what the markup says about itself as a
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -110,13 +110,12 @@ def _priors(paths: Sequence[TagPath], by_path: Mapping[TagPath, Sequence[Block]]
     prose = _totals_below(paths, Counter({p: n for p, n in chars.items() if p not in furniture}))
 
     elsewhere = _OUTSIDE_ARTICLE
-    homes = {path for path in paths if _is_article(path) and prose[path]}
+    headline = next((path for path in paths if path.tag == "h1" and prose[path]), None)
+    around = [path for path in _ancestors(headline) if prose[path] > prose[headline]]
+    homes = set(islice(filter(_is_article, around), 1))
+    homes = homes or {path for path in paths if _is_article(path) and prose[path]}
     if not homes:
-        elsewhere = _AWAY_FROM_HEADLINE
-        home = headline = next((path for path in paths if path.tag == "h1" and prose[path]), None)
-        while home and prose[home] == prose[headline]:
-            home = home.parent
-        homes = {home or paths[0]}
+        homes, elsewhere = set(around[:1] or paths[:1]), _AWAY_FROM_HEADLINE
     for path in paths:
         if path.parent in homes:
             homes.add(path)
@@ -129,13 +128,20 @@ def _furniture(paths: Sequence[TagPath], chars_below: Counter) -> set[TagPath]:
     found = set()
     for path in paths[1:]:
         marks = (FURNITURE_TAGS & {path.tag}) | (FURNITURE_NAMES & path.names)
-        wraps_article = landmarks[path] and 2 * chars_below[path] > chars_below[paths[0]]
-        heads_article = landmarks[path] and marks == {"header"} and _is_article(path.parent)
-        if path.parent in found or (marks and not wraps_article and not heads_article):
+        if path.tag in PROSE_TAGS or (landmarks[path] and _is_article(path.parent)):
+            marks -= {"header"}
+        holds_most = 2 * chars_below[path] > chars_below[paths[0]]
+        wraps_article = landmarks[path] and (holds_most or _is_article(path))
+        if path.parent in found or (marks and not wraps_article):
             found.add(path)
     return found
 
 
+def _ancestors(path: TagPath | None) -> Iterator[TagPath]:
+    while path and (path := path.parent):
+        yield path
+
+
 def _is_article(path: TagPath) -> bool:
     return path.tag in ("article", "main")
 

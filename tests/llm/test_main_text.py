@@ -38,6 +38,11 @@ PAGES = {
         f"<form><div class=with-sidebar><h1>Ice</h1>{BODY}<div class=sidebar>x</div></div></form>",
         f"Ice\n\n{STORY}",
     ),
+    "misleading names, and longer talk without any": (
+        f"<main><article class=topic-social><h1>Ice</h1><h2 class=header>Thaw</h2>{BODY}</article>"
+        f"<section><article><p>{TALK * 9}</p></article></section></main>",
+        f"Ice\n\nThaw\n\n{STORY}",
+    ),
     "no container": (f"<div>Menu</div><h1>Ice</h1>{BODY}<div>End</div>", f"Ice\n\n{STORY}"),
     "references and white space": (
         "<p> a &amp;lt; b&#233;\n\t<i>c</i>d<br>e &euro; </p>",
