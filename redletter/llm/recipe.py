@@ -29,10 +29,22 @@ def mixing_rates(docs: DataFrame, data_dir: str, token_share: float, max_rate: f
     classifier = train_domain_classifier(corpus, labels, list(DOMAIN_WEIGHTS))
     scored = materialise(domain_posteriors(docs, classifier), "posteriors")
     sources = tempered_source_weights(scored, SOURCE_EXPONENT)
-    targets = MixTargets(DOMAIN_WEIGHTS, sources, token_share, max_rate)
+    targets = MixTargets(domain_targets(scored), sources, token_share, max_rate)
     return fit_rates(scored, classifier.domains, targets)
 
 
+def domain_targets(scored: DataFrame) -> dict[str, float]:
+    """``DOMAIN_WEIGHTS``, except that unwanted text never gets more weight than it has already."""
+    tokens = [F.sum(F.col("n_tokens") * F.col("posterior")[n]) for n in range(len(DOMAIN_WEIGHTS))]
+    shares = scored.agg(*[F.try_divide(own, F.sum("n_tokens")) for own in tokens]).first()
+    unwanted = {
+        name: min(weight, share or 0.0)
+        for (name, weight), share in zip(DOMAIN_WEIGHTS.items(), shares, strict=True)
+        if name != "clean"
+    }
+    return {"clean": 1 - sum(unwanted.values())} | unwanted
+
+
 def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled ``doc_id`` with its ``domain``, which is null if the labels leave it open."""
     domain = (

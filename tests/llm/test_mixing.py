@@ -8,7 +8,7 @@ import pytest
 from redletter.llm import queries
 from redletter.llm.domains import domain_posteriors, train_domain_classifier
 from redletter.llm.mixing import MixTargets, apply_rates, fit_rates, tempered_source_weights
-from redletter.llm.recipe import DOMAIN_WEIGHTS, SOURCE_EXPONENT, domain_labels
+from redletter.llm.recipe import DOMAIN_WEIGHTS, SOURCE_EXPONENT, domain_labels, domain_targets
 from redletter.sources.scratch import materialise
 from redletter.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, docs_frame, with_clashing_columns, words_of
@@ -68,6 +68,11 @@ def test_only_the_largest_sources_get_targets_and_keep_their_share(spark):
     assert weights == pytest.approx({"big": 0.8 * 2 / 3, "small": 0.8 / 3})
 
 
+def test_the_recipe_never_asks_for_more_unwanted_text_than_there_is(spark):
+    targets = domain_targets(frame(spark, [(1, None, 9, [0.79, 0.01, 0.2])], SCORED))
+    assert targets == pytest.approx({"clean": 0.96, "low_quality": 0.01, "toxic": 0.03})
+
+
 def test_odd_rows_have_their_stated_posteriors(spark):
     rng = random.Random(14)
     texts = [" ".join(rng.choices(["y" if n % 4 else "x", "the"], k=40)) for n in range(40)]
