@@ -2,15 +2,16 @@
 
 A document of ``n`` tokens that is used at a rate ``r`` adds ``n * r * p`` expected tokens to each
 domain, ``p`` being its posterior, and ``n * r`` to its source. The rates are fitted to the targets
-by least squares, with projected gradient steps of Barzilai-Borwein length. Each step is one
-aggregation over all documents, and only the totals reach the driver. Only DataFrame functions are
-used.
+by least squares, with projected gradient steps. Each step is one aggregation over all documents,
+and only sums per domain and source are collected. Where memberships overlap, plain steps would
+zigzag, so the gradient is preconditioned by that overlap. Only DataFrame functions are used.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ from redletter.sources.scratch import materialise
 
 STEPS_PER_TABLE = 10
 
-_LONGEST_STEP = 1000.0
+# A document's memberships add up to 2, so with that much damping a step does not overshoot.
+_LEAST_DAMPING, _FIRST_DAMPING, _SAFE_DAMPING = 1e-6, 1e-3, 2.0
 _STALLED = 1e-3
 
 log = logging.getLogger(__name__)
@@ -91,7 +93,7 @@ def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     Only the rows that are not used exactly once are shuffled.
     """
     n_copies, copy = unused_name(docs, "n_copies"), unused_name(docs, "copy")
-    changed = rates.where(F.col("n_copies") != 1).select("doc_id", F.col("n_copies").alias(n_copies))
+    changed = rates.where("n_copies != 1").select("doc_id", F.col("n_copies").alias(n_copies))
     touched, untouched = split_by_ids(docs, changed)
     copies = F.explode(F.array_repeat(F.lit(0), F.coalesce(n_copies, F.lit(1)).cast("int")))
     repeated = touched.join(changed, "doc_id", "left").withColumn(copy, copies)
@@ -120,21 +122,28 @@ class _Rates:
         if len(self._steps) == STEPS_PER_TABLE:
             self._rows, self._steps = materialise(self.current(), "rates"), []
 
-    def totals_after(self, steps: Sequence[Sequence[float]]) -> tuple[list[float], float]:
-        """The tokens that each group would have, and the squared distance that rates would move."""
-        moved = self.current().withColumn("moved", self._after(steps))
-        tokens = F.col("n_tokens") * F.col("moved")
+    def sums_after(self, steps: Sequence[Sequence[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that each group would have, and those that each two would have in common.
+
+        Documents whose rate is at a bound cannot follow a step, and are left out of the second.
+        """
+        moved = self._rows.withColumn("rate", self._after([*self._steps, *steps]))
+        domains, rate, posterior = range(self._n_domains), F.col("rate"), F.col("posterior")
+        free_tokens = F.when((rate > 0) & (rate < self._max_rate), F.col("n_tokens")).otherwise(0)
         sums = moved.groupBy("group").agg(
-            F.sum(F.col("n_tokens") * (F.col("moved") - F.col("rate")) ** 2),
-            *[F.sum(tokens * F.col("posterior")[domain]) for domain in range(self._n_domains)],
+            *[F.sum(F.col("n_tokens") * rate * posterior[d]) for d in domains],
+            *[F.sum(free_tokens * posterior[d] * posterior[e]) for d in domains for e in domains],
         )
-        totals, distance = [0.0] * self._n_groups, 0.0
-        for group, squared_move, *by_domain in sorted(sums.collect()):
-            distance += squared_move
-            totals[group] = sum(by_domain)
-            for domain, n_tokens in enumerate(by_domain):
-                totals[domain] += n_tokens
-        return totals, distance
+
+        totals, overlaps = np.zeros(self._n_groups), np.zeros((self._n_groups, self._n_groups))
+        for source, *figures in sorted(sums.collect()):
+            tokens, *shared = np.reshape(figures, (-1, self._n_domains))
+            # A source holds its documents whole, so it is the sum of their domains.
+            groups = [*domains, source]
+            membership = np.vstack([np.eye(self._n_domains), np.ones(self._n_domains)])
+            totals[groups] += membership @ tokens
+            overlaps[np.ix_(groups, groups)] += membership @ np.array(shared) @ membership.T
+        return totals, overlaps
 
     def _after(self, steps: Sequence[Sequence[float]]) -> Column:
         def move(rate: Column, step: Column) -> Column:
@@ -146,45 +155,38 @@ class _Rates:
 
 
 def _descend(rates: _Rates, shares: Sequence[float | None], targets: MixTargets) -> DataFrame:
-    available, _ = rates.totals_after([])
+    available, _ = rates.sums_after([])
     # Every token has been counted twice: for its domains, and for its source.
-    budget = targets.token_share * sum(available) / 2
-    goals = {g: budget * share for g, share in enumerate(shares) if share is not None}
-    goals = {group: goal for group, goal in goals.items() if available[group] > 0}
+    budget = targets.token_share * available.sum() / 2
+    aimed = [g for g, share in enumerate(shares) if share is not None and available[g] > 0]
+    goals, available = budget * np.array([shares[g] for g in aimed]), available[aimed]
 
-    def loss(totals: Sequence[float]) -> float:
-        return sum((totals[g] - goal) ** 2 / available[g] for g, goal in goals.items())
-
-    def worst_miss(totals: Sequence[float]) -> float:
-        return max((abs(totals[g] - goal) for g, goal in goals.items()), default=0)
+    def misses_after(steps: Sequence[Sequence[float]]) -> tuple[np.ndarray, np.ndarray]:
+        totals, overlaps = rates.sums_after(steps)
+        return goals - totals[aimed], overlaps[np.ix_(aimed, aimed)]
 
     n_sources = len(targets.sources) + 1
-    to_even_rates = [0.0] * (len(shares) - n_sources) + [targets.token_share - 1] * n_sources
-    rates.take(to_even_rates)
-    totals = [min(targets.token_share, targets.max_rate) * n_tokens for n_tokens in available]
-
-    # A document's memberships add up to 2 at most, so a step of this length never overshoots.
-    length = safe_length = 0.5 if targets.sources else 1.0
+    rates.take([0.0] * (len(shares) - n_sources) + [targets.token_share - 1.0] * n_sources)
+    (misses, overlaps), damping = misses_after([]), _FIRST_DAMPING
     for _ in range(targets.max_steps):
-        if worst_miss(totals) <= targets.tolerance * budget:
+        if np.all(np.abs(misses) <= targets.tolerance * budget):
             break
-        step = [0.0] * len(shares)
-        for group, goal in goals.items():
-            # Rounding keeps the order in which Spark adds doubles from showing in the rates.
-            step[group] = round(length * (goal - totals[group]) / available[group], 8)
-        reached, distance = rates.totals_after([step])
-        gain = 1 - loss(reached) / loss(totals)
-        curvature = sum((reached[g] - totals[g]) ** 2 / available[g] for g in goals)
+        step = np.zeros(len(shares))
+        step[aimed] = np.linalg.solve(overlaps + damping * np.diag(available), misses)
+        # Rounding keeps the order in which Spark adds doubles from showing in the rates.
+        step = step.round(8).tolist()
+        new_misses, new_overlaps = misses_after([step])
+        gain = 1 - np.sum(new_misses**2 / available) / np.sum(misses**2 / available)
         if gain > 0:
             rates.take(step)
-            totals = reached
+            misses, overlaps = new_misses, new_overlaps
         if gain > _STALLED:
-            length = min(max(distance / curvature, safe_length), _LONGEST_STEP)
-        elif length > safe_length:
-            length = max(length / 4, safe_length)
+            damping = max(damping / 4, _LEAST_DAMPING)
+        elif damping < _SAFE_DAMPING:
+            damping = min(damping * 16, _SAFE_DAMPING)
         else:
             break
 
-    if worst_miss(totals) > targets.tolerance * budget:
-        log.warning("the mix of %.0f tokens misses a target by %.0f", budget, worst_miss(totals))
+    if (worst := np.abs(misses).max(initial=0)) > targets.tolerance * budget:
+        log.warning("the mix of %.0f tokens misses a target by %.0f", budget, worst)
     return materialise(rates.current(), "rates")
