@@ -1,7 +1,7 @@
 """Keeping texts out of a join on ``doc_id`` that they cannot take part in.
 
 The wanted ids are folded into a bitmap of bounded size, which is broadcast. It is exact for ids
-within a span of 67 million. Beyond that it lets further rows through, which the join then sorts out.
+within a span of 67 million. Beyond that it lets further rows through, which the join sorts out.
 """
 
 from pyspark.sql import DataFrame
@@ -30,4 +30,5 @@ def split_by_ids(
 
 def one_text_per_id(docs: DataFrame) -> DataFrame:
     """Each ``doc_id`` once, with the greatest of its texts; ready to be joined on the id."""
-    return ids_and_texts(docs).groupBy("doc_id").agg(F.max("text").alias("text"))
+    by_id = docs.groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
+    return ids_and_texts(by_id.agg(F.max("text").alias("text")))
