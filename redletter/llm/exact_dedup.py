@@ -145,8 +145,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 def _directory_for(members: DataFrame, bucket_bytes: int) -> Directory:
     """A directory that balances what the owners receive: each key, and texts under shared keys."""
     n_sharing = F.col("n_sharing")
-    texts_sent = F.when(n_sharing > 1, F.least(n_sharing, F.lit(_SALTS))).otherwise(0)
-    key_load = _ENTRY_BYTES + texts_sent * F.col("n_bytes")
+    row_bytes = _ENTRY_BYTES + F.when(n_sharing > 1, F.col("n_bytes")).otherwise(0)
+    key_load = F.least(n_sharing, F.lit(_SALTS)) * row_bytes
     total = members.agg(F.sum(key_load / n_sharing)).first()[0] or 0
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     capacity = min(bucket_bytes, total / tasks)
