@@ -83,9 +83,11 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _releasing_memory(batches: Iterator) -> Iterator:
-    """Workers outlive their tasks, and Arrow would keep the memory of their largest batches."""
+    """Workers outlive their tasks, and would keep the memory of their largest batches."""
     for batch in batches:
-        pa.default_memory_pool().release_unused()
+        # The system pool stands for the C allocator, which NumPy uses too.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         yield batch
 
 
