@@ -33,6 +33,7 @@ class TextIndex:
     def __init__(self, docs: DataFrame, path: str):
         self._docs = docs
         self.members = docs.sparkSession.read.parquet(files.join(path, "members"))
+        self.directory = docs.sparkSession.read.parquet(files.join(path, "directory"))
         self.chains = docs.sparkSession.read.parquet(files.join(path, "chains"))
 
     @classmethod
@@ -62,9 +63,7 @@ class TextIndex:
         directory = _directory_for(members, bucket_bytes)
         directory.as_table(docs.sparkSession).write.parquet(files.join(path, "directory"))
         slots = docs.sparkSession.read.parquet(files.join(path, "directory"))
-        routed = _tallies(docs, members, key_bits).join(
-            F.broadcast(slots), key_prefix(directory.depth) == F.col("slot")
-        )
+        routed = _with_buckets(_tallies(docs, members, key_bits), slots, directory.depth)
         owned = routed.repartitionById(directory.buckets()[-1] + 1, "bucket")
         _chained(owned).write.parquet(files.join(path, "chains"))
         return cls(docs, path)
@@ -101,9 +100,17 @@ class TextIndex:
     def matches(self, others: DataFrame) -> DataFrame:
         """The ``doc_id`` of each of ``others`` whose text is indexed, with its ``keep_id``."""
         probes = _keyed(others, self._key_bits)
-        chains = materialise(self.chains.join(probes.select("key").distinct(), "key"), "chains")
+        keys = materialise(probes.select("key").distinct(), "keys")
+        chains = materialise(self.chains_under(keys), "chains")
         return self._walk(probes, chains).select("doc_id", "keep_id")
 
+    def chains_under(self, keys: DataFrame) -> DataFrame:
+        """The links under each ``key``. Only the buckets that the directory leads to are read."""
+        depth = self.directory.agg(F.max("local_depth")).first()[0]
+        buckets = _with_buckets(keys, self.directory, depth).select("bucket").distinct().collect()
+        numbers = ", ".join(str(number) for (number,) in sorted(buckets)) or "NULL"
+        return self.chains.where(f"bucket IN ({numbers})").join(keys, "key", "left_semi")
+
     @cached_property
     def _key_bits(self) -> int:
         member = self.members.select("key_bits").first()
@@ -136,10 +143,16 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     digest = F.sha2(single_spaced(text_or_empty()), 256).alias("text_sha256")
     identity = ["doc_id", "text_sha256"]
     rows = touched.select(F.col("doc_id").cast("bigint"), digest, F.struct("*").alias("row"))
-    repeat = F.row_number().over(Window.partitionBy(identity).orderBy(F.to_json("row")))
-    ranked = rows.join(losses, identity, "left").withColumn("repeat", repeat)
-    stays = F.coalesce("one_stays", F.lit(True)) & (F.col("repeat") == 1)
-    return untouched.union(ranked.where(stays).select("row.*"))
+    staying = rows.join(losses, identity, "left").where(F.coalesce("one_stays", F.lit(True)))
+    # Only a repeated row needs its content as a sort key, which would double all the others.
+    order = Window.partitionBy(identity).orderBy(F.when(F.col("one_stays"), F.to_json("row")))
+    ranked = staying.withColumn("repeat", F.row_number().over(order))
+    return untouched.union(ranked.where(F.col("repeat") == 1).select("row.*"))
+
+
+def _with_buckets(keyed: DataFrame, slots: DataFrame, depth: int) -> DataFrame:
+    """Look each ``key`` up in the directory, which has a million slots at most."""
+    return keyed.join(F.broadcast(slots), key_prefix(depth) == F.col("slot"))
 
 
 def _directory_for(members: DataFrame, bucket_bytes: int) -> Directory:

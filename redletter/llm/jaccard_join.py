@@ -226,7 +226,11 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     rows = touched.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     staying = rows.join(losses, "doc_id", "left").where(F.coalesce("stays", F.lit(True)))
-    order = Window.partitionBy("doc_id").orderBy(text_or_empty("row.text").desc(), F.to_json("row"))
+    # Only rows that share an id need their content as sort keys, which would triple the others.
+    shares_id = F.col("count") > 1
+    order = Window.partitionBy("doc_id").orderBy(
+        F.when(shares_id, text_or_empty("row.text")).desc(), F.when(shares_id, F.to_json("row"))
+    )
     ranked = staying.withColumn("n", F.row_number().over(order))
     return untouched.union(ranked.where(F.col("n") == 1).select("row.*"))
 

@@ -10,8 +10,9 @@ import pytest
 from redletter.llm import queries
 from redletter.llm.directory import Directory, grow_directory
 from redletter.llm.exact_dedup import TextIndex, drop_copies, find_copies
+from redletter.llm.id_filter import BITMAP_WORDS
 from tests.llm.corpora import ODD_TEXTS, docs_frame, given_texts, numbered, with_clashing_columns
-from tests.support import bag, frame, given_data
+from tests.support import bag, frame, given_data, physical_plan
 
 
 def plain_groups(rows):
@@ -58,6 +59,11 @@ def test_the_index_groups_equal_bytes_and_finds_new_copies(spark, tmp_path, key_
     arrivals = docs_frame(spark, [(1, "hot\n text"), (2, "hot text "), (3, "never seen")])
     assert index.matches(arrivals).collect() == [(1, hot_id)]
 
+    chain = index.chains_under(index.members.where(f"doc_id = {hot_id}").select("key"))
+    (bucket,) = {link.bucket for link in chain.collect()}
+    assert f"EqualTo(bucket,{bucket})" in physical_plan(chain)
+    assert index.chains_under(frame(spark, [], "key BIGINT")).isEmpty()
+
 
 def test_a_row_without_an_id_is_a_group_of_its_own(spark):
     groups = find_copies(docs_frame(spark, [(None, "a"), (None, "b"), (4, "a")]))
@@ -66,6 +72,7 @@ def test_a_row_without_an_id_is_a_group_of_its_own(spark):
 
 def test_dropping_keeps_one_whole_row_of_each_text(spark):
     stay = [(1, "a  b"), (2, None), (5, "c"), (5, "d"), (None, "c")]
+    stay += [(3 + 64 * BITMAP_WORDS, "shares its bit of the id filter with a copy")]
     go = [(3, "a\nb"), (4, ""), (1, "a  b"), (5, "a b")]
     kept = drop_copies(with_clashing_columns(docs_frame(spark, stay + go)))
     assert bag(kept) == bag(with_clashing_columns(docs_frame(spark, stay)))

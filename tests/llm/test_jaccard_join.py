@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from redletter.llm import queries
+from redletter.llm.id_filter import BITMAP_WORDS
 from redletter.llm.jaccard_join import JaccardJoin, drop_near_copies
 from redletter.llm.set_keys import cheapest_boundary
 from redletter.llm.shingles import Similarity
@@ -96,6 +97,7 @@ def test_dropping_keeps_the_first_whole_row_of_each_component(spark):
     words = prose(random.Random(12), 104)
     text, on_the_limit, below = (" ".join(part) for part in (words, words[20:], words[:-21]))
     stay = [(1, text), (3, below), (4, None), (5, None), (None, text), (6, "z")]
+    stay += [(2 + 64 * BITMAP_WORDS, "shares its bit of the id filter with a near copy")]
     go = [(2, on_the_limit), (1, text), (6, "a")]
     kept = drop_near_copies(with_clashing_columns(docs_frame(spark, stay + go)))
     assert bag(kept) == bag(with_clashing_columns(docs_frame(spark, stay)))
