@@ -1,5 +1,7 @@
 """A naive Bayes classifier that says how far a document belongs to each of some domains.
 
+Each domain is compared with the largest one, and only words that tell those two apart count. The
+slightest weight on an ordinary word would add up over a long text and drown its few telling ones.
 Only DataFrame functions are used, for training and for prediction.
 """
 
@@ -18,8 +20,11 @@ from redletter.sources.scratch import materialise
 # Words are hashed to this many features, which bounds the rows of the broadcast weights.
 FEATURES = 1 << 17
 
-# Counts within this many standard deviations of what chance gives are no evidence.
-_NOISE_DEVIATIONS = 3
+# The G statistic that chance exceeds for one word in a thousand (Dunning, 1993).
+_SIGNIFICANT = 10.83
+
+# The amounts of evidence that are tried as the least sign of a domain.
+_CUTOFFS = (0.25, 0.5, 1.0, 2.0, 4.0)
 
 
 @dataclass(frozen=True)
@@ -30,11 +35,14 @@ class DomainClassifier:
         domains: The names, in the order of every posterior.
         log_priors: By domain; minus infinity for one without labelled rows.
         weights: Each ``feature`` with its log likelihood ratio in one column for each domain.
+        silences: By domain, the evidence below which a text shows no sign of it, and the log
+            likelihood ratio of showing none.
     """
 
     domains: Sequence[str]
     log_priors: Sequence[float]
     weights: DataFrame
+    silences: Sequence[tuple[float, float]]
 
 
 def train_domain_classifier(
@@ -55,62 +63,104 @@ def train_domain_classifier(
     size = F.get(constant_array(sizes, "BIGINT"), F.col("domain").cast("int"))
     drawn = labels.where(uniform("doc_id") * size < texts_per_domain)
     texts, _ = split_by_ids(docs.select("doc_id", "text"), drawn)
-    names = [f"domain_{domain}" for domain in range(len(domains))]
-    uses = [F.count_if(F.col("domain") == domain).alias(name) for domain, name in enumerate(names)]
-    words = _words(texts.join(drawn, "doc_id"), "domain").where(F.col("feature").isNotNull())
-    counts = materialise(words.groupBy("feature").agg(*uses), "domain-words")
-
-    totals = [total or 0 for total in counts.groupBy().sum(*names).first()]
-    all_uses = sum(map(F.col, names))
-    evidence = [
-        _log_ratio(F.col(name), all_uses, total / (sum(totals) or 1)).alias(name)
-        for name, total in zip(names, totals, strict=True)
-    ]
-    weights = counts.select("feature", *evidence)
-    return DomainClassifier(domains, log_priors, weights)
+    sample = materialise(texts.join(drawn, "doc_id"), "domain-sample")
+
+    largest = sizes.index(max(sizes))
+    weights = _word_weights(sample, len(domains), largest)
+    return DomainClassifier(domains, log_priors, weights, _silences(sample, weights, largest))
 
 
 def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     """Each ``doc_id`` with its ``source``, its words as ``n_tokens``, and a ``posterior`` array.
 
     Words are summed up in the task that reads them, so one short row per document is shuffled. A
-    null or blank text has no tokens and gets the priors. Rows that share an id are one document
-    with the words of all and the least source. Rows without an id are left out.
+    text without a known word, such as a null one, gets the priors. Rows that share an id are one
+    document with the words of all and the least source. Rows without an id are left out.
     """
     names = classifier.weights.columns[1:]
-    words = _words(docs.where(F.col("doc_id").isNotNull()), "doc_id", "source")
-    weighted = words.join(F.broadcast(classifier.weights), "feature", "left")
-    evidence = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
     # A text among the aggregates would make Spark sort all words, so the source is a key at first.
-    rows = weighted.groupBy("doc_id", "source").agg(F.count("feature").alias("n"), *evidence)
+    rows = _summed(docs.where(F.col("doc_id").isNotNull()), classifier.weights, "source")
     totals = rows.groupBy("doc_id").agg(
-        F.min("source").alias("source"), F.sum("n").alias("n_tokens"), *evidence
+        F.min("source").alias("source"), *[F.sum(name).alias(name) for name in ("n_tokens", *names)]
     )
 
-    # Words are not independent, and counting them as such would make every posterior 0 or 1.
-    damping = F.pow(F.greatest("n_tokens", F.lit(1)), 0.25)
-    priors = zip(names, classifier.log_priors, strict=True)
-    scores = F.array(*[F.col(name) / damping + prior for name, prior in priors])
+    def score_of(name: str, silence: tuple[float, float], log_prior: float) -> Column:
+        cutoff, log_ratio = silence
+        if_silent = F.when(_evidence(name) < cutoff, log_ratio).otherwise(0.0)
+        return F.zeroifnull(_evidence(name)) + if_silent + log_prior
+
+    scores = F.array(*map(score_of, names, classifier.silences, classifier.log_priors))
     odds = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
     total = F.aggregate("odds", F.lit(0.0), lambda so_far, value: so_far + value)
     posterior = F.transform("odds", lambda value: value / total).alias("posterior")
     return totals.withColumn("odds", odds).select("doc_id", "source", "n_tokens", posterior)
 
 
-def _log_ratio(uses: Column, all_uses: Column, share: float) -> Column:
-    """How much more a domain uses a word than its ``share`` of all words suggests.
+def _word_weights(sample: DataFrame, n_domains: int, largest: int) -> DataFrame:
+    """A word counts once per text, since its further uses there are not independent."""
+    names = [f"domain_{domain}" for domain in range(n_domains)]
+    texts = [F.count_if(F.col("domain") == domain).alias(name) for domain, name in enumerate(names)]
+    words = _features(sample, F.array_distinct(_words()), "domain").dropna(subset="feature")
+    counts = materialise(words.groupBy("feature").agg(*texts), "domain-words")
 
-    The count is first shrunk towards that. Otherwise the noise of the many ordinary words in a text
-    would drown its few telling ones (Tibshirani et al., "nearest shrunken centroids", 2002).
-    """
-    expected = all_uses * share
-    noise = _NOISE_DEVIATIONS * F.sqrt(expected * (1 - share) + 1)
-    shrunk = F.least(F.greatest(expected, uses - noise), uses + noise)
-    return F.log((shrunk + 1) / (expected + 1))
+    totals = [total or 1 for total in counts.groupBy().sum(*names).first()]
+    other, other_total = F.col(names[largest]), totals[largest]
+    ratios = [
+        _log_ratio(F.col(name), other, total / (total + other_total)).alias(name)
+        for name, total in zip(names, totals, strict=True)
+    ]
+    return counts.select("feature", *ratios)
+
+
+def _log_ratio(own: Column, other: Column, share: float) -> Column:
+    """How much likelier a word is in a domain that has ``share`` of two; 0 if it may be chance."""
+
+    def surprise(count: Column, part: float) -> Column:
+        return F.when(count > 0, count * F.log(count / ((own + other) * part))).otherwise(0.0)
+
+    telling = 2 * (surprise(own, share) + surprise(other, 1 - share)) > _SIGNIFICANT
+    return F.when(telling, F.log((own / share + 1) / (other / (1 - share) + 1))).otherwise(0.0)
+
+
+def _silences(sample: DataFrame, weights: DataFrame, largest: int) -> list[tuple[float, float]]:
+    """The cutoff that best parts each domain from the largest, and the log ratio below it."""
+
+    def shares_below(name: str) -> Column:
+        counts = [F.count_if(F.zeroifnull(_evidence(name)) < cutoff) for cutoff in _CUTOFFS]
+        return F.array(*[(count + 1) / (F.count("*") + 1) for count in counts])
+
+    names = weights.columns[1:]
+    by_label = _summed(sample, weights, "domain").groupBy("domain")
+    found = dict(by_label.agg(F.array(*map(shares_below, names))).collect())
+
+    def silence(domain: int) -> tuple[float, float]:
+        if domain not in found or largest not in found:
+            return 0.0, 0.0
+        options = zip(_CUTOFFS, found[domain][domain], found[largest][domain], strict=True)
+        cutoff, own, other = max(options, key=lambda option: option[2] - option[1])
+        return cutoff, math.log(own / other)
+
+    return [silence(domain) for domain in range(len(names))]
+
+
+def _summed(docs: DataFrame, weights: DataFrame, kept: str) -> DataFrame:
+    """Each text's ``n_tokens`` and total weights, which are null if none of its words is known."""
+    words = _features(docs, _words(), "doc_id", kept).join(F.broadcast(weights), "feature", "left")
+    sums = [F.sum(name).alias(name) for name in weights.columns[1:]]
+    return words.groupBy("doc_id", kept).agg(F.count("feature").alias("n_tokens"), *sums)
+
+
+def _evidence(name: str) -> Column:
+    """Words are not independent, and counting them as such would make every posterior 0 or 1."""
+    return F.col(name) / F.pow(F.greatest("n_tokens", F.lit(1)), 0.25)
+
+
+def _words() -> Column:
+    return F.split(text_or_empty(), WHITE_SPACE)
 
 
-def _words(docs: DataFrame, *kept: str) -> DataFrame:
+def _features(docs: DataFrame, words: Column, *kept: str) -> DataFrame:
     """A row with the ``feature`` of each word, and at least a null one for each text."""
-    words = docs.select(*kept, F.explode(F.split(text_or_empty(), WHITE_SPACE)).alias("word"))
     feature = F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), FEATURES))
-    return words.select(*kept, feature.alias("feature"))
+    rows = docs.select(*kept, F.explode(words).alias("word"))
+    return rows.select(*kept, feature.alias("feature"))

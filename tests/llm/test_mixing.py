@@ -11,7 +11,7 @@ from redletter.llm.mixing import MixTargets, apply_rates, fit_rates, tempered_so
 from redletter.llm.recipe import DOMAIN_WEIGHTS, SOURCE_EXPONENT, domain_labels, domain_targets
 from redletter.sources.scratch import materialise
 from redletter.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, docs_frame, with_clashing_columns, words_of
+from tests.llm.corpora import ODD_TEXTS, docs_frame, prose, with_clashing_columns, words_of
 from tests.support import bag, frame, given_data
 
 DOMAINS = ["a", "b", "c"]
@@ -99,6 +99,25 @@ def test_the_classifier_is_right_on_held_out_labels(spark):
     assert np.mean([domains[np.argmax(r.posterior)] == r.domain for r in rows.collect()]) > 0.9
 
 
+def test_a_few_telling_words_decide_at_any_length_and_so_does_their_absence(spark):
+    """Domain b has a vocabulary of its own, while c differs from a in a single word."""
+    rng = random.Random(16)
+
+    def text(domain, n_words):
+        words = " ".join(prose(rng, n_words, 50) + ["telling"] * 5 * (domain == "c"))
+        return words.upper() if domain == "b" else words
+
+    labels = list(enumerate("aaaabc" * 100))
+    unseen = {-1: ("a", 20), -2: ("a", 20_000), -3: ("b", 20), -4: ("c", 20), -5: ("c", 100)}
+    rows = [(n, text(domain, 100)) for n, domain in labels]
+    docs = docs_frame(spark, rows + [(n, text(*kind)) for n, kind in unseen.items()])
+    labels = frame(spark, labels, "doc_id BIGINT, domain STRING")
+    classifier = train_domain_classifier(docs, labels, DOMAINS)
+    found = domain_posteriors(docs.where("doc_id < 0").selectExpr("*", "'' AS source"), classifier)
+    own = {r.doc_id: r.posterior[DOMAINS.index(unseen[r.doc_id][0])] for r in found.collect()}
+    assert own == pytest.approx(dict.fromkeys(unseen, 1), abs=0.05)
+
+
 def test_rows_are_repeated_or_dropped_whole(spark):
     rows = [(1, "a"), (2, None), (3, "c"), (3, "c"), (4, "no rate"), (None, "no id")]
     rates = frame(spark, [(1, 0), (2, 1), (3, 2)], "doc_id BIGINT, n_copies BIGINT")
