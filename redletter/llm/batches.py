@@ -19,7 +19,11 @@ Columns = dict[str, object]
 
 
 def with_text_columns(
-    rows: DataFrame, text: Column, compute: Callable[[pa.Array], Columns], schema: str
+    rows: DataFrame,
+    text: Column,
+    compute: Callable[[pa.Array], Columns],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from each block of texts.
 
@@ -30,7 +34,7 @@ def with_text_columns(
 
     def compute_in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _releasing_memory(batches):
-            for block in block_slices(texts):
+            for block in block_slices(texts, block_bytes):
                 yield _batch(compute(texts[block]), arrow_schema).to_struct_array()
 
     expose_package()

@@ -11,8 +11,9 @@ Token ids travel as binary columns of little-endian unsigned 32-bit integers.
 import json
 import math
 import re
-from collections.abc import Mapping, Sequence
-from functools import cached_property, lru_cache
+from array import array
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -28,7 +29,11 @@ from redletter.llm.batches import Columns, binary_array, utf8_bytes, with_text_c
 from redletter.llm.columns import text_or_empty
 from redletter.llm.word_cache import TOKEN_ID, WordCache
 
-PAIR_TABLE_SIZE = 1 << 17
+# A prime, so that pairs spread over the slots. They take 8 MB.
+PAIR_TABLE_SLOTS = 1_048_573
+
+# Encoding and decoding need dozens of bytes of working arrays for each byte of text.
+_BLOCK_BYTES = 1 << 18
 
 # A byte-level vocabulary writes these bytes as the characters of the same number, and all others,
 # in order, as the characters from U+0100 on.
@@ -56,7 +61,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
         return columns
 
     schema = "token_ids BINARY, n_tokens BIGINT" + (", decoded STRING" if with_decoded else "")
-    return with_text_columns(docs, text_or_empty(), encode, schema)
+    return with_text_columns(docs, text_or_empty(), encode, schema, _BLOCK_BYTES)
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -73,17 +78,18 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
     packed = F.coalesce("token_ids", F.lit(b""))
     whole_ids = F.substr(packed, F.lit(1), F.length(packed) - F.length(packed) % TOKEN_ID.itemsize)
-    return with_text_columns(rows, whole_ids, decode, "decoded STRING")
+    return with_text_columns(rows, whole_ids, decode, "decoded STRING", _BLOCK_BYTES)
 
 
 class BacktrackingEncoder:
     """Encodes a piece of text in time linear in its length.
 
     Each token has an origin: the rank of its merge and its two halves, all -1 for a single byte.
-    The table of compatible pairs would have billions of cells, so it is filled as pairs come up.
+    A table of all pairs would have billions of cells, so a pair is judged when it comes up, and
+    takes over a slot that holds it together with one bit for the answer.
     """
 
-    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]]):
+    def __init__(self, vocabulary: Mapping[str, int], merges: Iterable[Sequence[str]]):
         self._merge_ranks: dict[tuple[int, int], int] = {}
         self._origins = {vocabulary[text]: (-1, -1, -1) for text in _BYTE_OF_CHARACTER}
         for rank, halves in enumerate(merges):
@@ -92,7 +98,8 @@ class BacktrackingEncoder:
             if left in self._origins and right in self._origins and self._stay_apart(left, right):
                 self._merge_ranks[left, right] = rank
                 self._origins[vocabulary["".join(halves)]] = (rank, left, right)
-        self._compatible = lru_cache(PAIR_TABLE_SIZE)(self._stay_apart)
+        self._n_ids = max(self._origins) + 1
+        self._pair_table = array("q", [-1]) * PAIR_TABLE_SLOTS
 
         # A match is a token's length, the token, and the match of its longest proper prefix.
         self._automaton = ahocorasick.Automaton()
@@ -123,6 +130,13 @@ class BacktrackingEncoder:
                 position += length
         return tokens
 
+    def _compatible(self, left: int, right: int) -> int:
+        pair = left * self._n_ids + right
+        slot = pair % PAIR_TABLE_SLOTS
+        if (entry := self._pair_table[slot]) >> 1 != pair:
+            entry = self._pair_table[slot] = pair << 1 | self._stay_apart(left, right)
+        return entry & 1
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge would cross the seam of two tokens.
 
@@ -150,7 +164,7 @@ class _Codec:
         _require_plain_byte_level(tokenizer)
         self._vocabulary = tokenizer["model"]["vocab"]
         self._merges = [
-            merge.split(" ") if isinstance(merge, str) else merge
+            merge if isinstance(merge, str) else " ".join(merge)
             for merge in tokenizer["model"]["merges"]
         ]
         self._special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
@@ -170,7 +184,7 @@ class _Codec:
 
     @cached_property
     def _word_cache(self) -> WordCache:
-        encoder = BacktrackingEncoder(self._vocabulary, self._merges)
+        encoder = BacktrackingEncoder(self._vocabulary, (pair.split(" ") for pair in self._merges))
         longest_first = sorted(self._special, key=len, reverse=True)
         special_tokens = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # Which characters count as letters depends on the Unicode version of the regex engine, so

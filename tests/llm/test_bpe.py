@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from redletter.llm import queries, word_cache
+from redletter.llm import bpe, queries, word_cache
 from redletter.llm.bpe import BacktrackingEncoder, decode_ids, encode_texts
 from redletter.llm.recipe import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, docs_frame, given_texts, numbered, with_clashing_columns
@@ -34,8 +34,10 @@ def merged_by_hand(text, merges):
     return parts
 
 
+@pytest.mark.parametrize("pair_slots", [bpe.PAIR_TABLE_SLOTS, 3])
 @pytest.mark.parametrize("seed", range(20))
-def test_any_list_of_merges_is_followed_exactly(seed):
+def test_any_list_of_merges_is_followed_exactly(monkeypatch, seed, pair_slots):
+    monkeypatch.setattr(bpe, "PAIR_TABLE_SLOTS", pair_slots)
     rng, tokens, merges = random.Random(seed), ["a", "b"], []
     while len(merges) < 14:
         pair = (rng.choice(tokens), rng.choice(tokens))
