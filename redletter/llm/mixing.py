@@ -2,14 +2,15 @@
 
 A document of ``n`` tokens that is used at a rate ``r`` adds ``n * r * p`` expected tokens to each
 domain, ``p`` being its posterior, and ``n * r`` to its source. The rates are fitted to the targets
-by least squares, with projected gradient steps. Each step is one aggregation over all documents,
-and only sums per domain and source are collected. Where memberships overlap, plain steps would
-zigzag, so the gradient is preconditioned by that overlap. Only DataFrame functions are used.
+by least squares, with projected gradient steps. Each step is one aggregation over all documents.
+Whatever is known per source stays in a table, and only sums per domain are collected, so there may
+be any number of sources. Where memberships overlap, plain steps would zigzag, so the gradient is
+preconditioned by that overlap. Only DataFrame functions are used.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from redletter.functions.planning import computed_once, constant_array
 from redletter.llm.columns import uniform, unused_name
 from redletter.llm.id_filter import split_by_ids
+from redletter.operators.skew import broadcast_if_few
 from redletter.sources.scratch import materialise
 
 STEPS_PER_TABLE = 10
@@ -26,6 +28,9 @@ STEPS_PER_TABLE = 10
 _LEAST_DAMPING, _FIRST_DAMPING, _SAFE_DAMPING = 1e-6, 1e-3, 2.0
 _STALLED = 1e-3
 
+# In a broadcast, a source with its name and steps takes the room of about this many plain keys.
+_KEYS_PER_SOURCE = 16
+
 log = logging.getLogger(__name__)
 
 
@@ -35,34 +40,33 @@ class MixTargets:
 
     Attributes:
         domains: The share of the mix's tokens that each domain should have.
-        sources: The same for sources.
+        sources: The same for sources; also as a table with one ``share`` for each ``source``.
         token_share: The size of the mix, as a multiple of the corpus's tokens.
         max_rate: How often a document may be used at most.
         tolerance: The fit ends when every total is this near its target, as a share of the mix.
+            The misses of all sources count together, since each may be smaller than that.
         max_steps: It also ends after this many steps, or when steps no longer help.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str, float] = field(default_factory=dict)
+    sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
     token_share: float = 1.0
     max_rate: float = 4.0
     tolerance: float = 2e-4
     max_steps: int = 100
 
 
-def tempered_source_weights(
-    scored: DataFrame, exponent: float, max_sources: int = 1000
-) -> dict[str, float]:
-    """Targets that even out the largest sources: each gets tokens by a power of what it has.
+def tempered_source_weights(scored: DataFrame, exponent: float) -> DataFrame:
+    """Targets that even out the sources: each ``source`` gets a ``share`` by a power of its tokens.
 
-    Together they keep the share that they hold. The rest, and null, are left free.
+    Together they keep the share that they hold. Null is left free.
     """
-    tokens = F.sum("n_tokens").alias("n_tokens")
-    by_source = scored.dropna(subset="source").groupBy("source").agg(tokens).where("n_tokens > 0")
-    largest = dict(by_source.orderBy(F.desc("n_tokens"), "source").limit(max_sources).collect())
-    held = sum(largest.values()) / (scored.agg(tokens).first()[0] or 1)
-    powers = {source: n_tokens**exponent for source, n_tokens in largest.items()}
-    return {source: held * power / sum(powers.values()) for source, power in powers.items()}
+    by_source = scored.groupBy("source").agg(F.sum("n_tokens").alias("n_tokens"))
+    sizes = materialise(by_source.where("n_tokens > 0"), "source-sizes")
+    named = F.when(F.col("source").isNotNull(), F.col("n_tokens"))
+    power = F.pow(named, exponent)
+    scale = sizes.agg(F.sum(named) / F.sum("n_tokens") / F.sum(power)).first()[0] or 0.0
+    return sizes.dropna(subset="source").select("source", (power * scale).alias("share"))
 
 
 def fit_rates(scored: DataFrame, domains: Sequence[str], targets: MixTargets) -> DataFrame:
@@ -75,15 +79,11 @@ def fit_rates(scored: DataFrame, domains: Sequence[str], targets: MixTargets) ->
     """
     if unknown := set(targets.domains) - set(domains):
         raise ValueError(f"the classifier does not know the domains {sorted(unknown)}")
-    shares = [*(targets.domains.get(name) for name in domains), *targets.sources.values(), None]
-    if any(share is not None and share < 0 for share in shares):
+    shares = _source_shares(scored, targets.sources)
+    if min(targets.domains.values(), default=0) < 0 or not shares.where("share < 0").isEmpty():
         raise ValueError("a target weight is negative")
 
-    position = F.nullifzero(F.array_position(constant_array(targets.sources), F.col("source")))
-    source_group = F.coalesce(len(domains) + position - 1, F.lit(len(shares) - 1))
-    rows = scored.select("doc_id", "source", "n_tokens", "posterior", source_group.alias("group"))
-    rates = _Rates(rows.withColumn("rate", F.lit(1.0)), len(domains), len(shares), targets.max_rate)
-    fitted = _descend(rates, shares, targets).drop("group")
+    fitted = _descend(_first_rates(scored, domains, targets, shares), targets)
     return fitted.withColumn("n_copies", F.floor(F.col("rate") + uniform("doc_id", F.lit("mix"))))
 
 
@@ -100,86 +100,172 @@ def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     return untouched.unionByName(repeated.drop(n_copies, copy))
 
 
-class _Rates:
-    """The rates as a table and the steps taken since, which each pass replays on the fly.
+@dataclass(frozen=True)
+class _Misses:
+    """How far some rates are from the targets.
 
-    A step is one number for each group, which is a domain or a source. A document moves by the sum
-    of those numbers, weighted by its membership, and is then put back between the bounds.
+    Attributes:
+        domains: The tokens that each domain with a target lacks.
+        worst: The largest miss of a domain, or of all sources together.
+        loss: The sum of squares that is to be least.
     """
 
-    def __init__(self, rows: DataFrame, n_domains: int, n_groups: int, max_rate: float):
-        self._rows = rows
-        self._n_domains = n_domains
-        self._n_groups = n_groups
-        self._max_rate = float(max_rate)
-        self._steps: list[Sequence[float]] = []
+    domains: np.ndarray
+    worst: float
+    loss: float
 
-    def current(self) -> DataFrame:
-        return self._rows.withColumn("rate", self._after(self._steps))
 
-    def take(self, step: Sequence[float]) -> None:
-        self._steps.append(step)
-        if len(self._steps) == STEPS_PER_TABLE:
-            self._rows, self._steps = materialise(self.current(), "rates"), []
+@dataclass(frozen=True)
+class _Rates:
+    """The rates as a table and the steps taken since, which each pass replays on the fly.
+
+    A step is one number for each domain and one for each source. A document moves by the sum of
+    those numbers, weighted by its membership, and is then put back between the bounds.
 
-    def sums_after(self, steps: Sequence[Sequence[float]]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that each group would have, and those that each two would have in common.
+    Attributes:
+        rows: The documents, with their ``rate`` before the steps.
+        sources: Every ``source``, null included, with the tokens ``available``, its ``share`` (null
+            if it is free) and its ``steps``. Each step adds the sums that ``after`` describes.
+        n_sources: The rows of that table.
+        available: The tokens of each domain at a rate of 1.
+        shares: The targets of the domains that have a target and tokens, by their number.
+        max_rate: The upper bound.
+        steps: The domains' part of each step.
+    """
 
-        Documents whose rate is at a bound cannot follow a step, and are left out of the second.
+    rows: DataFrame
+    sources: DataFrame
+    n_sources: int
+    available: np.ndarray
+    shares: Mapping[int, float]
+    max_rate: float
+    steps: Sequence[Sequence[float]] = ()
+
+    def stored(self) -> DataFrame:
+        return materialise(self._moved().select(self.rows.columns), "rates")
+
+    def settled(self) -> "_Rates":
+        """The same rates, as a new table once there are many steps to replay."""
+        if len(self.steps) < STEPS_PER_TABLE:
+            return self
+        sources = self.sources.withColumn("steps", constant_array([], "DOUBLE"))
+        return replace(self, rows=self.stored(), sources=sources, steps=())
+
+    def after(self, domain_step: Sequence[float], source_step: Column) -> "_Rates":
+        """The rates one step further, with each source's sums.
+
+        These are its ``tokens`` in each domain, and those ``shared`` by each two domains. Documents
+        whose rate is at a bound cannot follow a step, and are left out of the second.
         """
-        moved = self._rows.withColumn("rate", self._after([*self._steps, *steps]))
-        domains, rate, posterior = range(self._n_domains), F.col("rate"), F.col("posterior")
-        free_tokens = F.when((rate > 0) & (rate < self._max_rate), F.col("n_tokens")).otherwise(0)
-        sums = moved.groupBy("group").agg(
-            *[F.sum(F.col("n_tokens") * rate * posterior[d]) for d in domains],
-            *[F.sum(free_tokens * posterior[d] * posterior[e]) for d in domains for e in domains],
+        sources = self.sources.withColumn("steps", F.array_append("steps", source_step))
+        stepped = replace(self, sources=sources, steps=[*self.steps, domain_step])
+        rate, size = F.col("rate"), F.col("n_tokens")
+        parts = [F.col("posterior")[d] for d in range(len(self.available))]
+        free = F.when((rate > 0) & (rate < self.max_rate), size).otherwise(0)
+        tokens = F.array(*[F.sum(size * rate * p) for p in parts])
+        shared = F.array(*[F.array(*[F.sum(free * p * q) for q in parts]) for p in parts])
+        by_source = stepped._moved().groupBy("source", "available", "share", "steps")
+        sums = by_source.agg(tokens.alias("tokens"), shared.alias("shared"))
+        return replace(stepped, sources=materialise(sums, "source-sums"))
+
+    def misses(self, budget: float) -> _Misses:
+        miss = self._source_miss(budget)
+        *totals, missed, loss = self._summed(
+            *[F.col("tokens")[d] for d in self.shares], F.abs(miss), miss**2 / F.col("available")
         )
+        misses = budget * np.array([*self.shares.values()]) - totals
+        loss += np.sum(misses**2 / self.available[[*self.shares]])
+        return _Misses(misses, np.abs(misses).max(initial=missed), loss)
 
-        totals, overlaps = np.zeros(self._n_groups), np.zeros((self._n_groups, self._n_groups))
-        for source, *figures in sorted(sums.collect()):
-            tokens, *shared = np.reshape(figures, (-1, self._n_domains))
-            # A source holds its documents whole, so it is the sum of their domains.
-            groups = [*domains, source]
-            membership = np.vstack([np.eye(self._n_domains), np.ones(self._n_domains)])
-            totals[groups] += membership @ tokens
-            overlaps[np.ix_(groups, groups)] += membership @ np.array(shared) @ membership.T
-        return totals, overlaps
-
-    def _after(self, steps: Sequence[Sequence[float]]) -> Column:
-        def move(rate: Column, step: Column) -> Column:
-            soft = sum(F.col("posterior")[d] * step[d] for d in range(self._n_domains))
-            moved = rate + soft + step[F.col("group")]
-            return F.least(F.greatest(moved, F.lit(0.0)), F.lit(self._max_rate))
-
-        return computed_once(F.aggregate(constant_array(steps, "ARRAY<DOUBLE>"), "rate", move))
-
+    def step(self, budget: float, misses: _Misses, damping: float) -> tuple[list[float], Column]:
+        """The damped least-squares step of the domains, and that of the sources.
 
-def _descend(rates: _Rates, shares: Sequence[float | None], targets: MixTargets) -> DataFrame:
-    available, _ = rates.sums_after([])
-    # Every token has been counted twice: for its domains, and for its source.
-    budget = targets.token_share * available.sum() / 2
-    aimed = [g for g, share in enumerate(shares) if share is not None and available[g] > 0]
-    goals, available = budget * np.array([shares[g] for g in aimed]), available[aimed]
-
-    def misses_after(steps: Sequence[Sequence[float]]) -> tuple[np.ndarray, np.ndarray]:
-        totals, overlaps = rates.sums_after(steps)
-        return goals - totals[aimed], overlaps[np.ix_(aimed, aimed)]
+        Sources do not overlap each other, so each one's step follows from those of the domains.
+        Putting that in leaves one equation per domain (the Schur complement).
+        """
+        aimed, shared, miss = [*self.shares], F.col("shared"), self._source_miss(budget)
+        free = [self._over_domains(shared[d]) for d in range(len(self.available))]
+        pivot = F.when(F.col("share").isNotNull(), sum(free) + damping * F.col("available"))
+        step = np.zeros(len(self.available))
+        if aimed:
+            pairs = [(d, e) for d in aimed for e in aimed]
+            sums = self._summed(
+                *[shared[d][e] - F.zeroifnull(free[d] * free[e] / pivot) for d, e in pairs],
+                *[free[d] * miss / pivot for d in aimed],
+            )
+            *overlaps, by_sources = np.reshape(sums, (-1, len(aimed)))
+            damped = np.array(overlaps) + damping * np.diag(self.available[aimed])
+            step[aimed] = np.linalg.solve(damped, misses.domains - by_sources)
+        # Rounding keeps the order in which Spark adds doubles from showing in the rates.
+        step = step.round(8).tolist()
+        left = miss - sum(free[d] * step[d] for d in aimed)
+        return step, F.zeroifnull(F.round(left / pivot, 8))
 
-    n_sources = len(targets.sources) + 1
-    rates.take([0.0] * (len(shares) - n_sources) + [targets.token_share - 1.0] * n_sources)
-    (misses, overlaps), damping = misses_after([]), _FIRST_DAMPING
+    def _moved(self) -> DataFrame:
+        def move(rate: Column, step: Column) -> Column:
+            domains = range(len(self.available))
+            soft = sum(F.col("posterior")[d] * step["domains"][d] for d in domains)
+            moved = rate + soft + step["steps"]
+            return F.least(F.greatest(moved, F.lit(0.0)), F.lit(self.max_rate))
+
+        sources = self.sources.select(F.col("source").alias("name"), "available", "share", "steps")
+        sources = broadcast_if_few(sources, self.n_sources * _KEYS_PER_SOURCE)
+        joined = self.rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
+        steps = F.arrays_zip(constant_array(self.steps, "ARRAY<DOUBLE>").alias("domains"), "steps")
+        return joined.withColumn("rate", computed_once(F.aggregate(steps, "rate", move)))
+
+    def _source_miss(self, budget: float) -> Column:
+        return F.col("share") * budget - self._over_domains(F.col("tokens"))
+
+    def _over_domains(self, figures: Column) -> Column:
+        return sum(figures[d] for d in range(len(self.available)))
+
+    def _summed(self, *figures: Column) -> list[float]:
+        return [total or 0.0 for total in self.sources.agg(*map(F.sum, figures)).first()]
+
+
+def _source_shares(scored: DataFrame, shares: Mapping[str, float] | DataFrame) -> DataFrame:
+    if isinstance(shares, DataFrame):
+        return shares.select("source", "share")
+    rows = [{"source": source, "share": float(share)} for source, share in shares.items()]
+    table = constant_array(rows, "STRUCT<source: STRING, share: DOUBLE>")
+    return scored.sparkSession.range(1, numPartitions=1).select(F.inline(table))
+
+
+def _first_rates(
+    scored: DataFrame, domains: Sequence[str], targets: MixTargets, source_shares: DataFrame
+) -> _Rates:
+    """Every document at a rate of 1."""
+    rows = scored.select("doc_id", "source", "n_tokens", "posterior", F.lit(1.0).alias("rate"))
+    numbers = range(len(domains))
+    tokens = F.array(*[F.sum(F.col("n_tokens") * F.col("posterior")[d]) for d in numbers])
+    sums = rows.groupBy("source").agg(F.sum("n_tokens").alias("available"), tokens.alias("tokens"))
+    share, steps = F.when(F.col("available") > 0, F.col("share")), constant_array([], "DOUBLE")
+    aimed = sums.join(source_shares, "source", "left").withColumns({"share": share, "steps": steps})
+    sources = materialise(aimed, "source-sums")
+
+    totals = [F.zeroifnull(F.sum(F.col("tokens")[d])) for d in numbers]
+    n_sources, *available = sources.agg(F.count("*"), *totals).first()
+    shares = {
+        d: targets.domains[name]
+        for d, name in enumerate(domains)
+        if name in targets.domains and available[d] > 0
+    }
+    return _Rates(rows, sources, n_sources, np.array(available), shares, float(targets.max_rate))
+
+
+def _descend(rates: _Rates, targets: MixTargets) -> DataFrame:
+    budget = float(targets.token_share * rates.available.sum())
+    rates = rates.after([0.0] * len(rates.available), F.lit(targets.token_share - 1.0))
+    misses, damping = rates.misses(budget), _FIRST_DAMPING
     for _ in range(targets.max_steps):
-        if np.all(np.abs(misses) <= targets.tolerance * budget):
+        if misses.worst <= targets.tolerance * budget:
             break
-        step = np.zeros(len(shares))
-        step[aimed] = np.linalg.solve(overlaps + damping * np.diag(available), misses)
-        # Rounding keeps the order in which Spark adds doubles from showing in the rates.
-        step = step.round(8).tolist()
-        new_misses, new_overlaps = misses_after([step])
-        gain = 1 - np.sum(new_misses**2 / available) / np.sum(misses**2 / available)
+        tried = rates.after(*rates.step(budget, misses, damping))
+        new_misses = tried.misses(budget)
+        gain = 1 - new_misses.loss / misses.loss
         if gain > 0:
-            rates.take(step)
-            misses, overlaps = new_misses, new_overlaps
+            rates, misses = tried.settled(), new_misses
         if gain > _STALLED:
             damping = max(damping / 4, _LEAST_DAMPING)
         elif damping < _SAFE_DAMPING:
@@ -187,6 +273,6 @@ def _descend(rates: _Rates, shares: Sequence[float | None], targets: MixTargets)
         else:
             break
 
-    if (worst := np.abs(misses).max(initial=0)) > targets.tolerance * budget:
-        log.warning("the mix of %.0f tokens misses a target by %.0f", budget, worst)
-    return materialise(rates.current(), "rates")
+    if misses.worst > targets.tolerance * budget:
+        log.warning("the mix of %.0f tokens misses a target by %.0f", budget, misses.worst)
+    return rates.stored()

@@ -62,10 +62,28 @@ def test_targets_out_of_reach_give_the_least_squares_mix(scored, caplog):
     assert "misses a target" in caplog.text
 
 
-def test_only_the_largest_sources_get_targets_and_keep_their_share(spark):
+def test_all_named_sources_get_targets_and_keep_their_share(spark):
     rows = [(1, "big", 64, None), (2, "small", 16, None), (3, "tiny", 5, None), (4, None, 15, None)]
-    weights = tempered_source_weights(frame(spark, rows, SCORED), 0.5, max_sources=2)
-    assert weights == pytest.approx({"big": 0.8 * 2 / 3, "small": 0.8 / 3})
+    weights = dict(tempered_source_weights(frame(spark, rows, SCORED), 0.5).collect())
+    unit = 0.85 / (8 + 4 + 5**0.5)
+    assert weights == pytest.approx({"big": 8 * unit, "small": 4 * unit, "tiny": 5**0.5 * unit})
+
+
+@pytest.mark.parametrize("shuffled", [False, True], ids=["broadcast", "shuffled"])
+def test_each_of_thousands_of_small_sources_is_lifted(spark, settings, monkeypatch, shuffled):
+    if shuffled:
+        monkeypatch.setattr("redletter.operators.skew.BROADCAST_KEYS", 0)
+        settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scored = spark.range(7500).selectExpr(
+        "id AS doc_id",
+        "if(id < 5000, string(id), 'hot') AS source",
+        "100L AS n_tokens",
+        "array(1D, 0D, 0D) AS posterior",
+    )
+    targets = MixTargets({"a": 1}, tempered_source_weights(scored, 0.7))
+    rates = [row.rate for row in fit_rates(scored, DOMAINS, targets).orderBy("doc_id").collect()]
+    small = 7500 / (5000 + 2500**0.7)
+    assert np.allclose(rates, [small] * 5000 + [small * 2500**-0.3] * 2500, rtol=0, atol=1e-3)
 
 
 def test_the_recipe_never_asks_for_more_unwanted_text_than_there_is(spark):
