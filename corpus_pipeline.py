@@ -20,7 +20,6 @@ from redletter.sources.scratch import new_scratch_folder, scratch_scope
 from redletter.sources.tables import read_table
 
 NEAR_COPY = Similarity(shingle_words=5, percent=80)
-MIX_TOKEN_SHARE = 0.6
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +38,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target weights. No document is used twice, which would undo the dedup."""
-    return apply_rates(docs, mixing_rates(docs, sf_dir, MIX_TOKEN_SHARE, max_rate=1))
+    """Keep as much as the target weights allow. Using a document twice would undo the dedup."""
+    return apply_rates(docs, mixing_rates(docs, sf_dir, token_share=None, max_rate=1))
 
 
 def bpe_encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

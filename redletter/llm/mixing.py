@@ -28,6 +28,9 @@ STEPS_PER_TABLE = 10
 _LEAST_DAMPING, _FIRST_DAMPING, _SAFE_DAMPING = 1e-6, 1e-3, 2.0
 _STALLED = 1e-3
 
+# A mix that has to shrink goes this far below its bound, since steps crawl at the very edge.
+_MARGIN = 0.005
+
 # In a broadcast, a source with its name and steps takes the room of about this many plain keys.
 _KEYS_PER_SOURCE = 16
 
@@ -41,7 +44,8 @@ class MixTargets:
     Attributes:
         domains: The share of the mix's tokens that each domain should have.
         sources: The same for sources; also as a table with one ``share`` for each ``source``.
-        token_share: The size of the mix, as a multiple of the corpus's tokens.
+        token_share: The size of the mix, as a multiple of the corpus's tokens. None asks for the
+            largest size at which the targets can be met, to within half a percent.
         max_rate: How often a document may be used at most.
         tolerance: The fit ends when every total is this near its target, as a share of the mix.
             The misses of all sources count together, since each may be smaller than that.
@@ -50,7 +54,7 @@ class MixTargets:
 
     domains: Mapping[str, float]
     sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
-    token_share: float = 1.0
+    token_share: float | None = 1.0
     max_rate: float = 4.0
     tolerance: float = 2e-4
     max_steps: int = 100
@@ -76,6 +80,9 @@ def fit_rates(scored: DataFrame, domains: Sequence[str], targets: MixTargets) ->
     and move only as far as needed, so equal documents get equal rates. A target without any tokens
     is ignored. Targets that cannot be met give the nearest mix and a warning in the log, and an
     empty table gives no rows. ``scored`` is read many times, so it should be a stored table.
+
+    Without a ``token_share`` the mix starts as large as its scarcest domain or source allows, and
+    shrinks only when a step proves that it must. If no size meets the targets, the first one stays.
     """
     if unknown := set(targets.domains) - set(domains):
         raise ValueError(f"the classifier does not know the domains {sorted(unknown)}")
@@ -108,11 +115,16 @@ class _Misses:
         domains: The tokens that each domain with a target lacks.
         worst: The largest miss of a domain, or of all sources together.
         loss: The sum of squares that is to be least.
+        asked: What the targets are worth per token of the mix, with the last step taken as prices.
+        offered: The most that any rates are worth at those prices. So no mix that meets the targets
+            has more than ``offered / asked`` tokens.
     """
 
     domains: np.ndarray
     worst: float
     loss: float
+    asked: float
+    offered: float
 
 
 @dataclass(frozen=True)
@@ -155,7 +167,8 @@ class _Rates:
         """The rates one step further, with each source's sums.
 
         These are its ``tokens`` in each domain, and those ``shared`` by each two domains. Documents
-        whose rate is at a bound cannot follow a step, and are left out of the second.
+        whose rate is at a bound cannot follow a step, and are left out of the second. Its
+        ``raised`` tokens are those that the step would add if there were no bounds.
         """
         sources = self.sources.withColumn("steps", F.array_append("steps", source_step))
         stepped = replace(self, sources=sources, steps=[*self.steps, domain_step])
@@ -164,18 +177,33 @@ class _Rates:
         free = F.when((rate > 0) & (rate < self.max_rate), size).otherwise(0)
         tokens = F.array(*[F.sum(size * rate * p) for p in parts])
         shared = F.array(*[F.array(*[F.sum(free * p * q) for q in parts]) for p in parts])
+        move = F.element_at("steps", -1) + sum(p * step for p, step in zip(parts, domain_step))
+        raised = F.sum(size * F.greatest(move, F.lit(0.0))).alias("raised")
         by_source = stepped._moved().groupBy("source", "available", "share", "steps")
-        sums = by_source.agg(tokens.alias("tokens"), shared.alias("shared"))
+        sums = by_source.agg(tokens.alias("tokens"), shared.alias("shared"), raised)
         return replace(stepped, sources=materialise(sums, "source-sums"))
 
+    def scarcest_share(self) -> float:
+        """The largest ``token_share`` for which each domain and source, taken alone, has enough."""
+        total = self.available.sum() or 1.0
+        by_source = self.sources.agg(F.min(F.try_divide("available", "share"))).first()[0]
+        by_domain = [self.available[d] / share for d, share in self.shares.items() if share]
+        return round(float(self.max_rate * min(total, by_source or total, *by_domain) / total), 8)
+
     def misses(self, budget: float) -> _Misses:
-        miss = self._source_miss(budget)
-        *totals, missed, loss = self._summed(
-            *[F.col("tokens")[d] for d in self.shares], F.abs(miss), miss**2 / F.col("available")
+        miss, shares = self._source_miss(budget), np.array([*self.shares.values()])
+        *totals, missed, loss, asked, raised = self._summed(
+            *[F.col("tokens")[d] for d in self.shares],
+            F.abs(miss),
+            miss**2 / F.col("available"),
+            F.col("share") * F.element_at("steps", -1),
+            F.col("raised"),
         )
-        misses = budget * np.array([*self.shares.values()]) - totals
+        misses = budget * shares - totals
         loss += np.sum(misses**2 / self.available[[*self.shares]])
-        return _Misses(misses, np.abs(misses).max(initial=missed), loss)
+        asked += sum(share * self.steps[-1][d] for d, share in self.shares.items())
+        worst = np.abs(misses).max(initial=missed)
+        return _Misses(misses, worst, loss, asked, self.max_rate * raised)
 
     def step(self, budget: float, misses: _Misses, damping: float) -> tuple[list[float], Column]:
         """The damped least-squares step of the domains, and that of the sources.
@@ -254,9 +282,11 @@ def _first_rates(
     return _Rates(rows, sources, n_sources, np.array(available), shares, float(targets.max_rate))
 
 
-def _descend(rates: _Rates, targets: MixTargets) -> DataFrame:
-    budget = float(targets.token_share * rates.available.sum())
-    rates = rates.after([0.0] * len(rates.available), F.lit(targets.token_share - 1.0))
+def _descend(first: _Rates, targets: MixTargets) -> DataFrame:
+    may_shrink, total = targets.token_share is None, float(first.available.sum())
+    first_share = first.scarcest_share() if may_shrink else targets.token_share
+    budget = first_share * total
+    rates = first.after([0.0] * len(first.available), F.lit(first_share - 1.0))
     misses, damping = rates.misses(budget), _FIRST_DAMPING
     for _ in range(targets.max_steps):
         if misses.worst <= targets.tolerance * budget:
@@ -266,13 +296,22 @@ def _descend(rates: _Rates, targets: MixTargets) -> DataFrame:
         gain = 1 - new_misses.loss / misses.loss
         if gain > 0:
             rates, misses = tried.settled(), new_misses
+        # No tokens are given up for a miss that the tolerance allows.
+        asked = new_misses.asked - targets.tolerance * max(map(abs, tried.steps[-1]))
+        if too_large := may_shrink and new_misses.offered < asked * budget:
+            share = round((1 - _MARGIN) * new_misses.offered / asked / total, 8)
+            if share <= targets.tolerance * first_share:
+                return _descend(first, replace(targets, token_share=first_share))
+            budget = share * total
+            misses = rates.misses(budget)
         if gain > _STALLED:
             damping = max(damping / 4, _LEAST_DAMPING)
         elif damping < _SAFE_DAMPING:
             damping = min(damping * 16, _SAFE_DAMPING)
-        else:
+        elif not too_large:
             break
 
+    log.info("the mix is to hold %.0f tokens, from a corpus of %.0f", budget, total)
     if misses.worst > targets.tolerance * budget:
         log.warning("the mix of %.0f tokens misses a target by %.0f", budget, misses.worst)
     return rates.stored()

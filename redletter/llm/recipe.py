@@ -22,7 +22,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def mixing_rates(docs: DataFrame, data_dir: str, token_share: float, max_rate: float) -> DataFrame:
+def mixing_rates(
+    docs: DataFrame, data_dir: str, token_share: float | None, max_rate: float
+) -> DataFrame:
     """Rates that give ``docs`` the ``DOMAIN_WEIGHTS``, and take weight from dominant sources."""
     spark = docs.sparkSession
     corpus, labels = read_table(spark, data_dir, "documents"), domain_labels(spark, data_dir)

@@ -86,6 +86,27 @@ def test_each_of_thousands_of_small_sources_is_lifted(spark, settings, monkeypat
     assert np.allclose(rates, [small] * 5000 + [small * 2500**-0.3] * 2500, rtol=0, atol=1e-3)
 
 
+@pytest.mark.parametrize(
+    "domains, sources, largest",
+    [({"a": 0.8, "b": 0.2}, {}, 500), ({"a": 0.9, "b": 0.1}, {"x": 0.5, "y": 0.5}, 250)],
+    ids=["a scarce domain", "a domain that is scarce in one source"],
+)
+def test_a_mix_without_a_size_is_the_largest_on_target(spark, domains, sources, largest):
+    a, b = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    scored = frame(spark, [(1, "x", 300, a), (2, "y", 100, a), (3, "y", 600, b)], SCORED)
+    rows = fit_rates(scored, DOMAINS, MixTargets(domains, sources, None, max_rate=1)).collect()
+    totals = np.array([row.rate for row in rows]) @ expected_tokens(rows)
+    assert totals.sum() == pytest.approx(largest, rel=0.006)
+    assert totals[:2] / totals.sum() == pytest.approx([*domains.values()], abs=3e-4)
+
+
+def test_the_mix_keeps_its_first_size_if_no_size_meets_the_targets(spark, caplog):
+    scored = frame(spark, [(1, "x", 100, [0.5, 0.5, 0.0])], SCORED)
+    targets = MixTargets({"a": 0.8, "b": 0.2}, token_share=None, max_rate=1)
+    assert fit_rates(scored, DOMAINS, targets).first().rate == pytest.approx(0.5 / 0.8, abs=1e-3)
+    assert "misses a target" in caplog.text
+
+
 def test_the_recipe_never_asks_for_more_unwanted_text_than_there_is(spark):
     targets = domain_targets(frame(spark, [(1, None, 9, [0.79, 0.01, 0.2])], SCORED))
     assert targets == pytest.approx({"clean": 0.96, "low_quality": 0.01, "toxic": 0.03})

@@ -60,6 +60,14 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert docs.where("NOT round_trip OR length(token_ids) != 4 * n_tokens").isEmpty()
 
 
+def test_the_mix_keeps_all_of_a_corpus_that_meets_the_weights(spark, tmp_path):
+    rng = random.Random(17)
+    documents = [(n, " ".join(prose(rng, 50)), None, "xyz"[n % 3], None) for n in range(60)]
+    data = data_folder(tmp_path, documents=documents, labels=[(n, 1, 0) for n in range(60)])
+    docs = read_table(spark, data, "documents")
+    assert bag(corpus_pipeline.mix(spark, docs, data)) == bag(docs)
+
+
 def test_the_whole_run_encodes_a_part_of_the_given_documents(spark):
     rows = corpus_pipeline.run(spark, given_data("sf0.001")).collect()
     assert 50 < len({row.doc_id for row in rows if row.round_trip}) == len(rows) < 200
