@@ -11,7 +11,7 @@ from redletter.llm.language import identify_language, train_language_model
 from redletter.llm.main_text import extract_main_text
 from redletter.llm.recipe import BYTE_TOKENIZER, WORD_TOKENIZER, mixing_rates, tokenizer_file
 from redletter.llm.repetition import judge_repetition
-from redletter.llm.sharding import Sharding, assign_shards
+from redletter.llm.sharding import Sharding, write_shards
 from redletter.llm.shingles import Similarity
 from redletter.llm.substring_dedup import remove_repeated_passages
 from redletter.llm.token_shards import write_token_shards
@@ -28,19 +28,20 @@ PASSAGE_WORDS = 20
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document in 40 shards of nearly equal bytes, equal texts side by side."""
+    """Every document as read back from 40 shards of nearly equal bytes, equal texts together."""
     text = text_or_empty()
-    records = _documents(spark, data_dir).select(
-        "doc_id",
-        (F.octet_length(text).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"),
+    size = F.octet_length(text).cast("bigint") + RECORD_OVERHEAD_BYTES
+    records = _documents(spark, data_dir).withColumns({"size": size, "text_hash": F.xxhash64(text)})
+    shards = write_shards(
+        records,
+        Sharding(N_SHARDS, key="text_hash", size="size"),
+        files.join(new_scratch_folder(spark, "shards"), "corpus"),
+        keys=materialise(records.select("doc_id", "size", "text_hash"), "shard-keys"),
     )
-    sharding = Sharding(N_SHARDS, key="text_hash", size="size")
-    return assign_shards(materialise(records, "shard-keys"), sharding).select(
+    return shards.select(
         "doc_id",
-        "size",
-        "text_crc32",
+        size.alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -44,7 +44,9 @@ class Sharding:
     max_range_bytes: int = 1 << 32
 
 
-def assign_shards(records: DataFrame, sharding: Sharding) -> DataFrame:
+def assign_shards(
+    records: DataFrame, sharding: Sharding, keys: DataFrame | None = None
+) -> DataFrame:
     """Add each record's ``shard``, and its ``slot`` there, counting from 0 without gaps.
 
     Shards and slots follow the order of the key and then of ``doc_id``, with nulls first. Records
@@ -53,13 +55,14 @@ def assign_shards(records: DataFrame, sharding: Sharding) -> DataFrame:
     parted, and each has a slot of its own. A size that is null or below 1 counts as 1. With too few
     records some shards stay empty.
 
-    The key, id and size are read a few times, so they should be stored columns.
+    The key, id and size are read a few times, so they should be stored columns. If they are not,
+    ``keys`` can be a stored table of just those three for all records, which is read instead.
     """
     if sharding.n_shards < 1:
         raise ValueError("there must be at least one shard")
     if not isinstance(records.schema[sharding.key].dataType, IntegralType | StringType):
         raise TypeError(f"the key {sharding.key} must be an integer or text")
-    splitters, ranges = _refined_ranges(records, sharding)
+    splitters, ranges = _refined_ranges(records if keys is None else keys, sharding)
 
     shards, first_slots = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1)
     filled = [0] * sharding.n_shards
@@ -77,10 +80,16 @@ def assign_shards(records: DataFrame, sharding: Sharding) -> DataFrame:
     return numbered.withColumns({"shard": shard, "slot": slot}).drop(number)
 
 
-def write_shards(records: DataFrame, sharding: Sharding, path: str) -> None:
-    """Write the records to new Parquet folders ``<path>/shard=N``, each range by its own task."""
-    sharded = assign_shards(records, sharding).sortWithinPartitions("shard", "slot")
+def write_shards(
+    records: DataFrame, sharding: Sharding, path: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """Write the records to new Parquet folders ``<path>/shard=N``, each range by its own task.
+
+    Returns the table that was written. For ``keys``, see ``assign_shards``.
+    """
+    sharded = assign_shards(records, sharding, keys).sortWithinPartitions("shard", "slot")
     sharded.write.parquet(path, partitionBy="shard")
+    return records.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def _refined_ranges(records: DataFrame, sharding: Sharding) -> tuple[list[dict], list[Row]]:

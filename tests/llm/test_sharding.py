@@ -69,3 +69,15 @@ def test_the_query_places_every_document(spark):
     assert {(*row[:4], row.grown_shard) for row in placed} == {
         (doc_id, len(data) + 16, zlib.crc32(data), "bytes", None) for doc_id, data in encoded
     }
+
+
+def test_the_query_answers_from_shards_that_hold_the_texts(spark):
+    placed = queries.balanced_shards(spark, given_data("sf0.001"))
+    stored = spark.read.parquet(*placed.inputFiles()).selectExpr(
+        "*", "int(regexp_extract(_metadata.file_path, '/shard=([0-9]+)/')) AS folder"
+    )
+    assert Counter(map(tuple, stored.select("doc_id", "text").collect())) == Counter(
+        map(tuple, given_texts("sf0.001"))
+    )
+    places = stored.selectExpr("doc_id", "folder AS shard", "slot")
+    assert bag(places) == bag(placed.select("doc_id", "shard", "slot"))
