@@ -1,8 +1,9 @@
 """Keeping tasks balanced when input is lumpy or one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redletter.operators.duplicates import group_by_key
@@ -10,6 +11,10 @@ from redletter.operators.duplicates import group_by_key
 # This many 8-byte keys make a broadcast table of about 100 MB.
 BROADCAST_KEYS = 2_000_000
 
+# A task sorts or groups this many calendar rows in about 200 MB.
+ROWS_PER_TASK = 1_000_000
+
+_ROWS_WORTH_A_TASK = 10_000
 _SALTS_PER_MASK = 64
 _PIECES_PER_SPLIT = 8
 
@@ -25,6 +30,16 @@ def use_idle_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(min(cores, splits * _PIECES_PER_SPLIT), scan[0])
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of partitions for a step that holds ``n_rows`` rows in all its tasks together.
+
+    Adaptive execution sizes tasks by the compressed bytes they read, so it gives too few to a step
+    that multiplies its rows after the shuffle. It leaves a stated number alone.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _ROWS_WORTH_A_TASK)
+    return max(ceil(n_rows / ROWS_PER_TASK), busy_cores, 1)
+
+
 def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
     """Mark ``n_keys`` rows of a few bytes for broadcast if that is safe; more are shuffled."""
     return F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys

@@ -33,8 +33,8 @@ def likeliest_arrangements(history: DataFrame, coming: DataFrame) -> DataFrame:
     mentions = history.where(F.col("type").isin(*ARRANGED_TYPES))
     followed = with_nearest_mention(past, mentions, ARRANGED_TYPES)
     tallies = followed.groupBy(*HOLIDAY, *_OCCASION, "shift_days", "prefix").count()
-    tallies = materialise(tallies, "occasions")
-    records = materialise(_records(tallies), "customs")
+    tallies = materialise(tallies, "occasions", small_splits=True)
+    records = materialise(_records(tallies), "customs", small_splits=True)
 
     holiday = F.struct(*ENTRY_KEY).alias("holiday")
     rows = coming.where(is_holiday).select(*HOLIDAY, weekday, holiday, "locale")

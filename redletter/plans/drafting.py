@@ -7,6 +7,7 @@ from redletter.functions import recurrence
 from redletter.functions.text import day_offset, without_day_offset
 from redletter.model import ENTRY_KEY, RAW_COLUMNS
 from redletter.operators.duplicates import keep_last
+from redletter.operators.skew import tasks_for
 from redletter.plans.calendar import RULES
 from redletter.plans.customs import likeliest_arrangements
 from redletter.plans.patterns import HOLIDAY, MAX_SHIFT_DAYS
@@ -21,11 +22,13 @@ _LAPSES_AFTER_YEARS = 3
 _CUSTOMARY_SHARE = 0.5
 # An arrangement that is less likely than this is not even proposed.
 _WORTH_PROPOSING = 0.03
+# The most rules that can give one date.
+_RULES_PER_ENTRY = 10
 
 
 def draft_next_year(entries: DataFrame) -> DataFrame:
     """``draft_year`` for the year that follows the history."""
-    entries = materialise(entries, "entries")
+    entries = materialise(entries, "entries", small_splits=True)
     first, last = _first_and_last_year(entries)
     return draft_year(entries, last + 1, since=first)
 
@@ -62,7 +65,7 @@ def backtest(entries: DataFrame) -> DataFrame:
     should be near their mean ``confidence``. ``recall`` is the share of the year's entries that
     were drafted.
     """
-    entries = materialise(entries, "entries")
+    entries = materialise(entries, "entries", small_splits=True)
     first, year = _first_and_last_year(entries)
     key = [*ENTRY_KEY, "type"]
     drafted = draft_year(entries, year, since=first).select(*key, "confidence", "proposal")
@@ -119,17 +122,20 @@ def _with_best_rule(history: DataFrame) -> DataFrame:
     """Give each entry the rule for its main day that explains the most entries of its name.
 
     Each entry chooses for itself, so one name may have several rules and a stray date spoils none.
+    It is sorted once for each rule that could give it, and the tasks are sized for those rows.
     """
     description, rule, main_day = F.col("description"), F.col("rule"), F.col("main_day")
     has_name = ~description.isin("", RULES.defaults["description"])
     offset = F.col("offset")
     near_main_day = offset.between(-MAX_SHIFT_DAYS, MAX_SHIFT_DAYS)
     festival_name = F.when(near_main_day, without_day_offset(description)).otherwise(description)
+    named = history.where(F.col("type").isin(*_YEARLY_TYPES) & has_name)
+    tasks = tasks_for(history.sparkSession, named.count() * _RULES_PER_ENTRY)
     repeated = (
-        history.where(F.col("type").isin(*_YEARLY_TYPES) & has_name)
-        .withColumn("offset", day_offset(description))
+        named.withColumn("offset", day_offset(description))
         .withColumn("festival", F.xxhash64("locale_name", festival_name))
         .withColumn("offset", F.when(near_main_day, offset).otherwise(0))
+        .repartition(tasks, "festival")
         .withColumn("n_entries", F.count("*").over(Window.partitionBy("festival")))
         .where(F.col("n_entries") > 1)
         .withColumn("main_day", F.col("date") - offset)

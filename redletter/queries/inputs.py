@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redletter.operators.skew import use_idle_cores
 from redletter.plans import calendar
-from redletter.sources.tables import read_table
+from redletter.sources.tables import read_dense_parquet, read_table, table_path
 
 EVENTS = "holiday_events"
 FILES = "source_files"
@@ -14,7 +14,7 @@ CHANGES = "calendar_changes"
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw calendar."""
-    return read_table(spark, data_dir, EVENTS)
+    return _dense_table(spark, data_dir, EVENTS)
 
 
 def spread_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +29,18 @@ def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that publishers delivered, one per row."""
-    return use_idle_cores(read_table(spark, data_dir, FILES))
+    return use_idle_cores(_dense_table(spark, data_dir, FILES))
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of corrections."""
-    return use_idle_cores(read_table(spark, data_dir, CHANGES))
+    return use_idle_cores(_dense_table(spark, data_dir, CHANGES))
 
 
 def register(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The places and the countries."""
     return read_table(spark, data_dir, "places"), read_table(spark, data_dir, "countries")
+
+
+def _dense_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_dense_parquet(spark, table_path(data_dir, name), f"table {name}")

@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from redletter.sources import files
+from redletter.sources.splits import in_small_splits
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -31,16 +32,21 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str, small_splits: bool = False) -> DataFrame:
     """Compute ``rows`` once, now, into a scratch table, and return that table.
 
     This cuts the lineage of a result that is read several times or built up in a loop. Unlike a
     cache it survives the loss of executors, and it tells the planner the result's true size.
+    ``small_splits`` is for many short rows that their readers sort, group or multiply.
     """
     spark = rows.sparkSession
     path = files.join(new_scratch_folder(spark, purpose), "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.read.schema(rows.schema).parquet(path)
+
+    return in_small_splits(spark, read) if small_splits else read(spark)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from redletter.functions.planning import constant_array
 from redletter.sources import files
+from redletter.sources.splits import in_small_splits
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,6 +27,11 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_dense_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
+    """``read_parquet`` for data that takes many times its stored size in a task's memory."""
+    return in_small_splits(spark, lambda session: read_parquet(session, path, what))
+
+
 def parquet_sql(spark: SparkSession, path: str) -> str:
     """How SQL text names the Parquet files at a path, in any session."""
     return "parquet.`" + files.absolute(spark, path).replace("`", "``") + "`"
