@@ -54,6 +54,23 @@ def explode_days(sets: DataFrame, *days: str) -> DataFrame:
     )
 
 
+def explode_runs(months: DataFrame, mask: str) -> DataFrame:
+    """Repeat each row for every run of consecutive days in the month's mask ``mask``.
+
+    ``day`` is the first day of the run, and ``run`` its mask.
+    """
+    days = F.col(mask)
+    # Adding its lowest bit carries through a run and clears it.
+    without_run = days + F.expr("shiftleft(1L, day)")
+    return (
+        months.withColumn("_starts", days.bitwiseAND(F.bitwise_not(F.shiftleft(days, 1))))
+        .withColumn("day", F.expr("explode(sequence(1, 31))"))
+        .where(F.getbit("_starts", "day") == 1)
+        .withColumn("run", days.bitwiseAND(F.bitwise_not(without_run)))
+        .drop("_starts")
+    )
+
+
 def weekend_mask(first_of_month: Column) -> Column:
     """The mask of a month's Saturdays and Sundays; it may have bits set beyond the month's end."""
     return F.call_function("shiftright", F.lit(_WEEKENDS), weekday_of(first_of_month))

@@ -77,13 +77,18 @@ def with_group_figures(
     return salted.join(pieces, [*key, "_salt"], how).drop("_salt")
 
 
-def fan_out_join(many: DataFrame, few: DataFrame, key: str, spread_by: str) -> DataFrame:
+def fan_out_join(
+    many: DataFrame, few: DataFrame, key: str, spread_by: str, tasks: int | None = None
+) -> DataFrame:
     """Inner join for a key that may be hot in ``many`` and has a bounded number of rows in ``few``.
 
     Adaptive execution judges skew by a join's input and so misses a key that multiplies. Here
     ``many`` is salted over all shuffle partitions, and ``few`` is copied for the salts in use.
+    ``tasks`` states the number of partitions, for a result that is far larger than both sides.
     """
-    partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = tasks or int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * partitions)))
     copies = few.join(salted.select(key, "_salt").distinct(), key)
+    if tasks:
+        salted, copies = (side.repartition(tasks, key, "_salt") for side in (salted, copies))
     return salted.join(copies, [key, "_salt"]).drop("_salt")

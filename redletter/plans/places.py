@@ -4,22 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redletter.functions import day_sets
-from redletter.functions.dates import (
-    FRIDAY,
-    MONDAY,
-    SATURDAY,
-    SUNDAY,
-    is_weekend,
-    weekday_of,
-    weekdays_through,
-)
+from redletter.functions.dates import FRIDAY, MONDAY, SATURDAY, SUNDAY, weekday_of, weekdays_through
 from redletter.functions.text import standardise
 from redletter.model import DAY_OFF_TYPES
 from redletter.operators.counting import for_each_year, years_of
 from redletter.operators.hierarchy import lineage
-from redletter.operators.skew import fan_out_join
+from redletter.operators.skew import fan_out_join, tasks_for
 from redletter.sources.scratch import materialise
 
+# The sets that a place is handed for a year, and its breaks, weigh about this many calendar rows.
+_ROWS_PER_PLACE_AND_YEAR = 6
+
 
 def grants_day_off() -> Column:
     """Whether a cleaned row frees its day. A holiday that was moved to another day does not."""
@@ -56,18 +51,14 @@ def rollup(cleaned: DataFrame, places: DataFrame) -> DataFrame:
 
 def days_off(cleaned: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
     """Every day off of every place; ``inherited`` unless an entry under its own name grants it."""
-    by_name = _days_by_name(cleaned.where(grants_day_off()))
-    by_place = _united(_handed_down(by_name, places, countries))
+    by_place = _days_by_place(cleaned.where(grants_day_off()), places, countries)
     days = day_sets.explode_days(by_place, "off", "own_off")
     return days.select("place_id", "date", (~F.col("own_off")).alias("inherited"))
 
 
 def working_days(cleaned: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
     """The working days of every place in every month of the years that the calendar covers."""
-    by_name = materialise(_days_by_name(cleaned), "days-by-name")
-    blank_years = for_each_year(places.select("place_id"), years_of(by_name))
-    handed_down = _handed_down(by_name, places, countries)
-    by_place = _united(handed_down.unionByName(blank_years, allowMissingColumns=True))
+    by_place = _days_by_place(cleaned, places, countries, every_year=True)
     first, off, work = F.col("first_day"), F.col("off"), F.col("work")
     months = day_sets.explode_months(by_place, "off", "work")
     months = months.withColumn("first_day", F.make_date("year", "month", F.lit(1)))
@@ -91,40 +82,64 @@ def long_breaks(
 ) -> DataFrame:
     """Every run of at least ``min_days`` free days that includes a day off, for every place.
 
-    Only days off and worked weekend days are listed. Two days off lie in one break exactly if the
-    same number of working days precedes them, and a break then takes in the weekend days at its
-    ends that are not worked.
+    Runs are read off the masks of single months, so no day is ever listed. Two of them lie in one
+    break exactly if the same number of days outside any run precedes them.
     """
     relevant = cleaned.where(grants_day_off() | (F.col("type") == "Work Day"))
-    by_place = _united(_handed_down(_days_by_name(relevant), places, countries))
-    date, is_off = F.col("date"), F.col("off")
-    days = day_sets.explode_days(by_place.repartition("place_id"), "off", "work")
-    marked = days.select("place_id", date, is_off).where(is_off | is_weekend(date))
-
-    by_date = Window.partitionBy("place_id").orderBy(date)
+    runs = _free_runs(_days_by_place(relevant, places, countries), min_days)
+    by_date = Window.partitionBy("place_id").orderBy("start_date")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gained = F.when(~is_off, 1).when(is_weekend(date), 0).otherwise(-1)
-    weekday = weekday_of(date)
-    weekend_before = F.when(weekday == MONDAY, 2).when(weekday == SUNDAY, 1).otherwise(0)
-    weekend_after = F.when(weekday == FRIDAY, 2).when(weekday == SATURDAY, 1).otherwise(0)
-    reaches = marked.select(
-        "place_id",
-        is_off,
-        (weekdays_through(date) + F.sum(gained).over(so_far)).alias("working_days_before"),
-        F.greatest(date - weekend_before, F.lag(date).over(by_date) + 1).alias("free_from"),
-        F.least(date + weekend_after, F.lead(date).over(by_date) - 1).alias("free_to"),
-    )
+    length = F.datediff("end_date", "start_date") + 1
     breaks = (
-        reaches.where(is_off)
-        .groupBy("place_id", "working_days_before")
+        runs.withColumn("other_days_before", F.unix_date("end_date") - F.sum(length).over(so_far))
+        .groupBy("place_id", "other_days_before")
         .agg(
-            F.min("free_from").alias("start_date"),
-            F.max("free_to").alias("end_date"),
-            (F.datediff(F.max("free_to"), F.min("free_from")) + 1).alias("n_days"),
-            F.count("*").cast("int").alias("n_days_off"),
+            F.min("start_date").alias("start_date"),
+            F.max("end_date").alias("end_date"),
+            F.sum(length).cast("int").alias("n_days"),
+            F.sum("n_days_off").cast("int").alias("n_days_off"),
         )
     )
-    return breaks.where(F.col("n_days") >= min_days).drop("working_days_before")
+    is_long = (F.col("n_days") >= min_days) & (F.col("n_days_off") > 0)
+    return breaks.where(is_long).drop("other_days_before")
+
+
+def _free_runs(by_place: DataFrame, min_days: int) -> DataFrame:
+    """The runs of free days within each month that are long enough or may go on beyond it.
+
+    A year for which a place has no row still has its weekends, so a run beside it takes them in.
+    """
+    year, first, day = F.col("year"), F.col("first_day"), F.col("day")
+    by_year = Window.partitionBy("place_id").orderBy(year)
+    years = by_place.withColumns(
+        {
+            "blank_before": ~F.lag(year).over(by_year).eqNullSafe(year - 1),
+            "blank_after": ~F.lead(year).over(by_year).eqNullSafe(year + 1),
+        }
+    )
+    idle_weekends = day_sets.weekend_mask(first).bitwiseAND(F.bitwise_not("work"))
+    whole_month = F.expr("shiftleft(2L, month_length) - 2")
+    months = (
+        day_sets.explode_months(years, "off", "work")
+        .withColumn("first_day", F.make_date(year, "month", F.lit(1)))
+        .withColumn("month_length", F.datediff(F.last_day(first), first) + 1)
+        .withColumn("free", F.col("off").bitwiseOR(idle_weekends).bitwiseAND(whole_month))
+    )
+
+    length = F.bit_count("run")
+    start, end = first + (day - 1), first + (day + length - 2)
+    opens_month, closes_month = day == 1, day + length > F.col("month_length")
+    weekend_before = F.when(weekday_of(start) == MONDAY, 2).when(weekday_of(start) == SUNDAY, 1)
+    weekend_after = F.when(weekday_of(end) == FRIDAY, 2).when(weekday_of(end) == SATURDAY, 1)
+    before = F.when(F.col("blank_before") & (F.col("month") == 1) & opens_month, weekend_before)
+    after = F.when(F.col("blank_after") & (F.col("month") == 12) & closes_month, weekend_after)
+    runs = day_sets.explode_runs(months, "free")
+    return runs.where((length >= min_days) | opens_month | closes_month).select(
+        "place_id",
+        (start - F.zeroifnull(before)).alias("start_date"),
+        (end + F.zeroifnull(after)).alias("end_date"),
+        F.bit_count(F.col("run").bitwiseAND(F.col("off"))).alias("n_days_off"),
+    )
 
 
 def _cleaned(name_column: str) -> Column:
@@ -140,7 +155,27 @@ def _days_by_name(cleaned: DataFrame) -> DataFrame:
     return marked.groupBy("locale_name", "year").agg(*map(day_sets.union_days, ["off", "work"]))
 
 
-def _handed_down(by_name: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
+def _days_by_place(
+    cleaned: DataFrame, places: DataFrame, countries: DataFrame, every_year: bool = False
+) -> DataFrame:
+    """Per ``place_id`` and ``year``, the sets ``off``, ``own_off`` and ``work`` that apply.
+
+    ``every_year`` adds empty sets for the calendar's other years. All years of a place lie in one
+    partition, and the number of partitions follows the number of places and years.
+    """
+    by_name = materialise(_days_by_name(cleaned), "days-by-name", small_splits=True)
+    years = years_of(by_name)
+    tasks = tasks_for(places.sparkSession, places.count() * len(years) * _ROWS_PER_PLACE_AND_YEAR)
+    sets = _handed_down(by_name, places, countries, tasks)
+    if every_year:
+        blank_years = for_each_year(places.select("place_id").repartition(tasks, "place_id"), years)
+        sets = sets.unionByName(blank_years, allowMissingColumns=True)
+    return _united(sets.repartition(tasks, "place_id"))
+
+
+def _handed_down(
+    by_name: DataFrame, places: DataFrame, countries: DataFrame, tasks: int
+) -> DataFrame:
     """Give each place the sets of its own name, its ancestors' names and its country's name."""
     ancestor_names = places.select(F.col("place_id").alias("ancestor"), _cleaned("place_name"))
     is_own = (F.col("place_id") == F.col("ancestor")).alias("is_own")
@@ -150,7 +185,8 @@ def _handed_down(by_name: DataFrame, places: DataFrame, countries: DataFrame) ->
     applying = of_places.select("place_id", "locale_name", is_own).union(
         of_countries.select("place_id", _cleaned("country_name"), F.lit(False))
     )
-    joined = fan_out_join(materialise(applying, "names"), by_name, "locale_name", "place_id")
+    applying = materialise(applying, "names", small_splits=True)
+    joined = fan_out_join(applying, by_name, "locale_name", "place_id", tasks)
     return joined.withColumn("own_off", F.when(F.col("is_own"), F.col("off")))
 
 

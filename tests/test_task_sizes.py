@@ -11,10 +11,10 @@ from pyspark.sql import DataFrameWriter
 
 from redletter.model import ENTRY_SCHEMA, EVENTS_SCHEMA
 from redletter.operators import skew
-from redletter.plans import drafting
+from redletter.plans import drafting, places
 from redletter.queries import inputs
 from redletter.sources import splits
-from tests.support import frame, physical_plan, write_table
+from tests.support import frame, physical_plan, tuples, write_table
 
 N_FILES = 24
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -66,3 +66,28 @@ def test_the_draft_sizes_its_tasks_by_candidate_rules(spark, monkeypatch, writte
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
     assert drafting.draft_next_year(fairs(spark)).count() == 10
     assert stated_partitions("festival", *written_plans) == {7}
+
+
+def one_town(spark, days):
+    """A cleaned calendar with the given types by date, and a register of its only place."""
+    rows = [(day, day.year, kind, "Ash", False) for day, kind in days.items()]
+    schema = "date DATE, year INT, type STRING, locale_name STRING, transferred BOOLEAN"
+    place_schema = "place_id BIGINT, place_name STRING, parent_id BIGINT, country_id BIGINT"
+    return (
+        frame(spark, rows, schema),
+        frame(spark, [(1, "Ash", None, 1)], place_schema),
+        frame(spark, [(1, "Norland")], "country_id BIGINT, country_name STRING"),
+    )
+
+
+def test_breaks_cross_months_and_blank_years_in_tasks_sized_by_years(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 3)
+    off = [date(2017, 1, 2), date(2019, 5, 31), date(2019, 6, 7), date(2021, 12, 31)]
+    days = dict.fromkeys(off, "Holiday") | {date(2019, 6, 9): "Work Day"}
+    breaks = places.long_breaks(*one_town(spark, days))
+    assert stated_partitions("place_id", physical_plan(breaks)) == {6}
+    assert sorted(tuples(breaks)) == [
+        (1, date(2016, 12, 31), date(2017, 1, 2), 3, 1),
+        (1, date(2019, 5, 31), date(2019, 6, 2), 3, 1),
+        (1, date(2021, 12, 31), date(2022, 1, 2), 3, 1),
+    ]
