@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redletter.operators.duplicates import keep_first, keep_last
-from redletter.operators.skew import broadcast_if_few
+from redletter.operators.key_filter import possible_matches
+from redletter.operators.skew import tasks_for
 from redletter.sources import files
 from redletter.sources.scratch import materialise
+from redletter.sources.splits import in_small_splits
 from redletter.sources.state_file import StateFile
 from redletter.sources.tables import parquet_sql
 
 # A year of the base is rewritten once its changes amount to this share of it.
 REWRITE_SHARE = 0.05
 COMPACT_AFTER = 50
+# On a day with more rows than this, one key may have too many copies to send them to one task.
+CROWDED_DAY = 250_000
 
 _SLOTS = 2 * COMPACT_AFTER + 3
 
@@ -100,24 +104,24 @@ class KeyedTable:
 
         A label that one of the latest merges had is not merged again.
         """
-        state, layout = self._state(), self._layout
+        state = self._state()
         for version, earlier in state.recent_merges:
             if label is not None and label == earlier:
                 return version
         if len(state.changes) >= self._compact_after:
             state = self._compact(state)
 
-        keep_best = keep_last if layout.keep_highest else keep_first
-        offered = keep_best(rows.select(*self._schema.names), layout.key, layout.rank)
+        batch = materialise(rows.select(*self._schema.names), "merge", small_splits=True)
+        days = self._rows_per_day(batch)
         version = state.version + 1
         if version == 0:
-            self._write_base(offered, side=F.lit(0), mode="static")
+            self._write_base(self._winners(batch, days), side=F.lit(0), mode="static")
             folders = files.list_names(self._spark, files.join(self._base, "_side=0"))
             years = [folder.removeprefix("_year=") for folder in folders]
             state = replace(state, sides=dict.fromkeys(years, 0), first_years=years)
         else:
-            winners = self._winners(offered).withColumn("_merge", F.lit(version))
-            self._write_changes(winners, version)
+            winners = self._winners(batch, days, stored=self._on_days(batch, days))
+            self._write_changes(winners.withColumn("_merge", F.lit(version)), version)
             state = replace(state, changes=[*state.changes, version])
 
         merges = [*state.recent_merges, (version, label)]
@@ -128,7 +132,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._spark.sql(self.query())
+        return self._scan(self.query())
 
     def query(self) -> str:
         """SQL for the rows as they are now, which any session can run."""
@@ -159,27 +163,76 @@ class KeyedTable:
 
     def on_days_of(self, rows: DataFrame) -> DataFrame:
         """The current rows that may share a key with ``rows``; only their days are scanned."""
-        day, key_hash = self._layout.day, F.xxhash64(*self._layout.key)
-        days = rows.groupBy(F.year(day), F.col(day).cast("string")).count().collect()
+        return self._on_days(rows, self._rows_per_day(rows))
+
+    def _rows_per_day(self, rows: DataFrame) -> list[tuple[int, str, int]]:
+        """The year, the text and the number of rows of every day."""
+        day = self._layout.day
+        counts = rows.groupBy(day).count()
+        return counts.select(F.year(day), F.col(day).cast("string"), "count").collect()
+
+    def _on_days(self, rows: DataFrame, days: list[tuple[int, str, int]]) -> DataFrame:
+        state, day = self._state(), self._layout.day
         years = ", ".join(sorted({str(year) for year, _, _ in days})) or "NULL"
         dates = ", ".join(f"DATE '{text}'" for _, text, _ in days) or "NULL"
         on_days = f"{day} IN ({dates})"
         if any(_LAST_JULIAN_DAY < text < _FIRST_GREGORIAN_DAY for _, text, _ in days):
             on_days += f" OR {day} BETWEEN '{_LAST_JULIAN_DAY}' AND '{_FIRST_GREGORIAN_DAY}'"
-        current = self._spark.sql(self._current_sql(self._state()))
-        touched = current.where(f"_year IN ({years}) AND ({on_days})").drop("_year")
-        hashes = broadcast_if_few(rows.select(key_hash.alias("_hash")), sum(n for *_, n in days))
-        return touched.join(hashes, key_hash == F.col("_hash"), "left_semi")
-
-    def _winners(self, offered: DataFrame) -> DataFrame:
-        """The offered rows that are new or outrank the stored ones, with what they ``replaced``."""
-        layout, offered = self._layout, materialise(offered, "merge")
-        replaced = F.struct(*self._values).alias("replaced")
-        stored = self.on_days_of(offered).select(*layout.key, replaced)
-        new, old = self._rank(), self._rank("replaced.")
-        outranks = new > old if layout.keep_highest else new < old
-        compared = offered.join(stored, list(layout.key), "left")
-        return compared.where(F.col("replaced").isNull() | outranks)
+        is_touched = F.expr(f"_year IN ({years}) AND ({on_days})")
+
+        def candidates(sql: str) -> DataFrame:
+            touched = self._scan(sql).where(is_touched)
+            return possible_matches(touched, rows, self._layout.key, sum(n for *_, n in days))
+
+        current = candidates(self._base_sql(state.sides))
+        if state.changes:
+            replacing = self._scan(self._replacing_sql(state)).where(is_touched)
+            kept = current.join(replacing, self._identity(), "left_anti")
+            changed = candidates(self._latest_changes_sql(state))
+            current = kept.unionByName(changed.select(kept.columns))
+        return current.select(*self._schema.names)
+
+    def _winners(
+        self, batch: DataFrame, days: list[tuple[int, str, int]], stored: DataFrame | None = None
+    ) -> DataFrame:
+        """The best rows of a batch that are new or outrank ``stored``, with what they ``replaced``.
+
+        One shuffle brings the rows of a key together and leaves them laid out for writing.
+        """
+        layout, n_rows = self._layout, sum(n for *_, n in days)
+        is_stored = F.col("_stored")
+        rows = self._thinned(batch, days).withColumn("_stored", F.lit(False))
+        if stored is not None:
+            rows = rows.unionByName(stored.withColumn("_stored", F.lit(True)))
+            n_rows += stored.count()
+
+        others = [name for name in self._values if name not in layout.rank]
+        pick = F.max if layout.keep_highest else F.min
+        group = list(dict.fromkeys(["_hash", *layout.key, layout.day]))
+        # A task sorts its rows twice: by key to compare them, and by day to write them.
+        by_key = self._ranges(rows, tasks_for(self._spark, 2 * n_rows)).groupBy(group)
+        compared = by_key.agg(
+            pick(F.when(~is_stored, F.struct(*layout.rank, *others))).alias("_best"),
+            F.max(F.when(is_stored, F.struct(*self._values))).alias("replaced"),
+        )
+        if stored is not None:
+            new, old = self._rank("_best."), self._rank("replaced.")
+            outranks = new > old if layout.keep_highest else new < old
+            is_new = F.col("replaced").isNull()
+            compared = compared.where(F.col("_best").isNotNull() & (is_new | outranks))
+        columns = [name if name in group else f"_best.{name}" for name in self._schema.names]
+        return compared.select(*columns, "replaced", F.year(layout.day).alias("_year"))
+
+    def _thinned(self, batch: DataFrame, days: list[tuple[int, str, int]]) -> DataFrame:
+        """Reduce crowded days to one row per key, so that no key brings many rows to one task."""
+        layout = self._layout
+        crowded = [text for _, text, n_rows in days if n_rows > CROWDED_DAY]
+        if not crowded:
+            return batch
+        is_crowded = F.col(layout.day).cast("string").isin(crowded)
+        keep_best = keep_last if layout.keep_highest else keep_first
+        thinned = keep_best(batch.where(is_crowded), layout.key, layout.rank)
+        return batch.where(~is_crowded).unionByName(thinned)
 
     def _compact(self, state: _State) -> _State:
         changes = self._spark.sql(self._latest_changes_sql(state))
@@ -194,29 +247,31 @@ class KeyedTable:
         if due:
             side = F.col("_year").isin([year for year in due if due[year]]).cast("int")
             current = self._spark.sql(self._current_sql(state))
-            self._write_base(current.where(is_due), side, mode="dynamic")
+            self._write_base(self._ranges(current.where(is_due)), side, mode="dynamic")
         version = state.version + 1
-        self._write_changes(changes.where(~is_due), version)
+        self._write_changes(self._ranges(changes.where(~is_due)), version)
         sides = state.sides | {str(year): side for year, side in due.items()}
         return self._commit(replace(state, version=version, sides=sides, changes=[version]))
 
     def _write_base(self, rows: DataFrame, side: Column, mode: str) -> None:
-        ordered = self._by_day(rows).withColumn("_side", side)
+        ordered = rows.select(*self._schema.names, "_year", side.alias("_side"))
         writer = ordered.sortWithinPartitions("_side", "_year", self._layout.day).write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.parquet(self._base, partitionBy=["_side", "_year"])
+        writer.parquet(self._base, partitionBy=["_side", "_year"], compression="zstd")
 
     def _write_changes(self, rows: DataFrame, version: int) -> None:
         folder = files.join(self._changes, f"_slot={version % _SLOTS}")
-        ordered = self._by_day(rows).sortWithinPartitions(self._layout.day)
+        ordered = rows.sortWithinPartitions(self._layout.day)
         columns = [*self._schema.names, "replaced", "_merge", "_year"]
-        ordered.select(columns).write.mode("overwrite").parquet(folder)
+        ordered.select(columns).write.mode("overwrite").parquet(folder, compression="zstd")
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Few days to a task, and a crowded day over several."""
-        day = self._layout.day
-        ranges = rows.repartitionByRange(day, F.xxhash64(*self._layout.key))
-        return ranges.withColumn("_year", F.year(day))
+    def _ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Few days to a task, and a crowded day over several by the ``_hash`` of its keys."""
+        hashed = rows.withColumn("_hash", F.hash(*self._layout.key))
+        return hashed.repartitionByRange(*([tasks] if tasks else []), self._layout.day, "_hash")
+
+    def _scan(self, sql: str) -> DataFrame:
+        return in_small_splits(self._spark, lambda session: session.sql(sql))
 
     def _current_sql(self, state: _State) -> str:
         base = self._base_sql(state.sides)
@@ -225,7 +280,8 @@ class KeyedTable:
         columns = ", ".join([*self._schema.names, "_year"])
         return f"""
             SELECT {columns}
-            FROM ({base}) ANTI JOIN ({self._changes_sql(state.changes)}) USING ({self._identity()})
+            FROM ({base})
+            ANTI JOIN ({self._replacing_sql(state)}) USING ({", ".join(self._identity())})
             UNION ALL SELECT {columns} FROM ({self._latest_changes_sql(state)})
         """
 
@@ -243,14 +299,20 @@ class KeyedTable:
         slots = ", ".join(str(version % _SLOTS) for version in versions)
         return f"SELECT * FROM {parquet_sql(self._spark, self._changes)} WHERE _slot IN ({slots})"
 
+    def _replacing_sql(self, state: _State) -> str:
+        """The changes that may hide a row of the base; a change that brought a new key does not."""
+        return f"{self._changes_sql(state.changes)} AND replaced IS NOT NULL"
+
     def _latest_changes_sql(self, state: _State) -> str:
-        age = f"row_number() OVER (PARTITION BY {self._identity()} ORDER BY _merge DESC)"
+        if len(state.changes) == 1:
+            return self._changes_sql(state.changes)
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._identity())} ORDER BY _merge DESC)"
         aged = f"SELECT *, {age} AS _age FROM ({self._changes_sql(state.changes)})"
         return f"SELECT * FROM ({aged}) WHERE _age = 1"
 
-    def _identity(self) -> str:
+    def _identity(self) -> list[str]:
         """The key, with the day and year so that filters on those reach the scans."""
-        return ", ".join(dict.fromkeys([*self._layout.key, self._layout.day, "_year"]))
+        return list(dict.fromkeys([*self._layout.key, self._layout.day, "_year"]))
 
     def _rank(self, prefix: str = "") -> Column:
         return F.struct(*[F.col(prefix + name).alias(name) for name in self._layout.rank])

@@ -13,8 +13,9 @@ from redletter.model import ENTRY_SCHEMA, EVENTS_SCHEMA
 from redletter.operators import skew
 from redletter.plans import drafting, places
 from redletter.queries import inputs
-from redletter.sources import splits
-from tests.support import frame, physical_plan, tuples, write_table
+from redletter.sources import keyed_table, splits
+from redletter.sources.keyed_table import KeyedLayout, KeyedTable
+from tests.support import bag, frame, physical_plan, tuples, write_table
 
 N_FILES = 24
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -91,3 +92,34 @@ def test_breaks_cross_months_and_blank_years_in_tasks_sized_by_years(spark, monk
         (1, date(2019, 5, 31), date(2019, 6, 2), 3, 1),
         (1, date(2021, 12, 31), date(2022, 1, 2), 3, 1),
     ]
+
+
+SCORES = "name STRING, day DATE, score INT"
+HIGHEST = KeyedLayout(SCORES, ["name", "day"], ["score"], keep_highest=True, day="day")
+DAY = date(2020, 3, 1)
+
+
+def scores(spark, numbers, score):
+    return frame(spark, [(str(n), DAY, score) for n in numbers], SCORES)
+
+
+def test_a_merge_shuffles_its_rows_once(spark, settings, tmp_path, written_plans):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(spark, str(tmp_path), HIGHEST)
+    table.merge(scores(spark, range(20), 1))
+    table.merge(scores(spark, range(10, 30), 2))
+    plans = "\n".join(written_plans)
+    assert plans.count("Exchange rangepartitioning") == 2
+    assert not re.search(r"hashpartitioning\((name|_hash)#", plans)
+    assert bag(table.read().select("score")) == {(1,): 10, (2,): 20}
+
+
+def test_copies_on_a_crowded_day_are_reduced_in_each_task(
+    spark, monkeypatch, tmp_path, written_plans
+):
+    monkeypatch.setattr(keyed_table, "CROWDED_DAY", 10)
+    quiet = ("b", date(1, 1, 1), 0)
+    table = KeyedTable(spark, str(tmp_path), HIGHEST)
+    table.merge(frame(spark, [quiet, *[("a", DAY, n) for n in range(50)]], SCORES))
+    assert written_plans[-1].rindex("Exchange") < written_plans[-1].rindex("partial_max")
+    assert sorted(tuples(table.read())) == [("a", DAY, 49), quiet]
