@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from redletter.model import ENTRY_SCHEMA, EVENTS_SCHEMA
-from redletter.operators import skew
+from redletter.operators import key_filter, skew
 from redletter.plans import drafting, places
 from redletter.queries import inputs
 from redletter.sources import keyed_table, splits
@@ -123,3 +123,17 @@ def test_copies_on_a_crowded_day_are_reduced_in_each_task(
     table.merge(frame(spark, [quiet, *[("a", DAY, n) for n in range(50)]], SCORES))
     assert written_plans[-1].rindex("Exchange") < written_plans[-1].rindex("partial_max")
     assert sorted(tuples(table.read())) == [("a", DAY, 49), quiet]
+
+
+def test_a_batch_with_too_many_keys_to_broadcast_does_not_shuffle_the_table(
+    spark, monkeypatch, settings, tmp_path
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 20)
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 20)
+    table = KeyedTable(spark, str(tmp_path), HIGHEST)
+    table.merge(scores(spark, range(2000), 1))
+    found = table.on_days_of(scores(spark, range(100), 2))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", physical_plan(found))
+    names = [int(row.name) for row in found.collect()]
+    assert set(range(100)) <= set(names) and len(names) < 200
