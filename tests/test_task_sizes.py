@@ -137,3 +137,12 @@ def test_a_batch_with_too_many_keys_to_broadcast_does_not_shuffle_the_table(
     assert not re.search("SortMergeJoin|ShuffledHashJoin", physical_plan(found))
     names = [int(row.name) for row in found.collect()]
     assert set(range(100)) <= set(names) and len(names) < 200
+
+
+def test_working_days_are_counted_in_tasks_sized_by_places_and_years(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2)
+    days = {date(2019, 5, 31): "Holiday", date(2020, 1, 1): "Event"}
+    months = places.working_days(*one_town(spark, days))
+    plan = physical_plan(months)
+    assert stated_partitions("place_id", plan) == stated_partitions("locale_name", plan) == {6}
+    assert bag(months.select("weekdays_off")) == {(0,): 23, (1,): 1}
