@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from redletter.functions.dates import date_parts, is_weekend, weekday_name
 from redletter.model import LOCALES, TYPES
 from redletter.operators.counting import for_each_year, years_of
+from redletter.operators.skew import tasks_for
 from redletter.sources.scratch import materialise
 
 SERIES = ("type", "locale")
@@ -15,12 +16,16 @@ def cube(cleaned: DataFrame) -> DataFrame:
     """All subtotals by year, type and locale, with exact numbers of distinct days and places.
 
     Rows are first reduced to one per day and one per place within the finest groups. Only those
-    are repeated for the eight levels, and a second count at each level makes them distinct.
+    are repeated for the eight levels, and a second count at each level makes them distinct. All
+    rows of a day or place meet in one task before that, so the repeated rows are never shuffled.
     """
     axes = ["year", "type", "locale"]
     members = cleaned.groupingSets(
         [[*axes, "date"], [*axes, "locale_name"]], *axes, "date", "locale_name"
     ).agg(F.count("*").alias("n_rows"), F.count_if("transferred").alias("n_moved"))
+    members = materialise(members, "cube-members", small_splits=True)
+    tasks = tasks_for(cleaned.sparkSession, members.count() * 2 ** len(axes))
+    members = members.repartition(tasks, "date", "locale_name")
     levels = members.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumns(
         {name: F.when(F.getbit("level", F.lit(i)) == 1, F.col(name)) for i, name in enumerate(axes)}
     )

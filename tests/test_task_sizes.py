@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from redletter.model import ENTRY_SCHEMA, EVENTS_SCHEMA
 from redletter.operators import key_filter, skew
-from redletter.plans import drafting, places
+from redletter.plans import dashboards, drafting, places
 from redletter.queries import inputs
 from redletter.sources import keyed_table, splits
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
@@ -146,3 +146,10 @@ def test_working_days_are_counted_in_tasks_sized_by_places_and_years(spark, monk
     plan = physical_plan(months)
     assert stated_partitions("place_id", plan) == stated_partitions("locale_name", plan) == {6}
     assert bag(months.select("weekdays_off")) == {(0,): 23, (1,): 1}
+
+
+def test_the_cube_sizes_its_tasks_by_the_rows_of_all_levels(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    cube = dashboards.cube(fairs(spark).selectExpr("*", "year(date) AS year"))
+    assert stated_partitions("date", physical_plan(cube)) == {7}
+    assert (None, None, None, 70, 70, 1, 0) in tuples(cube)
