@@ -25,7 +25,7 @@ from redletter.session import side_by_side
 from redletter.sources import files, processed_csv
 from redletter.sources.lake import LOGS, PROCESSED, QUARANTINE, RAW, Lake
 from redletter.sources.scratch import materialise
-from redletter.sources.tables import literal_rows, read_parquet, require_columns
+from redletter.sources.tables import literal_rows, read_dense_parquet, read_parquet, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def run(
     counted from the files that it wrote, so the two tables cannot disagree. ``account_files`` also
     stores what became of each delivered file; see ``file_accounts``.
     """
-    raw = read_parquet(spark, raw_path or lake.path(RAW, RAW_TABLE), "raw calendar")
+    raw = read_dense_parquet(spark, raw_path or lake.path(RAW, RAW_TABLE), "raw calendar")
     source = _Files(raw) if holds_files(raw) else _Rows(raw)
     audit = Observation()
     cleaned = clean_observed(source.rows(), source.rules, audit)

@@ -9,10 +9,11 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from redletter.jobs import etl
 from redletter.model import ENTRY_SCHEMA, EVENTS_SCHEMA
 from redletter.operators import key_filter, skew
 from redletter.plans import dashboards, drafting, places
-from redletter.queries import inputs
+from redletter.queries import cleaning, inputs
 from redletter.sources import keyed_table, splits
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from tests.support import bag, frame, physical_plan, tuples, write_table
@@ -153,3 +154,21 @@ def test_the_cube_sizes_its_tasks_by_the_rows_of_all_levels(spark, monkeypatch):
     cube = dashboards.cube(fairs(spark).selectExpr("*", "year(date) AS year"))
     assert stated_partitions("date", physical_plan(cube)) == {7}
     assert (None, None, None, 70, 70, 1, 0) in tuples(cube)
+
+
+@pytest.fixture
+def cleaned_splits(monkeypatch):
+    """The number of splits of the raw rows of every ETL run during the test."""
+    seen, clean = [], etl.clean_observed
+
+    def note_and_clean(rows, *arguments):
+        seen.append(rows.rdd.getNumPartitions())
+        return clean(rows, *arguments)
+
+    monkeypatch.setattr(etl, "clean_observed", note_and_clean)
+    return seen
+
+
+def test_the_etl_job_sorts_small_splits(spark, many_splits, cleaned_splits):
+    assert cleaning.clean_calendar(spark, many_splits).count() == N_FILES
+    assert cleaned_splits == [N_FILES]
