@@ -70,6 +70,12 @@ def test_the_draft_sizes_its_tasks_by_candidate_rules(spark, monkeypatch, writte
     assert stated_partitions("festival", *written_plans) == {7}
 
 
+def test_the_backtest_sizes_its_tasks_by_the_earlier_years(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    assert tuples(drafting.backtest(fairs(spark)).select("n_drafted", "n_right")) == [(10, 10)]
+    assert stated_partitions("festival", *written_plans) == {6}
+
+
 def one_town(spark, days):
     """A cleaned calendar with the given types by date, and a register of its only place."""
     rows = [(day, day.year, kind, "Ash", False) for day, kind in days.items()]
@@ -104,7 +110,8 @@ def scores(spark, numbers, score):
     return frame(spark, [(str(n), DAY, score) for n in numbers], SCORES)
 
 
-def test_a_merge_shuffles_its_rows_once(spark, settings, tmp_path, written_plans):
+def test_a_merge_shuffles_its_rows_once(spark, monkeypatch, settings, tmp_path, written_plans):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = KeyedTable(spark, str(tmp_path), HIGHEST)
     table.merge(scores(spark, range(20), 1))
