@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # A calendar row takes about 15 bytes in Parquet and 200 in a sort, so this is some 100 MB there.
@@ -21,7 +23,9 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
     inherited = own.conf.getAll
     for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
-            own.conf.set(key, value)
+            # Spark refuses the settings of the whole application, which sessions share anyway.
+            with suppress(AnalysisException):
+                own.conf.set(key, value)
     own.conf.set(_SPLIT_SETTING, min(_split_bytes(spark), SPLIT_BYTES))
 
     view = f"scan_{uuid.uuid4().hex}"

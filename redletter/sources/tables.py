@@ -47,9 +47,13 @@ def stream_parquet(
     files.require(spark, path, "stream source")
     if not files.is_folder(spark, path):
         path = _pattern_for_one_file(path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores files dated a week before the newest; late deliveries must count.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+
+    def follow(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark ignores files dated a week before the newest; late deliveries must count.
+        return reader.option("maxFileAge", "36500d").parquet(path)
+
+    return in_small_splits(spark, follow)
 
 
 def require_columns(rows: DataFrame, columns: Sequence[str], what: str) -> None:

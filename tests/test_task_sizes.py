@@ -13,9 +13,10 @@ from redletter.jobs import etl
 from redletter.model import ENTRY_SCHEMA, EVENTS_SCHEMA
 from redletter.operators import key_filter, skew
 from redletter.plans import dashboards, drafting, places
-from redletter.queries import cleaning, inputs
+from redletter.queries import cleaning, inputs, streams
 from redletter.sources import keyed_table, splits
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
+from redletter.streaming.cleaning import LiveCalendar
 from tests.support import bag, frame, physical_plan, tuples, write_table
 
 N_FILES = 24
@@ -163,6 +164,27 @@ def test_the_cube_sizes_its_tasks_by_the_rows_of_all_levels(spark, monkeypatch):
     assert (None, None, None, 70, 70, 1, 0) in tuples(cube)
 
 
+def batch_splits(query, spark, monkeypatch, data_dir):
+    """The number of splits of each batch that a query's stream of raw rows is given."""
+    seen = []
+    monkeypatch.setattr(
+        LiveCalendar, "absorb", lambda _, raw, label: seen.append(raw.rdd.getNumPartitions())
+    )
+    query(spark, data_dir)
+    return seen
+
+
+def test_the_cleaning_stream_reads_small_splits(spark, monkeypatch, many_splits):
+    query = streams.stream_clean_calendar
+    assert batch_splits(query, spark, monkeypatch, many_splits) == [N_FILES]
+
+
+def test_a_scan_is_made_although_a_setting_cannot_be_copied(spark):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.driver.extraJavaOptions", "")
+    assert splits.in_small_splits(session, lambda own: own.range(3)).count() == 3
+
+
 @pytest.fixture
 def cleaned_splits(monkeypatch):
     """The number of splits of the raw rows of every ETL run during the test."""
