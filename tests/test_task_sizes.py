@@ -185,6 +185,11 @@ def test_a_scan_is_made_although_a_setting_cannot_be_copied(spark):
     assert splits.in_small_splits(session, lambda own: own.range(3)).count() == 3
 
 
+def test_the_summary_stream_reads_small_splits(spark, monkeypatch, many_splits):
+    query = streams.stream_monthly_summary
+    assert batch_splits(query, spark, monkeypatch, many_splits) == [N_FILES]
+
+
 @pytest.fixture
 def cleaned_splits(monkeypatch):
     """The number of splits of the raw rows of every ETL run during the test."""
