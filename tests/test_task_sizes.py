@@ -4,13 +4,14 @@ The calendars in here are made up for the tests.
 """
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from redletter.jobs import etl
-from redletter.model import ENTRY_SCHEMA, EVENTS_SCHEMA
+from redletter.jobs.corrections import CorrectedCalendar
+from redletter.model import CHANGES_SCHEMA, ENTRY_SCHEMA, EVENTS_SCHEMA
 from redletter.operators import key_filter, skew
 from redletter.plans import dashboards, drafting, places
 from redletter.queries import cleaning, inputs, streams
@@ -190,6 +191,19 @@ def test_the_summary_stream_reads_small_splits(spark, monkeypatch, many_splits):
     assert batch_splits(query, spark, monkeypatch, many_splits) == [N_FILES]
 
 
+NOON = datetime(2025, 1, 1, 12)
+FAIR = (1, "2020-3-1", "Event", "Local", "Ash", "Fair", "0")
+FAIR_IS_A_HOLIDAY = (7, "upsert", NOON, NOON, "2020-3-1", "Holiday", "Local", "Ash", "Fair", "0")
+
+
+def test_one_load_of_corrections_is_read_without_ranking_it_again(spark, lake):
+    stored = CorrectedCalendar(spark, lake)
+    stored.start_from(frame(spark, [FAIR], EVENTS_SCHEMA))
+    stored.apply(frame(spark, [FAIR_IS_A_HOLIDAY] * 2, CHANGES_SCHEMA))
+    assert "Window" not in physical_plan(stored.read())
+    assert tuples(stored.read().select("type", "change_id")) == [("Holiday", 7)]
+
+
 @pytest.fixture
 def cleaned_splits(monkeypatch):
     """The number of splits of the raw rows of every ETL run during the test."""
