@@ -18,6 +18,7 @@ from redletter.queries import cleaning, inputs, streams
 from redletter.sources import keyed_table, splits
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.streaming.cleaning import LiveCalendar
+from redletter.streaming.corrections import CorrectionStream
 from tests.support import bag, frame, physical_plan, tuples, write_table
 
 N_FILES = 24
@@ -204,6 +205,18 @@ def test_one_load_of_corrections_is_read_without_ranking_it_again(spark, lake):
     assert tuples(stored.read().select("type", "change_id")) == [("Holiday", 7)]
 
 
+def test_the_stream_of_corrections_reads_small_splits(spark, monkeypatch, lake, tmp_path):
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 1 << 20)
+    for n in range(N_FILES):
+        write_table(tmp_path / f"{n}.parquet", [FAIR_IS_A_HOLIDAY], CHANGES_SCHEMA)
+    seen = []
+    monkeypatch.setattr(
+        CorrectionStream, "_absorb", lambda _, feed, label: seen.append(feed.rdd.getNumPartitions())
+    )
+    CorrectionStream(spark, lake).follow(str(tmp_path)).awaitTermination()
+    assert seen == [N_FILES]
+
+
 @pytest.fixture
 def cleaned_splits(monkeypatch):
     """The number of splits of the raw rows of every ETL run during the test."""
