@@ -14,7 +14,7 @@ from redletter.jobs.corrections import CorrectedCalendar
 from redletter.model import CHANGES_SCHEMA, ENTRY_SCHEMA, EVENTS_SCHEMA
 from redletter.operators import key_filter, skew
 from redletter.plans import dashboards, drafting, places
-from redletter.queries import cleaning, inputs, streams
+from redletter.queries import cleaning, inputs, streams, warehouse
 from redletter.sources import keyed_table, splits
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.streaming.cleaning import LiveCalendar
@@ -233,3 +233,8 @@ def cleaned_splits(monkeypatch):
 def test_the_etl_job_sorts_small_splits(spark, many_splits, cleaned_splits):
     assert cleaning.clean_calendar(spark, many_splits).count() == N_FILES
     assert cleaned_splits == [N_FILES]
+
+
+def test_a_warehouse_load_sorts_small_splits(spark, many_splits, cleaned_splits):
+    assert warehouse.load_warehouse(spark, many_splits).count() == N_FILES
+    assert cleaned_splits == [N_FILES]
