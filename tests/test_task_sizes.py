@@ -238,3 +238,9 @@ def test_the_etl_job_sorts_small_splits(spark, many_splits, cleaned_splits):
 def test_a_warehouse_load_sorts_small_splits(spark, many_splits, cleaned_splits):
     assert warehouse.load_warehouse(spark, many_splits).count() == N_FILES
     assert cleaned_splits == [N_FILES]
+
+
+def test_a_verified_load_sorts_small_splits(spark, many_splits, cleaned_splits):
+    sizes = dict(tuples(warehouse.verify_warehouse(spark, many_splits)))
+    assert sizes == {"holidays_cleaned": N_FILES, "holidays_summary": 1}
+    assert cleaned_splits == [N_FILES]
