@@ -244,3 +244,9 @@ def test_a_verified_load_sorts_small_splits(spark, many_splits, cleaned_splits):
     sizes = dict(tuples(warehouse.verify_warehouse(spark, many_splits)))
     assert sizes == {"holidays_cleaned": N_FILES, "holidays_summary": 1}
     assert cleaned_splits == [N_FILES]
+
+
+def test_the_load_behind_sql_text_sorts_small_splits(spark, many_splits, cleaned_splits):
+    answer = warehouse.warehouse_sql(spark, many_splits, "SELECT count(*) FROM holidays_cleaned")
+    assert tuples(answer) == [(N_FILES,)]
+    assert cleaned_splits == [N_FILES]
