@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redletter.operators.duplicates import group_by_key
+from redletter.sources.splits import hand_over, session_with
 
 # This many 8-byte keys make a broadcast table of about 100 MB.
 BROADCAST_KEYS = 2_000_000
@@ -18,6 +19,9 @@ _ROWS_WORTH_A_TASK = 10_000
 _SALTS_PER_MASK = 64
 _PIECES_PER_SPLIT = 8
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def use_idle_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores, by its first column.
@@ -40,6 +44,20 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(ceil(n_rows / ROWS_PER_TASK), busy_cores, 1)
 
 
+def with_sized_shuffles(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows``, such that the plans built on them shuffle into enough partitions for ``n_rows``.
+
+    An aggregation cannot state its partitions without losing its reduction ahead of the shuffle,
+    and adaptive execution only merges them. So if the session has too few, the result belongs to a
+    copy of it that has more. The settings of the original stay as they are.
+    """
+    spark = rows.sparkSession
+    tasks = ceil(n_rows / ROWS_PER_TASK)
+    if tasks <= int(spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get(_PARTITIONS)):
+        return rows
+    return hand_over(rows, session_with(spark, {_PARTITIONS: tasks, _ADAPTIVE_PARTITIONS: tasks}))
+
+
 def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
     """Mark ``n_keys`` rows of a few bytes for broadcast if that is safe; more are shuffled."""
     return F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys

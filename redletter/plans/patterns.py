@@ -108,7 +108,8 @@ def with_nearest_mention(
     ``shift_days`` leads to that entry, to the later one on a tie, and ``prefix`` is what its
     description has before the name. Both are null if no such entry lies on another day in reach.
     Mentions are filed under each name they may stand for and each block of days they can reach, so
-    a holiday joins one row at most, which lists a bounded number of days.
+    a holiday joins one row at most, which lists a bounded number of days. It is repeated for the
+    types after that join, and so is shuffled and sorted once.
     """
     block = F.floor(F.unix_date("date") / MAX_SHIFT_DAYS)
     one_per_day = (
@@ -118,20 +119,21 @@ def with_nearest_mention(
     )
     in_reach = (
         one_per_day.withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
-        .groupBy(*HOLIDAY, "type", "block")
-        .agg(F.collect_list(F.struct("date", "prefix")).alias("candidates"))
+        .groupBy(*HOLIDAY, "block")
+        .agg(F.collect_list(F.struct("type", "date", "prefix")).alias("candidates"))
     )
 
     def ranked(candidate: Column) -> Column:
         shift = F.datediff(candidate["date"], F.col("date"))
         rank = F.struct(-F.abs(shift), shift.alias("days"), candidate["prefix"].alias("prefix"))
-        return F.when(F.abs(shift).between(1, MAX_SHIFT_DAYS), rank)
+        of_type = candidate["type"] == F.col("type")
+        return F.when(of_type & F.abs(shift).between(1, MAX_SHIFT_DAYS), rank)
 
     nearest = F.array_max(F.transform("candidates", ranked))
     return (
-        holidays.withColumn("type", F.explode(constant_array(types)))
-        .withColumn("block", block)
-        .join(in_reach, [*HOLIDAY, "type", "block"], "left")
+        holidays.withColumn("block", block)
+        .join(in_reach, [*HOLIDAY, "block"], "left")
+        .withColumn("type", F.explode(constant_array(types)))
         .withColumns({"shift_days": nearest["days"], "prefix": nearest["prefix"]})
         .drop("block", "candidates")
     )

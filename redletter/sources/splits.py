@@ -1,7 +1,7 @@
 """Scans whose tasks read few rows, for tables that Parquet compresses very well."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
@@ -19,6 +19,12 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
     A scan takes its split size from the session that made it. So it is made in a session of its
     own and handed over as a view, and the settings of ``spark`` stay as they are.
     """
+    own = session_with(spark, {_SPLIT_SETTING: min(_split_bytes(spark), SPLIT_BYTES)})
+    return hand_over(read(own), spark)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
+    """A new session that has ``settings`` and otherwise those of ``spark``."""
     own = spark.newSession()
     inherited = own.conf.getAll
     for key, value in spark.conf.getAll.items():
@@ -26,10 +32,15 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
             # Spark refuses the settings of the whole application, which sessions share anyway.
             with suppress(AnalysisException):
                 own.conf.set(key, value)
-    own.conf.set(_SPLIT_SETTING, min(_split_bytes(spark), SPLIT_BYTES))
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    return own
+
 
+def hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The plan of ``rows`` as a DataFrame of another session of the same application."""
     view = f"scan_{uuid.uuid4().hex}"
-    read(own).createGlobalTempView(view)
+    rows.createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:

@@ -13,8 +13,8 @@ from redletter.jobs import etl
 from redletter.jobs.corrections import CorrectedCalendar
 from redletter.model import CHANGES_SCHEMA, ENTRY_SCHEMA, EVENTS_SCHEMA
 from redletter.operators import key_filter, skew
-from redletter.plans import dashboards, drafting, places
-from redletter.queries import cleaning, inputs, streams, warehouse
+from redletter.plans import dashboards, drafting, patterns, places
+from redletter.queries import cleaning, inputs, predictions, streams, warehouse
 from redletter.sources import keyed_table, splits
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.streaming.cleaning import LiveCalendar
@@ -250,3 +250,39 @@ def test_the_load_behind_sql_text_sorts_small_splits(spark, many_splits, cleaned
     answer = warehouse.warehouse_sql(spark, many_splits, "SELECT count(*) FROM holidays_cleaned")
     assert tuples(answer) == [(N_FILES,)]
     assert cleaned_splits == [N_FILES]
+
+
+@pytest.fixture
+def outgrown(monkeypatch, tmp_path):
+    """A data folder whose raw calendar, of one fair in seven years, needs seven tasks."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1)
+    rows = [(n, f"{2010 + n}-3-9", "Holiday", "Local", "Ash", "Fair", "0") for n in range(7)]
+    write_table(tmp_path / "holiday_events.parquet", rows, EVENTS_SCHEMA)
+    return str(tmp_path)
+
+
+def planned_partitions(*plans):
+    """The numbers of partitions of the shuffles that Spark adds for joins and aggregations."""
+    return {int(n) for n in re.findall(r", (\d+)\), ENSURE_REQUIREMENTS", "\n".join(plans))}
+
+
+def test_every_shuffle_of_the_backtest_follows_the_calendar(spark, outgrown, written_plans):
+    scored = predictions.backtest_draft(spark, outgrown)
+    assert planned_partitions(physical_plan(scored), *written_plans) == {7}
+    assert tuples(scored.select("n_drafted", "n_right")) == [(1, 1)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_a_holiday_is_joined_once_for_all_types_of_mention(spark):
+    holidays = fairs(spark).where("date = '2010-03-09'")
+    bridge = (date(2010, 3, 8), "Bridge", "Local", "Ash", "Eve Of Fair 3", False)
+    transfer = (date(2010, 3, 12), "Transfer", "Local", "Ash", "Moved Fair 3", False)
+    mentions = frame(spark, [bridge, transfer], ENTRY_SCHEMA)
+    found = patterns.with_nearest_mention(holidays, mentions, ["Bridge", "Transfer", "Work Day"])
+    plan = physical_plan(found)
+    assert plan.index("explode([Bridge") < plan.index("LeftOuter")
+    assert sorted(tuples(found.select("type", "shift_days", "prefix"))) == [
+        ("Bridge", -1, "Eve Of "),
+        ("Transfer", 3, "Moved "),
+        ("Work Day", None, None),
+    ]
