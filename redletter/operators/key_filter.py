@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redletter.operators.skew import broadcast_if_few
@@ -19,14 +19,40 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str], n:
     It has ``MAX_WORDS`` rows at most, so it can be broadcast and ``rows`` are not shuffled. About
     2% of the other rows pass until it has that size, and more and more beyond.
     """
+    n_words, word, bits = _positions(key, n)
+    words = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(broadcast_if_few(words, n_words), F.expr(_is_set(word, bits)), "left_semi")
+
+
+def anti_join_sql(rows: str, unwanted: str, key: Sequence[str], n: int, columns: str) -> str:
+    """SQL for the ``columns`` of the query ``rows`` whose ``key`` is not in the query ``unwanted``.
+
+    Only the ``possible_matches`` are shuffled to be compared; a second scan passes on the others.
+    ``n`` is about the number of unwanted rows, and the result does not depend on it.
+    """
+    _, word, bits = _positions(key, n)
+    words = f"SELECT {word} AS _word, bit_or({bits}) AS _bits FROM ({unwanted}) GROUP BY {word}"
+
+    def filtered(how: str) -> str:
+        return f"""
+            SELECT /*+ BROADCAST(words) */ * FROM ({rows})
+            {how} JOIN ({words}) words ON {_is_set(word, bits)}
+        """
+
+    return f"""
+        SELECT {columns} FROM ({filtered("ANTI")})
+        UNION ALL SELECT {columns} FROM ({filtered("SEMI")})
+        ANTI JOIN ({unwanted}) USING ({", ".join(key)})
+    """
+
+
+def _positions(key: Sequence[str], n: int) -> tuple[int, str, str]:
+    """The number of words for ``n`` keys, and SQL for a key's word and for its bits in that."""
     n_words = min(n // _KEYS_PER_WORD + 1, MAX_WORDS)
-    key_hash = F.xxhash64(*key)
-    word = F.pmod(F.shiftright(key_hash, 12), F.lit(n_words))
-    bits = _bit(key_hash).bitwiseOR(_bit(F.shiftright(key_hash, 6)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(broadcast_if_few(words, n_words), is_set, "left_semi")
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    bits = [f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6)]
+    return n_words, f"pmod(shiftright({key_hash}, 12), {n_words})", f"({' | '.join(bits)})"
 
 
-def _bit(number: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+def _is_set(word: str, bits: str) -> str:
+    return f"{word} = _word AND (_bits & {bits}) = {bits}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redletter.operators.duplicates import keep_first, keep_last
-from redletter.operators.key_filter import possible_matches
+from redletter.operators.key_filter import anti_join_sql, possible_matches
 from redletter.operators.skew import tasks_for
 from redletter.sources import files
 from redletter.sources.scratch import materialise
@@ -26,6 +26,8 @@ REWRITE_SHARE = 0.05
 COMPACT_AFTER = 50
 # On a day with more rows than this, one key may have too many copies to send them to one task.
 CROWDED_DAY = 250_000
+# Spark can be left to broadcast the keys of this many changes.
+FEW_CHANGES = 10_000
 
 _SLOTS = 2 * COMPACT_AFTER + 3
 
@@ -63,6 +65,7 @@ class _State:
         first_years: The years that the first merge wrote, straight into the base.
         recent_merges: The version and label of the merges whose own rows are still there.
         forgotten: The version of the latest merge before those.
+        n_replacing: How many of the changes replaced a row.
     """
 
     version: int = -1
@@ -71,6 +74,7 @@ class _State:
     first_years: list[str] = field(default_factory=list)
     recent_merges: list[tuple[int, str | None]] = field(default_factory=list)
     forgotten: int = -1
+    n_replacing: int = 0
 
 
 class KeyedTable:
@@ -122,7 +126,8 @@ class KeyedTable:
         else:
             winners = self._winners(batch, days, stored=self._on_days(batch, days))
             self._write_changes(winners.withColumn("_merge", F.lit(version)), version)
-            state = replace(state, changes=[*state.changes, version])
+            n_replacing = state.n_replacing + self._count_replacing(version)
+            state = replace(state, changes=[*state.changes, version], n_replacing=n_replacing)
 
         merges = [*state.recent_merges, (version, label)]
         recent = [merge for merge in merges if merge[0] >= version - self._compact_after]
@@ -186,7 +191,7 @@ class KeyedTable:
 
         current = candidates(self._base_sql(state.sides))
         if state.changes:
-            replacing = self._scan(self._replacing_sql(state)).where(is_touched)
+            replacing = self._scan(self._replacing_sql(state.changes)).where(is_touched)
             kept = current.join(replacing, self._identity(), "left_anti")
             changed = candidates(self._latest_changes_sql(state))
             current = kept.unionByName(changed.select(kept.columns))
@@ -251,7 +256,11 @@ class KeyedTable:
         version = state.version + 1
         self._write_changes(self._ranges(changes.where(~is_due)), version)
         sides = state.sides | {str(year): side for year, side in due.items()}
-        return self._commit(replace(state, version=version, sides=sides, changes=[version]))
+        state = replace(state, changes=[version], n_replacing=self._count_replacing(version))
+        return self._commit(replace(state, version=version, sides=sides))
+
+    def _count_replacing(self, version: int) -> int:
+        return self._spark.sql(self._replacing_sql([version])).count()
 
     def _write_base(self, rows: DataFrame, side: Column, mode: str) -> None:
         ordered = rows.select(*self._schema.names, "_year", side.alias("_side"))
@@ -278,12 +287,13 @@ class KeyedTable:
         if not state.changes:
             return base
         columns = ", ".join([*self._schema.names, "_year"])
-        return f"""
-            SELECT {columns}
-            FROM ({base})
-            ANTI JOIN ({self._replacing_sql(state)}) USING ({", ".join(self._identity())})
-            UNION ALL SELECT {columns} FROM ({self._latest_changes_sql(state)})
-        """
+        replacing, key = self._replacing_sql(state.changes), self._identity()
+        if state.n_replacing > FEW_CHANGES:
+            kept = anti_join_sql(base, replacing, key, state.n_replacing, columns)
+        else:
+            using = ", ".join(key)
+            kept = f"SELECT {columns} FROM ({base}) ANTI JOIN ({replacing}) USING ({using})"
+        return f"{kept} UNION ALL SELECT {columns} FROM ({self._latest_changes_sql(state)})"
 
     def _base_sql(self, sides: dict[str, int]) -> str:
         if not sides:
@@ -299,9 +309,9 @@ class KeyedTable:
         slots = ", ".join(str(version % _SLOTS) for version in versions)
         return f"SELECT * FROM {parquet_sql(self._spark, self._changes)} WHERE _slot IN ({slots})"
 
-    def _replacing_sql(self, state: _State) -> str:
+    def _replacing_sql(self, versions: Sequence[int]) -> str:
         """The changes that may hide a row of the base; a change that brought a new key does not."""
-        return f"{self._changes_sql(state.changes)} AND replaced IS NOT NULL"
+        return f"{self._changes_sql(versions)} AND replaced IS NOT NULL"
 
     def _latest_changes_sql(self, state: _State) -> str:
         if len(state.changes) == 1:

@@ -286,3 +286,26 @@ def test_a_holiday_is_joined_once_for_all_types_of_mention(spark):
         ("Transfer", 3, "Moved "),
         ("Work Day", None, None),
     ]
+
+
+def shuffled_rows(rows):
+    """Compute ``rows`` and count what their shuffles took; adaptive execution must be off."""
+
+    def below(node):
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_reading_after_many_changes_shuffles_few_other_rows(spark, settings, tmp_path):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(spark, str(tmp_path), HIGHEST)
+    table.merge(scores(spark, range(60_000), 1))
+    table.merge(scores(spark, range(49_000, 60_500), 2))
+    current = spark.sql(table.query())
+    assert shuffled_rows(current) < 40_000
+    assert bag(current) == {(str(n), DAY, 1 + (n >= 49_000)): 1 for n in range(60_500)}
