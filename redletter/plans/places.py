@@ -9,7 +9,7 @@ from redletter.functions.text import standardise
 from redletter.model import DAY_OFF_TYPES
 from redletter.operators.counting import for_each_year, years_of
 from redletter.operators.hierarchy import lineage
-from redletter.operators.skew import fan_out_join, tasks_for
+from redletter.operators.skew import fan_out_join, tasks_for, with_sized_shuffles
 from redletter.sources.scratch import materialise
 
 # The sets that a place is handed for a year, and its breaks, weigh about this many calendar rows.
@@ -165,8 +165,9 @@ def _days_by_place(
     """
     by_name = materialise(_days_by_name(cleaned), "days-by-name", small_splits=True)
     years = years_of(by_name)
-    tasks = tasks_for(places.sparkSession, places.count() * len(years) * _ROWS_PER_PLACE_AND_YEAR)
-    sets = _handed_down(by_name, places, countries, tasks)
+    n_rows = places.count() * len(years) * _ROWS_PER_PLACE_AND_YEAR
+    tasks = tasks_for(places.sparkSession, n_rows)
+    sets = _handed_down(by_name, with_sized_shuffles(places, n_rows), countries, tasks)
     if every_year:
         blank_years = for_each_year(places.select("place_id").repartition(tasks, "place_id"), years)
         sets = sets.unionByName(blank_years, allowMissingColumns=True)

@@ -24,7 +24,7 @@ def spread_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned calendar as a plan, so that each query computes only the columns it uses."""
-    return calendar.cleaned_rows(raw_rows(spark, data_dir))
+    return calendar.cleaned_rows(_sized_raw_rows(spark, data_dir))
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -309,3 +309,10 @@ def test_reading_after_many_changes_shuffles_few_other_rows(spark, settings, tmp
     current = spark.sql(table.query())
     assert shuffled_rows(current) < 40_000
     assert bag(current) == {(str(n), DAY, 1 + (n >= 49_000)): 1 for n in range(60_500)}
+
+
+def test_every_shuffle_behind_working_days_follows_its_input(spark, outgrown, written_plans):
+    months = places.working_days(inputs.cleaned_rows(spark, outgrown), *one_town(spark, {})[1:])
+    assert planned_partitions(written_plans[0]) == {7}
+    assert planned_partitions(physical_plan(months)) == {42}
+    assert bag(months.select("weekdays_off")) == {(0,): 79, (1,): 5}
