@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from redletter.operators.duplicates import keep_first, keep_last
 from redletter.operators.key_filter import anti_join_sql, possible_matches
-from redletter.operators.skew import tasks_for
+from redletter.operators.skew import tasks_for, with_sized_shuffles
 from redletter.sources import files
 from redletter.sources.scratch import materialise
 from redletter.sources.splits import in_small_splits
@@ -231,10 +231,11 @@ class KeyedTable:
     def _thinned(self, batch: DataFrame, days: list[tuple[int, str, int]]) -> DataFrame:
         """Reduce crowded days to one row per key, so that no key brings many rows to one task."""
         layout = self._layout
-        crowded = [text for _, text, n_rows in days if n_rows > CROWDED_DAY]
+        crowded = {text: n_rows for _, text, n_rows in days if n_rows > CROWDED_DAY}
         if not crowded:
             return batch
-        is_crowded = F.col(layout.day).cast("string").isin(crowded)
+        batch = with_sized_shuffles(batch, sum(crowded.values()))
+        is_crowded = F.col(layout.day).cast("string").isin(list(crowded))
         keep_best = keep_last if layout.keep_highest else keep_first
         thinned = keep_best(batch.where(is_crowded), layout.key, layout.rank)
         return batch.where(~is_crowded).unionByName(thinned)

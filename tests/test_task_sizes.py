@@ -316,3 +316,12 @@ def test_every_shuffle_behind_working_days_follows_its_input(spark, outgrown, wr
     assert planned_partitions(written_plans[0]) == {7}
     assert planned_partitions(physical_plan(months)) == {42}
     assert bag(months.select("weekdays_off")) == {(0,): 79, (1,): 5}
+
+
+def test_crowded_days_of_a_stream_are_reduced_in_enough_tasks(
+    spark, monkeypatch, outgrown, written_plans
+):
+    monkeypatch.setattr(keyed_table, "CROWDED_DAY", 0)
+    summary = streams.stream_monthly_summary(spark, outgrown)
+    assert planned_partitions(*[plan for plan in written_plans if "partial_min" in plan]) == {7}
+    assert bag(summary.select("month", "holiday_count")) == {(3, 1): 7}
