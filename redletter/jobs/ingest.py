@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from redletter.operators.numbering import with_sequence
 from redletter.session import expose_package
-from redletter.sources import csv_files, files
+from redletter.sources import csv_files, files, splits
 from redletter.sources.lake import RAW, Lake
 from redletter.sources.tables import read_parquet
 
@@ -47,10 +47,11 @@ def run(
             if files.lies_within(spark, target, source):
                 raise ValueError(f"the source {source} holds the raw zone {target}")
         rows = SOURCE_READERS[source_format](spark, source)
-    options = {}
+    # No split is smaller than a row group, and cleaning sorts each split in one task.
+    options = {"parquet.block.size": str(splits.SPLIT_BYTES)}
     if holds_files(rows):
         rows = rows.withColumn("content", F.col("content").cast("binary"))
-        options = _LARGE_ROWS
+        options |= _LARGE_ROWS
     published = lake.publish(lake.write(rows, RAW, RAW_TABLE, **options), RAW, RAW_TABLE, **options)
     log.info("landed %s at %s", source, lake.published_path(RAW, RAW_TABLE))
     return published

@@ -9,7 +9,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from redletter.jobs import etl
+from redletter.jobs import etl, ingest
 from redletter.jobs.corrections import CorrectedCalendar
 from redletter.model import CHANGES_SCHEMA, ENTRY_SCHEMA, EVENTS_SCHEMA
 from redletter.operators import key_filter, skew
@@ -17,6 +17,8 @@ from redletter.plans import dashboards, drafting, patterns, places
 from redletter.queries import cleaning, inputs, predictions, streams, warehouse
 from redletter.sources import keyed_table, splits
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
+from redletter.sources.lake import RAW
+from redletter.sources.tables import read_dense_parquet
 from redletter.streaming.cleaning import LiveCalendar
 from redletter.streaming.corrections import CorrectionStream
 from tests.support import bag, frame, physical_plan, tuples, write_table
@@ -325,3 +327,13 @@ def test_crowded_days_of_a_stream_are_reduced_in_enough_tasks(
     summary = streams.stream_monthly_summary(spark, outgrown)
     assert planned_partitions(*[plan for plan in written_plans if "partial_min" in plan]) == {7}
     assert bag(summary.select("month", "holiday_count")) == {(3, 1): 7}
+
+
+def test_a_landed_calendar_can_be_cut_into_small_splits(spark, monkeypatch, lake):
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 1 << 18)
+    source = spark.range(50_000, numPartitions=1)
+    ingest.run(spark, source.selectExpr("id AS row_no", "sha1(string(id)) AS description"), lake)
+    landed = read_dense_parquet(spark, lake.path(RAW, ingest.RAW_TABLE), "raw calendar")
+    rows_per_split = bag(landed.selectExpr("spark_partition_id()"))
+    assert rows_per_split.total() == 50_000
+    assert max(rows_per_split.values()) < 15_000
