@@ -37,11 +37,12 @@ def materialise(rows: DataFrame, purpose: str, small_splits: bool = False) -> Da
 
     This cuts the lineage of a result that is read several times or built up in a loop. Unlike a
     cache it survives the loss of executors, and it tells the planner the result's true size.
-    ``small_splits`` is for many short rows that their readers sort, group or multiply.
+    ``small_splits`` is for many short rows that their readers sort, group or multiply. Such a
+    table is often a copy of the whole input, so it is also compressed harder.
     """
     spark = rows.sparkSession
     path = files.join(new_scratch_folder(spark, purpose), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd" if small_splits else None)
 
     def read(session: SparkSession) -> DataFrame:
         return session.read.schema(rows.schema).parquet(path)

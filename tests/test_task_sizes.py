@@ -25,6 +25,7 @@ from tests.support import bag, frame, physical_plan, tuples, write_table
 
 N_FILES = 24
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+CHECKPOINTS = "spark.checkpoint.dir"
 
 
 @pytest.fixture
@@ -337,3 +338,10 @@ def test_a_landed_calendar_can_be_cut_into_small_splits(spark, monkeypatch, lake
     rows_per_split = bag(landed.selectExpr("spark_partition_id()"))
     assert rows_per_split.total() == 50_000
     assert max(rows_per_split.values()) < 15_000
+
+
+def test_the_copy_of_a_merged_batch_is_compressed_like_the_table(spark, lake, tmp_path):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString(CHECKPOINTS, str(tmp_path))
+    CorrectedCalendar(session, lake).start_from(frame(session, [FAIR], EVENTS_SCHEMA))
+    assert {part.suffixes[-2] for part in tmp_path.rglob("part-*.parquet")} == {".zstd"}
