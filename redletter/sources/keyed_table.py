@@ -124,7 +124,9 @@ class KeyedTable:
             years = [folder.removeprefix("_year=") for folder in folders]
             state = replace(state, sides=dict.fromkeys(years, 0), first_years=years)
         else:
-            winners = self._winners(batch, days, stored=self._on_days(batch, days))
+            # The matches are counted, sampled and shuffled; the table is searched only once.
+            stored = materialise(self._on_days(batch, days), "matches", small_splits=True)
+            winners = self._winners(batch, days, stored)
             self._write_changes(winners.withColumn("_merge", F.lit(version)), version)
             n_replacing = state.n_replacing + self._count_replacing(version)
             state = replace(state, changes=[*state.changes, version], n_replacing=n_replacing)

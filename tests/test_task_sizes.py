@@ -345,3 +345,13 @@ def test_the_copy_of_a_merged_batch_is_compressed_like_the_table(spark, lake, tm
     session._jsparkSession.sessionState().conf().setConfString(CHECKPOINTS, str(tmp_path))
     CorrectedCalendar(session, lake).start_from(frame(session, [FAIR], EVENTS_SCHEMA))
     assert {part.suffixes[-2] for part in tmp_path.rglob("part-*.parquet")} == {".zstd"}
+
+
+def test_a_batch_of_corrections_searches_the_table_once(spark, lake, tmp_path, written_plans):
+    stream = CorrectionStream(spark, lake)
+    stream.start_from(frame(spark, [FAIR], EVENTS_SCHEMA))
+    write_table(tmp_path / "feed.parquet", [FAIR_IS_A_HOLIDAY], CHANGES_SCHEMA)
+    stream.follow(str(tmp_path)).awaitTermination()
+    (search,) = [plan for plan in written_plans if "bit_or" in plan]
+    assert "rangepartitioning" not in search
+    assert tuples(stream.calendar.read().select("type", "change_id")) == [("Holiday", 7)]
