@@ -19,7 +19,7 @@ from redletter.model import (
     SUMMARY_TABLE,
 )
 from redletter.operators.audit import audit_figures, clean_observed
-from redletter.operators.skew import use_idle_cores
+from redletter.operators.skew import use_idle_cores, with_sized_shuffles
 from redletter.plans import calendar, deliveries
 from redletter.session import side_by_side
 from redletter.sources import files, processed_csv
@@ -54,7 +54,8 @@ def run(
     raw = read_dense_parquet(spark, raw_path or lake.path(RAW, RAW_TABLE), "raw calendar")
     source = _Files(raw) if holds_files(raw) else _Rows(raw)
     audit = Observation()
-    cleaned = clean_observed(source.rows(), source.rules, audit)
+    sized = with_sized_shuffles(source.rows(), source.n_records)
+    cleaned = clean_observed(sized, source.rules, audit)
     if account_files and isinstance(source, _Files):
         cleaned = materialise(cleaned, "cleaned")
         lake.write(source.accounts(cleaned), LOGS, FILE_ACCOUNTS)
@@ -127,6 +128,7 @@ class _Rows:
         self._raw = raw
         self._names = [name for name in raw.columns if name not in ("row_no", *CLEANED_COLUMNS)]
         self.has_extras = bool(self._names)
+        self.n_records = raw.count()
 
     def rows(self) -> DataFrame:
         values = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in self._names]

@@ -67,6 +67,7 @@ class CheckedFiles:
     Attributes:
         report: One row of ``check_files`` for each file, without its content.
         has_extras: Whether some readable file has a column of its own.
+        n_records: The number of records in all readable files.
     """
 
     def __init__(self, files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES):
@@ -81,9 +82,11 @@ class CheckedFiles:
             F.count_if("is_large").alias("large"),
             F.count_if(F.col("status") != OK).alias("rejected"),
             F.count_if(F.size("extra_names") > 0).alias("with_extras"),
+            F.sum("n_records").alias("records"),
         )
         self.report = materialise(counted, "file-checks")
         self.has_extras = bool(seen.get.get("with_extras"))
+        self.n_records = seen.get.get("records") or 0
         self._has_large = bool(seen.get.get("large"))
         reasons = self.report.where(F.col("status") != OK).select("file_id", "status")
         self._reasons = broadcast_if_few(reasons, seen.get.get("rejected") or 0)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from redletter.jobs import etl, ingest
 from redletter.jobs.corrections import CorrectedCalendar
-from redletter.model import CHANGES_SCHEMA, ENTRY_SCHEMA, EVENTS_SCHEMA
+from redletter.model import CHANGES_SCHEMA, ENTRY_SCHEMA, EVENTS_SCHEMA, FILES_SCHEMA
 from redletter.operators import key_filter, skew
 from redletter.plans import dashboards, drafting, patterns, places
 from redletter.queries import cleaning, inputs, predictions, streams, warehouse
@@ -21,7 +21,7 @@ from redletter.sources.lake import RAW
 from redletter.sources.tables import read_dense_parquet
 from redletter.streaming.cleaning import LiveCalendar
 from redletter.streaming.corrections import CorrectionStream
-from tests.support import bag, frame, physical_plan, tuples, write_table
+from tests.support import HEADER, bag, frame, physical_plan, tuples, write_table
 
 N_FILES = 24
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -355,3 +355,28 @@ def test_a_batch_of_corrections_searches_the_table_once(spark, lake, tmp_path, w
     (search,) = [plan for plan in written_plans if "bit_or" in plan]
     assert "rangepartitioning" not in search
     assert tuples(stream.calendar.read().select("type", "change_id")) == [("Holiday", 7)]
+
+
+@pytest.fixture
+def csv_plans(monkeypatch):
+    """The plans of all the CSV tables that are written during the test."""
+    plans, write = [], DataFrameWriter.csv
+
+    def note_and_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", note_and_write)
+    return plans
+
+
+def test_a_warehouse_load_compares_duplicates_in_enough_tasks(spark, outgrown, csv_plans):
+    assert warehouse.load_warehouse(spark, outgrown).count() == 7
+    assert planned_partitions(csv_plans[0]) == {7}
+
+
+def test_the_tasks_for_delivered_files_follow_their_records(spark, outgrown, lake, csv_plans):
+    content = "\n".join([HEADER, *[f"2020-3-{n + 1},Event,Local,Ash,Fair,0" for n in range(9)]])
+    frame(spark, [(1, "ash.csv", NOON, content)], FILES_SCHEMA).write.parquet(f"{outgrown}/files")
+    assert etl.run(spark, lake, f"{outgrown}/files").audit["rows_cleaned"] == 9
+    assert planned_partitions(csv_plans[0]) == {9}
