@@ -380,3 +380,9 @@ def test_the_tasks_for_delivered_files_follow_their_records(spark, outgrown, lak
     frame(spark, [(1, "ash.csv", NOON, content)], FILES_SCHEMA).write.parquet(f"{outgrown}/files")
     assert etl.run(spark, lake, f"{outgrown}/files").audit["rows_cleaned"] == 9
     assert planned_partitions(csv_plans[0]) == {9}
+
+
+def test_a_verified_load_compares_duplicates_in_enough_tasks(spark, outgrown, csv_plans):
+    sizes = dict(tuples(warehouse.verify_warehouse(spark, outgrown)))
+    assert sizes == {"holidays_cleaned": 7, "holidays_summary": 7}
+    assert planned_partitions(csv_plans[0]) == {7}
