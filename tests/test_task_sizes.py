@@ -386,3 +386,9 @@ def test_a_verified_load_compares_duplicates_in_enough_tasks(spark, outgrown, cs
     sizes = dict(tuples(warehouse.verify_warehouse(spark, outgrown)))
     assert sizes == {"holidays_cleaned": 7, "holidays_summary": 7}
     assert planned_partitions(csv_plans[0]) == {7}
+
+
+def test_the_load_behind_sql_text_compares_duplicates_in_enough_tasks(spark, outgrown, csv_plans):
+    answer = warehouse.warehouse_sql(spark, outgrown)
+    assert bag(answer.select("total", "summary_total")) == {(1, 1): 7}
+    assert planned_partitions(csv_plans[0]) == {7}
