@@ -354,6 +354,7 @@ def test_a_batch_of_corrections_searches_the_table_once(spark, lake, tmp_path, w
     stream.follow(str(tmp_path)).awaitTermination()
     (search,) = [plan for plan in written_plans if "bit_or" in plan]
     assert "rangepartitioning" not in search
+    assert "SortAggregate" not in search
     assert tuples(stream.calendar.read().select("type", "change_id")) == [("Holiday", 7)]
 
 
