@@ -21,6 +21,8 @@ _PIECES_PER_SPLIT = 8
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_FEWEST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+_PARALLELISM_FIRST = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
 
 
 def use_idle_cores(scan: DataFrame) -> DataFrame:
@@ -48,14 +50,17 @@ def with_sized_shuffles(rows: DataFrame, n_rows: int) -> DataFrame:
     """``rows``, such that the plans built on them shuffle into enough partitions for ``n_rows``.
 
     An aggregation cannot state its partitions without losing its reduction ahead of the shuffle,
-    and adaptive execution only merges them. So if the session has too few, the result belongs to a
-    copy of it that has more. The settings of the original stay as they are.
+    and adaptive execution merges them by their compressed bytes, however many rows those are. So if
+    the session has too few, or may merge them into too few, the result belongs to a copy of it that
+    keeps enough. The settings of the original stay as they are.
     """
     spark = rows.sparkSession
     tasks = ceil(n_rows / ROWS_PER_TASK)
-    if tasks <= int(spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get(_PARTITIONS)):
-        return rows
-    return hand_over(rows, session_with(spark, {_PARTITIONS: tasks, _ADAPTIVE_PARTITIONS: tasks}))
+    planned = int(spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+    settings = {_PARTITIONS: tasks, _ADAPTIVE_PARTITIONS: tasks} if tasks > planned else {}
+    if tasks > _fewest_after_merging(spark):
+        settings[_FEWEST_PARTITIONS] = tasks
+    return hand_over(rows, session_with(spark, settings)) if settings else rows
 
 
 def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
@@ -110,3 +115,10 @@ def fan_out_join(
     if tasks:
         salted, copies = (side.repartition(tasks, key, "_salt") for side in (salted, copies))
     return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
+def _fewest_after_merging(spark: SparkSession) -> int:
+    if stated := spark.conf.get(_FEWEST_PARTITIONS, None):
+        return int(stated)
+    keeps_cores_busy = spark.conf.get(_PARALLELISM_FIRST).lower() == "true"
+    return spark.sparkContext.defaultParallelism if keeps_cores_busy else 1

@@ -15,7 +15,7 @@ from redletter.model import CHANGES_SCHEMA, ENTRY_SCHEMA, EVENTS_SCHEMA, FILES_S
 from redletter.operators import key_filter, skew
 from redletter.plans import dashboards, drafting, patterns, places
 from redletter.queries import cleaning, inputs, predictions, streams, warehouse
-from redletter.sources import keyed_table, splits
+from redletter.sources import keyed_table, processed_csv, splits
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.lake import RAW
 from redletter.sources.tables import read_dense_parquet
@@ -393,3 +393,34 @@ def test_the_load_behind_sql_text_compares_duplicates_in_enough_tasks(spark, out
     answer = warehouse.warehouse_sql(spark, outgrown)
     assert bag(answer.select("total", "summary_total")) == {(1, 1): 7}
     assert planned_partitions(csv_plans[0]) == {7}
+
+
+@pytest.fixture
+def many_fairs(monkeypatch, tmp_path):
+    """A data folder whose raw calendar is one row group of 2,000 fairs, enough for 20 tasks."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    rows = [(n, "2020-3-9", "Event", "Local", "Ash", f"Fair {n}", "0") for n in range(2000)]
+    write_table(tmp_path / "holiday_events.parquet", rows, EVENTS_SCHEMA)
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("partitions, parallelism_first", [(4, True), (64, True), (64, False)])
+def test_the_tasks_of_a_verified_load_are_not_merged_into_large_ones(
+    spark, monkeypatch, settings, many_fairs, partitions, parallelism_first
+):
+    settings("spark.sql.shuffle.partitions", partitions)
+    settings("spark.sql.adaptive.coalescePartitions.parallelismFirst", parallelism_first)
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    rows_per_task, read = [], processed_csv.read_csv
+
+    def read_and_note(*arguments):
+        rows = read(*arguments)
+        rows_per_task.extend(bag(rows.selectExpr("input_file_name()")).values())
+        return rows
+
+    monkeypatch.setattr(processed_csv, "read_csv", read_and_note)
+    before = spark.conf.getAll
+    sizes = dict(tuples(warehouse.verify_warehouse(spark, many_fairs)))
+    assert sizes == {"holidays_cleaned": 2000, "holidays_summary": 1}
+    assert max(rows_per_task) < 200
+    assert spark.conf.getAll == before
