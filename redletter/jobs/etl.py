@@ -19,7 +19,7 @@ from redletter.model import (
     SUMMARY_TABLE,
 )
 from redletter.operators.audit import audit_figures, clean_observed
-from redletter.operators.skew import use_idle_cores, with_sized_shuffles
+from redletter.operators.skew import sized_for_grouping, use_idle_cores, with_sized_shuffles
 from redletter.plans import calendar, deliveries
 from redletter.session import side_by_side
 from redletter.sources import files, processed_csv
@@ -47,15 +47,15 @@ def run(
 ) -> Processed:
     """Replace the processed zone from the lake's raw zone, or from the table at ``raw_path``.
 
-    The raw rows are scanned and shuffled once. The audit rides on that pass, and the summary is
-    counted from the files that it wrote, so the two tables cannot disagree. ``account_files`` also
-    stores what became of each delivered file; see ``file_accounts``.
+    The raw rows are scanned and shuffled once; very large row groups take one more shuffle. The
+    audit rides on that pass, and the summary is counted from the files that it wrote, so the two
+    tables cannot disagree. ``account_files`` also stores what became of each delivered file; see
+    ``file_accounts``.
     """
     raw = read_dense_parquet(spark, raw_path or lake.path(RAW, RAW_TABLE), "raw calendar")
     source = _Files(raw) if holds_files(raw) else _Rows(raw)
     audit = Observation()
-    sized = with_sized_shuffles(source.rows(), source.n_records)
-    cleaned = clean_observed(sized, source.rules, audit)
+    cleaned = clean_observed(source.rows(), source.rules, audit)
     if account_files and isinstance(source, _Files):
         cleaned = materialise(cleaned, "cleaned")
         lake.write(source.accounts(cleaned), LOGS, FILE_ACCOUNTS)
@@ -109,7 +109,7 @@ class _Files(deliveries.CheckedFiles):
         super().__init__(use_idle_cores(raw))
 
     def rows(self) -> DataFrame:
-        return self.records(with_extras=self.has_extras)
+        return with_sized_shuffles(self.records(with_extras=self.has_extras), self.n_records)
 
     def accounts(self, cleaned: DataFrame) -> DataFrame:
         loaded = cleaned.groupBy("file_id").agg(F.count("*").alias("n_loaded"))
@@ -128,12 +128,12 @@ class _Rows:
         self._raw = raw
         self._names = [name for name in raw.columns if name not in ("row_no", *CLEANED_COLUMNS)]
         self.has_extras = bool(self._names)
-        self.n_records = raw.count()
 
     def rows(self) -> DataFrame:
         values = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in self._names]
         extras = deliveries.extras_of(constant_array(self._names), F.array(*values))
-        return self._raw.select("row_no", *RAW_COLUMNS, *([extras] if self.has_extras else []))
+        rows = self._raw.select("row_no", *RAW_COLUMNS, *([extras] if self.has_extras else []))
+        return sized_for_grouping(rows, self.rules.order)
 
     def rejected(self) -> DataFrame:
         return literal_rows(self._raw.sparkSession, [], "file_id BIGINT, reason STRING")

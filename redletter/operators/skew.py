@@ -63,6 +63,23 @@ def with_sized_shuffles(rows: DataFrame, n_rows: int) -> DataFrame:
     return hand_over(rows, session_with(spark, settings)) if settings else rows
 
 
+def sized_for_grouping(scan: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """``scan``, such that the tasks on both sides of an aggregation's shuffle hold few rows each.
+
+    Parquet cannot be split within a row group, and an aggregation of text sorts a whole split. So
+    if one has over twice the rows of a task, all are first dealt out by ``spread_by``. With nearly
+    unique values there, the copies of a hot key stay spread and are reduced in each task.
+    """
+    splits = scan.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    n_rows, largest = splits.agg(F.sum("count"), F.max("count")).first()
+    if not n_rows:
+        return scan
+    sized = with_sized_shuffles(scan, n_rows)
+    if largest <= 2 * ROWS_PER_TASK:
+        return sized
+    return sized.repartition(tasks_for(scan.sparkSession, n_rows), *spread_by)
+
+
 def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
     """Mark ``n_keys`` rows of a few bytes for broadcast if that is safe; more are shuffled."""
     return F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys

@@ -9,9 +9,10 @@ from redletter.jobs import etl, side_tables, single_step
 from redletter.model import CLEANED_COLUMNS, CLEANED_TABLE, DATE_PARTS, TEXT_COLUMNS
 from redletter.operators import cleaning
 from redletter.operators.duplicates import keep_first
+from redletter.operators.skew import sized_for_grouping
 from redletter.plans import calendar
 from redletter.plans.calendar import RULES
-from redletter.queries.inputs import EVENTS, cleaned_rows, raw_rows, spread_raw_rows
+from redletter.queries.inputs import EVENTS, cleaned_rows, raw_rows, sized_raw_rows, spread_raw_rows
 from redletter.sources import processed_csv
 from redletter.sources.lake import PROCESSED, Lake
 from redletter.sources.tables import table_path
@@ -36,7 +37,10 @@ def handle_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the whole first row of each raw date, description and place."""
-    step = partial(keep_first, key=RULES.duplicate_key, order=RULES.order)
+
+    def step(raw: DataFrame) -> DataFrame:
+        return keep_first(sized_for_grouping(raw, RULES.order), RULES.duplicate_key, RULES.order)
+
     return single_step.run(raw_rows(spark, data_dir), step, Lake.transient(spark), "unique").rows
 
 
@@ -64,7 +68,7 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each cleaning rule removes or repairs."""
-    return calendar.audit(raw_rows(spark, data_dir))
+    return calendar.audit(sized_raw_rows(spark, data_dir))
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redletter.jobs import side_tables
 from redletter.plans import calendar, dashboards, estimates
-from redletter.queries.inputs import CHANGES, cleaned_rows, raw_rows
+from redletter.queries.inputs import CHANGES, cleaned_rows, sized_raw_rows
 from redletter.sources.lake import Lake
 from redletter.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def top_places_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse's gap-free table of days, with date parts and entry counts."""
-    return side_tables.store_date_dimension(raw_rows(spark, data_dir), Lake.transient(spark))
+    return side_tables.store_date_dimension(sized_raw_rows(spark, data_dir), Lake.transient(spark))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

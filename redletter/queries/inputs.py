@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redletter.operators.skew import use_idle_cores, with_sized_shuffles
+from redletter.operators.skew import sized_for_grouping, use_idle_cores, with_sized_shuffles
 from redletter.plans import calendar
 from redletter.sources.tables import read_dense_parquet, read_table, table_path
 
@@ -19,12 +19,18 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw calendar, for plans that work on its text before their first shuffle."""
-    return use_idle_cores(_sized_raw_rows(spark, data_dir))
+    raw = raw_rows(spark, data_dir)
+    return use_idle_cores(with_sized_shuffles(raw, raw.count()))
+
+
+def sized_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw calendar, for plans that begin by comparing its duplicates."""
+    return sized_for_grouping(raw_rows(spark, data_dir), calendar.RULES.order)
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned calendar as a plan, so that each query computes only the columns it uses."""
-    return calendar.cleaned_rows(_sized_raw_rows(spark, data_dir))
+    return calendar.cleaned_rows(sized_raw_rows(spark, data_dir))
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +48,5 @@ def register(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "places"), read_table(spark, data_dir, "countries")
 
 
-def _sized_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_rows(spark, data_dir)
-    return with_sized_shuffles(raw, raw.count())
-
-
 def _dense_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_dense_parquet(spark, table_path(data_dir, name), f"table {name}")

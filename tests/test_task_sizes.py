@@ -15,6 +15,7 @@ from redletter.model import CHANGES_SCHEMA, ENTRY_SCHEMA, EVENTS_SCHEMA, FILES_S
 from redletter.operators import key_filter, skew
 from redletter.plans import dashboards, drafting, patterns, places
 from redletter.queries import cleaning, inputs, predictions, streams, warehouse
+from redletter.queries.dashboards import date_dimension
 from redletter.sources import keyed_table, processed_csv, splits
 from redletter.sources.keyed_table import KeyedLayout, KeyedTable
 from redletter.sources.lake import RAW
@@ -424,3 +425,43 @@ def test_the_tasks_of_a_verified_load_are_not_merged_into_large_ones(
     assert sizes == {"holidays_cleaned": 2000, "holidays_summary": 1}
     assert max(rows_per_task) < 200
     assert spark.conf.getAll == before
+
+
+def test_the_load_behind_sql_text_does_not_sort_a_large_row_group_whole(
+    spark, monkeypatch, many_fairs
+):
+    rows_per_task, clean = [], etl.clean_observed
+
+    def note_and_clean(rows, *arguments):
+        rows_per_task.extend(bag(rows.selectExpr("spark_partition_id()")).values())
+        return clean(rows, *arguments)
+
+    monkeypatch.setattr(etl, "clean_observed", note_and_clean)
+    answer = warehouse.warehouse_sql(spark, many_fairs)
+    assert tuples(answer) == [(2020, "Local", 2000, 1, 0, 1, 2000)]
+    assert max(rows_per_task) < 200
+
+
+@pytest.mark.parametrize(
+    "query, column, total",
+    [
+        (cleaning.monthly_summary, "holiday_count", 1),
+        (cleaning.dedup_keep_first, "row_no", 0),
+        (cleaning.cleaning_audit, "dropped_duplicate", 1999),
+        (date_dimension, "total", 1),
+    ],
+)
+def test_a_large_row_group_of_copies_is_dealt_out_by_row_number(
+    spark, monkeypatch, tmp_path, written_plans, query, column, total
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    copies = [(n, *FAIR[1:]) for n in range(2000)]
+    write_table(tmp_path / "holiday_events.parquet", copies, EVENTS_SCHEMA)
+    result = query(spark, str(tmp_path))
+    assert stated_partitions("row_no", physical_plan(result), *written_plans) == {20}
+    assert sum(row[column] for row in result.collect()) == total
+
+
+def test_small_splits_are_not_dealt_out(spark, monkeypatch, many_splits):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1)
+    assert physical_plan(inputs.cleaned_rows(spark, many_splits)).count("Exchange") == 1
